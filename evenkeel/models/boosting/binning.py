@@ -1,0 +1,75 @@
+"""Reducing each feature to at most 255 value bins, and a row to a few bytes."""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from evenkeel.models.arrays import to_matrix
+from evenkeel.operators.order_statistics import values_at_ranks
+
+BYTE_VALUES = 256
+
+
+class Digit(NamedTuple):
+    """Where a feature's bin is kept: ``byte // stride % radix``. The highest bin stands for gaps."""
+
+    byte: int
+    stride: int
+    radix: int
+
+
+class Binning:
+    """The upper ends of every feature's bins, and how the bins of a row are packed.
+
+    Features with few bins, such as one-hot indicators, share a byte as digits of a mixed-radix
+    number. A byte costs the same to store and to sum over whether it holds one feature or five.
+
+    Every bin of every feature has a slot in a node's sums, and stands for the split just after it.
+    """
+
+    def __init__(self, upper_ends: Sequence[Sequence[float]]):
+        self.upper_ends = [np.array(ends, dtype=float) for ends in upper_ends]
+        self.digits: list[Digit] = []
+        byte, stride = 0, 1
+        for ends in self.upper_ends:
+            radix = len(ends) + 1
+            if stride * radix > BYTE_VALUES:
+                byte, stride = byte + 1, 1
+            self.digits.append(Digit(byte, stride, radix))
+            stride *= radix
+        self.n_bytes = byte + 1
+        self.radices = np.array([digit.radix for digit in self.digits])
+        self.gap_slots = self.radices.cumsum() - 1
+        self.slots = [(feature, at) for feature, radix in enumerate(self.radices) for at in range(radix)]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, max_bins: int) -> "Binning":
+        """Cut every feature at its least value and at exact, evenly spaced quantiles."""
+        values = examples.select(F.posexplode("features").alias("position", "value"))
+        n_present = dict(values.groupBy("position").agg(F.count("value")).collect())
+        steps = max_bins - 1
+        ranks = {(at,): {(n - 1) * step // steps for step in range(max_bins)} for at, n in n_present.items() if n}
+        found = values_at_ranks(values, ["position"], ranks)
+        quantiles = [sorted(set(found[(position,)].values())) for position in range(len(n_present))]
+        return cls([[*distinct[:-1], math.inf] for distinct in quantiles])
+
+    def pack(self, features: Column) -> Column:
+        """A row's bins as ``n_bytes`` bytes."""
+        upper_ends, digits, n_bytes = self.upper_ends, self.digits, self.n_bytes
+
+        @F.arrow_udf("binary")
+        def packed_bins(lists: pa.Array) -> pa.Array:
+            inputs = to_matrix(lists, len(digits))
+            packed = np.zeros((len(inputs), n_bytes), dtype=np.uint8)
+            for values, ends, digit in zip(inputs.T, upper_ends, digits):
+                # NaN sorts after infinity, so gaps land in the highest bin.
+                packed[:, digit.byte] += (ends.searchsorted(values) * digit.stride).astype(np.uint8)
+            rows = pa.Array.from_buffers(pa.binary(n_bytes), len(packed), [None, pa.py_buffer(packed)])
+            return rows.cast(pa.binary())
+
+        return packed_bins(features)

@@ -1,0 +1,140 @@
+"""Files and folders on any file system that Spark can reach.
+
+Nothing here overwrites. Output that must be replaced on a rerun is published in ``Versions``.
+"""
+
+import json
+import re
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark import RDD
+from pyspark.sql import DataFrame, SparkSession
+
+from evenkeel.functions.columns import column
+
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session falls back to a temporary folder when nothing is set.
+    """
+    context = spark.sparkContext
+    with _setup_lock:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="evenkeel-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once into the shared folder, where it outlives any executor."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def discard_checkpoint(spark: SparkSession, blocks: RDD) -> None:
+    """Remove the files that this application wrote when it checkpointed ``blocks``."""
+    if (written := blocks.getCheckpointFile()) is not None:
+        system, path = _locate(spark, written)
+        system.delete(path, True)
+
+
+def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a new Parquet table and return it as read back, which also cuts its lineage."""
+    table.write.parquet(path, partitionBy=partition_by)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(column, table.columns))
+
+
+def write_json(spark: SparkSession, path: str, state: object) -> None:
+    """Write a small piece of fitted state to a new file."""
+    system, target = _locate(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(json.dumps(state).encode())
+
+
+def read_json(spark: SparkSession, path: str):
+    """Read what ``write_json`` wrote."""
+    system, source = _locate(spark, path)
+    with closing(system.open(source)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, target = _locate(spark, path)
+    return system.exists(target)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+class Versions:
+    """Output that is replaced as a whole: numbered subfolders, of which the newest complete one counts.
+
+    A version becomes current only when its marker is written. Readers therefore never see half of
+    one, and a writer that fails leaves the earlier version in force. There is one writer at a time.
+    """
+
+    MARKER = "_COMPLETE"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._written_here: list[str] = []
+
+    @contextmanager
+    def publish(self) -> Iterator[str]:
+        """Yield a new path to write to, and make it the current version if the block succeeds."""
+        path = self._path(max(self._numbers(), default=0) + 1)
+        yield path
+        write_json(self._spark, f"{path}/{self.MARKER}", {})
+        self._written_here.append(path)
+
+    def newest_first(self) -> Iterator[str]:
+        """The paths of the complete versions."""
+        paths = map(self._path, sorted(self._numbers(), reverse=True))
+        return (path for path in paths if exists(self._spark, f"{path}/{self.MARKER}"))
+
+    def current(self) -> str:
+        """The path of the newest complete version."""
+        path = next(self.newest_first(), None)
+        if path is None:
+            raise FileNotFoundError(f"Nothing has been published in {self._folder}.")
+        return path
+
+    def discard_own(self, keep: int) -> None:
+        """Remove all but the last ``keep`` of the versions that this very object has published."""
+        while len(self._written_here) > keep:
+            system, path = _locate(self._spark, self._written_here.pop(0))
+            system.delete(path, True)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/v{number:06d}"
+
+    def _numbers(self) -> list[int]:
+        system, folder = _locate(self._spark, self._folder)
+        entries = system.listStatus(folder) if system.exists(folder) else []
+        names = [entry.getPath().getName() for entry in entries]
+        return [int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name)]
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
