@@ -23,10 +23,6 @@ class Encoder(ABC):
     def value(self) -> Column:
         """The encoded feature in its natural type."""
 
-    def entries(self) -> Column:
-        """The encoded feature as a stretch of a feature list."""
-        return F.array(self.value().cast("double"))
-
 
 @dataclass(frozen=True)
 class Unchanged(Encoder):
@@ -123,16 +119,9 @@ class Indicators(FilledText):
         return [f"cat__{self.feature}_{level}" for level in levels]
 
     def value(self) -> Column:
-        level, width = super().value(), len(self.names())
-        code = code_of(level, self.levels)
-        if self.has_gap_entry:
-            code = F.when(level.isNull(), len(self.levels)).otherwise(code)
-        # A window slid over a lone 1 among zeros keeps the expression small for any number of levels.
-        zeros = F.array_repeat(F.lit(0), width)
-        return F.slice(F.concat(zeros, F.lit([1]), zeros), width + 1 - code, F.lit(width))
-
-    def entries(self) -> Column:
-        return self.value().cast("array<double>")
+        # One expression per level would soon make a generated method too long for the JIT compiler.
+        given, levels = super().value(), [*self.levels, None] if self.has_gap_entry else list(self.levels)
+        return F.transform(F.lit(levels).cast("array<string>"), lambda level: level.eqNullSafe(given).cast("int"))
 
 
 ENCODERS = {kind.__name__: kind for kind in (Unchanged, Filled, Scaled, GapFlag, FilledText, Ranked, Indicators)}

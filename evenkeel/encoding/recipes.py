@@ -4,12 +4,12 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.encoding.encoders import ENCODERS, Encoder, GapFlag
+from evenkeel.encoding.encoders import ENCODERS, Encoder, GapFlag, Indicators
 from evenkeel.encoding.steps import SUBSET, OneHotEncoder, OrdinalEncoder, Passthrough, RobustScaler, Step
 from evenkeel.execution import map_concurrently, small_table
 from evenkeel.functions.columns import column
@@ -73,8 +73,12 @@ class Encoding:
 
     @cached_property
     def _features(self) -> Column:
-        stretches = [encoder.entries() for encoder in self.encoders if encoder.names()]
-        return F.concat(*stretches) if stretches else F.array().cast("array<double>")
+        stretches = []
+        listed = (encoder for encoder in self.encoders if encoder.names())
+        for are_lists, neighbours in groupby(listed, lambda encoder: isinstance(encoder, Indicators)):
+            values = [encoder.value() for encoder in neighbours]
+            stretches.append(F.concat(*values) if are_lists else F.array(*values))
+        return F.concat(*stretches or [F.array()]).cast("array<double>")
 
 
 @dataclass(frozen=True)
@@ -118,6 +122,11 @@ def tree_recipe(roles: ColumnRoles, ratios: Sequence[Ratio] = ()) -> Recipe:
     return Recipe([OrdinalEncoder(roles.ordinal), OneHotEncoder(roles.nominal), Passthrough(numbers)], ratios)
 
 
+def standard_recipes(roles: ColumnRoles) -> dict[str, Recipe]:
+    """Both recipes by name."""
+    return {"baseline": baseline_recipe(roles), "tree": tree_recipe(roles)}
+
+
 def numbered_subsets(table: DataFrame, subsets: Sequence[Column]) -> DataFrame:
     """Each row once for every subset that it belongs to, with that subset's number."""
     if len(subsets) == 1:

@@ -3,11 +3,14 @@
 Blocks are never changed in place and no task keeps state, so any block can be recomputed elsewhere.
 
 A node is named by its path. The root's is ``()``, and a child's is ``(parent path, test, is_left)``,
-where a test is ``(feature, last bin that goes left, whether gaps go left)``.
+where a test is ``(feature, last bin that goes left, whether gaps go left)``. Plain tuples and
+dictionaries are used throughout because they are pickled for every one of many short jobs.
 """
 
 import gc
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import TypedDict
 
 import numpy as np
@@ -18,102 +21,131 @@ from evenkeel.models.boosting.binning import BYTE_VALUES
 Path = tuple
 
 # What a row is used for in one fit.
-TRAINING, STOPPING, WATCHED = range(3)
-N_USES = 3
+TRAINING, STOPPING, WATCHED, UNUSED = USES = range(4)
 # What is summed per node and bin.
 GRADIENT, CURVATURE, COUNT = range(3)
 
 
+class FitState(TypedDict):
+    """A block's rows as one fit sees them. ``weights`` is indexed by use and class."""
+
+    uses: np.ndarray
+    weights: np.ndarray
+    resolution: float
+    log_probabilities: np.ndarray
+
+
 class Block(TypedDict):
-    """Some of the rows of one fit, with the training rows first."""
+    """Some rows' packed bins and labels, which all the fits share, and each running fit's state."""
 
-    fit: int
     digits: Sequence[tuple[int, int, int]]
-    resolution: float
-    n_training: int
     bins: np.ndarray
     labels: np.ndarray
-    uses: np.ndarray
-    weights: np.ndarray
-    log_probabilities: np.ndarray
-    losses: np.ndarray
+    fits: Mapping[int, FitState]
 
 
-def sum_gradients(block: Block, nodes: Sequence[tuple[int, Path]]) -> np.ndarray:
-    """For each (class code, path) and slot: the node's sums over the bins up to that slot's.
+def sum_gradients(block: "Block", nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
+    """For each (fit, class code, path) and slot: the node's sums over the bins up to that slot's.
 
-    The result is laid out as (gradient, curvature, count) by node by slot. Each row's terms are
-    snapped to a fine grid on which floating-point addition is exact, so the sums, and with them
-    the model, do not depend on how the rows are partitioned or on the order of merging.
+    The result is laid out as (gradient, curvature, count) by node by slot.
     """
     _exempt_modules_from_collection()
-    rows_at = _row_finder(block, block["n_training"])
-    members = [rows_at(path) for _, path in nodes]
-    sizes = [len(rows) for rows in members]
-    rows, codes = np.concatenate(members), np.repeat([code for code, _ in nodes], sizes)
-
-    labels = block["labels"].take(rows)
-    chances = np.exp(block["log_probabilities"].take(codes * len(block["labels"]) + rows))
-    steps = (block["weights"][TRAINING] / block["resolution"]).take(labels)
-    # One complex addition sums a gradient and a curvature at once.
-    terms = np.empty(len(rows), dtype=complex)
-    terms.real = np.rint(steps * (chances - (labels == codes))) * block["resolution"]
-    terms.imag = np.rint(steps * chances * (1 - chances)) * block["resolution"]
-
-    first_cells = np.repeat(np.arange(len(nodes)) * BYTE_VALUES, sizes)
+    passes_test, members, terms = _tester(block), [], []
+    for (fit, code), tree_nodes in groupby(nodes, itemgetter(0, 1)):
+        rows_at = _row_finder(block["fits"][fit]["uses"] == TRAINING, passes_test)
+        tree_members = [rows_at(path) for _, _, path in tree_nodes]
+        terms.append(_loss_derivatives(block["fits"][fit], block["labels"], code, np.concatenate(tree_members)))
+        members += tree_members
+    rows, terms = np.concatenate(members), np.concatenate(terms)
+    first_cells = np.repeat(np.arange(len(nodes)) * BYTE_VALUES, [len(node_rows) for node_rows in members])
+
     by_slot = []
-    for byte, packed in enumerate(block["bins"]):
-        cells = first_cells + packed.take(rows)
-        sums = np.zeros(len(nodes) * BYTE_VALUES, dtype=complex)
-        np.add.at(sums, cells, terms)
-        by_value = np.array([sums.real, sums.imag, np.bincount(cells, minlength=len(sums))])
-        digits = [(stride, radix) for at, stride, radix in block["digits"] if at == byte]
-        by_slot.append(_running_sums(by_value.reshape(-1, BYTE_VALUES), digits))
-    return np.concatenate(by_slot, axis=1).reshape(3, len(nodes), -1)
-
-
-def apply_trees(block: Block, leaves: Sequence[tuple[int, Path, float]]) -> Block:
-    """The block after each (class code, path, value) is added to the margins of the rows that reach it."""
-    rows_at = _row_finder(block, len(block["labels"]))
-    margins = block["log_probabilities"].copy()
-    for code, path, value in leaves:
-        margins[code][rows_at(path)] += value
-    margins -= margins.max(axis=0)
-    margins -= np.log(np.exp(margins).sum(axis=0))
-
-    labels, uses = block["labels"], block["uses"]
-    weights = block["weights"][uses, labels]
-    surprise = -np.maximum(margins[labels, np.arange(len(labels))], np.log(PROBABILITY_FLOOR))
-    losses = np.array([np.bincount(uses, weights * surprise, N_USES), np.bincount(uses, weights, N_USES)])
-    return {**block, "log_probabilities": margins, "losses": losses}
-
-
-def _row_finder(block: Block, n_rows: int):
-    """A function from a path to the positions of the rows, among the first ``n_rows``, that follow it."""
-    masks, unpacked = {(): np.ones(n_rows, dtype=bool)}, {}
-
-    def mask_of(path: Path) -> np.ndarray:
-        if (mask := masks.get(path)) is None:
-            parent, (feature, last_bin, gaps_left), is_left = path
-            byte, stride, radix = block["digits"][feature]
-            if feature not in unpacked:
-                shifted = block["bins"][byte, :n_rows] // stride
-                unpacked[feature] = shifted if radix == BYTE_VALUES else shifted - shifted // radix * radix
-            goes_left = unpacked[feature] <= last_bin
-            if gaps_left:
-                goes_left |= unpacked[feature] == radix - 1
-            mask = masks[path] = mask_of(parent) & (goes_left if is_left else ~goes_left)
-        return mask
-
-    return lambda path: mask_of(path).nonzero()[0]
-
-
-def _running_sums(by_value: np.ndarray, digits: Sequence[tuple[int, int]]) -> np.ndarray:
+    for byte, digits in groupby(block["digits"], itemgetter(0)):
+        cells = first_cells + block["bins"][byte].take(rows)
+        sums = np.zeros((len(nodes), BYTE_VALUES), dtype=complex)
+        np.add.at(sums.ravel(), cells, terms)
+        counts = np.bincount(cells, minlength=sums.size).reshape(sums.shape)
+        by_slot.append(_running_sums(np.array([sums.real, sums.imag, counts]), list(digits)))
+    return np.concatenate(by_slot, axis=2)
+
+
+def sum_losses(block: "Block", fits: Sequence[int]) -> np.ndarray:
+    """Per fit: the weighted log loss and the weight of the rows of each use."""
+    labels, totals = block["labels"], []
+    for state in map(block["fits"].get, fits):
+        uses, weights = state["uses"], state["weights"][state["uses"], labels]
+        surprise = -np.maximum(state["log_probabilities"][labels, np.arange(len(labels))], np.log(PROBABILITY_FLOOR))
+        totals.append([np.bincount(uses, weights * surprise, len(USES)), np.bincount(uses, weights, len(USES))])
+    return np.array(totals)
+
+
+def apply_trees(block: "Block", leaves: Mapping[int, Sequence[Sequence[tuple[Path, float]]]]) -> "Block":
+    """The block after the listed fits gain one tree per class, given by its leaves. Other fits are dropped."""
+    passes_test, fits = _tester(block), {}
+    for fit, trees in leaves.items():
+        state = block["fits"][fit]
+        margins = state["log_probabilities"].copy()
+        for class_margins, tree in zip(margins, trees):
+            rows_at = _row_finder(state["uses"] != UNUSED, passes_test)
+            for path, value in tree:
+                class_margins[rows_at(path)] += value
+        margins -= margins.max(axis=0)
+        margins -= np.log(np.exp(margins).sum(axis=0))
+        fits[fit] = {**state, "log_probabilities": margins}
+    return {**block, "fits": fits}
+
+
+def _loss_derivatives(state: "FitState", labels: np.ndarray, code: int, rows: np.ndarray) -> np.ndarray:
+    """The rows' gradients and curvatures as complex numbers, so that one addition sums both.
+
+    They are snapped to a fine grid on which floating-point addition is exact. The sums, and with them
+    the model, then depend neither on how the rows are partitioned nor on the order of merging.
+    """
+    labels = labels.take(rows)
+    chances = np.exp(state["log_probabilities"][code].take(rows))
+    steps = (state["weights"][TRAINING] / state["resolution"]).take(labels)
+    derivatives = np.stack([steps * (chances - (labels == code)), steps * chances * (1 - chances)], axis=1)
+    return (np.rint(derivatives) * state["resolution"]).view(complex).ravel()
+
+
+def _tester(block: "Block") -> Callable[[tuple], np.ndarray]:
+    """A function that says which of the block's rows go left at a test."""
+    unpacked = {}
+
+    def passes_test(test: tuple) -> np.ndarray:
+        feature, last_bin, gaps_left = test
+        byte, stride, radix = block["digits"][feature]
+        if feature not in unpacked:
+            shifted = block["bins"][byte] // stride
+            unpacked[feature] = shifted if radix == BYTE_VALUES else shifted - shifted // radix * radix
+        bins = unpacked[feature]
+        return (bins <= last_bin) | (bins == radix - 1) if gaps_left else bins <= last_bin
+
+    return passes_test
+
+
+def _row_finder(at_root: np.ndarray, passes_test: Callable[[tuple], np.ndarray]) -> Callable[[Path], np.ndarray]:
+    """A function from a path to the positions of the rows that follow it. Shared ancestors are tested once."""
+    masks = {(): at_root}
+    return lambda path: _mask_of(path, masks, passes_test).nonzero()[0]
+
+
+def _mask_of(path: Path, masks: dict, passes_test: Callable[[tuple], np.ndarray]) -> np.ndarray:
+    if path not in masks:
+        parent, test, _ = path
+        at_parent = _mask_of(parent, masks, passes_test)
+        masks[parent, test, True] = going_left = at_parent & passes_test(test)
+        masks[parent, test, False] = at_parent ^ going_left
+    return masks[path]
+
+
+def _running_sums(by_value: np.ndarray, digits: Sequence[tuple[int, int, int]]) -> np.ndarray:
     """From sums per value of a byte to running sums over the bins of each feature in that byte."""
     if len(digits) == 1:
-        return by_value[:, : digits[0][1]].cumsum(axis=1)
-    values = np.arange(BYTE_VALUES)[:, None]
-    return by_value @ np.hstack([values // stride % radix <= np.arange(radix) for stride, radix in digits])
+        return by_value[:, :, : digits[0][2]].cumsum(axis=2)
+    strides, radices, last_bins = np.array([(step, radix, at) for _, step, radix in digits for at in range(radix)]).T
+    is_included = np.arange(BYTE_VALUES)[:, None] // strides % radices <= last_bins
+    return np.tensordot(by_value, is_included.astype(float), axes=1)
 
 
 def _exempt_modules_from_collection() -> None:

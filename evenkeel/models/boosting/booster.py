@@ -1,7 +1,7 @@
 """The boosting learner, its three standard settings, and the model that it produces."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.execution import run_concurrently
-from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.base import Model, TrainingSet
 from evenkeel.models.boosting.binning import BYTE_VALUES, Binning
-from evenkeel.models.boosting.blocks import STOPPING, TRAINING, WATCHED
+from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED
 from evenkeel.models.boosting.growth import Grower, TreeLimits
 from evenkeel.models.boosting.passes import BlockTable, FitRows
 from evenkeel.models.ensemble import TreeEnsemble
@@ -28,6 +27,10 @@ class Losses(NamedTuple):
     stopping: float | None
     watched: float | None
 
+    @classmethod
+    def from_sums(cls, losses: Sequence[float], weights: Sequence[float]) -> "Losses":
+        return cls(*[losses[use] / weights[use] if weights[use] else None for use in (TRAINING, STOPPING, WATCHED)])
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -99,32 +102,29 @@ class Booster:
             *[lambda item=item: self._rows_of(examples, item) for item in sets],
         )
         with BlockTable(examples, binning, fits) as blocks:
-            progress = self._boost(blocks, binning, fits)
-        return [BoostedModel(TreeEnsemble(fit.trees, len(binning.digits)), fit.history) for fit in progress]
+            return self._boost(blocks, binning, fits)
 
-    def _boost(self, blocks: BlockTable, binning: Binning, fits: Sequence[FitRows]) -> list["_Progress"]:
-        n_classes = len(fits[0].initial_margins)
-        scale = self.curvature_scale or n_classes / max(n_classes - 1, 1)
-        grower = Grower(binning, self.limits, self.rate, scale)
+    def _boost(self, blocks: BlockTable, binning: Binning, fits: Sequence[FitRows]) -> list[Model]:
+        n_classes = len(fits[0].class_totals)
+        grower = Grower(binning, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
         # The starting margin of a class is kept as a tree with a single leaf.
-        progress = [_Progress([[Node(1, margin)] for margin in fit.initial_margins.tolist()]) for fit in fits]
-        root_sums = {fit: sums for fit, (sums, _) in blocks.sum_roots(range(len(fits)), n_classes).items()}
-        for _ in range(self.n_iterations):
-            leaves = {fit: [] for fit in root_sums}
-            for fit, roots in grower.grow(root_sums, blocks.sum_gradients).items():
-                for code, root in enumerate(roots):
-                    progress[fit].trees[code].append(grower.as_tree(root))
-                    leaves[fit] += [(code, path, value) for path, value in grower.leaves(root)]
-            blocks.apply_trees(leaves)
-            root_sums = {}
-            for fit, (sums, (losses, weights)) in blocks.sum_roots(list(leaves), n_classes).items():
-                history = progress[fit].history
-                history.append(Losses(*[float(loss / n) if n else None for loss, n in zip(losses, weights)]))
-                if not (self.early_stopping and self.early_stopping.has_stalled(history)):
-                    root_sums[fit] = sums
-            if not root_sums:
-                break
-        return progress
+        trees = [[[Node(fit.n_training, margin)] for margin in fit.initial_margins.tolist()] for fit in fits]
+        histories: list[list[Losses]] = [[] for _ in fits]
+        root_sums = dict(enumerate(blocks.sum_roots_and_losses(range(len(fits)), n_classes)[0]))
+        while root_sums := {fit: sums for fit, sums in root_sums.items() if self._goes_on(histories[fit])}:
+            grown = grower.grow(root_sums, blocks.sum_gradients)
+            blocks.apply_trees({fit: [list(grower.leaves(root)) for root in roots] for fit, roots in grown.items()})
+            for fit, sums, losses in zip(grown, *blocks.sum_roots_and_losses(list(grown), n_classes)):
+                root_sums[fit] = sums
+                histories[fit].append(Losses.from_sums(*losses.tolist()))
+                for class_trees, root in zip(trees[fit], grown[fit]):
+                    class_trees.append(grower.as_tree(root))
+        n_features = len(binning.digits)
+        return [BoostedModel(TreeEnsemble(own, n_features), history) for own, history in zip(trees, histories)]
+
+    def _goes_on(self, history: Sequence[Losses]) -> bool:
+        has_stalled = self.early_stopping is not None and self.early_stopping.has_stalled(history)
+        return len(history) < self.n_iterations and not has_stalled
 
     def _rows_of(self, examples: DataFrame, item: TrainingSet) -> FitRows:
         training, watched, stopping = item.training, item.watched, self.early_stopping
@@ -134,20 +134,11 @@ class Booster:
             side = holdout.sides(examples.where(training.condition), [self.seed])[self.seed]
             own_use = F.when(side == VALID, STOPPING).otherwise(TRAINING)
         use = F.when(training.condition, own_use)
-        class_totals = np.array(training.class_totals)
-        return FitRows(
-            use=use.when(watched.condition, WATCHED) if watched else use,
-            n_rows=training.n_rows + (watched.n_rows if watched else 0),
-            weights=np.array([training.weights, training.weights, (watched or training).weights]),
-            total_weight=class_totals.sum(),
-            initial_margins=np.log(np.maximum(class_totals / class_totals.sum(), PROBABILITY_FLOOR)),
-        )
-
-
-@dataclass
-class _Progress:
-    trees: list[list[Node]]
-    history: list[Losses] = field(default_factory=list)
+        weights = np.zeros((len(USES), len(training.weights)))
+        weights[[TRAINING, STOPPING]] = training.weights
+        if watched:
+            use, weights[WATCHED] = use.when(watched.condition, WATCHED), watched.weights
+        return FitRows(use.otherwise(UNUSED), weights, training.n_rows, np.array(training.class_totals))
 
 
 def histogram_booster(seed: int = SEED) -> Booster:

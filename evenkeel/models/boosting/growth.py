@@ -21,7 +21,7 @@ from evenkeel.models.trees import Node
 # Gains this small are arithmetic noise.
 MIN_GAIN = 1e-10
 # Splits are searched for this many nodes at a time, which keeps the arrays in the processor's cache.
-_SEARCH_BATCH = 16
+_SEARCH_BATCH = 8
 
 
 @dataclass(frozen=True)
@@ -67,33 +67,26 @@ class Grower:
         self._min_curvature = limits.min_leaf_curvature / curvature_scale
 
     def grow(
-        self,
-        root_sums: Mapping[int, np.ndarray],
-        measure: Callable[[Mapping[int, Sequence[tuple[int, Path]]]], Mapping[int, np.ndarray]],
+        self, root_sums: Mapping[int, np.ndarray], measure: Callable[[Sequence[tuple[int, int, Path]]], np.ndarray]
     ) -> dict[int, list[Bud]]:
-        """From each fit's sums at the roots to its finished trees. ``measure`` makes one pass."""
+        """From each fit's sums at the roots to its finished trees. ``measure`` makes one pass over the rows."""
         roots = {
-            fit: [Bud((), 0, *sums[:, -1].tolist(), sums) for sums in by_class.swapaxes(0, 1)]
-            for fit, by_class in root_sums.items()
+            fit: [Bud((), 0, *sums[:, -1].tolist(), sums) for sums in by_class] for fit, by_class in root_sums.items()
         }
-        growing, measured = roots, list(itertools.chain(*roots.values()))
+        growing = [(fit, code) for fit, trees in roots.items() for code in range(len(trees))]
+        measured = [roots[fit][code] for fit, code in growing]
         while True:
             for batch in itertools.batched(filter(self._may_split, measured), _SEARCH_BATCH):
                 self._find_splits(batch)
-            parents = {
-                fit: unexplored
-                for fit in growing
-                if (unexplored := [(code, bud) for code, root in enumerate(roots[fit]) for bud in self._next(root)])
-            }
+            parents = [(fit, code, bud) for fit, code in growing for bud in self._unexplored(roots[fit][code])]
             if not parents:
                 return {fit: [self._pruned(root) for root in trees] for fit, trees in roots.items()}
-            sums = measure({fit: [(code, _by_size(bud)[0].path) for code, bud in parents[fit]] for fit in parents})
-            growing, measured = parents, []
-            for fit in parents:
-                for (_, parent), smaller_sums in zip(parents[fit], sums[fit].swapaxes(0, 1)):
-                    smaller, larger = _by_size(parent)
-                    smaller.sums, larger.sums, parent.sums = smaller_sums, parent.sums - smaller_sums, None
-                    measured += parent.children
+            sums = measure([(fit, code, _by_size(parent)[0].path) for fit, code, parent in parents])
+            for (_, _, parent), smaller_sums in zip(parents, sums):
+                smaller, larger = _by_size(parent)
+                smaller.sums, larger.sums, parent.sums = smaller_sums, parent.sums - smaller_sums, None
+            growing = sorted({(fit, code) for fit, code, _ in parents})
+            measured = [child for _, _, parent in parents for child in parent.children]
 
     def leaves(self, bud: Bud) -> Iterator[tuple[Path, float]]:
         """The path and the value of every leaf of a finished tree."""
@@ -132,7 +125,7 @@ class Grower:
                 heapq.heappush(queue, (-child.gain, next(arrival), child))
         return chosen
 
-    def _next(self, root: Bud) -> list[Bud]:
+    def _unexplored(self, root: Bud) -> list[Bud]:
         """The chosen splits whose children are unmeasured and could still be split themselves."""
         chosen = self._best_first(root)
         if len(chosen) + 1 == self._limits.max_leaves:
@@ -150,31 +143,38 @@ class Grower:
         running = np.stack([bud.sums for bud in buds], axis=1)
         totals = running[:, :, -1:]
         gaps = np.repeat(totals - running[:, :, self._binning.gap_slots - 1], self._binning.radices, axis=2)
-        left = np.concatenate([running, running + gaps], axis=2)
-        right = totals - left
-        allowed = (np.minimum(left[COUNT], right[COUNT]) >= self._limits.min_leaf_rows) & (
-            np.minimum(left[CURVATURE], right[CURVATURE]) >= self._min_curvature
-        )
-        with np.errstate(divide="ignore", invalid="ignore"):
-            merit = np.where(allowed, self._merit(left) + self._merit(right), -np.inf)
-        for index, (bud, best) in enumerate(zip(buds, merit.argmax(axis=1).tolist())):
-            gain = merit[index, best] - self._merit((bud.gradient, bud.curvature))
-            if gain > MIN_GAIN:
-                sides = left[:, index, best].tolist(), right[:, index, best].tolist()
+        candidates = running, running + gaps
+        gains = np.concatenate([self._gains(left, totals) for left in candidates], axis=1)
+        for index, (bud, best) in enumerate(zip(buds, gains.argmax(axis=1).tolist())):
+            if gains[index, best] > MIN_GAIN:
                 gaps_left, slot = divmod(best, len(self._binning.slots))
+                left = candidates[gaps_left][:, index, slot]
+                right = totals[:, index, 0] - left
                 if gaps[COUNT, index, slot] == 0:
                     # With no gaps to learn from, later ones follow the majority.
-                    gaps_left = sides[0][COUNT] > sides[1][COUNT]
+                    gaps_left = left[COUNT] > right[COUNT]
                 test = (*self._binning.slots[slot], bool(gaps_left))
-                bud.gain = float(gain)
+                bud.gain = gains.item(index, best)
                 bud.children = (
-                    Bud((bud.path, test, True), bud.depth + 1, *sides[0]),
-                    Bud((bud.path, test, False), bud.depth + 1, *sides[1]),
+                    Bud((bud.path, test, True), bud.depth + 1, *left.tolist()),
+                    Bud((bud.path, test, False), bud.depth + 1, *right.tolist()),
                 )
 
-    def _merit(self, sums):
-        """Twice the loss that one Newton step removes from the rows with these sums."""
-        return sums[GRADIENT] * sums[GRADIENT] / (sums[CURVATURE] + self._penalty)
+    def _gains(self, left: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """G² / (H + penalty) of both sides less that of the node; 0 where a side would be too small."""
+        allowed = _leaves_room(left[COUNT], totals[COUNT], self._limits.min_leaf_rows)
+        allowed &= _leaves_room(left[CURVATURE], totals[CURVATURE], self._min_curvature)
+        left_weight, both_weights = left[CURVATURE] + self._penalty, totals[CURVATURE] + 2 * self._penalty
+        # The same quantity, arranged to need one division and no difference of large, close numbers.
+        excess = left[GRADIENT] - left_weight * (totals[GRADIENT] / both_weights)
+        extra_penalty = totals[GRADIENT] ** 2 * self._penalty / (both_weights * (both_weights - self._penalty))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            separation = excess * excess * both_weights / (left_weight * (both_weights - left_weight))
+        return np.where(allowed, separation - extra_penalty, 0.0)
+
+
+def _leaves_room(part: np.ndarray, whole: np.ndarray, minimum: float) -> np.ndarray:
+    return (part >= minimum) & (part <= whole - minimum)
 
 
 def _by_size(bud: Bud) -> list[Bud]:

@@ -12,66 +12,66 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.execution import cached, union_all
+from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.boosting.binning import Binning
-from evenkeel.models.boosting.blocks import N_USES, TRAINING, Block, Path, apply_trees, sum_gradients
+from evenkeel.models.boosting.blocks import Block, FitState, Path, apply_trees, sum_gradients, sum_losses
 from evenkeel.sources.storage import discard_checkpoint, shared_folder
 
+# Summed gradients and summed losses.
+Sums = tuple[np.ndarray, np.ndarray]
+
 # A block holds at most about this many bytes, however large the table is.
 MAX_BLOCK_BYTES = 32 * 2**20
-# Spreading fewer rows than this over one more task costs more than it gains.
-MIN_BLOCK_ROWS = 16_000
+# A task costs more than it gains unless it has this many rows to work on, counted once per fit.
+MIN_BLOCK_ROWS = 40_000
 # Lineage is cut after this many updates, which bounds the work that a lost executor causes.
 CHECKPOINT_INTERVAL = 10
 # No task, and no final merge, receives the partial sums of more tasks than about this.
 MERGE_FAN_IN = 32
 
+# Blocks are pickled already, so the JVM keeps their bytes as they are.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 
 @dataclass(frozen=True, eq=False)
 class FitRows:
-    """The rows of one fit: ``use`` is null for examples that play no part in it."""
+    """How one fit sees the examples: each one's ``use``, and ``weights`` by use and class."""
 
     use: Column
-    n_rows: int
     weights: np.ndarray
-    total_weight: float
-    initial_margins: np.ndarray
+    n_training: int
+    class_totals: np.ndarray
+
+    @property
+    def initial_margins(self) -> np.ndarray:
+        return np.log(np.maximum(self.class_totals / self.class_totals.sum(), PROBABILITY_FLOOR))
 
     @property
     def resolution(self) -> float:
         """The finest power of two whose multiples still add exactly up to the total weight.
 
-        Beyond billions of rows a single row's precision matters more, and sums are merely accurate.
+        Beyond two billion rows a single row's precision matters more, and sums are merely accurate.
         """
-        return 2.0 ** math.ceil(math.log2(min(self.total_weight / 2**51, self.total_weight / self.n_rows / 2**20)))
+        return 2.0 ** math.ceil(math.log2(self.class_totals.sum() / max(2**51, self.n_training * 2**20)))
 
 
 class BlockTable:
-    """Binned rows and their current class probabilities. Use it as a context manager."""
+    """Binned rows and their current class probabilities in every fit. Use it as a context manager."""
 
     def __init__(self, examples: DataFrame, binning: Binning, fits: Sequence[FitRows]):
         self._spark = examples.sparkSession
         shared_folder(self._spark)
-        cores_per_fit = self._spark.sparkContext.defaultParallelism // len(fits)
-        n_blocks = [_number_of_blocks(fit, binning, cores_per_fit) for fit in fits]
-        self._fit_of_partition = [number for number, n in enumerate(n_blocks) for _ in range(n)]
+        self._blocks = _as_blocks(examples, binning, fits).persist(_STORAGE)
+        self._blocks.checkpoint()
+        self._n_blocks = self._blocks.getNumPartitions()
+        self._checkpointed = self._blocks
         self._superseded: RDD | None = None
         self._n_updates = 0
-
-        uses = F.array(*[fit.use for fit in fits]).cast("array<tinyint>")
-        binned = examples.select(binning.pack(F.col("features")).alias("bins"), "label", uses.alias("uses"))
-        with cached(binned):
-            blocks = union_all(
-                _blocks_of(binned, binning, number, fit, n) for number, (fit, n) in enumerate(zip(fits, n_blocks))
-            )
-            self._blocks = blocks.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-            self._blocks.checkpoint()
-            self._blocks.count()
-        self._checkpointed = self._blocks
+        self._measure_block, self._apply_trees = _PickledOnce(_measure_block), _PickledOnce(apply_trees)
 
     def __enter__(self) -> "BlockTable":
         return self
@@ -81,89 +81,105 @@ class BlockTable:
         self._blocks.unpersist()
         discard_checkpoint(self._spark, self._checkpointed)
 
-    def sum_gradients(self, nodes: Mapping[int, Sequence[tuple[int, Path]]]) -> dict[int, np.ndarray]:
-        """One job: for each fit, ``blocks.sum_gradients`` of the listed nodes over all its rows."""
-        totals = self._total(lambda block: [sum_gradients(block, nodes[block["fit"]])], set(nodes))
-        return {fit: sums for fit, (sums,) in totals.items()}
+    def sum_gradients(self, nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
+        """One job: ``blocks.sum_gradients`` over all the rows."""
+        return self._measure(nodes, fits=[])[0]
 
-    def sum_roots(self, fits: Sequence[int], n_classes: int) -> dict[int, list[np.ndarray]]:
-        """One job: for each fit, its sums at every class's root, and its summed losses and weights."""
-        roots = [(code, ()) for code in range(n_classes)]
-        totals = self._total(lambda block: [sum_gradients(block, roots), block["losses"]], None)
-        self._release_superseded()
-        return {fit: totals[fit] for fit in fits}
-
-    def apply_trees(self, leaves: Mapping[int, Sequence[tuple[int, Path, float]]]) -> None:
-        """Add finished trees to the listed fits and drop the other fits. The next ``sum_roots`` does the work."""
-        self._superseded = self._blocks
-        self._blocks = self._blocks.flatMap(
-            lambda block: [apply_trees(block, leaves[block["fit"]])] if block["fit"] in leaves else []
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+    def sum_roots_and_losses(self, fits: Sequence[int], n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+        """One job: per fit, the sums at every class's root, and ``blocks.sum_losses``."""
+        roots = [(fit, code, ()) for fit in fits for code in range(n_classes)]
+        sums, losses = self._measure(roots, fits)
+        return sums.reshape(len(fits), n_classes, *sums.shape[1:]), losses
+
+    def apply_trees(self, leaves: Mapping[int, Sequence[Sequence[tuple[Path, float]]]]) -> None:
+        """``blocks.apply_trees`` on all the rows. The next pass does the work on its way."""
+        self._superseded, apply = self._blocks, self._apply_trees
+        self._blocks = self._blocks.map(lambda block: apply(block, leaves)).persist(_STORAGE)
         self._n_updates += 1
         if self._n_updates % CHECKPOINT_INTERVAL == 0:
             self._blocks.checkpoint()
 
-    def _total(self, measure: Callable[[Block], list], fits: set[int] | None) -> dict[int, list]:
-        """Sum ``measure`` over the blocks of the given fits, or of all fits."""
-
-        def partial_sums(blocks: Iterator[Block]) -> Iterator[dict]:
-            return ({block["fit"]: measure(block)} for block in blocks if fits is None or block["fit"] in fits)
-
-        partitions = [at for at, fit in enumerate(self._fit_of_partition) if fits is None or fit in fits]
-        if len(partitions) <= MERGE_FAN_IN:
-            return reduce(_merge, self._spark.sparkContext.runJob(self._blocks, partial_sums, partitions), {})
-        levels = math.ceil(math.log(len(self._fit_of_partition), MERGE_FAN_IN))
-        return self._blocks.mapPartitions(partial_sums).treeReduce(_merge, levels)
+    def _measure(self, nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> Sums:
+        measure = self._measure_block
+        partial_sums = self._blocks.map(lambda block: measure(block, nodes, fits))
+        if self._n_blocks <= MERGE_FAN_IN:
+            gradients, losses = reduce(_add, map(_expanded, partial_sums.collect()))
+        else:
+            depth = math.ceil(math.log(self._n_blocks, MERGE_FAN_IN))
+            gradients, losses = partial_sums.map(_expanded).treeReduce(_add, depth)
+        self._release_superseded()
+        return gradients.reshape(len(gradients), len(nodes), -1).swapaxes(0, 1), losses
 
     def _release_superseded(self) -> None:
         if self._superseded is None:
             return
         self._superseded.unpersist()
         self._superseded = None
-        if self._n_updates % CHECKPOINT_INTERVAL == 0 and self._blocks.isCheckpointed():
+        if self._blocks.isCheckpointed():
             discard_checkpoint(self._spark, self._checkpointed)
             self._checkpointed = self._blocks
 
 
-def _merge(some: Mapping[int, list], others: Mapping[int, list]) -> dict[int, list]:
-    shared = {fit: [a + b for a, b in zip(some[fit], others[fit])] for fit in some.keys() & others.keys()}
-    return {**some, **others, **shared}
+class _PickledOnce:
+    """Stands in for a function that is sent with very many jobs, and unpickles as that function."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
 
+def _measure_block(block: "Block", nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> tuple:
+    """A block's sums. They repeat over empty bins, of which small nodes have many, so runs are sent once."""
+    gradients = sum_gradients(block, nodes).reshape(3, -1)
+    starts = np.append(0, (gradients[:, 1:] != gradients[:, :-1]).any(axis=0).nonzero()[0] + 1)
+    run_lengths = np.diff(starts, append=gradients.shape[1]).astype(np.int32)
+    return gradients.take(starts, axis=1), run_lengths, sum_losses(block, fits)
 
-def _number_of_blocks(fit: FitRows, binning: Binning, cores: int) -> int:
-    row_bytes = binning.n_bytes + 8 * len(fit.initial_margins) + 3
-    return max(2, min(cores, fit.n_rows // MIN_BLOCK_ROWS), math.ceil(fit.n_rows * row_bytes / MAX_BLOCK_BYTES))
 
+def _expanded(measured: tuple) -> Sums:
+    runs, run_lengths, losses = measured
+    return runs.repeat(run_lengths, axis=1), losses
 
-def _blocks_of(binned: DataFrame, binning: Binning, number: int, fit: FitRows, n_blocks: int) -> DataFrame:
-    """Deal a fit's rows evenly to ``n_blocks`` partitions and turn each into one pickled block."""
-    n_bytes, initial_margins = binning.n_bytes, fit.initial_margins
-    constants = {
-        "fit": number,
-        "digits": [tuple(digit) for digit in binning.digits],
-        "resolution": fit.resolution,
-        "weights": fit.weights,
-        "losses": np.zeros((2, N_USES)),
-    }
+
+def _add(some: Sums, others: Sums) -> Sums:
+    return some[0] + others[0], some[1] + others[1]
+
+
+def _as_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -> RDD:
+    """Bin the rows, deal them evenly to partitions of bounded size, and make one block of each."""
+    n_bytes, digits = binning.n_bytes, [tuple(digit) for digit in binning.digits]
+    starts = [(fit.weights, fit.resolution, fit.initial_margins) for fit in fits]
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            rows = pa.Table.from_batches(batches).sort_by("use")
-            bins = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
-            uses = rows["use"].to_numpy()
-            block = Block(
-                **constants,
-                n_training=int((uses == TRAINING).sum()),
-                bins=np.frombuffer(bins, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy(),
-                labels=rows["label"].to_numpy().astype(np.int16),
-                uses=uses,
-                log_probabilities=np.repeat(initial_margins[:, None], len(rows), axis=1),
-            )
+            rows = pa.Table.from_batches(batches)
+            packed = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
+            states = {
+                fit: FitState(
+                    uses=rows[f"use_{fit}"].to_numpy(),
+                    weights=weights,
+                    resolution=resolution,
+                    log_probabilities=np.repeat(margins[:, None], len(rows), axis=1),
+                )
+                for fit, (weights, resolution, margins) in enumerate(starts)
+            }
+            bins = np.frombuffer(packed, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy()
+            block = Block(digits=digits, bins=bins, labels=rows["label"].to_numpy(), fits=states)
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    return (
-        binned.select("bins", "label", F.col("uses")[number].alias("use"))
-        .where(F.col("use").isNotNull())
-        .repartition(n_blocks)
-        .mapInArrow(assemble, "block binary")
+    binned = examples.select(
+        binning.pack(F.col("features")).alias("bins"),
+        F.col("label").cast("smallint"),
+        *[fit.use.cast("tinyint").alias(f"use_{number}") for number, fit in enumerate(fits)],
     )
+    blocks = binned.repartition(_number_of_blocks(examples, binning, fits)).mapInArrow(assemble, "block binary")
+    return blocks.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _number_of_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -> int:
+    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+    row_bytes = binning.n_bytes + sum(1 + 8 * len(fit.class_totals) for fit in fits)
+    worthwhile = min(cores, n_rows * len(fits) // MIN_BLOCK_ROWS)
+    return max(2, worthwhile, math.ceil(n_rows * row_bytes / MAX_BLOCK_BYTES))

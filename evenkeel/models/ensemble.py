@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.probabilities import softmax
 from evenkeel.models.arrays import to_lists, to_matrix
-from evenkeel.models.shapley import add_attributions
+from evenkeel.models.shapley import shapley_values
 from evenkeel.models.trees import LeafMasks, Node
 
 
@@ -40,15 +40,11 @@ class TreeEnsemble:
         trees_by_class, n_features = self.trees_by_class, self.n_features
 
         @F.arrow_udf("array<array<double>>")
-        def shapley_values(features: pa.Array) -> pa.Array:
+        def attributions(features: pa.Array) -> pa.Array:
             inputs = np.ascontiguousarray(to_matrix(features, n_features).T)
-            attributions = np.zeros((len(trees_by_class), *inputs.shape))
-            for trees, class_attributions in zip(trees_by_class, attributions):
-                for tree in trees:
-                    add_attributions(tree, inputs, class_attributions)
-            return to_lists(attributions.transpose(2, 0, 1))
+            return to_lists(np.array([shapley_values(trees, inputs) for trees in trees_by_class]).transpose(2, 0, 1))
 
-        return examples.withColumn("attributions", shapley_values("features"))
+        return examples.withColumn("attributions", attributions("features"))
 
     @cached_property
     def _margins(self):

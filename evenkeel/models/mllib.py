@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification
@@ -9,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import map_concurrently
+from evenkeel.execution import cached, map_concurrently
 from evenkeel.functions.coding import code_of, entry_at
 from evenkeel.models.base import Model, TrainingSet, WeightedRows
 from evenkeel.operators.splits import SEED
@@ -19,6 +20,9 @@ from evenkeel.sources.storage import read_json, write_json
 GAP_STAND_IN = -1e30
 # The deepest tree that MLlib can grow.
 MAX_TREE_DEPTH = 30
+# Every iteration is a job, so a small table is not cut into more tasks than it can keep busy.
+MIN_TASKS = 4
+MIN_TASK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -96,16 +100,20 @@ class MLlibLearner(ABC):
         """A new probabilistic classifier that takes a weight column."""
 
     def fit(self, examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Model]:
-        return map_concurrently(examples.sparkSession, lambda item: self._fit(examples, item.training), sets)
+        n_tasks = max(MIN_TASKS, max(item.training.n_rows for item in sets) // MIN_TASK_ROWS)
+        vectors = examples.withColumn("_vector", _vector(self.gap_value)).drop("key", "features").coalesce(n_tasks)
+        # MLlib reads its input several times, so fits that share rows also share their encoding.
+        with cached(vectors) if len(sets) > 1 else nullcontext():
+            return map_concurrently(examples.sparkSession, lambda item: self._fit(vectors, item.training), sets)
 
-    def _fit(self, examples: DataFrame, rows: WeightedRows) -> MLlibModel:
+    def _fit(self, vectors: DataFrame, rows: WeightedRows) -> MLlibModel:
         codes = [code for code, n in enumerate(rows.counts) if n]
         # Declaring the number of classes spares MLlib a scan for the greatest label.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(codes), 2)}}
-        training = examples.where(rows.condition).select(
+        training = vectors.where(rows.condition).select(
             code_of(F.col("label"), codes).cast("double").alias("_label", metadata=declared),
             rows.weight().alias("_weight"),
-            _vector(self.gap_value).alias("_vector"),
+            "_vector",
         )
         estimator = self.estimator(rows).setParams(
             featuresCol="_vector",

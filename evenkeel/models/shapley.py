@@ -1,51 +1,57 @@
 """Exact path-dependent Shapley values of a tree (Lundberg et al., 2020) for a batch of rows.
 
-Let each feature be known with probability t. A path's weight is then a product with one factor per
-feature on it: ``t * follows + (1 - t) * share``, where ``follows`` says whether the row meets the
+Let each feature be known with probability t. A leaf's weight is then a product with one factor per
+feature on its path: ``t * follows + (1 - t) * share``, where ``follows`` says whether the row meets the
 path's conditions on that feature and ``share`` is the part of the cover that does. A Shapley value is
 the integral over t of the derivative along that feature (Owen, 1972). The integrand is a polynomial,
-so a few Gauss-Legendre points give it exactly, and one walk over the tree serves all features.
+so a few Gauss-Legendre points give it exactly. It depends on a row only through which features it
+follows, so it is worked out once per such pattern and then looked up.
 """
 
+from collections.abc import Iterable, Iterator, Mapping
+
 import numpy as np
 
 from evenkeel.models.trees import Node
 
 
-def add_attributions(tree: Node, inputs: np.ndarray, attributions: np.ndarray) -> None:
-    """Add a tree's Shapley values to ``attributions``. Both arrays are laid out as feature by row."""
-    points, weights = np.polynomial.legendre.leggauss(max(1, (_most_features_on_a_path(tree) + 1) // 2))
-    known, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
-    everyone = np.ones(inputs.shape[1], dtype=bool)
-    # At a split, a row has left the path before on this feature, leaves it here, or stays on it.
-    followed, follows = np.array([0, 1, 1]), np.array([0, 0, 1])
-
-    def worth_below(node: Node, path_weight: np.ndarray, met: dict) -> np.ndarray:
-        if node.is_leaf:
-            return node.value * path_weight
-        share, on_path = met.get(node.feature, (1.0, everyone))
-        factor = known * followed + (1 - known) * share
-        goes_left = node.goes_left(inputs[node.feature])
-        worths = []
-        for child, goes_there in ((node.left, goes_left), (node.right, ~goes_left)):
-            new_share, still_on_path = share * child.cover / node.cover, on_path & goes_there
-            new_factor = known * follows + (1 - known) * new_share
-            case = np.add(on_path, still_on_path, dtype=np.intp)
-            worth = worth_below(
-                child,
-                path_weight * (new_factor / factor).take(case, axis=1),
-                {**met, node.feature: (new_share, still_on_path)},
-            )
-            # The slope that an earlier split on this feature credited to these leaves is replaced.
-            slope = weights * ((follows - new_share) / new_factor - (followed - share) / factor)
-            attributions[node.feature] += (worth * slope.take(case, axis=1)).sum(axis=0)
-            worths.append(worth)
-        return worths[0] + worths[1]
-
-    worth_below(tree, np.ones_like(known), {})
-
-
-def _most_features_on_a_path(node: Node, met: frozenset = frozenset()) -> int:
+def shapley_values(trees: Iterable[Node], inputs: np.ndarray) -> np.ndarray:
+    """The Shapley values of a sum of trees. Input and result are laid out as feature by row."""
+    attributions, n_rows, quadratures = np.zeros(inputs.shape), inputs.shape[1], {}
+    for tree in trees:
+        for value, shares, strayed in _leaves(tree, inputs, {}, np.zeros(n_rows, dtype=np.uint8)):
+            if 2 ** len(shares) <= n_rows:
+                patterns, pattern_of_row = np.arange(2 ** len(shares)), strayed.astype(np.intp)
+            else:
+                patterns, pattern_of_row = np.unique(strayed.astype(np.int64), return_inverse=True)
+            if len(shares) not in quadratures:
+                quadratures[len(shares)] = np.polynomial.legendre.leggauss(len(shares) // 2 + 1)
+            by_pattern = value * _unit_attributions(list(shares.values()), patterns, *quadratures[len(shares)])
+            for feature, table in zip(shares, by_pattern):
+                attributions[feature] += table.take(pattern_of_row)
+    return attributions
+
+
+def _leaves(
+    node: Node, inputs: np.ndarray, shares: Mapping[int, float], strayed: np.ndarray
+) -> Iterator[tuple[float, Mapping[int, float], np.ndarray]]:
+    """Per leaf: its value, the share of each feature on its path, and per row a bit for each it fails."""
     if node.is_leaf:
-        return len(met)
-    return max(_most_features_on_a_path(child, met | {node.feature}) for child in (node.left, node.right))
+        yield node.value, shares, strayed
+        return
+    goes_left = node.goes_left(inputs[node.feature])
+    bit = 1 << [*shares, node.feature].index(node.feature)
+    for child, goes_elsewhere in ((node.left, ~goes_left), (node.right, goes_left)):
+        share = shares.get(node.feature, 1.0) * child.cover / node.cover
+        newly_strayed = goes_elsewhere * np.min_scalar_type(bit).type(bit)
+        yield from _leaves(child, inputs, {**shares, node.feature: share}, strayed | newly_strayed)
+
+
+def _unit_attributions(shares: list[float], patterns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per path feature and pattern, the attribution of a leaf whose value is 1."""
+    share = np.array(shares)[:, None]
+    follows = 1 - (patterns >> np.arange(len(shares))[:, None] & 1)
+    known = (points[:, None, None] + 1) / 2
+    factors = known * follows + (1 - known) * share
+    other_factors = factors.prod(axis=1, keepdims=True) / factors
+    return (follows - share) * (weights[:, None, None] / 2 * other_factors).sum(axis=0)

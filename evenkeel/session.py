@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JIT compiler skips longer methods, so a wide table is better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Boosting runs many short jobs over blocks that are already packed tightly. Unix sockets spare
     # each job a TCP acknowledgement delay, and compressing the blocks again would only cost time.
     "spark.python.unix.domain.socket.enabled": "true",
