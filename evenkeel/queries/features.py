@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.encoding.recipes import Encoding, Recipe, baseline_recipe, tree_recipe
+from evenkeel.encoding.recipes import Encoding, Recipe, standard_recipes
 from evenkeel.encoding.reports import baseline_state_by_fold, scaling_report
 from evenkeel.encoding.steps import MedianImputer, ModeImputer, OneHotEncoder, OrdinalEncoder, RobustScaler, Step
 from evenkeel.execution import map_concurrently, stack
@@ -29,7 +29,7 @@ from evenkeel.plans.holdout import prepare_matrices
 from evenkeel.queries.sampling import study_waves
 from evenkeel.sources.storage import fresh_folder, write_table
 
-RECIPES = {"baseline": baseline_recipe(ROLES), "tree": tree_recipe(ROLES)}
+RECIPES = standard_recipes(ROLES)
 
 
 def ratio_features(spark: SparkSession, folder: str) -> DataFrame:
