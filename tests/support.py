@@ -38,6 +38,17 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert _close(mine, theirs), f"{mine} differs from {theirs}"
 
 
+def matrix_of(lists) -> np.ndarray:
+    """A pandas column of equally long lists as a matrix, with NaN for gaps."""
+    return np.array(list(lists), dtype=float)
+
+
+def codes_and_weights(labels) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's class code and its balanced weight."""
+    _, codes, counts = np.unique(labels, return_inverse=True, return_counts=True)
+    return codes, len(codes) / (len(counts) * counts[codes])
+
+
 def balanced_accuracy(truth, predicted) -> float:
     truth, predicted = np.asarray(truth), np.asarray(predicted)
     return float(np.mean([np.mean(predicted[truth == label] == label) for label in set(truth)]))
