@@ -40,6 +40,14 @@ def gap_count(table: DataFrame, names: Sequence[str]) -> Column:
     return reduce(operator.add, gaps, F.lit(0))
 
 
+def entries(name: str) -> Column:
+    """One row with position and value for each entry of a computed list that is never empty.
+
+    For a plain ``posexplode`` Catalyst adds a test for emptiness, which computes the list a second time.
+    """
+    return F.posexplode_outer(name)
+
+
 def indices(count: int) -> Column:
     """One row for each of 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

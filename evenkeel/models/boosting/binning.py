@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.columns import entries
 from evenkeel.models.arrays import to_matrix
 from evenkeel.operators.order_statistics import values_at_ranks
 
@@ -50,7 +51,7 @@ class Binning:
     @classmethod
     def fit(cls, examples: DataFrame, max_bins: int) -> "Binning":
         """Cut every feature at its least value and at exact, evenly spaced quantiles."""
-        values = examples.select(F.posexplode("features").alias("position", "value"))
+        values = examples.select(entries("features").alias("position", "value"))
         n_present = dict(values.groupBy("position").agg(F.count("value")).collect())
         steps = max_bins - 1
         ranks = {(at,): {(n - 1) * step // steps for step in range(max_bins)} for at, n in n_present.items() if n}

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import cached, map_concurrently
+from evenkeel.execution import TooManyRows, cached, map_concurrently
 from evenkeel.functions.coding import code_of, entry_at
 from evenkeel.models.base import Model, TrainingSet, WeightedRows
 from evenkeel.operators.splits import SEED
@@ -20,6 +20,8 @@ from evenkeel.sources.storage import read_json, write_json
 GAP_STAND_IN = -1e30
 # The deepest tree that MLlib can grow.
 MAX_TREE_DEPTH = 30
+# MLlib keeps a whole tree in one process, so settings that could give it more leaves are refused.
+MAX_TREE_LEAVES = 50_000_000
 # Every iteration is a job, so a small table is not cut into more tasks than it can keep busy.
 MIN_TASKS = 4
 MIN_TASK_ROWS = 50_000
@@ -154,6 +156,8 @@ class DecisionTree(MLlibLearner):
     gap_value = GAP_STAND_IN
 
     def estimator(self, rows: WeightedRows) -> Estimator:
+        if min(2**self.max_depth, rows.n_rows // self.min_leaf) > MAX_TREE_LEAVES:
+            raise TooManyRows(f"{self} could grow too large on {rows.n_rows:,} rows. Limit its depth or leaf size.")
         return classification.DecisionTreeClassifier(
             maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=self.max_bins, seed=self.seed
         )

@@ -11,6 +11,7 @@ from evenkeel.encoding.steps import MedianImputer, ModeImputer, OneHotEncoder, O
 from evenkeel.execution import map_concurrently, stack
 from evenkeel.functions.ratios import with_ratios
 from evenkeel.health import (
+    CAMPUS,
     HEALTH_SCORES,
     KEY,
     MEASUREMENTS,
@@ -23,15 +24,28 @@ from evenkeel.health import (
     read_test,
     read_train,
 )
+from evenkeel.operators.cleaning import nan_to_null
 from evenkeel.operators.correlation import rank_coded
 from evenkeel.operators.labels import ClassList
 from evenkeel.plans.holdout import prepare_matrices
+from evenkeel.plans.report import per_dataset
 from evenkeel.queries.sampling import study_waves
+from evenkeel.roles import ColumnRoles
 from evenkeel.sources.storage import fresh_folder, write_table
 
 RECIPES = standard_recipes(ROLES)
 
 
+def select_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """What a model may see of each table: the id, the features that its schema implies, and any target."""
+
+    def model_inputs(table: DataFrame) -> DataFrame:
+        roles = ColumnRoles.infer(table.schema, ROLES.keys, TARGET, ORDINAL_LEVELS)
+        return roles.select(nan_to_null(table), "key", "numeric", "ordinal", "nominal", "target").drop(CAMPUS)
+
+    return per_dataset(read_datasets(spark, folder), model_inputs)
+
+
 def ratio_features(spark: SparkSession, folder: str) -> DataFrame:
     """Steps per exercise minute and calories per step."""
     records = stack(read_datasets(spark, folder), "dataset")

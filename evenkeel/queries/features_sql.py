@@ -35,6 +35,8 @@ indicators AS (SELECT slot, feature, level FROM levels WHERE feature IN {NOMINAL
 ordinals AS (SELECT slot, feature FROM text_features WHERE feature NOT IN {NOMINALS})
 """
 
+MODEL_INPUTS = f"WITH {RECORDS} SELECT * EXCLUDE (campus_id) FROM records"
+
 RATIO_FEATURES = f"""
 WITH {RECORDS}
 SELECT dataset, id, step_count / nullif(exercise_duration + 1e-5, 0) AS steps_per_minute,

@@ -48,7 +48,11 @@ def watch_prediction_scores(
     metrics: Sequence[ClassMetric] = STANDARD_METRICS,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
-    """Keep a table of every run's scores against a fixed labelled table. A run scores each key once."""
+    """Keep a table of every run's scores against a fixed labelled table. A run scores each key once.
+
+    Every batch is joined with the keys and labels of ``labelled``. If that table is large, store it
+    bucketed by key, so that only the batch is shuffled.
+    """
     target, identity = roles.require_target(labelled), [roles.key, *run]
     judged = (
         predictions.select(*map(column, identity), "predicted")

@@ -48,6 +48,7 @@ STATED = [
     (sampling.class_weights, sampling_sql.CLASS_WEIGHTS),
     (sampling.sample_weights, sampling_sql.SAMPLE_WEIGHTS),
     (sampling.fold_weights, sampling_sql.FOLD_WEIGHTS),
+    (features.select_by_role, features_sql.MODEL_INPUTS),
     (features.ratio_features, features_sql.RATIO_FEATURES),
     (features.rank_coded_rows, features_sql.RANK_CODED_ROWS),
     (features.label_encode, features_sql.LABEL_CODES),
