@@ -81,8 +81,9 @@ def importance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Health tables: attribute each booster's holdout predictions to the columns."""
+    train = health.read_train(spark, args.input)
     with Versions(spark, args.output).publish() as folder:
-        return explanations.explain_boosters(health.read_train(spark, args.input), ROLES, folder, args.ratios, args.seed)
+        return explanations.explain_boosters(train, ROLES, folder, args.ratios, args.seed)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -47,7 +47,9 @@ def _leaves(
         yield from _leaves(child, inputs, {**shares, node.feature: share}, strayed | newly_strayed)
 
 
-def _unit_attributions(shares: list[float], patterns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _unit_attributions(
+    shares: list[float], patterns: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Per path feature and pattern, the attribution of a leaf whose value is 1."""
     share = np.array(shares)[:, None]
     follows = 1 - (patterns >> np.arange(len(shares))[:, None] & 1)

@@ -85,7 +85,9 @@ lists AS (
 SELECT dataset, id, {_as_columns(NOMINALS)} FROM lists GROUP BY ALL
 """
 
-_FEATURE_LISTS = "SELECT dataset, id, list(v ORDER BY part, slot, level NULLS LAST) AS features FROM entries GROUP BY ALL"
+_FEATURE_LISTS = """
+SELECT dataset, id, list(v ORDER BY part, slot, level NULLS LAST) AS features FROM entries GROUP BY ALL
+"""
 
 BASELINE_MATRIX = f"""
 WITH {RECORDS}, {_STEPS},
@@ -109,7 +111,8 @@ entries AS (
     SELECT dataset, id, 0, slot, NULL, coalesce(rank, -1)
     FROM texts JOIN ordinals USING (slot, feature) LEFT JOIN ranks USING (feature, v)
     UNION ALL
-    SELECT dataset, id, 1, slot, level, (v IS NOT DISTINCT FROM level)::INT FROM texts JOIN indicators USING (slot, feature)
+    SELECT dataset, id, 1, slot, level, (v IS NOT DISTINCT FROM level)::INT
+    FROM texts JOIN indicators USING (slot, feature)
 )
 {_FEATURE_LISTS}
 """
@@ -123,7 +126,8 @@ entries(recipe, part, slot, level, feature, column_name) AS (
     UNION ALL SELECT 'baseline', 3, slot, level, feature, 'cat__' || feature || '_' || level
     FROM indicators WHERE level IS NOT NULL
     UNION ALL SELECT 'tree', 0, slot, NULL, feature, 'ord__' || feature FROM ordinals
-    UNION ALL SELECT 'tree', 1, slot, level, feature, 'cat__' || feature || '_' || coalesce(level, 'nan') FROM indicators
+    UNION ALL SELECT 'tree', 1, slot, level, feature, 'cat__' || feature || '_' || coalesce(level, 'nan')
+    FROM indicators
     UNION ALL SELECT 'tree', 2, slot, NULL, feature, 'remainder__' || feature FROM measurements
 )
 SELECT recipe, (row_number() OVER (PARTITION BY recipe ORDER BY part, slot, level NULLS LAST) - 1)::INT AS position,

@@ -89,14 +89,17 @@ coded AS (
     UNION ALL SELECT id, 'health_condition', score FROM train JOIN health_scores USING (health_condition)
 ),
 coded_names AS (SELECT feature FROM measurements UNION SELECT feature FROM ranks UNION SELECT 'health_condition'),
-name_pairs AS (SELECT feature AS column_a, unnest((SELECT list(feature) FROM coded_names)) AS column_b FROM coded_names),
+name_pairs AS (
+    SELECT feature AS column_a, unnest((SELECT list(feature) FROM coded_names)) AS column_b FROM coded_names
+),
 measured AS (
     SELECT a.feature AS column_a, b.feature AS column_b, count(*) AS n,
            CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS r
     FROM coded a JOIN coded b USING (id) GROUP BY ALL
 ),
 correlations AS (
-    SELECT column_a, column_b, coalesce(n, 0) AS n_pairs, r FROM name_pairs LEFT JOIN measured USING (column_a, column_b)
+    SELECT column_a, column_b, coalesce(n, 0) AS n_pairs, r
+    FROM name_pairs LEFT JOIN measured USING (column_a, column_b)
 )
 """
 
@@ -172,7 +175,8 @@ placed AS (
     SELECT dataset, feature, v AS bucket FROM texts
     UNION ALL
     SELECT dataset, feature,
-           CASE WHEN v IS NULL THEN NULL WHEN lo = hi THEN 0 ELSE least(24, floor((25 * (v - lo)) / (hi - lo))) END::INT::TEXT
+           CASE WHEN v IS NULL THEN NULL WHEN lo = hi THEN 0
+                ELSE least(24, floor((25 * (v - lo)) / (hi - lo))) END::INT::TEXT
     FROM numbers JOIN ranges USING (feature)
 ),
 buckets AS (SELECT feature, bucket, {_SIDE_COUNTS} FROM placed GROUP BY ALL)

@@ -12,7 +12,8 @@ handed_in AS (
     FROM outside_predictions
 ),
 judged AS (
-    SELECT handed_in.*, campus_id, health_condition AS truth, {GAP_COUNT} AS n_missing FROM handed_in JOIN train USING (id)
+    SELECT handed_in.*, campus_id, health_condition AS truth, {GAP_COUNT} AS n_missing
+    FROM handed_in JOIN train USING (id)
 )
 """
 _BY_RUN = f"{_JUDGED}, {scores_sql('judged', 'experiment, model')}"
@@ -56,7 +57,8 @@ SELECT * FROM scores WHERE campus_id IS NOT NULL
 SWAPPED_LABEL_SCORES = f"""
 WITH {RECORDS},
 swapped AS (
-    SELECT 1 AS whole, label_code AS truth, CASE label_code WHEN 0 THEN 0 WHEN 2 THEN 1 ELSE label_code + 1 END AS predicted
+    SELECT 1 AS whole, label_code AS truth,
+           CASE label_code WHEN 0 THEN 0 WHEN 2 THEN 1 ELSE label_code + 1 END AS predicted
     FROM train JOIN classes USING (health_condition)
 ),
 {scores_sql("swapped", "whole")}
@@ -75,7 +77,8 @@ FROM fold_scores GROUP BY ALL
 MODEL_LEADERBOARD = f"""
 WITH {_BY_FOLD},
 means AS (
-    SELECT experiment, model, avg(balanced_accuracy) AS balanced_accuracy, avg(macro_f1) AS macro_f1 FROM scores GROUP BY ALL
+    SELECT experiment, model, avg(balanced_accuracy) AS balanced_accuracy, avg(macro_f1) AS macro_f1
+    FROM scores GROUP BY ALL
 )
 SELECT *, (row_number() OVER (PARTITION BY experiment ORDER BY round(balanced_accuracy, 12) DESC, model))::INT AS place
 FROM means

@@ -16,7 +16,7 @@ CLEAN_FEATURES = ", ".join([for_each("if(isnan({name}), NULL, {name}) AS {name}"
 # The number of gaps in a row of clean features.
 GAP_COUNT = for_each("({name} IS NULL)::INT", ROLES.features, " + ")
 
-_CELLS = "SELECT dataset, id, campus_id, health_condition, {position} AS slot, '{name}' AS feature, {name} AS v FROM records"
+_CELLS = "SELECT dataset, id, health_condition, {position} AS slot, '{name}' AS feature, {name} AS v FROM records"
 _RANKS = [(name, level, rank) for name, levels in ORDINAL_LEVELS.items() for rank, level in enumerate(levels)]
 
 # Both tables as one, their cells in long form, and the classes and folds of the labelled table.

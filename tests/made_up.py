@@ -92,8 +92,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     for number in range(40):
         received = datetime(2025, 9, 1, 23, 30) + timedelta(hours=5 * number)
         observed = chance.choice([None, received - timedelta(days=19), received + timedelta(hours=1)])
-        identity = {"id": number % 25, "revision": 3 - number // 25}
-        feed += [{**identity, "observed_at": observed, "received_at": received, **record(TEST_VALUES)}] * (1 + number % 3)
+        arrival = {"id": number % 25, "revision": 3 - number // 25, "observed_at": observed, "received_at": received}
+        feed += [{**arrival, **record(TEST_VALUES)}] * (1 + number % 3)
 
     predictions = [
         {
@@ -120,7 +120,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "submission_template": [{"id": number, TARGET: "at-risk"} for number in range(30, 2, -1)],
         "csv_lines": csv_lines(CSV_FILES),
         "outside_predictions": predictions + predictions[:1] * 60 + predictions[::7],
-        "campuses": [{"campus_id": at, "campus_name": "site", "study_wave": wave} for at, wave in enumerate([4, 0, 2, 2])],
+        "campuses": [
+            {"campus_id": number, "campus_name": "site", "study_wave": wave} for number, wave in enumerate([4, 0, 2, 2])
+        ],
         "tree_nodes": tree_nodes(),
     }
 

@@ -101,12 +101,14 @@ def test_early_stopping_sets_a_tenth_aside_and_waits_for_a_new_low(machines):
 def test_watching_a_fold_reports_its_loss_and_changes_nothing(machines):
     folded = FoldedRecords.of(machines, PLANT_ROLES, KFold("serial", "state", n_folds=3))
     experiment = Experiment(RECIPE, {"quick": QUICK}, balanced, watch_folds=True)
-    watched, unwatched = cross_validate(folded, experiment), cross_validate(folded, replace(experiment, watch_folds=False))
+    watched = cross_validate(folded, experiment)
+    unwatched = cross_validate(folded, replace(experiment, watch_folds=False))
     last = {row.fold: row for row in watched.loss_history().where("iteration = 4").collect()}
     for fold, classifiers in watched.by_fold.items():
         assert classifiers["quick"].model.ensemble == unwatched.by_fold[fold]["quick"].model.ensemble
         rows = classifiers["quick"].predict(folded.records).toPandas()
-        for side, loss in ((rows[rows.fold != fold], last[fold].train_loss), (rows[rows.fold == fold], last[fold].eval_loss)):
+        for is_held_out, side in rows.groupby(rows.fold == fold):
+            loss = last[fold].eval_loss if is_held_out else last[fold].train_loss
             codes, weights = codes_and_weights(side.state)
             chances = matrix_of(side.probabilities)[np.arange(len(side)), codes]
             assert loss == pytest.approx(np.average(-np.log(chances), weights=weights))

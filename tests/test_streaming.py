@@ -84,11 +84,15 @@ def test_small_upserts_leave_a_large_snapshot_alone_until_they_add_up(spark, tmp
 def test_late_and_repeated_rows_count_once_on_their_own_day(spark, tmp_path):
     schema = "id bigint, revision int, observed_at timestamp_ntz, received_at timestamp_ntz, bmi double"
     early, late = datetime(2025, 9, 1, 23, 59), datetime(2025, 12, 1)
-    first, nan = (1, 1, early, early, None), float("nan")
-    for delivery in ([first, first, (2, 1, None, late, 20.0)], [first, (1, 2, early, late, 21.0), (3, 1, early, late, nan)]):
+    repeated = (1, 1, early, early, None)
+    for delivery in (
+        [repeated, repeated, (2, 1, None, late, 20.0)],
+        [repeated, (1, 2, early, late, 21.0), (3, 1, early, late, float("nan"))],
+    ):
         land(small_table(spark, delivery, schema), tmp_path)
         feed = read_landing(spark, f"{tmp_path}/landing", schema)
-        monitors.watch_missing_rates(feed, [KEY, REVISION], health.feed_day(), ["bmi"], str(tmp_path)).awaitTermination()
+        query = monitors.watch_missing_rates(feed, [KEY, REVISION], health.feed_day(), ["bmi"], str(tmp_path))
+        query.awaitTermination()
     assert sorted(rows_of(read_published(spark, str(tmp_path)))) == [
         (date(2025, 9, 1), "bmi", 3, 2, pytest.approx(200 / 3)),
         (date(2025, 12, 1), "bmi", 1, 0, 0.0),

@@ -31,7 +31,7 @@ def random_rows(n_rows):
 @pytest.mark.parametrize("depth", [0, 1, 5, 6, 8])
 def test_masks_find_the_leaves_that_a_walk_finds(depth):
     chance, rows = random.Random(depth), random_rows(300)
-    trees_by_class = [[random_tree(chance, depth), random_tree(chance, min(depth, 2))], [], [random_tree(chance, depth)]]
+    trees_by_class = [[random_tree(chance, own) for own in depths] for depths in ([depth, min(depth, 2)], [], [depth])]
     walked = [[sum(brute_force.worth(tree, row, range(9)) for tree in own) for own in trees_by_class] for row in rows]
     assert np.allclose(LeafMasks(trees_by_class).margins(rows), walked, rtol=0, atol=1e-14)
 
@@ -73,7 +73,8 @@ def test_stored_attributions_and_their_summary(spark, awkward_tables):
 
 def test_a_damaged_node_table_is_reported(spark, awkward_tables, caplog):
     nodes = read_table(spark, awkward_tables, "tree_nodes")
-    model = StoredModel.from_nodes(nodes.withColumn("left_id", F.when(F.col("node_depth") != 1, F.col("left_id"))), ROLES)
+    damaged = nodes.withColumn("left_id", F.when(F.col("node_depth") != 1, F.col("left_id")))
+    model = StoredModel.from_nodes(damaged, ROLES)
     assert "nodes are incomplete" in caplog.text
     assert model.predict(read_test(spark, awkward_tables)).where("predicted is not null").count() == 26
     with pytest.raises(ValueError, match="not a feature"):

@@ -64,14 +64,15 @@ def test_a_class_that_training_lacks_gets_probability_zero(machines):
         return table.withColumn("fold", F.when(F.col("state") == "hot", 0).otherwise(1))
 
     learners = {"logistic": LogisticRegression(max_iterations=5), "tree": SMALL_TREE, "majority": MajorityClass()}
-    validation = cross_validate(FoldedRecords.of(machines, PLANT_ROLES, by_state), Experiment(RECIPE, learners, balanced))
-    rows = validation.out_of_fold().toPandas()
+    by_class = FoldedRecords.of(machines, PLANT_ROLES, by_state)
+    rows = cross_validate(by_class, Experiment(RECIPE, learners, balanced)).out_of_fold().toPandas()
     assert len(rows) == 3 * 600 and np.allclose(matrix_of(rows.probabilities).sum(axis=1), 1)
     assert np.array_equal(matrix_of(rows.probabilities)[:, 1], rows.state != "hot")
 
 
 def test_an_experiments_scores_agree_with_what_it_writes(spark, machines, tmp_path):
-    learners = {"majority": MajorityClass(), "tree": SMALL_TREE, "bayes": AnyClassifier(NaiveBayes(modelType="gaussian"))}
+    bayes = AnyClassifier(NaiveBayes(modelType="gaussian"))
+    learners = {"majority": MajorityClass(), "tree": SMALL_TREE, "bayes": bayes}
     chosen = [BALANCED_ACCURACY, MACRO_F1, ACCURACY, log_loss(["broken", "hot", "sound"])]
     experiment, rule = Experiment(RECIPE, learners, balanced, chosen), KFold("serial", n_folds=2)
     table = compare_models(machines, PLANT_ROLES, experiment, str(tmp_path), rule).scores.toPandas()
@@ -109,14 +110,15 @@ def test_logistic_coefficients_are_saved_by_name_and_priors_can_be_undone(spark,
 
 
 def test_a_cut_off_tree_scores_like_one_grown_to_that_depth(machines):
-    sweep = capacity_sweep(machines, PLANT_ROLES, RECIPE, depths=[1, 2, 6], leaf_sizes=[10, 400], held=SMALL_TREE).toPandas()
+    sweep = capacity_sweep(machines, PLANT_ROLES, RECIPE, [1, 2, 6], [10, 400], held=SMALL_TREE).toPandas()
     split = split_records(machines, PLANT_ROLES)
     trees = {at: replace(SMALL_TREE, max_depth=row.max_depth, min_leaf=row.min_leaf) for at, row in sweep.iterrows()}
     for at, tree in train_classifiers(side(split, "train"), PLANT_ROLES, RECIPE, trees, balanced).items():
         for name, rows in tree.predict(split).toPandas().groupby("split"):
             assert sweep[f"{name}_score"][at] == pytest.approx(balanced_accuracy(rows.state, rows.predicted))
     assert (sweep.n_leaves <= 2**sweep.max_depth).all() and sweep[sweep.min_leaf == 400].n_leaves.item() == 1
-    assert sweep[sweep.best].set_index("axis").valid_score.to_dict() == sweep.groupby("axis").valid_score.max().to_dict()
+    best = sweep[sweep.best].set_index("axis").valid_score
+    assert best.to_dict() == sweep.groupby("axis").valid_score.max().to_dict()
 
 
 def test_donors_are_a_repeatable_permutation_of_the_whole_fold(spark):
@@ -124,7 +126,7 @@ def test_donors_are_a_repeatable_permutation_of_the_whole_fold(spark):
 
     def pairs(table):
         paired = importance.with_donors(table, "id", "id", 3000, n_shuffles=2, seed=42)
-        return paired.select("shuffle_no", "fold", "truth", F.col("donor")[0].alias("donor")).sort("shuffle_no", "truth")
+        return paired.drop("features").withColumn("donor", F.col("donor")[0]).sort("shuffle_no", "truth")
 
     shuffles = pairs(rows).toPandas()
     assert shuffles.equals(pairs(rows.repartition(5)).toPandas())
