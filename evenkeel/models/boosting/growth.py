@@ -9,6 +9,7 @@ as many passes as it is deep. Only the smaller child is measured; the other is t
 import heapq
 import itertools
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,9 @@ from evenkeel.models.trees import Node
 # Gains this small are arithmetic noise.
 MIN_GAIN = 1e-10
 # Splits are searched for this many nodes at a time, which keeps the arrays in the processor's cache.
-_SEARCH_BATCH = 8
+_SEARCH_BATCH = 32
+# Learners take turns at searching. Interleaved, they would mostly pass the interpreter lock to and fro.
+_search_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,9 @@ class Grower:
         growing = [(fit, code) for fit, trees in roots.items() for code in range(len(trees))]
         measured = [roots[fit][code] for fit, code in growing]
         while True:
-            for batch in itertools.batched(filter(self._may_split, measured), _SEARCH_BATCH):
-                self._find_splits(batch)
+            with _search_turn:
+                for batch in itertools.batched(filter(self._may_split, measured), _SEARCH_BATCH):
+                    self._find_splits(batch)
             parents = [(fit, code, bud) for fit, code in growing for bud in self._unexplored(roots[fit][code])]
             if not parents:
                 return {fit: [self._pruned(root) for root in trees] for fit, trees in roots.items()}
