@@ -16,7 +16,7 @@ from evenkeel.models.mllib import MLlibModel
 from evenkeel.operators.labels import ClassList, count_classes
 from evenkeel.operators.weights import WeightRule, priors, uniform
 from evenkeel.roles import ColumnRoles
-from evenkeel.sources.storage import read_json, write_json
+from evenkeel.sources.storage import fresh_folder, read_json, write_json, write_table
 
 _MODEL_KINDS = {kind.__name__: kind for kind in (ConstantModel, MLlibModel, BoostedModel)}
 
@@ -94,7 +94,12 @@ def fit_on_sets(
     learners: Mapping[str, Learner],
     sets: Sequence[TrainingSet],
 ) -> list[dict[str, Classifier]]:
-    """Fit every learner on every training set, the learners side by side. One result per set."""
+    """Fit every learner on every training set, the learners side by side. One result per set.
+
+    Each fit reads its examples a few times, so for several fits they are encoded once and stored.
+    """
+    if len(learners) * len(sets) > 1 and encoding.encoders:
+        examples = write_table(examples, fresh_folder(examples.sparkSession, "examples"))
     fitted = map_concurrently(examples.sparkSession, lambda item: item.fit(examples, sets), learners.values())
     return [
         {name: Classifier(encoding, classes, item.training.counts, model) for name, model in zip(learners, models)}

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer, classification
@@ -10,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import TooManyRows, cached, map_concurrently
+from evenkeel.execution import TooManyRows, map_concurrently
 from evenkeel.functions.coding import code_of, entry_at
 from evenkeel.models.base import Model, TrainingSet, WeightedRows
 from evenkeel.operators.splits import SEED
@@ -103,10 +102,8 @@ class MLlibLearner(ABC):
 
     def fit(self, examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Model]:
         n_tasks = max(MIN_TASKS, max(item.training.n_rows for item in sets) // MIN_TASK_ROWS)
-        vectors = examples.withColumn("_vector", _vector(self.gap_value)).drop("key", "features").coalesce(n_tasks)
-        # MLlib reads its input several times, so fits that share rows also share their encoding.
-        with cached(vectors) if len(sets) > 1 else nullcontext():
-            return map_concurrently(examples.sparkSession, lambda item: self._fit(vectors, item.training), sets)
+        vectors = examples.withColumn("_vector", _vector(self.gap_value)).coalesce(n_tasks)
+        return map_concurrently(examples.sparkSession, lambda item: self._fit(vectors, item.training), sets)
 
     def _fit(self, vectors: DataFrame, rows: WeightedRows) -> MLlibModel:
         codes = [code for code, n in enumerate(rows.counts) if n]
