@@ -3,7 +3,7 @@
 A pass counts the values in ordered buckets and finds the bucket that holds each wanted rank. The
 next pass looks only inside those buckets, several thousand times more finely. Counts are combined
 before the shuffle, so neither a huge group nor a much-repeated value loads any one task. Values of
-up to four digits take one pass, and no 64-bit value takes more than five.
+up to four digits take one pass, and even 64-bit hashes take at most five.
 """
 
 import math

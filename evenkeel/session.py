@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job builds and compiles many similar plans in one session; these three make each of them cheaper.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JIT compiler skips longer methods, so a wide table is better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Boosting runs many short jobs over blocks that are already packed tightly. Unix sockets spare

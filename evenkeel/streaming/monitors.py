@@ -4,8 +4,10 @@ Repeats are dropped by key in the stream's state, and the totals are a streaming
 that. There is no watermark, because no row is too late to count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,12 +26,8 @@ def watch_missing_rates(
     """Keep a table of each feature's missing values per ``day``. Rows of equal ``identity`` count once."""
     gaps = F.array(*[value_or_null(feed, name).isNull() for name in features])
     missing = F.array(*[F.count_if(F.col("gaps")[position]) for position in range(len(features))])
-    totals = (
-        feed.select(*map(column, identity), day.alias("day"), gaps.alias("gaps"))
-        .dropDuplicates(list(identity))
-        .groupBy("day")
-        .agg(F.count("*").alias("n_rows"), missing.alias("missing"))
-    )
+    rows = first_arrivals(feed.select(*map(column, identity), day.alias("day"), gaps.alias("gaps")), identity)
+    totals = rows.groupBy("day").agg(F.count("*").alias("n_rows"), missing.alias("missing"))
 
     def by_feature(days: DataFrame) -> DataFrame:
         cells = days.select("day", "n_rows", F.posexplode("missing").alias("position", "n_missing"))
@@ -54,10 +52,23 @@ def watch_prediction_scores(
     bucketed by key, so that only the batch is shuffled.
     """
     target, identity = roles.require_target(labelled), [roles.key, *run]
-    judged = (
-        predictions.select(*map(column, identity), "predicted")
-        .dropDuplicates(identity)
-        .join(labelled.select(column(roles.key), column(target)), roles.key)
-    )
-    counts = confusion_counts(judged, target, run)
+    guesses = first_arrivals(predictions.select(*map(column, identity), "predicted"), identity)
+    counts = confusion_counts(guesses.join(labelled.select(column(roles.key), column(target)), roles.key), target, run)
     return publish_after_each_batch(counts, lambda totals: scores_of_counts(totals, run, metrics), folder, pace)
+
+
+def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The first row of each ``identity`` that a stream ever delivers.
+
+    Unlike an aggregate, a stream's ``dropDuplicates`` combines nothing before its shuffle, so all copies
+    of a row would meet in one task. They are thinned out within each Arrow batch first.
+    """
+    keys = list(identity)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
