@@ -20,7 +20,7 @@ from evenkeel.plans import experiments, explanations, holdout, report, submissio
 from evenkeel.plans.loading import line_counts, load_delivery
 from evenkeel.plans.study import Study, run_study
 from evenkeel.session import build_session
-from evenkeel.sources.storage import Versions
+from evenkeel.storage import Versions
 from evenkeel.streaming import ingest, monitors, scoring
 from evenkeel.streaming.running import Pace, read_landing
 

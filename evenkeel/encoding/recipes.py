@@ -15,7 +15,7 @@ from evenkeel.execution import map_concurrently, small_table
 from evenkeel.functions.columns import column
 from evenkeel.functions.ratios import Ratio, with_ratios
 from evenkeel.roles import ColumnRoles
-from evenkeel.sources.storage import read_json, write_json
+from evenkeel.storage import read_json, write_json
 
 
 class NotFitted(RuntimeError):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.coding import entry_at
 from evenkeel.operators.labels import ClassCounts, ClassList
 from evenkeel.operators.weights import WeightRule
-from evenkeel.sources.storage import read_json, write_json
+from evenkeel.storage import read_json, write_json
 
 
 @dataclass(frozen=True, eq=False)

@@ -17,7 +17,7 @@ from evenkeel.models.boosting.passes import BlockTable, FitRows
 from evenkeel.models.ensemble import TreeEnsemble
 from evenkeel.models.trees import Node
 from evenkeel.operators.splits import SEED, VALID, Holdout
-from evenkeel.sources.storage import read_json, write_json
+from evenkeel.storage import read_json, write_json
 
 
 class Losses(NamedTuple):

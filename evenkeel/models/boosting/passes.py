@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.boosting.binning import Binning
 from evenkeel.models.boosting.blocks import Block, FitState, Path, apply_trees, sum_gradients, sum_losses
-from evenkeel.sources.storage import discard_checkpoint, shared_folder
+from evenkeel.storage import discard_checkpoint, shared_folder
 
 # Summed gradients and summed losses.
 Sums = tuple[np.ndarray, np.ndarray]

@@ -16,7 +16,7 @@ from evenkeel.models.mllib import MLlibModel
 from evenkeel.operators.labels import ClassList, count_classes
 from evenkeel.operators.weights import WeightRule, priors, uniform
 from evenkeel.roles import ColumnRoles
-from evenkeel.sources.storage import fresh_folder, read_json, write_json, write_table
+from evenkeel.storage import fresh_folder, read_json, write_json, write_table
 
 _MODEL_KINDS = {kind.__name__: kind for kind in (ConstantModel, MLlibModel, BoostedModel)}
 

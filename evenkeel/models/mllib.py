@@ -13,7 +13,7 @@ from evenkeel.execution import TooManyRows, map_concurrently
 from evenkeel.functions.coding import code_of, entry_at
 from evenkeel.models.base import Model, TrainingSet, WeightedRows
 from evenkeel.operators.splits import SEED
-from evenkeel.sources.storage import read_json, write_json
+from evenkeel.storage import read_json, write_json
 
 # MLlib takes no gaps. Far below any measurement, this stands in for them, so a tree can split them off.
 GAP_STAND_IN = -1e30

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from evenkeel.execution import collect_bounded
 from evenkeel.functions.coding import code_of, entry_at
 from evenkeel.functions.columns import column
-from evenkeel.sources.storage import read_json, write_json
+from evenkeel.storage import read_json, write_json
 
 ClassCounts = Mapping[str, int]
 

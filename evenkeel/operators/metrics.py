@@ -20,7 +20,7 @@ from evenkeel.functions.aggregates import stable_mean
 from evenkeel.functions.coding import code_of
 from evenkeel.functions.columns import column
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR, is_usable
-from evenkeel.sources.storage import checkpointed
+from evenkeel.storage import checkpointed
 
 logger = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from evenkeel.operators.metrics import BALANCED_ACCURACY, Metric, scores
 from evenkeel.operators.splits import SEED, TRAIN, VALID, Holdout
 from evenkeel.operators.weights import WeightRule, balanced
 from evenkeel.roles import ColumnRoles
-from evenkeel.sources.storage import write_table
+from evenkeel.storage import write_table
 
 # The seeds under which single splits are repeated to show how much they vary.
 STABILITY_SEEDS = (42, 123, 456, 1337)

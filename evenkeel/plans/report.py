@@ -9,7 +9,7 @@ from evenkeel.execution import map_concurrently, run_concurrently, stack
 from evenkeel.operators import correlation, distributions, drift, overview, summaries
 from evenkeel.operators.class_shares import class_distribution
 from evenkeel.roles import ColumnRoles
-from evenkeel.sources.storage import write_table
+from evenkeel.storage import write_table
 
 
 def per_dataset(tables: Mapping[str, DataFrame], operator: Callable[..., DataFrame], *args, **options) -> DataFrame:

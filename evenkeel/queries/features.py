@@ -31,7 +31,7 @@ from evenkeel.plans.holdout import prepare_matrices
 from evenkeel.plans.report import per_dataset
 from evenkeel.queries.sampling import study_waves
 from evenkeel.roles import ColumnRoles
-from evenkeel.sources.storage import fresh_folder, write_table
+from evenkeel.storage import fresh_folder, write_table
 
 RECIPES = standard_recipes(ROLES)
 

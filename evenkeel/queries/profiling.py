@@ -16,7 +16,7 @@ from evenkeel.health import (
 from evenkeel.operators import class_shares, correlation, distributions, drift, overview, summaries
 from evenkeel.plans import report
 from evenkeel.plans.report import per_dataset
-from evenkeel.sources.storage import fresh_folder
+from evenkeel.storage import fresh_folder
 
 
 def head_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: CSV deliveries, Parquet tables and fitted state."""
+"""Reading and writing CSV deliveries."""

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from evenkeel.session import build_session
-from evenkeel.sources.storage import write_table
+from evenkeel.storage import write_table
 from tests import made_up
 
 

@@ -6,18 +6,18 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import baseline_recipe, tree_recipe
+from evenkeel.evaluation import importance
+from evenkeel.evaluation.validation import Experiment, FoldedRecords, cross_validate
 from evenkeel.models.base import MajorityClass
 from evenkeel.models.classifier import Classifier, train_classifier, train_classifiers
 from evenkeel.models.mllib import AnyClassifier, DecisionTree, LogisticRegression
-from evenkeel.operators import importance
 from evenkeel.operators.metrics import ACCURACY, BALANCED_ACCURACY, MACRO_F1, log_loss
 from evenkeel.operators.splits import KFold
-from evenkeel.operators.validation import Experiment, FoldedRecords, cross_validate
 from evenkeel.operators.weights import balanced
 from evenkeel.plans.capacity import capacity_sweep
 from evenkeel.plans.experiments import compare_models
 from evenkeel.plans.holdout import side, split_records
-from evenkeel.sources.storage import read_json
+from evenkeel.storage import read_json
 from tests import brute_force
 from tests.made_up import PLANT_ROLES
 from tests.support import assert_same_rows, balanced_accuracy, macro_f1, matrix_of, rows_of
