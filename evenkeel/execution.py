@@ -1,8 +1,7 @@
 """Guard rails for moving data: what may be collected or broadcast, and how jobs overlap."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.columns import column
-
 MAX_CONCURRENT_JOBS = 16
 MAX_BROADCAST_ROWS = 1_000_000
 JOIN_SALTS = 64
@@ -69,26 +66,14 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
-@contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``table`` in executor memory or on disk for the length of a ``with`` block."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()
-
-
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str, row_key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     """Left-join a narrow lookup table on a column whose values may be very unevenly used.
 
     The lookup is broadcast only after its size is checked. A larger one is joined with a salt
-    drawn from ``row_key``, so that a popular value is shared among many tasks.
+    drawn from the whole row, so that a popular value is shared among many tasks.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, "left")
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64(column(row_key)), F.lit(JOIN_SALTS)))
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(JOIN_SALTS)))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     return salted_rows.join(salted_lookup, [on, "_salt"], "left").drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import entries
-from evenkeel.models.arrays import to_matrix
+from evenkeel.models.arrays import to_lists, to_matrix
 from evenkeel.operators.order_statistics import values_at_ranks
 
 BYTE_VALUES = 256
@@ -59,6 +59,18 @@ class Binning:
         quantiles = [sorted(set(found[(position,)].values())) for position in range(len(n_present))]
         return cls([[*distinct[:-1], math.inf] for distinct in quantiles])
 
+    def raise_to_bin_ends(self, features: Column) -> Column:
+        """Every feature as the upper end of its bin, and gaps as minus infinity."""
+        upper_ends = self.upper_ends
+
+        @F.arrow_udf("array<double>")
+        def bin_ends(lists: pa.Array) -> pa.Array:
+            by_feature = zip(to_matrix(lists, len(upper_ends)).T, upper_ends)
+            raised = [np.append(ends, -np.inf)[ends.searchsorted(values)] for values, ends in by_feature]
+            return to_lists(np.column_stack(raised))
+
+        return bin_ends(features)
+
     def pack(self, features: Column) -> Column:
         """A row's bins as ``n_bytes`` bytes."""
         upper_ends, digits, n_bytes = self.upper_ends, self.digits, self.n_bytes

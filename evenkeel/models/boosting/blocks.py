@@ -16,7 +16,7 @@ from typing import TypedDict
 import numpy as np
 
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR
-from evenkeel.models.boosting.binning import BYTE_VALUES
+from evenkeel.models.binning import BYTE_VALUES
 
 Path = tuple
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.execution import run_concurrently
 from evenkeel.models.base import Model, TrainingSet
-from evenkeel.models.boosting.binning import BYTE_VALUES, Binning
+from evenkeel.models.binning import BYTE_VALUES, Binning
 from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED
 from evenkeel.models.boosting.growth import Grower, TreeLimits
 from evenkeel.models.boosting.passes import BlockTable, FitRows

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from evenkeel.models.boosting.binning import Binning
+from evenkeel.models.binning import Binning
 from evenkeel.models.boosting.blocks import COUNT, CURVATURE, GRADIENT, Path
 from evenkeel.models.trees import Node
 

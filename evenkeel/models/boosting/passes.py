@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR
-from evenkeel.models.boosting.binning import Binning
+from evenkeel.models.binning import Binning
 from evenkeel.models.boosting.blocks import Block, FitState, Path, apply_trees, sum_gradients, sum_losses
 from evenkeel.storage import discard_checkpoint, shared_folder
 

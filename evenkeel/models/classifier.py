@@ -1,6 +1,7 @@
 """A fitted model together with all that is needed to apply it to raw records."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,13 @@ from evenkeel.functions.probabilities import divided_by_priors, first_argmax, no
 from evenkeel.models.base import ConstantModel, Learner, Model, TrainingSet, WeightedRows
 from evenkeel.models.boosting.booster import BoostedModel
 from evenkeel.models.mllib import MLlibModel
+from evenkeel.models.table_tree import TableTree
 from evenkeel.operators.labels import ClassList, count_classes
 from evenkeel.operators.weights import WeightRule, priors, uniform
 from evenkeel.roles import ColumnRoles
-from evenkeel.storage import fresh_folder, read_json, write_json, write_table
+from evenkeel.storage import read_json, scratch_table, write_json
 
-_MODEL_KINDS = {kind.__name__: kind for kind in (ConstantModel, MLlibModel, BoostedModel)}
+_MODEL_KINDS = {kind.__name__: kind for kind in (ConstantModel, MLlibModel, TableTree, BoostedModel)}
 
 
 @dataclass(frozen=True)
@@ -98,9 +100,9 @@ def fit_on_sets(
 
     Each fit reads its examples a few times, so for several fits they are encoded once and stored.
     """
-    if len(learners) * len(sets) > 1 and encoding.encoders:
-        examples = write_table(examples, fresh_folder(examples.sparkSession, "examples"))
-    fitted = map_concurrently(examples.sparkSession, lambda item: item.fit(examples, sets), learners.values())
+    is_worth_storing = len(learners) * len(sets) > 1 and encoding.encoders
+    with scratch_table(examples) if is_worth_storing else nullcontext(examples) as shared:
+        fitted = map_concurrently(shared.sparkSession, lambda learner: learner.fit(shared, sets), learners.values())
     return [
         {name: Classifier(encoding, classes, item.training.counts, model) for name, model in zip(learners, models)}
         for item, models in zip(sets, zip(*fitted))

@@ -9,9 +9,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import TooManyRows, map_concurrently
-from evenkeel.functions.coding import code_of, entry_at
+from evenkeel.execution import lookup_join, map_concurrently, small_table
+from evenkeel.functions.coding import code_of
 from evenkeel.models.base import Model, TrainingSet, WeightedRows
+from evenkeel.models.table_tree import TableTree
 from evenkeel.operators.splits import SEED
 from evenkeel.storage import read_json, write_json
 
@@ -19,8 +20,8 @@ from evenkeel.storage import read_json, write_json
 GAP_STAND_IN = -1e30
 # The deepest tree that MLlib can grow.
 MAX_TREE_DEPTH = 30
-# MLlib keeps a whole tree in one process, so settings that could give it more leaves are refused.
-MAX_TREE_LEAVES = 50_000_000
+# MLlib keeps a whole tree in one process, so a tree that could have more leaves is grown in a table.
+MAX_TREE_LEAVES = 20_000_000
 # Every iteration is a job, so a small table is not cut into more tasks than it can keep busy.
 MIN_TASKS = 4
 MIN_TASK_ROWS = 50_000
@@ -44,14 +45,10 @@ class MLlibModel:
         The root is node 1 and the children of node n are 2n and 2n + 1, so shifting a leaf's number
         to the right gives its ancestors.
         """
-        leaves = self.leaves()
-        index = F.col("_leaf").cast("int")
-        return (
-            self._apply(examples, self.fitted.copy({self.fitted.leafCol: "_leaf"}))
-            .withColumn("leaf", entry_at(leaves, index).cast("long"))
-            .withColumn("leaf_depth", entry_at([leaf.bit_length() - 1 for leaf in leaves], index))
-            .drop("_leaf")
-        )
+        described = [(float(index), leaf, leaf.bit_length() - 1) for index, leaf in enumerate(self.leaves())]
+        leaves = small_table(examples.sparkSession, described, "_leaf double, leaf bigint, leaf_depth int")
+        indexed = self._apply(examples, self.fitted.copy({self.fitted.leafCol: "_leaf"}))
+        return lookup_join(indexed, leaves, "_leaf").drop("_leaf")
 
     def leaves(self) -> list[int]:
         """For a single tree: its leaves' numbers from left to right, read off MLlib's outline of it."""
@@ -101,18 +98,16 @@ class MLlibLearner(ABC):
         """A new probabilistic classifier that takes a weight column."""
 
     def fit(self, examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Model]:
-        n_tasks = max(MIN_TASKS, max(item.training.n_rows for item in sets) // MIN_TASK_ROWS)
-        vectors = examples.withColumn("_vector", _vector(self.gap_value)).coalesce(n_tasks)
-        return map_concurrently(examples.sparkSession, lambda item: self._fit(vectors, item.training), sets)
+        return map_concurrently(examples.sparkSession, lambda item: self._fit(examples, item.training), sets)
 
-    def _fit(self, vectors: DataFrame, rows: WeightedRows) -> MLlibModel:
+    def _fit(self, examples: DataFrame, rows: WeightedRows) -> Model:
         codes = [code for code, n in enumerate(rows.counts) if n]
         # Declaring the number of classes spares MLlib a scan for the greatest label.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(codes), 2)}}
-        training = vectors.where(rows.condition).select(
+        training = examples.where(rows.condition).select(
             code_of(F.col("label"), codes).cast("double").alias("_label", metadata=declared),
             rows.weight().alias("_weight"),
-            "_vector",
+            _vector(self.gap_value).alias("_vector"),
         )
         estimator = self.estimator(rows).setParams(
             featuresCol="_vector",
@@ -122,7 +117,8 @@ class MLlibLearner(ABC):
             rawPredictionCol="_raw",
             predictionCol="_prediction",
         )
-        return MLlibModel(estimator.fit(training), codes, len(rows.counts), self.gap_value)
+        fitted = estimator.fit(training.coalesce(max(MIN_TASKS, rows.n_rows // MIN_TASK_ROWS)))
+        return MLlibModel(fitted, codes, len(rows.counts), self.gap_value)
 
 
 @dataclass(frozen=True)
@@ -153,12 +149,15 @@ class DecisionTree(MLlibLearner):
     gap_value = GAP_STAND_IN
 
     def estimator(self, rows: WeightedRows) -> Estimator:
-        if min(2**self.max_depth, rows.n_rows // self.min_leaf) > MAX_TREE_LEAVES:
-            raise TooManyRows(f"{self} could grow too large on {rows.n_rows:,} rows. Limit its depth or leaf size.")
         return classification.DecisionTreeClassifier(
             maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=self.max_bins, seed=self.seed
         )
 
+    def _fit(self, examples: DataFrame, rows: WeightedRows) -> Model:
+        if min(2**self.max_depth, rows.n_rows // self.min_leaf) > MAX_TREE_LEAVES:
+            return TableTree.grow(examples, rows, self.max_depth, self.min_leaf, self.max_bins)
+        return super()._fit(examples, rows)
+
 
 @dataclass(frozen=True)
 class RandomForest(MLlibLearner):

@@ -1,0 +1,110 @@
+"""A Gini tree that is too large for one process: its nodes live in a table, and rows find them by joins.
+
+It grows level by level. An aggregate counts the classes per node, feature and bin, a window turns the
+counts into candidate splits, and a join sends the rows of each split node on to its children.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from evenkeel.execution import lookup_join, union_all
+from evenkeel.functions.columns import entries
+from evenkeel.models.base import WeightedRows
+from evenkeel.models.binning import Binning
+from evenkeel.storage import Versions, fresh_folder, write_table
+
+# A split must lower a node's impurity by more than this, which is arithmetic noise.
+MIN_GAIN = 1e-14
+
+
+@dataclass(frozen=True)
+class TableTree:
+    """``nodes`` has each ``node`` with its ``depth``, its class ``shares`` and any ``position`` and ``cut``.
+
+    The root is node 1, and the children of node n are 2n and 2n + 1. Gaps go left.
+    """
+
+    nodes: DataFrame
+
+    @classmethod
+    def grow(
+        cls, examples: DataFrame, rows: WeightedRows, max_depth: int, min_leaf: int, max_bins: int
+    ) -> "TableTree":
+        training, folder = examples.where(rows.condition), fresh_folder(examples.sparkSession, "tree")
+        binned = Binning.fit(training, max_bins).raise_to_bin_ends(F.col("features"))
+        placed = training.select("key", "label", binned.alias("features"), F.lit(1).cast("long").alias("leaf"))
+        levels, stored_rows = [], Versions(examples.sparkSession, f"{folder}/rows")
+        for depth in range(max_depth + 1):
+            with stored_rows.publish() as path:
+                placed = write_table(placed, path)
+            stored_rows.discard_own(keep=1)
+            if placed.isEmpty():
+                break
+            level = _best_splits(placed, rows.weights, min_leaf, may_split=depth < max_depth)
+            levels.append(write_table(level.withColumn("depth", F.lit(depth)), f"{folder}/nodes/{depth}"))
+            placed = _descend(placed, levels[-1]).where(F.col("_at.position").isNotNull()).drop("_at")
+        stored_rows.discard_own(keep=0)
+        return cls(union_all(levels))
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        return self.transform_with_leaves(examples).drop("leaf", "leaf_depth")
+
+    def transform_with_leaves(self, examples: DataFrame) -> DataFrame:
+        """Append ``probabilities``, ``leaf`` and ``leaf_depth``."""
+        placed = examples.withColumns({"leaf": F.lit(1).cast("long"), "_last": F.lit(None)})
+        for depth in range(self.nodes.agg(F.max("depth")).first()[0] + 1):
+            placed = _descend(placed, self.nodes.where(F.col("depth") == depth))
+            placed = placed.withColumn("_last", F.coalesce("_at", "_last")).drop("_at")
+        found = {"probabilities": F.col("_last.shares"), "leaf_depth": F.col("_last.depth")}
+        return placed.withColumns(found).drop("_last")
+
+    def save(self, spark: SparkSession, path: str, feature_names: Sequence[str]) -> None:
+        write_table(self.nodes, f"{path}/nodes", partition_by="depth")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TableTree":
+        return cls(spark.read.parquet(f"{path}/nodes"))
+
+
+def _best_splits(placed: DataFrame, weights: Sequence[float], min_leaf: int, may_split: bool) -> DataFrame:
+    """One row per node that has rows. A window holds no more rows than a feature has bins."""
+    counts = [f"n_{code}" for code in range(len(weights))]
+    by_bin = (
+        placed.select(F.col("leaf").alias("node"), "label", entries("features").alias("position", "cut"))
+        .groupBy("node", "position", "cut")
+        .agg(*[F.count_if(F.col("label") == code).alias(name) for code, name in enumerate(counts)])
+    )
+    feature = Window.partitionBy("node", "position")
+    whole = [F.sum(name).over(feature) for name in counts]
+    left = [F.sum(name).over(feature.orderBy("cut")) for name in counts]
+    right = [both - part for both, part in zip(whole, left)]
+
+    def weighed(side: Sequence[Column]) -> list[Column]:
+        return [n * weight for n, weight in zip(side, weights)]
+
+    def purity(side: Sequence[Column]) -> Column:
+        return F.try_divide(sum(mass * mass for mass in weighed(side)), sum(weighed(side)))
+
+    total = sum(weighed(whole))
+    candidates = by_bin.select(
+        "node",
+        F.array(*[mass / total for mass in weighed(whole)]).alias("shares"),
+        ((purity(left) + purity(right) - purity(whole)) / total).alias("gain"),
+        F.least(sum(left), sum(right)).alias("smaller_side"),
+        "position",
+        "cut",
+    )
+    is_allowed = F.lit(may_split) & (F.col("smaller_side") >= min_leaf) & (F.col("gain") > MIN_GAIN)
+    best = F.max(F.when(is_allowed, F.struct("gain", "position", "cut")))
+    return candidates.groupBy("node", "shares").agg(best["position"].alias("position"), best["cut"].alias("cut"))
+
+
+def _descend(placed: DataFrame, level: DataFrame) -> DataFrame:
+    """Move the rows that stand at a split of this level to its child. ``_at`` is the node that they met."""
+    met = level.select(F.col("node").alias("leaf"), F.struct("depth", "shares", "position", "cut").alias("_at"))
+    goes_right = F.coalesce(F.get("features", F.col("_at.position")) > F.col("_at.cut"), F.lit(False))
+    child = F.when(F.col("_at.position").isNotNull(), 2 * F.col("leaf") + goes_right.cast("int"))
+    return lookup_join(placed, met, "leaf").withColumn("leaf", F.coalesce(child, "leaf"))

@@ -99,7 +99,6 @@ class GroupFolds:
     A group is never divided. Rows whose group is null or unlisted are in no fold.
     """
 
-    key: str
     groups: DataFrame
     group_column: str
     fold_column: str
@@ -107,7 +106,7 @@ class GroupFolds:
     def __call__(self, table: DataFrame) -> DataFrame:
         fold = column(self.fold_column).cast("int").alias("fold")
         folds = self.groups.select(column(self.group_column), fold)
-        return lookup_join(table.drop("fold"), folds, self.group_column, self.key)
+        return lookup_join(table.drop("fold"), folds, self.group_column)
 
 
 def folds_from_column(name: str) -> FoldRule:

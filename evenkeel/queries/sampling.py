@@ -12,7 +12,7 @@ STRATIFIED_FOLDS = KFold(KEY, stratify_by=TARGET)
 
 def study_waves(spark: SparkSession, folder: str) -> GroupFolds:
     """The fold rule that holds out the campuses of one study wave at a time."""
-    return GroupFolds(KEY, read_table(spark, folder, "campuses"), CAMPUS, "study_wave")
+    return GroupFolds(read_table(spark, folder, "campuses"), CAMPUS, "study_wave")
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:

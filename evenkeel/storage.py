@@ -60,6 +60,17 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None) ->
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(column, table.columns))
 
 
+@contextmanager
+def scratch_table(table: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """``table`` as stored in a new folder of its own, which is removed after the ``with`` block."""
+    own_folder = fresh_folder(table.sparkSession, "scratch")
+    try:
+        yield write_table(table, own_folder, partition_by)
+    finally:
+        system, path = _locate(table.sparkSession, own_folder)
+        system.delete(path, True)
+
+
 def write_json(spark: SparkSession, path: str, state: object) -> None:
     """Write a small piece of fitted state to a new file."""
     system, target = _locate(spark, path)

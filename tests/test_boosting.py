@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import tree_recipe
 from evenkeel.evaluation.validation import Experiment, FoldedRecords, cross_validate
+from evenkeel.models.binning import Binning
 from evenkeel.models.boosting import passes
-from evenkeel.models.boosting.binning import Binning
 from evenkeel.models.boosting.booster import Booster, EarlyStopping
 from evenkeel.models.boosting.growth import TreeLimits
 from evenkeel.models.classifier import Classifier, train_classifier

@@ -101,7 +101,7 @@ def test_shares_by_fold_agree_with_the_folds_and_list_absent_classes(spark, awkw
 
 def test_a_callers_folds_keep_every_row_and_feature(spark, machines):
     makes = small_table(spark, [("ace", 0), ("b.c", 1)], "make string, batch int")
-    by_make = separate_fold(machines, GroupFolds("serial", makes, "make", "batch"), fold=0)
+    by_make = separate_fold(machines, GroupFolds(makes, "make", "batch"), fold=0)
     by_column = separate_fold(by_make.withColumnRenamed("fold", "own"), folds_from_column("own"), fold=0)
     for sides in (by_make, by_column):
         assert set(machines.columns) < set(sides.columns)

@@ -1,0 +1,43 @@
+"""A tree that could outgrow one process is grown in a table, and behaves like any other."""
+
+import numpy as np
+import pytest
+
+from evenkeel.encoding.recipes import tree_recipe
+from evenkeel.models import mllib
+from evenkeel.models.classifier import Classifier, train_classifier
+from evenkeel.models.table_tree import TableTree
+from evenkeel.operators.weights import balanced
+from tests.made_up import PLANT_ROLES
+from tests.support import codes_and_weights, matrix_of
+
+
+def train(records, tree):
+    return train_classifier(records, PLANT_ROLES, tree_recipe(PLANT_ROLES), tree, balanced)
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 1])
+def test_it_predicts_what_mllibs_tree_predicts(spark, machines, tmp_path, monkeypatch, max_broadcast_rows):
+    settings = mllib.DecisionTree(max_depth=3, min_leaf=25)
+    expected = dict(train(machines, settings).predict(machines).select("serial", "predicted").collect())
+
+    monkeypatch.setattr(mllib, "MAX_TREE_LEAVES", 7)
+    monkeypatch.setattr("evenkeel.execution.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    train(machines, settings).save(spark, f"{tmp_path}/tree")
+    classifier = Classifier.load(spark, f"{tmp_path}/tree")
+    assert isinstance(classifier.model, TableTree)
+    rows = classifier.predict_with_leaves(machines).toPandas()
+    assert len(rows) == 600 and dict(zip(rows.serial, rows.predicted)) == expected
+
+    codes, weights = codes_and_weights(rows.state)
+    for leaf, own in rows.groupby("leaf"):
+        assert len(own) >= 25 and set(own.leaf_depth) == {leaf.bit_length() - 1} and leaf < 16
+        shares = np.bincount(codes[own.index], weights[own.index], 3) / weights[own.index].sum()
+        assert np.allclose(matrix_of(own.probabilities), shares)
+
+
+def test_without_limits_it_grows_until_its_leaves_are_pure(machines, monkeypatch):
+    monkeypatch.setattr(mllib, "MAX_TREE_LEAVES", 1)
+    few = machines.where("serial < 60")
+    rows = train(few, mllib.DecisionTree()).predict(few).toPandas()
+    assert rows.predicted.equals(rows.state) and set(matrix_of(rows.probabilities).ravel()) == {0, 1}
