@@ -9,6 +9,7 @@ import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ from evenkeel.storage import discard_checkpoint, shared_folder
 # Summed gradients and summed losses.
 Sums = tuple[np.ndarray, np.ndarray]
 
-# A block holds at most about this many bytes, however large the table is.
-MAX_BLOCK_BYTES = 32 * 2**20
+# A task works through its partition one block at a time. Neither grows with the table.
+BLOCK_BYTES = 16 * 2**20
+MAX_PARTITION_BYTES = 512 * 2**20
 # A task costs more than it gains unless it has this many rows to work on, counted once per fit.
-MIN_BLOCK_ROWS = 40_000
+MIN_TASK_ROWS = 40_000
 # Lineage is cut after this many updates, which bounds the work that a lost executor causes.
 CHECKPOINT_INTERVAL = 10
 # No task, and no final merge, receives the partial sums of more tasks than about this.
@@ -67,11 +69,11 @@ class BlockTable:
         shared_folder(self._spark)
         self._blocks = _as_blocks(examples, binning, fits).persist(_STORAGE)
         self._blocks.checkpoint()
-        self._n_blocks = self._blocks.getNumPartitions()
+        self._n_partitions = self._blocks.getNumPartitions()
         self._checkpointed = self._blocks
         self._superseded: RDD | None = None
         self._n_updates = 0
-        self._measure_block, self._apply_trees = _PickledOnce(_measure_block), _PickledOnce(apply_trees)
+        self._measure_blocks, self._apply_trees = _PickledOnce(_measure_blocks), _PickledOnce(apply_trees)
 
     def __enter__(self) -> "BlockTable":
         return self
@@ -100,12 +102,12 @@ class BlockTable:
             self._blocks.checkpoint()
 
     def _measure(self, nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> Sums:
-        measure = self._measure_block
-        partial_sums = self._blocks.map(lambda block: measure(block, nodes, fits))
-        if self._n_blocks <= MERGE_FAN_IN:
+        measure = self._measure_blocks
+        partial_sums = self._blocks.mapPartitions(lambda blocks: measure(blocks, nodes, fits))
+        if self._n_partitions <= MERGE_FAN_IN:
             gradients, losses = reduce(_add, map(_expanded, partial_sums.collect()))
         else:
-            depth = math.ceil(math.log(self._n_blocks, MERGE_FAN_IN))
+            depth = math.ceil(math.log(self._n_partitions, MERGE_FAN_IN))
             gradients, losses = partial_sums.map(_expanded).treeReduce(_add, depth)
         self._release_superseded()
         return gradients.reshape(len(gradients), len(nodes), -1).swapaxes(0, 1), losses
@@ -130,12 +132,15 @@ class _PickledOnce:
         return pickle.loads, (self._pickled,)
 
 
-def _measure_block(block: "Block", nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> tuple:
-    """A block's sums. They repeat over empty bins, of which small nodes have many, so runs are sent once."""
-    gradients = sum_gradients(block, nodes).reshape(3, -1)
+def _measure_blocks(blocks: Iterator["Block"], nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> list:
+    """A partition's sums. They repeat over empty bins, of which small nodes have many, so runs are sent once."""
+    by_block = ((sum_gradients(block, nodes).reshape(3, -1), sum_losses(block, fits)) for block in blocks)
+    if (first := next(by_block, None)) is None:
+        return []
+    gradients, losses = reduce(_add, by_block, first)
     starts = np.append(0, (gradients[:, 1:] != gradients[:, :-1]).any(axis=0).nonzero()[0] + 1)
     run_lengths = np.diff(starts, append=gradients.shape[1]).astype(np.int32)
-    return gradients.take(starts, axis=1), run_lengths, sum_losses(block, fits)
+    return [(gradients.take(starts, axis=1), run_lengths, losses)]
 
 
 def _expanded(measured: tuple) -> Sums:
@@ -148,38 +153,38 @@ def _add(some: Sums, others: Sums) -> Sums:
 
 
 def _as_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -> RDD:
-    """Bin the rows, deal them evenly to partitions of bounded size, and make one block of each."""
+    """Bin the rows, deal them evenly to partitions of bounded size, and cut each into blocks."""
     n_bytes, digits = binning.n_bytes, [tuple(digit) for digit in binning.digits]
     starts = [(fit.weights, fit.resolution, fit.initial_margins) for fit in fits]
+    row_bytes = n_bytes + sum(1 + margins.nbytes for _, _, margins in starts)
+
+    def block_of(rows: pa.Table) -> "Block":
+        states = {
+            fit: FitState(
+                uses=rows[f"use_{fit}"].to_numpy(),
+                weights=weights,
+                resolution=resolution,
+                log_probabilities=np.repeat(margins[:, None], len(rows), axis=1),
+            )
+            for fit, (weights, resolution, margins) in enumerate(starts)
+        }
+        packed = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
+        bins = np.frombuffer(packed, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy()
+        return Block(digits=digits, bins=bins, labels=rows["label"].to_numpy(), fits=states)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches)
-            packed = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
-            states = {
-                fit: FitState(
-                    uses=rows[f"use_{fit}"].to_numpy(),
-                    weights=weights,
-                    resolution=resolution,
-                    log_probabilities=np.repeat(margins[:, None], len(rows), axis=1),
-                )
-                for fit, (weights, resolution, margins) in enumerate(starts)
-            }
-            bins = np.frombuffer(packed, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy()
-            block = Block(digits=digits, bins=bins, labels=rows["label"].to_numpy(), fits=states)
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+        for first in batches:
+            n_more = max(BLOCK_BYTES // (len(first) * row_bytes) - 1, 0)
+            rows = pa.Table.from_batches([first, *islice(batches, n_more)])
+            yield pa.record_batch({"block": [pickle.dumps(block_of(rows))]})
 
     binned = examples.select(
         binning.pack(F.col("features")).alias("bins"),
         F.col("label").cast("smallint"),
         *[fit.use.cast("tinyint").alias(f"use_{number}") for number, fit in enumerate(fits)],
     )
-    blocks = binned.repartition(_number_of_blocks(examples, binning, fits)).mapInArrow(assemble, "block binary")
-    return blocks.rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _number_of_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -> int:
     n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    row_bytes = binning.n_bytes + sum(1 + 8 * len(fit.class_totals) for fit in fits)
-    worthwhile = min(cores, n_rows * len(fits) // MIN_BLOCK_ROWS)
-    return max(2, worthwhile, math.ceil(n_rows * row_bytes / MAX_BLOCK_BYTES))
+    waves = math.ceil(n_rows * row_bytes / MAX_PARTITION_BYTES / cores)
+    n_partitions = waves * cores if waves > 1 else max(2, min(cores, n_rows * len(fits) // MIN_TASK_ROWS))
+    blocks = binned.repartition(n_partitions).mapInArrow(assemble, "block binary")
+    return blocks.rdd.map(lambda row: pickle.loads(row.block))

@@ -31,6 +31,13 @@ def classifier(machines):
     return train(machines)
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize(
     ("limits", "curvature_scale", "rule"),
     [
@@ -47,8 +54,9 @@ def test_training_matches_an_exhaustive_search(machines, limits, curvature_scale
     assert np.allclose(matrix_of(rows.probabilities), brute_force.softmax(margins), rtol=0, atol=1e-9)
 
 
-def test_the_model_is_the_same_for_any_partitioning_and_merge_order(machines, classifier, monkeypatch):
-    monkeypatch.setattr(passes, "MAX_BLOCK_BYTES", 2000)
+def test_the_model_is_the_same_for_any_partitioning_and_merge_order(machines, classifier, tiny_batches, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(passes, "MAX_PARTITION_BYTES", 1500)
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 3)
     assert train(machines.orderBy(F.desc("serial")).repartition(11)) == classifier
 
