@@ -52,6 +52,8 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
+    if not (tables := list(tables)):
+        raise ValueError("There are no tables to stack.")
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 

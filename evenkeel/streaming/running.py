@@ -1,6 +1,7 @@
 """Starting streams that resume where they stopped, and keeping a small result table current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,7 @@ def publish_after_each_batch(
     """After each batch, publish ``finish`` of a streaming aggregate as the new version of ``<folder>/table``.
 
     A version is written from the running totals, so a batch that is replayed after a failure
-    publishes the same table again. State is kept in RocksDB, because remembering every key that was
-    seen, which no lateness limit allows a stream to forget, would outgrow the executors' heaps.
+    publishes the same table again.
     """
     spark = totals.sparkSession
     versions = Versions(spark, f"{folder}/table")
@@ -53,15 +53,26 @@ def publish_after_each_batch(
             finish(batch).write.parquet(path)
         versions.discard_own(keep=VERSIONS_KEPT)
 
-    # A stream copies the session's settings when it starts.
-    session_store = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         return pace.start(totals.writeStream.outputMode("complete").foreachBatch(publish), f"{folder}/checkpoint")
-    finally:
-        spark.conf.set(_STATE_STORE, session_store)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``publish_after_each_batch`` keeps in ``folder``, as of its last batch."""
     return spark.read.parquet(Versions(spark, f"{folder}/table").current())
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session names another store.
+
+    Without a lateness limit a stream may forget no key, so its state would outgrow the executors' heaps.
+    """
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
