@@ -22,9 +22,7 @@ GAP_STAND_IN = -1e30
 MAX_TREE_DEPTH = 30
 # MLlib keeps a whole tree in one process, so a tree that could have more leaves is grown in a table.
 MAX_TREE_LEAVES = 20_000_000
-# Every iteration is a job, so a small table is not cut into more tasks than it can keep busy.
 MIN_TASKS = 4
-MIN_TASK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -92,6 +90,8 @@ class MLlibLearner(ABC):
     """Fits an MLlib classifier on each training set, with the fits' jobs overlapping."""
 
     gap_value: float | None = None
+    # Every iteration is a job, so a small table is not cut into more tasks than it can keep busy.
+    min_task_rows = 50_000
 
     @abstractmethod
     def estimator(self, rows: WeightedRows) -> Estimator:
@@ -117,7 +117,7 @@ class MLlibLearner(ABC):
             rawPredictionCol="_raw",
             predictionCol="_prediction",
         )
-        fitted = estimator.fit(training.coalesce(max(MIN_TASKS, rows.n_rows // MIN_TASK_ROWS)))
+        fitted = estimator.fit(training.coalesce(max(MIN_TASKS, rows.n_rows // self.min_task_rows)))
         return MLlibModel(fitted, codes, len(rows.counts), self.gap_value)
 
 
@@ -172,6 +172,7 @@ class RandomForest(MLlibLearner):
     max_bins: int = 32
     seed: int = SEED
     gap_value = GAP_STAND_IN
+    min_task_rows = 2_000
 
     def estimator(self, rows: WeightedRows) -> Estimator:
         return classification.RandomForestClassifier(
@@ -180,6 +181,7 @@ class RandomForest(MLlibLearner):
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,
             maxBins=self.max_bins,
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
