@@ -3,6 +3,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import tree_recipe
@@ -74,6 +75,21 @@ def test_training_survives_losing_every_cached_block(spark, machines, classifier
     assert train(machines) == classifier
 
 
+def test_training_survives_tasks_that_fail_halfway(machines, classifier, monkeypatch):
+    def failing_at_first(function):
+        def attempt(*arguments):
+            result = function(*arguments)
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+                raise OSError("This executor is gone.")
+            return result
+
+        return attempt
+
+    monkeypatch.setattr(passes, "sum_gradients", failing_at_first(passes.sum_gradients))
+    monkeypatch.setattr(passes, "apply_trees", failing_at_first(passes.apply_trees))
+    assert train(machines) == classifier
+
+
 def test_training_leaves_no_blocks_behind(spark, machines, monkeypatch):
     monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 2)
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
