@@ -133,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
             "choices": ["baselines", "weighted-baselines", "boosters", "boosters-with-ratios"],
             "default": "boosters",
         },
-        "--adjust-priors": {"action": "store_true", "help": "divide probabilities by the training class shares"},
+        "--adjust-priors": {"action": "store_true", "help": "correct unweighted models for the class shares"},
         "--drop-incomplete": {"action": "store_true", "help": "first drop rows with a missing value"},
         "--drop-repeated": {"action": "store_true", "help": "then drop repeated rows"},
         "--model": {"required": True, "help": "the folder of a saved model"},
