@@ -98,6 +98,15 @@ def text_function(kernel: Callable[..., pa.Array], returns: str, size: int = SLI
     return F.arrow_udf(apply, returns)
 
 
+def streaming_text_function(kernel: Callable[[pa.Array], pa.Array], returns: str, size: int) -> Callable[..., Column]:
+    """``text_function`` for one column and results that outweigh their texts, which are sent on slice by slice."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (kernel(texts[rows]) for texts in batches for rows in slices(texts, size))
+
+    return F.arrow_udf(apply, returns, F.ArrowUDFType.SCALAR_ITER)
+
+
 def map_groups(
     table: DataFrame,
     keys: Sequence[str],

@@ -102,9 +102,8 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, their number, and whether decoding them gives its text back."""
     pieces = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model"))
     documents = shared_out(ids_and_texts(read_table(spark, folder, "documents")))
-    encoded = documents.withColumn("ids", pieces.encode(F.col("text")))
-    restored = pieces.decode(F.col("ids")) == F.col("text")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), restored.alias("restored"))
+    encoded = documents.select("doc_id", pieces.encode_and_check(F.col("text")).alias("encoded"))
+    return encoded.selectExpr("doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_tokens", "encoded.restored")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

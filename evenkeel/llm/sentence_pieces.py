@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from evenkeel.llm.batches import bounds_of, from_binaries, python_texts, text_function, to_binaries, to_lists
+from evenkeel.llm.batches import bounds_of, from_binaries, python_texts, streaming_text_function, to_binaries, to_lists
 from evenkeel.llm.tokens import ENCODE_BYTES, WordwiseEncoder, built_once_per_worker
 
 SPACE_MARK = "▁"
@@ -155,6 +155,10 @@ class Codec:
         texts = python_texts(to_binaries(data, bounds))
         return pa.array([text.removeprefix(self._added_prefix) for text in texts], pa.string())
 
+    def encode_and_check(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts.fill_null(""))], ["ids", "restored"])
+
 
 class SentencePieces:
     """Column functions for one model file. They need no shuffle, treat repeated rows alike, and use no column names."""
@@ -164,7 +168,11 @@ class SentencePieces:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text of any length. A null or empty text has none."""
-        return text_function(lambda texts: self._codec().encode(texts), "array<int>", ENCODE_BYTES)(text.cast("string"))
+        return self._apply("encode", text.cast("string"), "array<int>")
+
+    def encode_and_check(self, text: Column) -> Column:
+        """A struct of the ``ids`` and of whether decoding them has ``restored`` the text, from a single pass."""
+        return self._apply("encode_and_check", text.cast("string"), "ids array<int>, restored boolean")
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids, which is the encoded text as the model normalises it, with spaces for ``▁``.
@@ -172,4 +180,8 @@ class SentencePieces:
         A null list gives the empty text. Control ids, null ids and ids beyond the vocabulary add nothing, and
         bytes that are not UTF-8 become U+FFFD.
         """
-        return text_function(lambda lists: self._codec().decode(lists), "string")(ids)
+        return self._apply("decode", ids, "string")
+
+    def _apply(self, method: str, values: Column, returns: str) -> Column:
+        codec = self._codec
+        return streaming_text_function(lambda some: getattr(codec(), method)(some), returns, ENCODE_BYTES)(values)
