@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import from_binaries, map_groups, slices, text_function, to_binaries
+from evenkeel.llm.batches import from_binaries, map_groups, slices, text_function, to_binaries, to_lists
 from evenkeel.llm.components import connected_components
 from evenkeel.llm.parity_sketches import SKETCHES, Similarity
 from evenkeel.llm.shared_keys import shared_keys
@@ -134,12 +134,11 @@ class JaccardJoin:
         sets = keep(self._sets(texts, involved).join(involved, "doc_id"))
 
         # Documents around one common passage end here: too few of their shingles occur outside their own component.
-        shingles = sets.mapInArrow(_one_row_per_shingle, "doc_id long, component_id long, shingle long")
-        crossing = keep(shingles.groupBy("shingle").agg(apart.alias("apart")).where("apart"))
-        overlaps = shingles.join(crossing, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("overlap"))
-        size, overlap, percent = F.col("n_shingles"), F.col("overlap"), self.similarity.percent
+        crossing = shared_keys(sets.select("component_id", "shingles"), _shingles_by_component)
+        overlaps = crossing.groupBy("doc_id").count().toDF("component_id", "overlap")
+        size, overlap, percent = F.col("n_shingles"), F.least("overlap", "n_shingles"), self.similarity.percent
         could_link = (100 + percent) * overlap >= percent * (size + F.greatest("smallest", overlap))
-        hopeful = keep(crowded.join(overlaps, "doc_id").where(could_link))
+        hopeful = keep(crowded.join(keep(overlaps), "component_id").where(could_link))
 
         by_component = hopeful.groupBy("hood", "component_id").count()
         main = keep(by_component.groupBy("hood").agg(F.max_by("component_id", "count").alias("main")))
@@ -200,8 +199,8 @@ def _numbers(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
-def _one_row_per_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingles_by_component(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every set as keys that its component holds."""
     for batch in (whole[rows] for whole in batches for rows in slices(whole["shingles"])):
-        shingles, bounds = from_binaries(batch["shingles"], np.int64)
-        owners = batch.select(["doc_id", "component_id"]).take(np.repeat(np.arange(len(batch)), np.diff(bounds)))
-        yield owners.append_column("shingle", pa.array(shingles))
+        keys = to_lists(*from_binaries(batch["shingles"], np.int64))
+        yield pa.record_batch({"doc_id": batch["component_id"], "keys": keys})

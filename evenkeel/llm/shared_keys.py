@@ -26,7 +26,7 @@ def shared_keys(table: DataFrame, key_lists: KeyLists = iter) -> DataFrame:
 
     ``key_lists`` turns the batches of ``table`` into batches of ``doc_id`` and ``keys``, a list of 64-bit hashes.
     A returned key has the hash's lower 32 bits under the number of its bucket, so a few keys in 10,000 are taken
-    for shared by accident; none is ever missed.
+    for shared by accident. Every hash that is shared gives each of its holders at least one row.
 
     ``n_holders`` and ``first_holder``, the least id, are null in rows that were known to be shared without asking
     the bucket. The first holder's row always has them.
@@ -44,10 +44,10 @@ def shared_keys(table: DataFrame, key_lists: KeyLists = iter) -> DataFrame:
 def _packets(pool: pa.RecordBatch, n_buckets: int) -> Iterator[pa.RecordBatch]:
     """Each key goes to its bucket with its first holder here. Later holders take a detour of this pool's own."""
     hashes, bounds = from_lists(pool["keys"])
-    keys = (hashes >> 32) % n_buckets << 32 | hashes & 0xFFFFFFFF
-    order = np.argsort(keys)
-    keys, holders = keys[order], np.repeat(pool["doc_id"].to_numpy(), np.diff(bounds))[order]
-    starts, lengths = runs(keys)
+    order = np.argsort(hashes)
+    hashes, holders = hashes[order], np.repeat(pool["doc_id"].to_numpy(), np.diff(bounds))[order]
+    keys = (hashes >> 32) * n_buckets >> 32 << 32 | hashes & 0xFFFFFFFF
+    starts, lengths = runs(hashes)
     first_holders = np.minimum.reduceat(holders, starts)
     later = holders != np.repeat(first_holders, lengths)
     yield _by_bucket(keys[starts], first_holders, 1 + np.add.reduceat(later, starts), 0)
