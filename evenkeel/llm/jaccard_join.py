@@ -171,9 +171,10 @@ def _neighbourhoods(sketches: DataFrame, shared: DataFrame) -> DataFrame:
     tallies = shared.where("doc_id = first_holder").drop("doc_id")
     unasked = shared.where("n_holders IS NULL").select("doc_id", "key").join(tallies, "key")
     blocks = shared.where("n_holders IS NOT NULL").unionByName(unasked)
-    blocks = blocks.join(sketches.hint("shuffle_hash"), "doc_id").where("(key ^ band) & 1 = 0")
-    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("n_holders"), "key")
-    rarest = blocks.withColumn("place", F.row_number().over(commonest_first)).where("place > spare")
+    alike = blocks.groupBy("doc_id", F.col("key").bitwiseAND(1).alias("parity"), "n_holders", "first_holder").count()
+    alike = alike.join(sketches, "doc_id").where("parity = band % 2")
+    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("n_holders"), "first_holder")
+    rarest = alike.withColumn("so_far", F.sum("count").over(commonest_first)).where("so_far > spare")
     return rarest.select(F.xxhash64("first_holder", "band").alias("hood"), "doc_id", "n_shingles").distinct()
 
 
