@@ -24,10 +24,11 @@ def shuffle_partitions(table: DataFrame) -> int:
 
 
 def shared_out(table: DataFrame) -> DataFrame:
-    """Deal a small table, which may be one row group, to as many cores as it can keep busy. Large ones pass."""
+    """Deal a small table of few files, maybe one row group, to as many cores as it can keep busy. Others pass."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = estimated_bytes(table) // MIN_TASK_BYTES
-    return table.repartition(min(tasks, cores)) if 1 < tasks <= 4 * cores else table
+    is_lumpy = 1 < tasks <= 4 * cores and len(table.inputFiles()) < min(tasks, cores)
+    return table.repartition(min(tasks, cores)) if is_lumpy else table
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
