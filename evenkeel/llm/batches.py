@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
-GROUP_BATCH_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Step = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -89,11 +92,36 @@ def pooled(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, and each would otherwise hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(table: DataFrame, step: Step, returns: str) -> DataFrame:
+    """``mapInArrow`` that keeps its worker small.
+
+    Spark's 10,000 rows a batch are tens of megabytes of documents, held several times outside the executor's heap.
+    So a session that has no limit in bytes gets one here.
+    """
+    if table.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        table.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        release_memory()
+
+    apply.__name__ = step.__name__
+    return table.mapInArrow(apply, returns)
+
+
 def text_function(kernel: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to slices of a text column and of any columns after it."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(values[rows] for values in columns)) for rows in slices(columns[0], size)])
+        results = pa.concat_arrays([kernel(*(values[rows] for values in columns)) for rows in slices(columns[0], size)])
+        release_memory()
+        return results
 
     return F.arrow_udf(apply, returns)
 
@@ -122,7 +150,7 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in (part for whole in batches for part in _parts(whole, GROUP_BATCH_BYTES)):
+        for batch in (part for whole in batches for part in _parts(whole, BATCH_BYTES)):
             last_start = runs(*(batch[key].to_numpy() for key in keys))[0][-1]
             if last_start or held and any(held[0][key][0] != batch[key][0] for key in keys):
                 yield kernel(pa.concat_batches([*held, batch[:last_start]]))
@@ -131,7 +159,7 @@ def map_groups(
         if held:
             yield kernel(pa.concat_batches(held))
 
-    return table.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, returns)
+    return map_batches(table.repartition(*keys).sortWithinPartitions(*keys, *order), apply, returns)
 
 
 def _parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import from_binaries, map_groups, slices, text_function, to_binaries, to_lists
+from evenkeel.llm.batches import from_binaries, map_batches, map_groups, slices, text_function, to_binaries, to_lists
 from evenkeel.llm.components import connected_components
 from evenkeel.llm.parity_sketches import SKETCHES, Similarity
 from evenkeel.llm.shared_keys import shared_keys
@@ -87,7 +87,7 @@ class JaccardJoin:
         documents = one_row_per_id(documents)
         texts = shared_out(ids_and_texts(documents))
         with scratch_tables() as keep:
-            with scratch_table(texts.mapInArrow(self.similarity.sketch, SKETCHES)) as sketches:
+            with scratch_table(map_batches(texts, self.similarity.sketch, SKETCHES)) as sketches:
                 sizes = stored(sketches.where("own_band").select("doc_id", "n_shingles"), "shingle-counts")
                 blocks = sketches.where("doc_id IS NOT NULL").select("doc_id", "keys")
                 with scratch_table(shared_keys(blocks)) as shared:

@@ -1,6 +1,6 @@
 """Pack tokenized documents into training sequences by Karmarkar-Karp multiway differencing.
 
-Each task packs its own documents, a pool of a few million ids at a time, so neither texts nor ids are shuffled.
+Each task packs its own documents, a pool of some two million ids at a time, so neither texts nor ids are shuffled.
 A pool fills hundreds of windows and leaves less than one unused, apart from what differencing cannot even out.
 """
 
@@ -14,11 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import bounds_of, from_binaries, pooled, to_binaries, to_lists
+from evenkeel.llm.batches import bounds_of, from_binaries, map_batches, pooled, release_memory, to_binaries, to_lists
 from evenkeel.llm.tables import ids_and_texts, shared_out
 from evenkeel.llm.tokens import ID, Tokenization
 
-POOL_WINDOWS = 1000
+POOL_WINDOWS = 500
 SEQUENCES = """sequence_id long, n_tokens long, input_ids binary,
     pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"""
 
@@ -48,8 +48,9 @@ def pack_documents(
             sequences = _pack_pool(pool, next_id, capacity, pad_id, max_padding)
             next_id += len(sequences)
             yield sequences
+            release_memory()
 
-    sequences = shared_out(ids_and_texts(documents)).mapInArrow(pack, SEQUENCES)
+    sequences = map_batches(shared_out(ids_and_texts(documents)), pack, SEQUENCES)
     return sequences.withColumn("doc_ids", F.col("pieces.doc_id"))
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import from_lists, text_function, to_lists
+from evenkeel.llm.batches import from_lists, map_batches, text_function, to_lists
 from evenkeel.llm.tables import ids_and_texts, shared_out, split_by_ids
 from evenkeel.llm.words import Words, span_hashes
 
@@ -87,7 +87,7 @@ def fit_quality_model(
     labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     labelled, _ = split_by_ids(shared_out(ids_and_texts(documents)), labels)
     described = labelled.select("doc_id", text_function(_as_lists, "array<double>")("text").alias("statistics"))
-    cells = described.join(labels.distinct(), "doc_id").mapInArrow(_sum_moments, "cell long, total double")
+    cells = map_batches(described.join(labels.distinct(), "doc_id"), _sum_moments, "cell long, total double")
     moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
     for cell, total in cells.groupBy("cell").sum("total").collect():
         moments.flat[cell] = total

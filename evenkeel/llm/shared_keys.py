@@ -5,23 +5,21 @@ single row. It sends each distinct key once, with a count. A bucket therefore ge
 documents, even from a key that a third of the corpus holds.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from evenkeel.llm.batches import from_binaries, from_lists, map_groups, pooled, runs, to_binaries
+from evenkeel.llm.batches import Step, from_binaries, from_lists, map_batches, map_groups, pooled, runs, to_binaries
 from evenkeel.llm.tables import estimated_bytes, shuffle_partitions
 
 POOL_BYTES = 8 << 20
 INPUT_BYTES_PER_BUCKET = 4 << 20
 MAX_BUCKETS = 1 << 30
 
-KeyLists = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
-
-def shared_keys(table: DataFrame, key_lists: KeyLists = iter) -> DataFrame:
+def shared_keys(table: DataFrame, key_lists: Step = iter) -> DataFrame:
     """A row of ``doc_id, key, n_holders, first_holder`` for each key of a document that another one holds too.
 
     ``key_lists`` turns the batches of ``table`` into batches of ``doc_id`` and ``keys``, a list of 64-bit hashes.
@@ -37,7 +35,7 @@ def shared_keys(table: DataFrame, key_lists: KeyLists = iter) -> DataFrame:
         for pool in pooled(key_lists(batches), POOL_BYTES):
             yield from _packets(pool, n_buckets)
 
-    packets = table.mapInArrow(pack, "bucket long, detour long, keys binary, holders binary, counts binary")
+    packets = map_batches(table, pack, "bucket long, detour long, keys binary, holders binary, counts binary")
     return map_groups(packets, ["bucket", "detour"], _tally, "doc_id long, key long, n_holders long, first_holder long")
 
 

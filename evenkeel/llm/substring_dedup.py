@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.llm.batches import bounds_of, from_lists, map_groups, runs, text_function, to_binaries, to_lists
+from evenkeel.llm.batches import (
+    bounds_of,
+    from_lists,
+    map_batches,
+    map_groups,
+    runs,
+    text_function,
+    to_binaries,
+    to_lists,
+)
 from evenkeel.llm.seeds import REPEAT, SPANS, SeedMatcher
 from evenkeel.llm.shared_keys import shared_keys
 from evenkeel.llm.tables import ids_and_texts, look_up, shared_out, split_by_ids, stored, unused_name
@@ -56,7 +65,7 @@ def _repeats(texts: DataFrame, matcher: SeedMatcher) -> DataFrame:
     by_document = shared.groupBy("doc_id").agg(F.collect_set(F.col("key").bitwiseAND(0xFFFFFFFF)).alias("anchors"))
     with scratch_table(by_document) as anchors:
         seeded = split_by_ids(texts, anchors)[0].join(anchors, "doc_id").sortWithinPartitions("doc_id", "text_key")
-        spans = seeded.mapInArrow(matcher.extend_in_task, SPANS)
+        spans = map_batches(seeded, matcher.extend_in_task, SPANS)
         spans = map_groups(spans, ["key"], matcher.extend_across_tasks, SPANS)
         checked = spans.withColumn("earliest", F.min("doc_id").over(Window.partitionBy("key", "kind")))
         repeats = checked.where((F.col("kind") == REPEAT) | (F.col("doc_id") > F.col("earliest")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from evenkeel.llm.batches import bounds_of, from_binaries, sliced, to_binaries
+from evenkeel.llm.batches import from_binaries, sliced, to_binaries
 from evenkeel.llm.words import string_hashes
 
 ID = np.dtype("<u4")
@@ -61,7 +61,7 @@ class WordwiseEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's."""
-        if self._keys.nbytes + self._entries.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
+        if 2 * self._keys.nbytes + len(self._ids) * ID.itemsize > MAX_CACHED_BYTES:
             self._forget()
         data, text_bounds = from_binaries(texts)
         cuts = self._cuts(data, text_bounds)
@@ -70,7 +70,8 @@ class WordwiseEncoder:
         example = np.empty(len(keys), np.int64)
         example[codes] = np.arange(len(codes))
         self._learn(keys[new], to_binaries(data, cuts).take(example[new]))
-        distinct = self._ids.take(self._entries[np.searchsorted(self._keys, keys)])
+        entries = self._entries[np.searchsorted(self._keys, keys)]
+        distinct = to_binaries(np.frombuffer(self._ids, ID), np.frombuffer(self._bounds, np.int32)).take(entries)
         ids, word_bounds = from_binaries(distinct.take(codes), ID)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
@@ -85,19 +86,17 @@ class WordwiseEncoder:
 
     def _learn(self, keys: np.ndarray, words: pa.BinaryArray) -> None:
         texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
-        ids, lengths = array("I"), []
+        entries = len(self._bounds) - 1 + np.arange(len(keys))
         for word_ids in chain.from_iterable(self._encode(list(some)) for some in batched(texts, WORDS_PER_CALL)):
-            ids.extend(word_ids)
-            lengths.append(len(word_ids))
+            self._ids.extend(word_ids)
+            self._bounds.append(len(self._ids))
         places = np.searchsorted(self._keys, keys)
-        self._keys, self._entries, self._ids = (
-            np.insert(self._keys, places, keys),
-            np.insert(self._entries, places, len(self._ids) + np.arange(len(keys))),
-            pa.concat_arrays([self._ids, to_binaries(np.array(ids, ID), bounds_of(lengths))]),
-        )
+        self._keys, self._entries = np.insert(self._keys, places, keys), np.insert(self._entries, places, entries)
 
     def _forget(self) -> None:
-        self._keys, self._entries, self._ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), pa.array([], pa.binary())
+        """The sorted keys lead to entries, whose ids lie between two bounds in an array that grows in place."""
+        self._keys, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._ids, self._bounds = array("I"), array("i", [0])
 
 
 @dataclass(frozen=True)
