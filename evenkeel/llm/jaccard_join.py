@@ -36,7 +36,6 @@ from evenkeel.llm.tables import (
     stored,
     unused_name,
 )
-from evenkeel.llm.words import Words, mixed, span_hashes
 from evenkeel.storage import scratch_table
 
 RANDOM_PIVOTS = 3
