@@ -14,7 +14,7 @@ from evenkeel import health
 from evenkeel.encoding.recipes import standard_recipes
 from evenkeel.health import CSV_LAYOUTS, HEALTH_SCORES, KEY, RATIOS, REVISION, ROLES, TABLE_SCHEMAS
 from evenkeel.models.classifier import Classifier
-from evenkeel.operators.splits import SEED
+from evenkeel.operators.splits import SEED, VALID_SHARE
 from evenkeel.operators.weights import balanced
 from evenkeel.plans import experiments, explanations, holdout, report, submission
 from evenkeel.plans.loading import line_counts, load_delivery
@@ -29,7 +29,8 @@ PREVIEW_ROWS = 40
 
 def study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """CSV delivery: profile, compare and explain the models, and write the submission."""
-    return run_study(spark, args.input, args.output, Study(CSV_LAYOUTS, ROLES, HEALTH_SCORES, RATIOS, args.seed))
+    plan = Study(CSV_LAYOUTS, ROLES, HEALTH_SCORES, RATIOS, **_holdout(args))
+    return run_study(spark, args.input, args.output, plan)
 
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -55,7 +56,7 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     train = health.read_train(spark, args.input)
     with Versions(spark, args.output).publish() as folder:
         return holdout.prepare_matrices(
-            train, ROLES, standard_recipes(ROLES), folder, args.drop_incomplete, args.drop_repeated, args.seed
+            train, ROLES, standard_recipes(ROLES), folder, args.drop_incomplete, args.drop_repeated, **_holdout(args)
         )
 
 
@@ -67,23 +68,25 @@ def compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         "boosters": experiments.boosters(ROLES, seed=args.seed),
         "boosters-with-ratios": experiments.boosters(ROLES, RATIOS, args.seed),
     }[args.models]
+    if args.adjust_priors and chosen.weight_rule is balanced:
+        raise SystemExit("--adjust-priors would correct weighted models twice. Use it with --models baselines.")
     train, experiment = health.read_train(spark, args.input), replace(chosen, adjust_priors=args.adjust_priors)
     with Versions(spark, args.output).publish() as folder:
-        return experiments.compare_models(train, ROLES, experiment, folder, seed=args.seed).scores
+        return experiments.compare_models(train, ROLES, experiment, folder, **_holdout(args)).scores
 
 
 def importance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Health tables: find the columns that each booster relies on most."""
     train = health.read_train(spark, args.input)
     with Versions(spark, args.output).publish() as folder:
-        return explanations.most_important_columns(train, ROLES, folder, args.top, args.ratios, args.seed)
+        return explanations.most_important_columns(train, ROLES, folder, args.top, args.ratios, **_holdout(args))
 
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Health tables: attribute each booster's holdout predictions to the columns."""
     train = health.read_train(spark, args.input)
     with Versions(spark, args.output).publish() as folder:
-        return explanations.explain_boosters(train, ROLES, folder, args.ratios, args.seed)
+        return explanations.explain_boosters(train, ROLES, folder, args.ratios, **_holdout(args))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -94,14 +97,14 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Health tables: score the unlabelled records with a saved model."""
+    records = health.read_table(spark, args.input, args.table)
     with Versions(spark, args.output).publish() as folder:
-        return submission.score_with_saved(health.read_test(spark, args.input), KEY, args.model, f"{folder}/scored")
+        return submission.score_with_saved(records, args.model, f"{folder}/scored")
 
 
 def stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Landing folder of CSV files: append them to typed tables."""
-    for query in ingest.ingest_csv(spark, args.input, CSV_LAYOUTS, args.output, Pace(interval=args.every)):
-        query.awaitTermination()
+    ingest.ingest_csv(spark, args.input, CSV_LAYOUTS, args.output, Pace(interval=args.every))
 
 
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,9 +127,16 @@ def stream_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     monitors.watch_prediction_scores(handed_in, truth, ROLES, health.RUN, args.output, pace=pace).awaitTermination()
 
 
+def _holdout(args: argparse.Namespace) -> dict[str, object]:
+    return {"seed": args.seed, "valid_share": args.valid_share, "stratify": args.stratify}
+
+
 def build_parser() -> argparse.ArgumentParser:
     options = {
         "--seed": {"type": int, "default": SEED, "help": "the seed of splits, folds and shuffles"},
+        "--valid-share": {"type": float, "default": VALID_SHARE, "help": "the share of the rows that is held out"},
+        "--stratify": {"action": argparse.BooleanOptionalAction, "default": True, "help": "hold out every class alike"},
+        "--table": {"choices": ["health_test", "health_feed"], "default": "health_test", "help": "what to score"},
         "--ratios": {"action": "store_const", "const": RATIOS, "default": (), "help": "add the ratio features"},
         "--top": {"type": int, "default": explanations.TOP_COLUMNS, "help": "how many columns to list per model"},
         "--models": {
@@ -140,17 +150,18 @@ def build_parser() -> argparse.ArgumentParser:
         "--tables": {"required": True, "help": "the folder of the health tables"},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     }
+    split = ["--seed", "--valid-share", "--stratify"]
     jobs = {
-        study: ["--seed"],
+        study: split,
         submit: ["--seed"],
         load: [],
         profile: [],
-        prepare: ["--seed", "--drop-incomplete", "--drop-repeated"],
-        compare: ["--seed", "--models", "--adjust-priors"],
-        importance: ["--seed", "--ratios", "--top"],
-        explain: ["--seed", "--ratios"],
+        prepare: [*split, "--drop-incomplete", "--drop-repeated"],
+        compare: [*split, "--models", "--adjust-priors"],
+        importance: [*split, "--ratios", "--top"],
+        explain: [*split, "--ratios"],
         train: [],
-        score: ["--model"],
+        score: ["--model", "--table"],
         stream_csv: ["--every"],
         stream_scores: ["--every", "--model"],
         stream_gaps: ["--every"],

@@ -2,13 +2,16 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from evenkeel.functions.coding import code_of
-from evenkeel.functions.columns import number, text
+from evenkeel.functions.columns import as_number, column
 
 
 @dataclass(frozen=True)
@@ -20,8 +23,20 @@ class Encoder(ABC):
         """The names of the entries that this encoder adds to a feature list. There may be none."""
 
     @abstractmethod
+    def apply(self, given: Column) -> Column:
+        """The encoding of any column, in its natural type."""
+
     def value(self) -> Column:
-        """The encoded feature in its natural type."""
+        """The encoding of this encoder's own feature."""
+        return self.apply(column(self.feature))
+
+    @property
+    def gives_list(self) -> bool:
+        return False
+
+    def state(self) -> dict:
+        """What ``encoder_from`` needs to restore this encoder."""
+        return {"kind": type(self).__name__, **asdict(self)}
 
 
 @dataclass(frozen=True)
@@ -31,8 +46,8 @@ class Unchanged(Encoder):
     def names(self) -> list[str]:
         return [f"remainder__{self.feature}"]
 
-    def value(self) -> Column:
-        return number(self.feature)
+    def apply(self, given: Column) -> Column:
+        return as_number(given)
 
 
 @dataclass(frozen=True)
@@ -44,8 +59,8 @@ class Filled(Encoder):
     def names(self) -> list[str]:
         return [] if self.fill is None else [f"num__{self.feature}"]
 
-    def value(self) -> Column:
-        return F.coalesce(number(self.feature), F.lit(self.fill))
+    def apply(self, given: Column) -> Column:
+        return F.coalesce(as_number(given), F.lit(self.fill))
 
 
 @dataclass(frozen=True)
@@ -60,8 +75,22 @@ class Scaled(Filled):
     def scale(self) -> float:
         return 1.0 if self.q3 == self.q1 else self.q3 - self.q1
 
-    def value(self) -> Column:
-        return (super().value() - self.centre) / self.scale
+    def apply(self, given: Column) -> Column:
+        return (super().apply(given) - self.centre) / self.scale
+
+
+@dataclass(frozen=True)
+class Centred(Encoder):
+    """A measurement less ``centre`` and divided by ``scale``. Gaps stay, and without a centre all is missing."""
+
+    centre: float | None
+    scale: float
+
+    def names(self) -> list[str]:
+        return [f"num__{self.feature}"]
+
+    def apply(self, given: Column) -> Column:
+        return (as_number(given) - F.lit(self.centre)) / self.scale
 
 
 @dataclass(frozen=True)
@@ -75,10 +104,10 @@ class GapFlag(Encoder):
         return [f"num__missingindicator_{self.feature}"]
 
     def is_set(self) -> Column:
-        return number(self.feature).isNull().cast("int")
+        return GapFlag(self.feature).value().cast("int")
 
-    def value(self) -> Column:
-        return (self.is_set() - self.centre) / self.scale
+    def apply(self, given: Column) -> Column:
+        return (as_number(given).isNull().cast("int") - self.centre) / self.scale
 
 
 @dataclass(frozen=True)
@@ -90,8 +119,8 @@ class FilledText(Encoder):
     def names(self) -> list[str]:
         return []
 
-    def value(self) -> Column:
-        return F.coalesce(text(self.feature), F.lit(self.fill))
+    def apply(self, given: Column) -> Column:
+        return F.coalesce(given.cast("string"), F.lit(self.fill))
 
 
 @dataclass(frozen=True)
@@ -103,8 +132,25 @@ class Ranked(FilledText):
     def names(self) -> list[str]:
         return [f"ord__{self.feature}"]
 
-    def value(self) -> Column:
-        return code_of(super().value(), self.levels)
+    def apply(self, given: Column) -> Column:
+        return code_of(super().apply(given), self.levels)
+
+
+@dataclass(frozen=True)
+class LevelCode(Ranked):
+    """``Ranked`` for very many levels, which tasks look up in a hash table instead of a list in the plan."""
+
+    def names(self) -> list[str]:
+        return [f"cat__{self.feature}"]
+
+    def apply(self, given: Column) -> Column:
+        levels = pa.array(self.levels, pa.string())
+
+        @F.arrow_udf("int")
+        def code(texts: pa.Array) -> pa.Array:
+            return pc.index_in(texts, levels).fill_null(-1)
+
+        return code(F.coalesce(given.cast("string"), F.lit(self.fill)))
 
 
 @dataclass(frozen=True)
@@ -118,10 +164,47 @@ class Indicators(FilledText):
         levels = [*self.levels, "nan"] if self.has_gap_entry else self.levels
         return [f"cat__{self.feature}_{level}" for level in levels]
 
-    def value(self) -> Column:
-        # One expression per level would soon make a generated method too long for the JIT compiler.
-        given, levels = super().value(), [*self.levels, None] if self.has_gap_entry else list(self.levels)
-        return F.transform(F.lit(levels).cast("array<string>"), lambda level: level.eqNullSafe(given).cast("int"))
+    def apply(self, given: Column) -> Column:
+        # The level is looked up once, and picks the stretch of a constant list that has its 1 in the right place.
+        given, width = super().apply(given), len(self.names())
+        code = code_of(given, self.levels) if self.levels else F.lit(-1)
+        if self.has_gap_entry:
+            code = F.when(given.isNull(), width - 1).otherwise(code)
+        zeros = F.array_repeat(F.lit(0), width)
+        return F.slice(F.concat(zeros, F.lit([1]), zeros), width + 1 - code, width)
+
+    @property
+    def gives_list(self) -> bool:
+        return True
+
+
+@dataclass(frozen=True)
+class Chained(Encoder):
+    """Encoders applied one to the result of the other. The entry stays even if a link had nothing to learn from."""
+
+    links: tuple[Encoder, ...]
+
+    def then(self, kind: type[Encoder], *constants) -> "Chained":
+        return Chained(self.feature, (*self.links, kind(self.feature, *constants)))
+
+    def names(self) -> list[str]:
+        coding = [link for link in self.links if isinstance(link, (GapFlag, FilledText))]
+        return coding[-1].names() if coding else [f"num__{self.feature}"]
+
+    def apply(self, given: Column) -> Column:
+        return reduce(lambda value, link: link.apply(value), self.links, given)
+
+    @property
+    def gives_list(self) -> bool:
+        return self.links[-1].gives_list
+
+    def state(self) -> dict:
+        return super().state() | {"links": [link.state() for link in self.links]}
+
+
+_KINDS = (Unchanged, Filled, Scaled, Centred, GapFlag, FilledText, Ranked, LevelCode, Indicators, Chained)
 
 
-ENCODERS = {kind.__name__: kind for kind in (Unchanged, Filled, Scaled, GapFlag, FilledText, Ranked, Indicators)}
+def encoder_from(state: dict) -> Encoder:
+    fields = {name: tuple(map(encoder_from, value)) if name == "links" else value for name, value in state.items()}
+    return {kind.__name__: kind for kind in _KINDS}[fields.pop("kind")](**fields)

@@ -9,7 +9,7 @@ from itertools import chain, groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.encoding.encoders import ENCODERS, Encoder, GapFlag, Indicators
+from evenkeel.encoding.encoders import Encoder, GapFlag, encoder_from
 from evenkeel.encoding.steps import SUBSET, OneHotEncoder, OrdinalEncoder, Passthrough, RobustScaler, Step
 from evenkeel.execution import map_concurrently, small_table
 from evenkeel.functions.columns import column
@@ -46,6 +46,11 @@ class Encoding:
         entries = [F.col("features")[position].alias(name) for position, name in enumerate(self.unique_names())]
         return self.transform(table).select(*map(column, keep), *entries)
 
+    def inputs(self) -> list[str]:
+        """The columns that a table needs in order to be encoded."""
+        sources = {name for ratio in self.ratios for name in (ratio.numerator, ratio.denominator)}
+        return sorted(sources | {item.feature for item in self.encoders} - {ratio.name for ratio in self.ratios})
+
     def names(self) -> list[str]:
         """The name of every entry of the feature list. Levels stand in the names unchanged."""
         return [name for encoder in self.encoders for name in encoder.names()]
@@ -62,20 +67,20 @@ class Encoding:
         return small_table(spark, rows, "position int, feature string, column_name string")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        encoders = [{"kind": type(encoder).__name__, **asdict(encoder)} for encoder in self.encoders]
+        encoders = [encoder.state() for encoder in self.encoders]
         write_json(spark, path, {"encoders": encoders, "ratios": [asdict(ratio) for ratio in self.ratios]})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoding":
         state = read_json(spark, path)
-        encoders = tuple(ENCODERS[fields.pop("kind")](**fields) for fields in state["encoders"])
+        encoders = tuple(map(encoder_from, state["encoders"]))
         return cls(encoders, tuple(Ratio(**fields) for fields in state["ratios"]))
 
     @cached_property
     def _features(self) -> Column:
         stretches = []
         listed = (encoder for encoder in self.encoders if encoder.names())
-        for are_lists, neighbours in groupby(listed, lambda encoder: isinstance(encoder, Indicators)):
+        for are_lists, neighbours in groupby(listed, lambda encoder: encoder.gives_list):
             values = [encoder.value() for encoder in neighbours]
             stretches.append(F.concat(*values) if are_lists else F.array(*values))
         return F.concat(*stretches or [F.array()]).cast("array<double>")

@@ -35,6 +35,7 @@ from evenkeel.operators.overview import level_summary
 
 SUBSET = "_subset"
 # One-hot entries are dense, so a column of free text is refused instead of exhausting memory.
+# A chain can give such a column one code per level instead.
 MAX_LEVELS = 20_000
 
 _CELL = [SUBSET, "position"]

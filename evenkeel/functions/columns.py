@@ -31,7 +31,11 @@ def value_or_null(table: DataFrame, name: str) -> Column:
 
 def number(name: str) -> Column:
     """A numeric column as a double that is null where it is missing."""
-    return F.nanvl(column(name).cast("double"), F.lit(None))
+    return as_number(column(name))
+
+
+def as_number(value: Column) -> Column:
+    return F.nanvl(value.cast("double"), F.lit(None))
 
 
 def text(name: str) -> Column:

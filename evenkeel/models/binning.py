@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.encoding.recipes import numbered_subsets
+from evenkeel.encoding.steps import SUBSET
 from evenkeel.functions.columns import entries
-from evenkeel.models.arrays import to_lists, to_matrix
+from evenkeel.models.arrays import to_matrix
 from evenkeel.operators.order_statistics import values_at_ranks
 
 BYTE_VALUES = 256
@@ -49,27 +51,20 @@ class Binning:
         self.slots = [(feature, at) for feature, radix in enumerate(self.radices) for at in range(radix)]
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_bins: int) -> "Binning":
-        """Cut every feature at its least value and at exact, evenly spaced quantiles."""
-        values = examples.select(entries("features").alias("position", "value"))
-        n_present = dict(values.groupBy("position").agg(F.count("value")).collect())
-        steps = max_bins - 1
-        ranks = {(at,): {(n - 1) * step // steps for step in range(max_bins)} for at, n in n_present.items() if n}
-        found = values_at_ranks(values, ["position"], ranks)
-        quantiles = [sorted(set(found[(position,)].values())) for position in range(len(n_present))]
-        return cls([[*distinct[:-1], math.inf] for distinct in quantiles])
-
-    def raise_to_bin_ends(self, features: Column) -> Column:
-        """Every feature as the upper end of its bin, and gaps as minus infinity."""
-        upper_ends = self.upper_ends
-
-        @F.arrow_udf("array<double>")
-        def bin_ends(lists: pa.Array) -> pa.Array:
-            by_feature = zip(to_matrix(lists, len(upper_ends)).T, upper_ends)
-            raised = [np.append(ends, -np.inf)[ends.searchsorted(values)] for values, ends in by_feature]
-            return to_lists(np.column_stack(raised))
-
-        return bin_ends(features)
+    def fit_subsets(cls, examples: DataFrame, subsets: Sequence[Column], max_bins: int) -> list["Binning"]:
+        """For the rows of each subset alone, cut every feature at its least value and at evenly spaced quantiles.
+
+        The subsets share their passes. Bins that no value can reach are added until all have the same layout.
+        """
+        cell = [SUBSET, "position"]
+        values = numbered_subsets(examples, subsets).select(SUBSET, entries("features").alias("position", "value"))
+        n_present = {tuple(row[:2]): row[2] for row in values.groupBy(*cell).agg(F.count("value")).collect()}
+        steps, width = max_bins - 1, len({position for _, position in n_present})
+        ranks = {key: {(n - 1) * step // steps for step in range(max_bins)} for key, n in n_present.items() if n}
+        found = values_at_ranks(values, cell, ranks)
+        cuts = [[sorted(set(found[subset, at].values()))[:-1] for at in range(width)] for subset in range(len(subsets))]
+        n_bins = [max(map(len, by_subset)) + 1 for by_subset in zip(*cuts)]
+        return [cls([ends + [math.inf] * (n - len(ends)) for ends, n in zip(own, n_bins)]) for own in cuts]
 
     def pack(self, features: Column) -> Column:
         """A row's bins as ``n_bytes`` bytes."""

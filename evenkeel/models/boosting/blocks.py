@@ -7,7 +7,6 @@ where a test is ``(feature, last bin that goes left, whether gaps go left)``. Pl
 dictionaries are used throughout because they are pickled for every one of many short jobs.
 """
 
-import gc
 from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -27,8 +26,9 @@ GRADIENT, CURVATURE, COUNT = range(3)
 
 
 class FitState(TypedDict):
-    """A block's rows as one fit sees them. ``weights`` is indexed by use and class."""
+    """A block's rows as one fit sees them. ``bins`` are packed, and ``weights`` is indexed by use and class."""
 
+    bins: np.ndarray
     uses: np.ndarray
     weights: np.ndarray
     resolution: float
@@ -36,10 +36,9 @@ class FitState(TypedDict):
 
 
 class Block(TypedDict):
-    """Some rows' packed bins and labels, which all the fits share, and each running fit's state."""
+    """The layout of the bins and some rows' labels, which all the fits share, and each running fit's state."""
 
     digits: Sequence[tuple[int, int, int]]
-    bins: np.ndarray
     labels: np.ndarray
     fits: Mapping[int, FitState]
 
@@ -49,19 +48,21 @@ def sum_gradients(block: "Block", nodes: Sequence[tuple[int, int, Path]]) -> np.
 
     The result is laid out as (gradient, curvature, count) by node by slot.
     """
-    _exempt_modules_from_collection()
-    passes_test, members, terms = _tester(block), [], []
+    testers, members, terms, bins = {fit: _tester(block, fit) for fit in block["fits"]}, [], [], []
     for (fit, code), tree_nodes in groupby(nodes, itemgetter(0, 1)):
-        rows_at = _row_finder(block["fits"][fit]["uses"] == TRAINING, passes_test)
+        state = block["fits"][fit]
+        rows_at = _row_finder(state["uses"] == TRAINING, testers[fit])
         tree_members = [rows_at(path) for _, _, path in tree_nodes]
-        terms.append(_loss_derivatives(block["fits"][fit], block["labels"], code, np.concatenate(tree_members)))
+        rows = np.concatenate(tree_members)
+        terms.append(_loss_derivatives(state, block["labels"], code, rows))
+        bins.append(state["bins"].take(rows, axis=1))
         members += tree_members
-    rows, terms = np.concatenate(members), np.concatenate(terms)
+    bins, terms = np.concatenate(bins, axis=1), np.concatenate(terms)
     first_cells = np.repeat(np.arange(len(nodes)) * BYTE_VALUES, [len(node_rows) for node_rows in members])
 
     by_slot = []
     for byte, digits in groupby(block["digits"], itemgetter(0)):
-        cells = first_cells + block["bins"][byte].take(rows)
+        cells = first_cells + bins[byte]
         sums = np.zeros((len(nodes), BYTE_VALUES), dtype=complex)
         np.add.at(sums.ravel(), cells, terms)
         counts = np.bincount(cells, minlength=sums.size).reshape(sums.shape)
@@ -84,9 +85,9 @@ def sum_losses(block: "Block", fits: Sequence[int]) -> np.ndarray:
 
 def apply_trees(block: "Block", leaves: Mapping[int, Sequence[Sequence[tuple[Path, float]]]]) -> "Block":
     """The block after the listed fits gain one tree per class, given by its leaves. Other fits are dropped."""
-    passes_test, fits = _tester(block), {}
+    fits = {}
     for fit, trees in leaves.items():
-        state = block["fits"][fit]
+        state, passes_test = block["fits"][fit], _tester(block, fit)
         margins = state["log_probabilities"].copy()
         for class_margins, tree in zip(margins, trees):
             rows_at = _row_finder(state["uses"] != UNUSED, passes_test)
@@ -111,7 +112,7 @@ def _loss_derivatives(state: "FitState", labels: np.ndarray, code: int, rows: np
     return (np.rint(derivatives) * state["resolution"]).view(complex).ravel()
 
 
-def _tester(block: "Block") -> Callable[[tuple], np.ndarray]:
+def _tester(block: "Block", fit: int) -> Callable[[tuple], np.ndarray]:
     """A function that says which of the block's rows go left at a test."""
     unpacked = {}
 
@@ -119,7 +120,7 @@ def _tester(block: "Block") -> Callable[[tuple], np.ndarray]:
         feature, last_bin, gaps_left = test
         byte, stride, radix = block["digits"][feature]
         if feature not in unpacked:
-            shifted = block["bins"][byte] // stride
+            shifted = block["fits"][fit]["bins"][byte] // stride
             unpacked[feature] = shifted if radix == BYTE_VALUES else shifted - shifted // radix * radix
         bins = unpacked[feature]
         return (bins <= last_bin) | (bins == radix - 1) if gaps_left else bins <= last_bin
@@ -149,10 +150,3 @@ def _running_sums(by_value: np.ndarray, digits: Sequence[tuple[int, int, int]])
     strides, radices, last_bins = np.array([(step, radix, at) for _, step, radix in digits for at in range(radix)]).T
     is_included = np.arange(BYTE_VALUES)[:, None] // strides % radices <= last_bins
     return np.tensordot(by_value, is_included.astype(float), axes=1)
-
-
-def _exempt_modules_from_collection() -> None:
-    """A reused worker collects garbage after every task. Walking all that NumPy and Arrow have loaded
-    takes longer than one of these short tasks, so those long-lived objects are frozen once."""
-    if len(gc.get_objects()) > 20_000:
-        gc.freeze()

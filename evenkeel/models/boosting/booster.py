@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import run_concurrently
+from evenkeel.execution import map_concurrently
 from evenkeel.models.base import Model, TrainingSet
 from evenkeel.models.binning import BYTE_VALUES, Binning
 from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED
@@ -93,20 +93,16 @@ class Booster:
     def fit(self, examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Model]:
         """Train all the sets in step, so that each Spark job serves all of them.
 
-        They share bins, which are cut from the features of the rows that train in any of them.
+        Each has its own bins, cut from its training rows alone, so held-out rows never shape its model.
         """
-        trains_anywhere = F.array_contains(F.array(*[item.training.condition for item in sets]), True)
-        binning, *fits = run_concurrently(
-            examples.sparkSession,
-            lambda: Binning.fit(examples.where(trains_anywhere), self.max_bins),
-            *[lambda item=item: self._rows_of(examples, item) for item in sets],
-        )
-        with BlockTable(examples, binning, fits) as blocks:
-            return self._boost(blocks, binning, fits)
-
-    def _boost(self, blocks: BlockTable, binning: Binning, fits: Sequence[FitRows]) -> list[Model]:
-        n_classes = len(fits[0].class_totals)
-        grower = Grower(binning, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
+        binnings = Binning.fit_subsets(examples, [item.training.condition for item in sets], self.max_bins)
+        fits = map_concurrently(examples.sparkSession, lambda pair: self._rows_of(examples, *pair), zip(sets, binnings))
+        with BlockTable(examples, fits) as blocks:
+            return self._boost(blocks, fits)
+
+    def _boost(self, blocks: BlockTable, fits: Sequence[FitRows]) -> list[Model]:
+        n_classes, layout = len(fits[0].class_totals), fits[0].binning
+        grower = Grower(layout, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
         # The starting margin of a class is kept as a tree with a single leaf.
         trees = [[[Node(fit.n_training, margin)] for margin in fit.initial_margins.tolist()] for fit in fits]
         histories: list[list[Losses]] = [[] for _ in fits]
@@ -118,15 +114,15 @@ class Booster:
                 root_sums[fit] = sums
                 histories[fit].append(Losses.from_sums(*losses.tolist()))
                 for class_trees, root in zip(trees[fit], grown[fit]):
-                    class_trees.append(grower.as_tree(root))
-        n_features = len(binning.digits)
+                    class_trees.append(grower.as_tree(root, fits[fit].binning))
+        n_features = len(layout.digits)
         return [BoostedModel(TreeEnsemble(own, n_features), history) for own, history in zip(trees, histories)]
 
     def _goes_on(self, history: Sequence[Losses]) -> bool:
         has_stalled = self.early_stopping is not None and self.early_stopping.has_stalled(history)
         return len(history) < self.n_iterations and not has_stalled
 
-    def _rows_of(self, examples: DataFrame, item: TrainingSet) -> FitRows:
+    def _rows_of(self, examples: DataFrame, item: TrainingSet, binning: Binning) -> FitRows:
         training, watched, stopping = item.training, item.watched, self.early_stopping
         own_use = F.lit(TRAINING)
         if stopping and training.n_rows > stopping.min_rows:
@@ -138,7 +134,7 @@ class Booster:
         weights[[TRAINING, STOPPING]] = training.weights
         if watched:
             use, weights[WATCHED] = use.when(watched.condition, WATCHED), watched.weights
-        return FitRows(use.otherwise(UNUSED), weights, training.n_rows, np.array(training.class_totals))
+        return FitRows(binning, use.otherwise(UNUSED), weights, training.n_rows, np.array(training.class_totals))
 
 
 def histogram_booster(seed: int = SEED) -> Booster:

@@ -59,7 +59,7 @@ class Bud:
 
 
 class Grower:
-    """Grows one tree for each class of each fit."""
+    """Grows one tree for each class of each fit. All the fits have bins with the layout of ``binning``."""
 
     def __init__(self, binning: Binning, limits: TreeLimits, rate: float, curvature_scale: float):
         self._binning = binning
@@ -99,13 +99,14 @@ class Grower:
         for child in bud.children or ():
             yield from self.leaves(child)
 
-    def as_tree(self, bud: Bud) -> Node:
-        """A finished tree in terms of feature values instead of bins."""
+    def as_tree(self, bud: Bud, binning: Binning) -> Node:
+        """A finished tree in terms of feature values instead of its fit's bins."""
         if bud.children is None:
             return Node(bud.n_rows, self._leaf_value(bud))
         _, (feature, last_bin, gaps_left), _ = bud.children[0].path
-        threshold = float(self._binning.upper_ends[feature][last_bin])
-        return Node(bud.n_rows, 0.0, feature, threshold, None, gaps_left, *map(self.as_tree, bud.children))
+        threshold = float(binning.upper_ends[feature][last_bin])
+        children = (self.as_tree(child, binning) for child in bud.children)
+        return Node(bud.n_rows, 0.0, feature, threshold, None, gaps_left, *children)
 
     def _leaf_value(self, bud: Bud) -> float:
         if bud.curvature < self._min_curvature:

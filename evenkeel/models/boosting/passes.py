@@ -22,7 +22,7 @@ from evenkeel.models.binning import Binning
 from evenkeel.models.boosting.blocks import Block, FitState, Path, apply_trees, sum_gradients, sum_losses
 from evenkeel.storage import discard_checkpoint, shared_folder
 
-# Summed gradients and summed losses.
+# Summed gradients and summed losses. Wide sums are complex: the sum as a double, and what that is short by.
 Sums = tuple[np.ndarray, np.ndarray]
 
 # A task works through its partition one block at a time. Neither grows with the table.
@@ -34,6 +34,8 @@ MIN_TASK_ROWS = 40_000
 CHECKPOINT_INTERVAL = 10
 # No task, and no final merge, receives the partial sums of more tasks than about this.
 MERGE_FAN_IN = 32
+# The grid of gradients divides the weight of an average row into at least half as many steps as this.
+STEPS_PER_ROW = 2**20
 
 # Blocks are pickled already, so the JVM keeps their bytes as they are.
 _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
@@ -41,8 +43,9 @@ _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 @dataclass(frozen=True, eq=False)
 class FitRows:
-    """How one fit sees the examples: each one's ``use``, and ``weights`` by use and class."""
+    """How one fit sees the examples: its own bins, each one's ``use``, and ``weights`` by use and class."""
 
+    binning: Binning
     use: Column
     weights: np.ndarray
     n_training: int
@@ -56,23 +59,25 @@ class FitRows:
     def resolution(self) -> float:
         """The finest power of two whose multiples still add exactly up to the total weight.
 
-        Beyond two billion rows a single row's precision matters more, and sums are merely accurate.
+        Beyond two billion rows a single row's precision matters more. Only a block's own sums are then exact, and
+        they are merged together with what each addition has lost.
         """
-        return 2.0 ** math.ceil(math.log2(self.class_totals.sum() / max(2**51, self.n_training * 2**20)))
+        return 2.0 ** math.ceil(math.log2(self.class_totals.sum() / max(2**51, self.n_training * STEPS_PER_ROW)))
 
 
 class BlockTable:
     """Binned rows and their current class probabilities in every fit. Use it as a context manager."""
 
-    def __init__(self, examples: DataFrame, binning: Binning, fits: Sequence[FitRows]):
+    def __init__(self, examples: DataFrame, fits: Sequence[FitRows]):
         self._spark = examples.sparkSession
         shared_folder(self._spark)
-        self._blocks = _as_blocks(examples, binning, fits).persist(_STORAGE)
+        self._blocks = _as_blocks(examples, fits).persist(_STORAGE)
         self._blocks.checkpoint()
         self._n_partitions = self._blocks.getNumPartitions()
         self._checkpointed = self._blocks
         self._superseded: RDD | None = None
         self._n_updates = 0
+        self._wide = any(fit.class_totals.sum() / fit.resolution > 2**51 for fit in fits)
         self._measure_blocks, self._apply_trees = _PickledOnce(_measure_blocks), _PickledOnce(apply_trees)
 
     def __enter__(self) -> "BlockTable":
@@ -102,14 +107,16 @@ class BlockTable:
             self._blocks.checkpoint()
 
     def _measure(self, nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> Sums:
-        measure = self._measure_blocks
-        partial_sums = self._blocks.mapPartitions(lambda blocks: measure(blocks, nodes, fits))
+        measure, wide = self._measure_blocks, self._wide
+        partial_sums = self._blocks.mapPartitions(lambda blocks: measure(blocks, nodes, fits, wide))
         if self._n_partitions <= MERGE_FAN_IN:
             gradients, losses = reduce(_add, map(_expanded, partial_sums.collect()))
         else:
             depth = math.ceil(math.log(self._n_partitions, MERGE_FAN_IN))
             gradients, losses = partial_sums.map(_expanded).treeReduce(_add, depth)
         self._release_superseded()
+        if wide:
+            gradients, losses = gradients.real + gradients.imag, losses.real + losses.imag
         return gradients.reshape(len(gradients), len(nodes), -1).swapaxes(0, 1), losses
 
     def _release_superseded(self) -> None:
@@ -132,9 +139,13 @@ class _PickledOnce:
         return pickle.loads, (self._pickled,)
 
 
-def _measure_blocks(blocks: Iterator["Block"], nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> list:
+def _measure_blocks(
+    blocks: Iterator["Block"], nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int], wide: bool
+) -> list:
     """A partition's sums. They repeat over empty bins, of which small nodes have many, so runs are sent once."""
     by_block = ((sum_gradients(block, nodes).reshape(3, -1), sum_losses(block, fits)) for block in blocks)
+    if wide:
+        by_block = ((gradients + 0j, losses + 0j) for gradients, losses in by_block)
     if (first := next(by_block, None)) is None:
         return []
     gradients, losses = reduce(_add, by_block, first)
@@ -149,18 +160,32 @@ def _expanded(measured: tuple) -> Sums:
 
 
 def _add(some: Sums, others: Sums) -> Sums:
-    return some[0] + others[0], some[1] + others[1]
+    return _exact_sum(some[0], others[0]), _exact_sum(some[1], others[1])
 
 
-def _as_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -> RDD:
+def _exact_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Wide sums keep what the addition loses, by Knuth's two-sum. Those small remainders add exactly."""
+    total = one + other
+    if np.iscomplexobj(total):
+        absorbed = total.real - one.real
+        total.imag += (one.real - (total.real - absorbed)) + (other.real - absorbed)
+    return total
+
+
+def _as_blocks(examples: DataFrame, fits: Sequence[FitRows]) -> RDD:
     """Bin the rows, deal them evenly to partitions of bounded size, and cut each into blocks."""
-    n_bytes, digits = binning.n_bytes, [tuple(digit) for digit in binning.digits]
+    n_bytes, digits = fits[0].binning.n_bytes, [tuple(digit) for digit in fits[0].binning.digits]
     starts = [(fit.weights, fit.resolution, fit.initial_margins) for fit in fits]
-    row_bytes = n_bytes + sum(1 + margins.nbytes for _, _, margins in starts)
+    row_bytes = sum(n_bytes + 1 + margins.nbytes for _, _, margins in starts)
+
+    def by_byte(bins: pa.ChunkedArray) -> np.ndarray:
+        packed = bins.combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
+        return np.frombuffer(packed, np.uint8, len(bins) * n_bytes).reshape(-1, n_bytes).T.copy()
 
     def block_of(rows: pa.Table) -> "Block":
         states = {
             fit: FitState(
+                bins=by_byte(rows[f"bins_{fit}"]),
                 uses=rows[f"use_{fit}"].to_numpy(),
                 weights=weights,
                 resolution=resolution,
@@ -168,9 +193,7 @@ def _as_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -
             )
             for fit, (weights, resolution, margins) in enumerate(starts)
         }
-        packed = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
-        bins = np.frombuffer(packed, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy()
-        return Block(digits=digits, bins=bins, labels=rows["label"].to_numpy(), fits=states)
+        return Block(digits=digits, labels=rows["label"].to_numpy(), fits=states)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
@@ -179,7 +202,7 @@ def _as_blocks(examples: DataFrame, binning: Binning, fits: Sequence[FitRows]) -
             yield pa.record_batch({"block": [pickle.dumps(block_of(rows))]})
 
     binned = examples.select(
-        binning.pack(F.col("features")).alias("bins"),
+        *[fit.binning.pack(F.col("features")).alias(f"bins_{number}") for number, fit in enumerate(fits)],
         F.col("label").cast("smallint"),
         *[fit.use.cast("tinyint").alias(f"use_{number}") for number, fit in enumerate(fits)],
     )

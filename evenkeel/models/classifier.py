@@ -14,11 +14,11 @@ from evenkeel.functions.probabilities import divided_by_priors, first_argmax, no
 from evenkeel.models.base import ConstantModel, Learner, Model, TrainingSet, WeightedRows
 from evenkeel.models.boosting.booster import BoostedModel
 from evenkeel.models.mllib import MLlibModel
-from evenkeel.models.table_tree import TableTree
+from evenkeel.models.tree_table import TableTree
 from evenkeel.operators.labels import ClassList, count_classes
 from evenkeel.operators.weights import WeightRule, priors, uniform
 from evenkeel.roles import ColumnRoles
-from evenkeel.storage import read_json, scratch_table, write_json
+from evenkeel.storage import exists, read_json, scratch_table, write_json
 
 _MODEL_KINDS = {kind.__name__: kind for kind in (ConstantModel, MLlibModel, TableTree, BoostedModel)}
 
@@ -67,6 +67,8 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        if not exists(spark, f"{path}/manifest.json"):
+            raise FileNotFoundError(f"No classifier is saved in {path}.")
         manifest = read_json(spark, f"{path}/manifest.json")
         return cls(
             Encoding.load(spark, f"{path}/encoding.json"),

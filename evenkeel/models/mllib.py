@@ -1,4 +1,4 @@
-"""Learners backed by Spark MLlib: logistic regression, a Gini tree, a forest, or any other classifier."""
+"""Learners backed by Spark MLlib: logistic regression, a forest, or any other classifier."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -9,19 +9,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import lookup_join, map_concurrently, small_table
+from evenkeel.execution import map_concurrently
 from evenkeel.functions.coding import code_of
 from evenkeel.models.base import Model, TrainingSet, WeightedRows
-from evenkeel.models.table_tree import TableTree
 from evenkeel.operators.splits import SEED
 from evenkeel.storage import read_json, write_json
 
 # MLlib takes no gaps. Far below any measurement, this stands in for them, so a tree can split them off.
 GAP_STAND_IN = -1e30
-# The deepest tree that MLlib can grow.
-MAX_TREE_DEPTH = 30
-# MLlib keeps a whole tree in one process, so a tree that could have more leaves is grown in a table.
-MAX_TREE_LEAVES = 20_000_000
 MIN_TASKS = 4
 
 
@@ -34,31 +29,6 @@ class MLlibModel:
     n_classes: int
     gap_value: float | None = None
 
-    def transform(self, examples: DataFrame) -> DataFrame:
-        return self._apply(examples, self.fitted)
-
-    def transform_with_leaves(self, examples: DataFrame) -> DataFrame:
-        """For a single tree: also append ``leaf`` and ``leaf_depth``.
-
-        The root is node 1 and the children of node n are 2n and 2n + 1, so shifting a leaf's number
-        to the right gives its ancestors.
-        """
-        described = [(float(index), leaf, leaf.bit_length() - 1) for index, leaf in enumerate(self.leaves())]
-        leaves = small_table(examples.sparkSession, described, "_leaf double, leaf bigint, leaf_depth int")
-        indexed = self._apply(examples, self.fitted.copy({self.fitted.leafCol: "_leaf"}))
-        return lookup_join(indexed, leaves, "_leaf").drop("_leaf")
-
-    def leaves(self) -> list[int]:
-        """For a single tree: its leaves' numbers from left to right, read off MLlib's outline of it."""
-        leaves, unvisited = [], [1]
-        for line in map(str.strip, self.fitted.toDebugString.splitlines()):
-            if line.startswith("If "):
-                node = unvisited.pop()
-                unvisited += [2 * node + 1, 2 * node]
-            elif line.startswith("Predict:"):
-                leaves.append(unvisited.pop())
-        return leaves
-
     def save(self, spark: SparkSession, path: str, feature_names: Sequence[str]) -> None:
         PipelineModel([self.fitted]).save(f"{path}/mllib")
         layout = {"trained_codes": self.trained_codes, "n_classes": self.n_classes, "gap_value": self.gap_value}
@@ -70,12 +40,12 @@ class MLlibModel:
     def load(cls, spark: SparkSession, path: str) -> "MLlibModel":
         return cls(PipelineModel.load(f"{path}/mllib").stages[0], **read_json(spark, f"{path}/layout.json"))
 
-    def _apply(self, examples: DataFrame, fitted: Transformer) -> DataFrame:
+    def transform(self, examples: DataFrame) -> DataFrame:
         known = vector_to_array(F.col("_probability"))
         if list(self.trained_codes) != list(range(max(self.n_classes, 2))):
             chances = {code: known[index] for index, code in enumerate(self.trained_codes)}
             known = F.array(*[chances.get(code, F.lit(0.0)) for code in range(self.n_classes)])
-        scored = fitted.transform(examples.withColumn("_vector", _vector(self.gap_value)))
+        scored = self.fitted.transform(examples.withColumn("_vector", _vector(self.gap_value)))
         return scored.withColumn("probabilities", known).drop("_vector", "_probability", "_raw", "_prediction")
 
     def _named_coefficients(self, feature_names: Sequence[str]) -> list[dict]:
@@ -138,27 +108,6 @@ class LogisticRegression(MLlibLearner):
         )
 
 
-@dataclass(frozen=True)
-class DecisionTree(MLlibLearner):
-    """A Gini tree. ``min_leaf`` counts rows, not weight. By default it is as free as MLlib allows."""
-
-    max_depth: int = MAX_TREE_DEPTH
-    min_leaf: int = 1
-    max_bins: int = 128
-    seed: int = SEED
-    gap_value = GAP_STAND_IN
-
-    def estimator(self, rows: WeightedRows) -> Estimator:
-        return classification.DecisionTreeClassifier(
-            maxDepth=self.max_depth, minInstancesPerNode=self.min_leaf, maxBins=self.max_bins, seed=self.seed
-        )
-
-    def _fit(self, examples: DataFrame, rows: WeightedRows) -> Model:
-        if min(2**self.max_depth, rows.n_rows // self.min_leaf) > MAX_TREE_LEAVES:
-            return TableTree.grow(examples, rows, self.max_depth, self.min_leaf, self.max_bins)
-        return super()._fit(examples, rows)
-
-
 @dataclass(frozen=True)
 class RandomForest(MLlibLearner):
     """Gini trees on bootstrap resamples, each split trying the square root of the number of columns.

@@ -12,13 +12,13 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.execution import union_all
 from evenkeel.functions.aggregates import stable_mean
 from evenkeel.functions.coding import code_of
-from evenkeel.functions.columns import column
+from evenkeel.functions.columns import column, indices
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR, is_usable
 from evenkeel.storage import checkpointed
 
@@ -26,6 +26,7 @@ logger = logging.getLogger(__name__)
 
 # What a caller's metric or model can raise while its plan is built or run.
 EVALUATION_ERRORS = (ValueError, PySparkException, Py4JJavaError)
+GRID_SHARES = 64
 
 
 class Tally(NamedTuple):
@@ -177,12 +178,11 @@ def confusion_matrix(predictions: DataFrame, target: str, by: Sequence[str]) ->
     A null guess is in no cell but counts in the divisor, so the diagonal holds the recalls.
     """
     counts = checkpointed(confusion_counts(predictions, target, by))
-    labels = F.collect_list("label").over(Window.partitionBy(*by))
-    grid = (
-        _tallies(counts, by)
-        .select(*by, F.col("label").alias("truth"), "n_true", labels.alias("labels"))
-        .withColumn("predicted", F.explode("labels"))
-    )
+    # A group's true labels are dealt to several tasks, each of which meets all its labels as guesses.
+    labels, share = _tallies(counts, by), F.pmod(F.hash("label"), F.lit(GRID_SHARES))
+    truths = labels.select(*by, F.col("label").alias("truth"), "n_true", share.alias("_share"))
+    guesses = labels.select(*by, F.col("label").alias("predicted"), indices(GRID_SHARES).alias("_share"))
+    grid = truths.join(guesses, [*by, "_share"])
     return grid.join(counts, [*by, "truth", "predicted"], "left").select(
         *by,
         F.col("truth").alias("true_label"),

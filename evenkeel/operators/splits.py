@@ -28,6 +28,7 @@ FoldRule = Callable[[DataFrame], DataFrame]
 PartSizes = Mapping[str, Sequence[int]]
 
 SEED = 42
+VALID_SHARE = 0.2
 TRAIN, VALID = "train", "valid"
 
 
@@ -40,7 +41,7 @@ class Holdout:
 
     key: str
     stratify_by: str | None = None
-    valid_share: float = 0.2
+    valid_share: float = VALID_SHARE
     seed: int = SEED
 
     def __post_init__(self):

@@ -13,7 +13,7 @@ from evenkeel.models.classifier import Classifier, train_classifier
 from evenkeel.operators import cleaning
 from evenkeel.operators.labels import ClassList
 from evenkeel.operators.metrics import BALANCED_ACCURACY, Metric, scores
-from evenkeel.operators.splits import SEED, TRAIN, VALID, Holdout
+from evenkeel.operators.splits import SEED, TRAIN, VALID, VALID_SHARE, Holdout
 from evenkeel.operators.weights import WeightRule, balanced
 from evenkeel.roles import ColumnRoles
 from evenkeel.storage import write_table
@@ -22,9 +22,12 @@ from evenkeel.storage import write_table
 STABILITY_SEEDS = (42, 123, 456, 1337)
 
 
-def split_records(records: DataFrame, roles: ColumnRoles, seed: int = SEED, valid_share: float = 0.2) -> DataFrame:
-    """The stratified split that all jobs share. A table without a target is refused."""
-    return Holdout(roles.key, roles.require_target(records), valid_share, seed)(records)
+def split_records(
+    records: DataFrame, roles: ColumnRoles, seed: int = SEED, valid_share: float = VALID_SHARE, stratify: bool = True
+) -> DataFrame:
+    """The split that all jobs share. A table without a target is refused."""
+    target = roles.require_target(records)
+    return Holdout(roles.key, target if stratify else None, valid_share, seed)(records)
 
 
 def side(split: DataFrame, name: str) -> DataFrame:
@@ -40,6 +43,8 @@ def prepare_matrices(
     drop_incomplete: bool = False,
     drop_repeated: bool = False,
     seed: int = SEED,
+    valid_share: float = VALID_SHARE,
+    stratify: bool = True,
 ) -> DataFrame:
     """Clean, split and encode labelled records, learning everything from the 'train' side only.
 
@@ -51,7 +56,7 @@ def prepare_matrices(
         records = cleaning.drop_incomplete(records)
     if drop_repeated:
         records = write_table(cleaning.drop_repeated(records), f"{folder}/cleaned")
-    split = split_records(records, roles, seed)
+    split = split_records(records, roles, seed, valid_share, stratify)
     training = side(split, TRAIN)
     classes, *encodings = run_concurrently(
         spark,
@@ -80,9 +85,11 @@ def train_on_holdout(
     model_folder: str,
     weight_rule: WeightRule = balanced,
     seed: int = SEED,
+    valid_share: float = VALID_SHARE,
+    stratify: bool = True,
 ) -> tuple[Classifier, DataFrame]:
     """Split, fit on the 'train' side and save. Returns the classifier and the records with their ``split``."""
-    split = split_records(records, roles, seed)
+    split = split_records(records, roles, seed, valid_share, stratify)
     classifier = train_classifier(side(split, TRAIN), roles, recipe, learner, weight_rule)
     classifier.save(records.sparkSession, model_folder)
     return classifier, spread(split)

@@ -5,6 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.encoding.chains import (
+    Chain,
+    CodeOrdinals,
+    ExpandOneHot,
+    FillMedian,
+    FillMode,
+    ScaleRobustly,
+    chained_recipe,
+)
 from evenkeel.encoding.recipes import Encoding, Recipe, standard_recipes
 from evenkeel.encoding.reports import baseline_state_by_fold, scaling_report
 from evenkeel.encoding.steps import MedianImputer, ModeImputer, OneHotEncoder, OrdinalEncoder, RobustScaler, Step
@@ -102,6 +111,18 @@ def tree_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_and_apply(spark, folder, RECIPES["tree"], Encoding.transform, "features")
 
 
+def chained_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature lists from chains of steps: some measurements only scaled, some only filled, and the rest unchanged."""
+    chains = [
+        Chain(MEASUREMENTS[:3], [ScaleRobustly()]),
+        Chain(MEASUREMENTS[3:5], [FillMedian()]),
+        Chain([*ORDINAL_LEVELS], [FillMode(), CodeOrdinals(ORDINAL_LEVELS), ScaleRobustly()]),
+        Chain(NOMINALS, [FillMode(), ExpandOneHot()]),
+    ]
+    recipe = chained_recipe(ROLES, chains, keep_others=True)
+    return _fit_and_apply(spark, folder, recipe, Encoding.transform, "features")
+
+
 def feature_names(spark: SparkSession, folder: str) -> DataFrame:
     """The name and the source feature of every entry of the two feature lists."""
     train = read_train(spark, folder)

@@ -117,6 +117,32 @@ entries AS (
 {_FEATURE_LISTS}
 """
 
+CHAINED_MATRIX = f"""
+WITH {RECORDS}, {_STEPS},
+unscaled AS (
+    SELECT dataset, id, 0 AS part, slot, v FROM numbers WHERE slot < 3
+    UNION ALL
+    SELECT dataset, id, 2, slot, coalesce(rank, -1)
+    FROM filled_texts JOIN ordinals USING (slot, feature) LEFT JOIN ranks USING (feature, v)
+),
+spreads AS (
+    SELECT part, slot, median(v) AS centre, quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS spread
+    FROM unscaled WHERE dataset = 'train' GROUP BY ALL
+),
+entries AS (
+    SELECT dataset, id, part, slot, NULL AS level, (v - centre) / if(spread < 1e-13, 1, spread) AS v
+    FROM unscaled LEFT JOIN spreads USING (part, slot)
+    UNION ALL
+    SELECT dataset, id, 1, slot, NULL, v FROM filled WHERE part = 0 AND slot IN (3, 4)
+    UNION ALL
+    SELECT dataset, id, 3, slot, level, (v IS NOT DISTINCT FROM level)::INT
+    FROM filled_texts JOIN indicators USING (slot, feature) WHERE level IS NOT NULL OR fill IS NULL
+    UNION ALL
+    SELECT dataset, id, 4, slot, NULL, v FROM numbers WHERE slot > 4
+)
+{_FEATURE_LISTS}
+"""
+
 FEATURE_NAMES = f"""
 WITH {RECORDS}, {_STEPS},
 entries(recipe, part, slot, level, feature, column_name) AS (

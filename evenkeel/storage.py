@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
@@ -60,17 +60,42 @@ def write_table(table: DataFrame, path: str, partition_by: str | None = None) ->
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(column, table.columns))
 
 
-@contextmanager
-def scratch_table(table: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
-    """``table`` as stored in a new folder of its own, which is removed after the ``with`` block."""
-    own_folder = fresh_folder(table.sparkSession, "scratch")
-    try:
-        yield write_table(table, own_folder, partition_by)
-    finally:
-        system, path = _locate(table.sparkSession, own_folder)
+class _ScratchTable:
+    """Only the end of a ``with`` block removes the folder; garbage collection, which a table may outlive, does not."""
+
+    def __init__(self, table: DataFrame, partition_by: str | None):
+        self._table, self._partition_by = table, partition_by
+        self._own_folder = fresh_folder(table.sparkSession, "scratch")
+
+    def __enter__(self) -> DataFrame:
+        try:
+            return write_table(self._table, self._own_folder, self._partition_by)
+        except BaseException:
+            self.__exit__()
+            raise
+
+    def __exit__(self, *_) -> None:
+        system, path = _locate(self._table.sparkSession, self._own_folder)
         system.delete(path, True)
 
 
+def scratch_table(table: DataFrame, partition_by: str | None = None) -> AbstractContextManager[DataFrame]:
+    """``table`` as stored in a new folder of its own, which is removed after the ``with`` block."""
+    return _ScratchTable(table, partition_by)
+
+
+def bucketed_table(table: DataFrame, key: str) -> DataFrame:
+    """``table`` as stored in sorted buckets of ``key``, so that joining it on that key never shuffles it."""
+    spark, name = table.sparkSession, f"evenkeel_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = table.repartition(n_buckets, column(key)).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=fresh_folder(spark, "buckets"))
+    stored = spark.table(name)
+    # The catalog is needed only to tell Spark of the buckets. Dropping the entry leaves the files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def write_json(spark: SparkSession, path: str, state: object) -> None:
     """Write a small piece of fitted state to a new file."""
     system, target = _locate(spark, path)

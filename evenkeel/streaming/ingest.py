@@ -1,32 +1,52 @@
 """Loading CSV files into typed tables as they land."""
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evenkeel.execution import map_concurrently
-from evenkeel.sources.csv_files import CsvLayout, LoadedTable, read_csv
+from evenkeel.sources.csv_files import CsvLayout, LoadedTable, has_header, read_csv
+from evenkeel.storage import exists
 from evenkeel.streaming.running import Pace
 
+# How often the streams are looked after, and how often a dataset without files is looked for, in seconds.
+WATCH_INTERVAL = 0.1
+LANDING_INTERVAL = 10.0
+
 
 def ingest_csv(
     spark: SparkSession, landing: str, layouts: Mapping[str, CsvLayout], folder: str, pace: Pace = Pace()
-) -> list[StreamingQuery]:
-    """Start one stream per dataset, from ``<landing>/<dataset>/`` into ``<folder>/tables/<dataset>``.
+) -> None:
+    """Run one stream per dataset, from ``<landing>/<dataset>/`` into ``<folder>/tables/<dataset>``.
 
     Accepted rows and rejected lines are appended together by Spark's file sink, whose log makes each
-    input file count exactly once across failures and restarts.
+    input file count exactly once across failures and restarts. A stream starts once its first header has
+    landed, so datasets may arrive, and list their columns, in any order. If one stream fails, the others
+    are stopped and its error is raised. With an interval, the call ends only then or when a stream is stopped.
     """
-
-    def start(dataset: str) -> StreamingQuery:
-        lines = read_csv(spark, f"{landing}/{dataset}", layouts[dataset], pace.source_options)
-        sink = lines.writeStream.format("parquet").partitionBy("status").option("path", f"{folder}/tables/{dataset}")
-        return pace.start(sink, f"{folder}/checkpoints/{dataset}")
-
-    return map_concurrently(spark, start, layouts)
+    streams: dict[str, StreamingQuery] = {}
+
+    def start_new_streams() -> None:
+        for dataset, layout in layouts.items():
+            if dataset not in streams and has_header(spark, f"{landing}/{dataset}"):
+                lines = read_csv(spark, f"{landing}/{dataset}", layout, pace.source_options).writeStream
+                sink = lines.format("parquet").partitionBy("status").option("path", f"{folder}/tables/{dataset}")
+                streams[dataset] = pace.start(sink, f"{folder}/checkpoints/{dataset}")
+
+    try:
+        start_new_streams()
+        is_over = any if pace.interval else all
+        while not is_over([stream.awaitTermination(WATCH_INTERVAL) for stream in streams.values()]):
+            if pace.interval and len(streams) < len(layouts):
+                time.sleep(LANDING_INTERVAL)
+                start_new_streams()
+    finally:
+        for stream in streams.values():
+            stream.stop()
 
 
 def ingested_tables(spark: SparkSession, layouts: Mapping[str, CsvLayout], folder: str) -> dict[str, LoadedTable]:
-    """The tables that ``ingest_csv`` appends to."""
-    return {name: LoadedTable(spark, f"{folder}/tables/{name}", layout) for name, layout in layouts.items()}
+    """The tables that ``ingest_csv`` has begun to append to."""
+    tables = {name: LoadedTable(spark, f"{folder}/tables/{name}", layout) for name, layout in layouts.items()}
+    return {name: table for name, table in tables.items() if exists(spark, table.path)}

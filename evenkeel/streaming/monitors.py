@@ -17,6 +17,7 @@ from evenkeel.functions.columns import column, value_or_null
 from evenkeel.operators.long_form import feature_name
 from evenkeel.operators.metrics import STANDARD_METRICS, ClassMetric, confusion_counts, scores_of_counts
 from evenkeel.roles import ColumnRoles
+from evenkeel.storage import bucketed_table
 from evenkeel.streaming.running import Pace, publish_after_each_batch
 
 
@@ -48,12 +49,12 @@ def watch_prediction_scores(
 ) -> StreamingQuery:
     """Keep a table of every run's scores against a fixed labelled table. A run scores each key once.
 
-    Every batch is joined with the keys and labels of ``labelled``. If that table is large, store it
-    bucketed by key, so that only the batch is shuffled.
+    The keys and labels of ``labelled`` are stored once in buckets, so that only the batch is shuffled to meet them.
     """
     target, identity = roles.require_target(labelled), [roles.key, *run]
     guesses = first_arrivals(predictions.select(*map(column, identity), "predicted"), identity)
-    counts = confusion_counts(guesses.join(labelled.select(column(roles.key), column(target)), roles.key), target, run)
+    truth = bucketed_table(labelled.select(column(roles.key), column(target)), roles.key)
+    counts = confusion_counts(guesses.join(truth, roles.key), target, run)
     return publish_after_each_batch(counts, lambda totals: scores_of_counts(totals, run, metrics), folder, pace)
 
 

@@ -91,3 +91,60 @@ def _best_first_leaves(features, gradients, curvatures, limits: TreeLimits) -> l
         _, left, rows, depth = leaves.pop()
         leaves = sorted([*leaves, leaf(rows[left], depth + 1), leaf(rows[~left], depth + 1)], key=lambda item: item[0])
     return [rows for _, _, rows, _ in leaves]
+
+
+def gini_leaves(features, labels, weights, max_depth: int, min_leaf: int) -> np.ndarray:
+    """Each row's leaf in a tree that tries every cut of every feature in every node. Gaps go left."""
+    values, leaves = np.nan_to_num(features, nan=-np.inf), np.ones(len(labels), int)
+
+    def purity(rows):
+        masses = np.bincount(labels[rows], weights[rows])
+        return masses @ masses / masses.sum()
+
+    def grow(node, rows):
+        leaves[rows], best, best_left = node, purity(rows), None
+        for column in values[rows].T if node < 2**max_depth else ():
+            for left in (column <= cut for cut in np.unique(column)):
+                if min(left.sum(), (~left).sum()) >= min_leaf:
+                    if (merit := purity(rows[left]) + purity(rows[~left])) > best + 1e-9:
+                        best, best_left = merit, left
+        if best_left is not None:
+            grow(2 * node, rows[best_left])
+            grow(2 * node + 1, rows[~best_left])
+
+    grow(1, np.arange(len(labels)))
+    return leaves
+
+
+def leafwise_labels(features, labels, weights, unseen) -> np.ndarray:
+    """The classes that 100 iterations of best-first trees with 31 leaves give to ``unseen``, on bins of their own."""
+    both, n_rows, truth = np.vstack([features, unseen]), len(features), np.eye(labels.max() + 1)[labels]
+    edges = [np.unique(np.nanquantile(column, np.linspace(0, 1, 254))) for column in features.T]
+    bins = np.array([np.where(np.isnan(x), 255, own.searchsorted(x)) for x, own in zip(both.T, edges)]).T
+    cells, margins = bins + 256 * np.arange(bins.shape[1]), np.zeros((len(both), truth.shape[1]))
+
+    def leaf(rows, terms):
+        known = rows[rows < n_rows]
+        spread = (np.repeat(term[known], bins.shape[1]) for term in terms)
+        sums = np.array([np.bincount(cells[known].ravel(), term, 256 * bins.shape[1]) for term in spread])
+        sums, total = sums.reshape(3, -1, 256), terms[:, known].sum(axis=1)
+        left = np.stack([sums[..., :255].cumsum(axis=2) + gaps * sums[..., 255:] for gaps in (0, 1)], axis=1)
+        right = total[:, None, None, None] - left
+        allowed = (np.minimum(left[2], right[2]) >= 20) & (np.minimum(left[1], right[1]) >= 1e-3)
+        merits = allowed * sum(side[0] ** 2 / np.maximum(side[1], 1e-3) for side in (left, right))
+        gaps_left, feature, last = np.unravel_index(merits.argmax(), merits.shape)
+        goes_left = (bins[rows, feature] <= last) | (bins[rows, feature] == 255) & bool(gaps_left)
+        return merits.max() - total[0] ** 2 / total[1], -0.1 * total[0] / total[1], rows, goes_left
+
+    for _ in range(100):
+        for code, chances in enumerate(softmax(margins[:n_rows]).T):
+            curvatures = weights * chances * (1 - chances) * truth.shape[1] / (truth.shape[1] - 1)
+            terms = np.array([weights * (chances - truth[:, code]), curvatures, np.ones(n_rows)])
+            leaves = [leaf(np.arange(len(both)), terms)]
+            while len(leaves) < 31 and leaves[-1][0] > 1e-10:
+                _, _, rows, goes_left = leaves.pop()
+                leaves += [leaf(rows[goes_left], terms), leaf(rows[~goes_left], terms)]
+                leaves.sort(key=lambda item: item[0])
+            for _, value, rows, _ in leaves:
+                margins[rows, code] += value
+    return margins[n_rows:].argmax(axis=1)

@@ -7,6 +7,12 @@ from evenkeel.storage import write_table
 from tests import made_up
 
 
+def generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in which a failed task gets a second attempt, as it would on a cluster."""
@@ -26,13 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_tables():
     """Generated tables with 2,000 labelled records."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
     """Generated tables with 20,000 labelled records, which is enough to judge a model's quality."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,20 +2,19 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from evenkeel.health import TABLE_SCHEMAS
-
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         cursor = connection.execute(sql)
         return [entry[0] for entry in cursor.description], cursor.fetchall()
 

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -146,7 +147,36 @@ def test_a_single_row_or_class_gives_certainty(machines, rows):
 
 def test_bins_are_evenly_filled_and_keep_a_rare_flag_apart(spark):
     flag, nothing = (F.col("id") == 7).cast("double"), F.lit(None).cast("double")
-    binning = Binning.fit(spark.range(5000).select(F.array(F.pow("id", 2), flag, nothing).alias("features")), 255)
+    examples = spark.range(5000).select(F.array(F.pow("id", 2), flag, nothing).alias("features"))
+    (binning,) = Binning.fit_subsets(examples, [F.lit(True)], 255)
     assert [len(ends) for ends in binning.upper_ends] == [255, 2, 1]
     assert set(np.diff(np.sqrt(binning.upper_ends[0][:-1]))) == {19, 20}
     assert binning.n_bytes == 2
+
+
+def test_the_measurements_of_a_fold_do_not_shape_the_model_that_holds_it_out(machines):
+    def model_without_fold_0(factor):
+        changed = F.when(F.col("serial") % 3 == 0, F.col("heat") * factor).otherwise(F.col("heat"))
+        records = machines.withColumn("heat", changed).withColumn("fold", (F.col("serial") % 3).cast("int"))
+        experiment = Experiment(RECIPE, {"quick": replace(QUICK, max_bins=8)}, balanced, watch_folds=True)
+        with FoldedRecords.of(records, PLANT_ROLES, lambda table: table) as folded:
+            return cross_validate(folded, experiment).by_fold[0]["quick"].model
+
+    plain, tripled = model_without_fold_0(1), model_without_fold_0(3)
+    assert plain.ensemble == tripled.ensemble
+    assert all(a.training == b.training and a.watched != b.watched for a, b in zip(plain.history, tripled.history))
+
+
+def test_wide_sums_are_exact_in_any_order():
+    steps = np.random.default_rng(0).integers(-(2**52), 2**53, 5000)
+    for order in (steps, steps[::-1], np.sort(steps)):
+        total = reduce(passes._exact_sum, order[:, None].astype(complex)).item()
+        assert int(total.real) + int(total.imag) == sum(steps.tolist())
+
+
+def test_a_grid_too_fine_for_doubles_gives_one_model_for_any_partitioning(machines, tiny_batches, monkeypatch):
+    monkeypatch.setattr(passes, "STEPS_PER_ROW", 2**47)
+    monkeypatch.setattr(passes, "BLOCK_BYTES", 200)
+    expected = train(machines)
+    monkeypatch.setattr(passes, "MAX_PARTITION_BYTES", 1500)
+    assert train(machines.orderBy(F.desc("serial")).repartition(11)) == expected

@@ -9,7 +9,8 @@ from evenkeel import cli
 from evenkeel.encoding.recipes import tree_recipe
 from evenkeel.health import REVISION, ROLES, read_table, read_train
 from evenkeel.models.classifier import train_classifier
-from evenkeel.models.mllib import DecisionTree
+from evenkeel.models.decision_tree import DecisionTree
+from evenkeel.plans.submission import score_with_saved
 from evenkeel.queries import profiling_sql, scoring_sql
 from evenkeel.streaming.running import read_published
 from evenkeel.streaming.scoring import prediction_table
@@ -46,11 +47,25 @@ def test_the_prepare_command_writes_both_sides_of_both_matrices(spark, awkward_t
     assert [len(pd.read_parquet(path)) for path in sorted(tmp_path.glob("v000001/*/matrix/split=*"))] == [73, 19] * 2
 
 
+def test_the_holdout_can_have_another_size_and_ignore_the_classes(spark, awkward_tables, tmp_path):
+    cli.main(["prepare", awkward_tables, str(tmp_path), "--valid-share", "0.5", "--no-stratify"])
+    assert [len(pd.read_parquet(path)) for path in tmp_path.glob("v000001/tree/matrix/split=*")] == [46, 46]
+
+
+def test_weighted_models_are_not_adjusted_for_priors_as_well(spark, awkward_tables, tmp_path):
+    with pytest.raises(SystemExit, match="twice"):
+        cli.main(["compare", awkward_tables, str(tmp_path), "--adjust-priors"])
+
+
 def test_a_saved_model_scores_a_table_and_a_stream(spark, awkward_tables, tmp_path):
     model = f"{tmp_path}/model"
     train_classifier(read_train(spark, awkward_tables), ROLES, tree_recipe(ROLES), DecisionTree(2)).save(spark, model)
     cli.main(["score", awkward_tables, f"{tmp_path}/batch", "--model", model])
     assert pd.read_parquet(tmp_path / "batch/v000001/scored").predicted.count() == 26
+    with pytest.raises(FileNotFoundError, match="No classifier is saved"):
+        cli.main(["score", awkward_tables, f"{tmp_path}/batch", "--model", str(tmp_path)])
+    with pytest.raises(ValueError, match="lacks bmi"):
+        score_with_saved(read_train(spark, awkward_tables).drop("bmi"), model, f"{tmp_path}/never")
     feed = landed(spark, awkward_tables, "health_feed", tmp_path)
     cli.main(["stream-scores", feed, f"{tmp_path}/stream", "--model", model])
     assert prediction_table(spark, f"{tmp_path}/stream", ROLES, REVISION).read().count() == 25

@@ -58,6 +58,7 @@ STATED = [
     (features.ordinal_encode, features_sql.ORDINAL_CODES),
     (features.one_hot_encode, features_sql.ONE_HOT_LISTS),
     (features.baseline_matrix, features_sql.BASELINE_MATRIX),
+    (features.chained_encoding, features_sql.CHAINED_MATRIX),
     (features.tree_matrix, features_sql.TREE_MATRIX),
     (features.feature_names, features_sql.FEATURE_NAMES),
     (features.preprocess_by_fold, features_sql.STATE_BY_FOLD),

@@ -1,5 +1,7 @@
 """Streams are stopped and resumed between deliveries. All records and CSV lines are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -34,8 +36,7 @@ def test_csv_files_are_ingested_exactly_once(spark, tmp_path):
     landing.mkdir(parents=True)
 
     def run():
-        for query in ingest.ingest_csv(spark, str(landing.parent), layouts, str(tmp_path), Pace(files_per_batch=1)):
-            query.awaitTermination()
+        ingest.ingest_csv(spark, str(landing.parent), layouts, str(tmp_path), Pace(files_per_batch=1))
 
     run()
     (landing / "a.csv").write_text("id,size\n1,2\n1,2\n\n2,x\n")
@@ -55,6 +56,30 @@ def test_csv_files_are_ingested_exactly_once(spark, tmp_path):
     assert sorted(row.line for row in tables["train"].rejected().collect()) == ["2,x", "3"]
 
 
+def test_datasets_and_columns_come_in_any_order_and_one_failure_stops_all_streams(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "LANDING_INTERVAL", 0.1)
+    layouts = dict.fromkeys(["train", "test", "template"], CsvLayout("id bigint, size double", "id"))
+
+    def deliver(dataset, name, text):
+        (tmp_path / name).write_text(text)
+        (tmp_path / "landing" / dataset).mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).rename(tmp_path / "landing" / dataset / name)
+        while not (tmp_path / "checkpoints" / dataset / "commits" / "0").exists() and not job.done():
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        job = pool.submit(ingest.ingest_csv, spark, f"{tmp_path}/landing", layouts, str(tmp_path), pace)
+        deliver("template", "a.csv", "size,id\n2.5,1\n")
+        deliver("train", "b.csv", "id,size\n3,4\n")
+        deliver("test", "c.csv", "id,weight\n3,4\n")
+        with pytest.raises(ValueError, match="are declared"):
+            job.result()
+    tables = ingest.ingested_tables(spark, layouts, str(tmp_path))
+    assert [rows_of(table.accepted()) for table in tables.values()] == [[(3, 4)], [(1, 2.5)]]
+    assert not spark.streams.active
+
+
 def test_a_late_lower_revision_never_replaces_a_prediction(spark, awkward_tables, tmp_path):
     feed, model = health.read_table(spark, awkward_tables, "health_feed"), read_stored_model(spark, awkward_tables)
     newest = feed.where(F.col(REVISION) == 3)
@@ -105,10 +130,17 @@ def test_running_scores_end_at_the_batch_scores(spark, awkward_tables, tmp_path)
     def run():
         stream = read_landing(spark, f"{tmp_path}/landing", TABLE_SCHEMAS["outside_predictions"])
         truth = health.read_train(spark, awkward_tables)
-        monitors.watch_prediction_scores(stream, truth, ROLES, RUN, str(tmp_path)).awaitTermination()
+        query = monitors.watch_prediction_scores(stream, truth, ROLES, RUN, str(tmp_path))
+        query.awaitTermination()
+        return query._jsq.explainInternal(False)
 
     land(handed_in.where("model = 'oak'"), tmp_path)
-    run()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        labelled_side = run().rpartition("Sort [")[2]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "health_condition" in labelled_side and "Exchange" not in labelled_side
     assert [row.model for row in read_published(spark, str(tmp_path)).collect()] == ["oak"]
     land(handed_in, tmp_path)
     run()

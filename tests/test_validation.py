@@ -1,4 +1,5 @@
 from dataclasses import dataclass, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from evenkeel.evaluation import importance
 from evenkeel.evaluation.validation import Experiment, FoldedRecords, cross_validate
 from evenkeel.models.base import MajorityClass
 from evenkeel.models.classifier import Classifier, train_classifier, train_classifiers
-from evenkeel.models.mllib import AnyClassifier, DecisionTree, LogisticRegression
+from evenkeel.models.decision_tree import DecisionTree
+from evenkeel.models.mllib import AnyClassifier, LogisticRegression
 from evenkeel.operators.metrics import ACCURACY, BALANCED_ACCURACY, MACRO_F1, log_loss
 from evenkeel.operators.splits import KFold
 from evenkeel.operators.weights import balanced
@@ -114,7 +116,9 @@ def test_a_cut_off_tree_scores_like_one_grown_to_that_depth(machines):
     split = split_records(machines, PLANT_ROLES)
     trees = {at: replace(SMALL_TREE, max_depth=row.max_depth, min_leaf=row.min_leaf) for at, row in sweep.iterrows()}
     for at, tree in train_classifiers(side(split, "train"), PLANT_ROLES, RECIPE, trees, balanced).items():
-        for name, rows in tree.predict(split).toPandas().groupby("split"):
+        predictions = tree.predict_with_leaves(split).toPandas()
+        assert sweep.n_leaves[at] == predictions.leaf.nunique()
+        for name, rows in predictions.groupby("split"):
             assert sweep[f"{name}_score"][at] == pytest.approx(balanced_accuracy(rows.state, rows.predicted))
     assert (sweep.n_leaves <= 2**sweep.max_depth).all() and sweep[sweep.min_leaf == 400].n_leaves.item() == 1
     best = sweep[sweep.best].set_index("axis").valid_score
@@ -141,7 +145,7 @@ def test_importances_equal_rescoring_with_one_column_replaced(spark, folded, cap
     assert "failed for model 'mute'" in caplog.text and set(table.model) == {"tree"}
 
     tree = validation.by_fold[1]["tree"]
-    names = tree.encoding.names()
+    names, used = tree.encoding.names(), rows_of(tree.model.nodes.select("position"))
     assert len(table) == 3 * len(names) * 2
     pairs = importance.with_donors(tree.encoding.transform(folded.held_out(1)), "serial", "state", 600, 2, 42)
     replaced = F.transform("features", lambda own, at: F.when(at == F.col("at"), F.get("donor", at)).otherwise(own))
@@ -153,4 +157,13 @@ def test_importances_equal_rescoring_with_one_column_replaced(spark, folded, cap
     for row in table[table.fold == 1].itertuples():
         assert row.column_name == names[row.position] and row.base_score == pytest.approx(scores[0, -1])
         assert row.importance == pytest.approx(scores[0, -1] - scores[row.shuffle_no, row.position])
-        assert row.importance == 0 or tree.model.fitted.featureImportances[row.position] > 0
+        assert row.importance == 0 or (row.position,) in used
+
+
+def test_importances_fail_if_every_model_does_and_the_folds_are_released(spark, machines):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scratch-*"))
+    own = FoldedRecords.of(machines, PLANT_ROLES, KFold("serial", n_folds=2))
+    with own, pytest.raises(RuntimeError, match="every model"):
+        importance.out_of_fold_importance(cross_validate(own, Experiment(RECIPE, {"mute": Recorder()})))
+    assert set(shared.glob("scratch-*")) == before
