@@ -12,8 +12,7 @@ from tokenizers import Tokenizer
 
 from evenkeel.llm import queries, queries_sql
 from evenkeel.llm.tokens import tokenizer_file
-from tests.llm.support import assert_matches_sql
-from tests.support import balanced_accuracy, rows_of
+from tests.support import assert_matches_sql, balanced_accuracy, rows_of
 
 
 def column_by_id(folder: str, table: str, name: str) -> dict:
