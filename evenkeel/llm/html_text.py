@@ -30,6 +30,8 @@ FURNITURE_WORDS = frozenset(
     replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 MIN_PART_SHARE = 0.5
+# A list or box of several links with more than this share of its text is a menu, even inside the content.
+MENU_LINK_SHARE = 0.8
 # Without any link the base of the logarithm would be 1, so a page counts as having at least this share of link text.
 MIN_LINK_SHARE = 0.1
 
@@ -64,7 +66,13 @@ def main_text(page: Column) -> Column:
 
 def extract(page: str) -> str:
     elements = _without_furniture(parse(page))
-    return " ".join(filter(None, (part.text() for part in _content(elements[0], measure(elements)))))
+    measures = measure(elements)
+    parts = _content(elements[0], measures)
+    for element, own in measures.items():
+        is_menu = own.link_tags > 1 and own.link_chars > MENU_LINK_SHARE * own.chars
+        if is_menu and element.block is element and element.tag != "p" and element.tag not in HEADINGS:
+            element.children = []
+    return " ".join(filter(None, (part.text() for part in parts)))
 
 
 def composite_density(counts: Measures, page_link_share: float) -> float:
