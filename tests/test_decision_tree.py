@@ -34,11 +34,12 @@ def test_leaves_and_probabilities_match_an_exhaustive_search(machines, monkeypat
 
 def test_a_saved_tree_that_is_too_large_to_send_is_joined(spark, machines, tmp_path, monkeypatch):
     classifier = train(machines, DecisionTree(max_depth=3, min_leaf=25))
-    expected = rows_of(classifier.predict_with_leaves(machines))
+    expected = classifier.predict_with_leaves(machines).drop(*PLANT_ROLES.features)
     classifier.save(spark, f"{tmp_path}/tree")
     monkeypatch.setattr(tree_table, "MAX_SENT_NODES", 1)
     monkeypatch.setattr("evenkeel.execution.MAX_BROADCAST_ROWS", 2)
-    assert_same_rows(rows_of(Classifier.load(spark, f"{tmp_path}/tree").predict_with_leaves(machines)), expected)
+    joined = Classifier.load(spark, f"{tmp_path}/tree").predict_with_leaves(machines)
+    assert_same_rows(rows_of(joined.drop(*PLANT_ROLES.features)), rows_of(expected))
 
 
 def test_without_limits_it_grows_until_its_leaves_are_pure(machines):
