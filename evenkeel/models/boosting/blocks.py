@@ -1,6 +1,7 @@
 """What an executor does with one block of rows: sum its gradients, and apply finished trees.
 
-Blocks are never changed in place and no task keeps state, so any block can be recomputed elsewhere.
+A block is written once. What training changes is kept beside it as states, which are replaced and never changed
+in place, so any of them can be recomputed elsewhere.
 
 A node is named by its path. The root's is ``()``, and a child's is ``(parent path, test, is_left)``,
 where a test is ``(feature, last bin that goes left, whether gaps go left)``. Plain tuples and
@@ -18,6 +19,8 @@ from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.binning import BYTE_VALUES
 
 Path = tuple
+# By fit and class: the path and the value of each leaf of a tree.
+Leaves = Mapping[int, Sequence[Sequence[tuple[Path, float]]]]
 
 # What a row is used for in one fit.
 TRAINING, STOPPING, WATCHED, UNUSED = USES = range(4)
@@ -25,37 +28,41 @@ TRAINING, STOPPING, WATCHED, UNUSED = USES = range(4)
 GRADIENT, CURVATURE, COUNT = range(3)
 
 
+class Block(TypedDict):
+    """Some rows' labels, their packed ``bins`` by training set, and their ``uses`` by learner and training set."""
+
+    digits: Sequence[tuple[int, int, int]]
+    labels: np.ndarray
+    bins: Sequence[np.ndarray]
+    uses: Sequence[Sequence[np.ndarray]]
+
+
 class FitState(TypedDict):
-    """A block's rows as one fit sees them. ``bins`` are packed, and ``weights`` is indexed by use and class."""
+    """What one fit of a ``learner`` now predicts for a block's rows. ``weights`` is indexed by use and class."""
 
-    bins: np.ndarray
-    uses: np.ndarray
+    learner: int
     weights: np.ndarray
     resolution: float
     log_probabilities: np.ndarray
 
 
-class Block(TypedDict):
-    """The layout of the bins and some rows' labels, which all the fits share, and each running fit's state."""
-
-    digits: Sequence[tuple[int, int, int]]
-    labels: np.ndarray
-    fits: Mapping[int, FitState]
+# The running fits of one learner, by the number of their training set.
+States = Mapping[int, FitState]
 
 
-def sum_gradients(block: "Block", nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
+def sum_gradients(block: "Block", states: "States", nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
     """For each (fit, class code, path) and slot: the node's sums over the bins up to that slot's.
 
     The result is laid out as (gradient, curvature, count) by node by slot.
     """
-    testers, members, terms, bins = {fit: _tester(block, fit) for fit in block["fits"]}, [], [], []
+    testers, members, terms, bins = {fit: _tester(block, fit) for fit in states}, [], [], []
     for (fit, code), tree_nodes in groupby(nodes, itemgetter(0, 1)):
-        state = block["fits"][fit]
-        rows_at = _row_finder(state["uses"] == TRAINING, testers[fit])
+        state = states[fit]
+        rows_at = _row_finder(block["uses"][state["learner"]][fit] == TRAINING, testers[fit])
         tree_members = [rows_at(path) for _, _, path in tree_nodes]
         rows = np.concatenate(tree_members)
         terms.append(_loss_derivatives(state, block["labels"], code, rows))
-        bins.append(state["bins"].take(rows, axis=1))
+        bins.append(block["bins"][fit].take(rows, axis=1))
         members += tree_members
     bins, terms = np.concatenate(bins, axis=1), np.concatenate(terms)
     first_cells = np.repeat(np.arange(len(nodes)) * BYTE_VALUES, [len(node_rows) for node_rows in members])
@@ -70,11 +77,13 @@ def sum_gradients(block: "Block", nodes: Sequence[tuple[int, int, Path]]) -> np.
     return np.concatenate(by_slot, axis=2)
 
 
-def sum_losses(block: "Block", fits: Sequence[int]) -> np.ndarray:
+def sum_losses(block: "Block", states: "States", fits: Sequence[int]) -> np.ndarray:
     """Per fit: the weighted log loss and the weight of the rows of each use."""
     labels, totals = block["labels"], []
-    for state in map(block["fits"].get, fits):
-        uses, weights = state["uses"], state["weights"][state["uses"], labels]
+    for fit in fits:
+        state = states[fit]
+        uses = block["uses"][state["learner"]][fit]
+        weights = state["weights"][uses, labels]
         surprise = -np.maximum(state["log_probabilities"][labels, np.arange(len(labels))], np.log(PROBABILITY_FLOOR))
         # A surprise is below 64, so on a grid that much coarser these sums are exact as well.
         step = 64 * state["resolution"]
@@ -83,20 +92,20 @@ def sum_losses(block: "Block", fits: Sequence[int]) -> np.ndarray:
     return np.array(totals)
 
 
-def apply_trees(block: "Block", leaves: Mapping[int, Sequence[Sequence[tuple[Path, float]]]]) -> "Block":
-    """The block after the listed fits gain one tree per class, given by its leaves. Other fits are dropped."""
+def apply_trees(block: "Block", states: "States", leaves: "Leaves") -> "States":
+    """The states after the listed fits gain one tree per class, given by its leaves. Other fits are dropped."""
     fits = {}
     for fit, trees in leaves.items():
-        state, passes_test = block["fits"][fit], _tester(block, fit)
+        state, passes_test = states[fit], _tester(block, fit)
         margins = state["log_probabilities"].copy()
         for class_margins, tree in zip(margins, trees):
-            rows_at = _row_finder(state["uses"] != UNUSED, passes_test)
+            rows_at = _row_finder(block["uses"][state["learner"]][fit] != UNUSED, passes_test)
             for path, value in tree:
                 class_margins[rows_at(path)] += value
         margins -= margins.max(axis=0)
         margins -= np.log(np.exp(margins).sum(axis=0))
         fits[fit] = {**state, "log_probabilities": margins}
-    return {**block, "fits": fits}
+    return fits
 
 
 def _loss_derivatives(state: "FitState", labels: np.ndarray, code: int, rows: np.ndarray) -> np.ndarray:
@@ -120,7 +129,7 @@ def _tester(block: "Block", fit: int) -> Callable[[tuple], np.ndarray]:
         feature, last_bin, gaps_left = test
         byte, stride, radix = block["digits"][feature]
         if feature not in unpacked:
-            shifted = block["fits"][fit]["bins"][byte] // stride
+            shifted = block["bins"][fit][byte] // stride
             unpacked[feature] = shifted if radix == BYTE_VALUES else shifted - shifted // radix * radix
         bins = unpacked[feature]
         return (bins <= last_bin) | (bins == radix - 1) if gaps_left else bins <= last_bin

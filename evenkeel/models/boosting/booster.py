@@ -13,7 +13,7 @@ from evenkeel.models.base import Model, TrainingSet
 from evenkeel.models.binning import BYTE_VALUES, Binning
 from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED
 from evenkeel.models.boosting.growth import Grower, TreeLimits
-from evenkeel.models.boosting.passes import BlockTable, FitRows
+from evenkeel.models.boosting.passes import BlockTable, FitRows, Passes
 from evenkeel.models.ensemble import TreeEnsemble
 from evenkeel.models.trees import Node
 from evenkeel.operators.splits import SEED, VALID, Holdout
@@ -95,26 +95,44 @@ class Booster:
 
         Each has its own bins, cut from its training rows alone, so held-out rows never shape its model.
         """
-        binnings = Binning.fit_subsets(examples, [item.training.condition for item in sets], self.max_bins)
-        fits = map_concurrently(examples.sparkSession, lambda pair: self._rows_of(examples, *pair), zip(sets, binnings))
-        with BlockTable(examples, fits) as blocks:
-            return self._boost(blocks, fits)
+        return Booster.fit_together([self], examples, sets)[0]
 
-    def _boost(self, blocks: BlockTable, fits: Sequence[FitRows]) -> list[Model]:
-        n_classes, layout = len(fits[0].class_totals), fits[0].binning
+    @staticmethod
+    def fit_together(team: Sequence["Booster"], examples: DataFrame, sets: Sequence[TrainingSet]) -> list[list[Model]]:
+        """``fit`` for boosters with equal ``max_bins``, for which the rows are binned, shuffled and stored once.
+
+        They run side by side, so that one's pass keeps the executors busy while another chooses its splits.
+        """
+        if len({booster.max_bins for booster in team}) != 1:
+            raise ValueError("Only boosters with equal max_bins can share their bins.")
+        spark = examples.sparkSession
+        binnings = Binning.fit_subsets(examples, [item.training.condition for item in sets], team[0].max_bins)
+
+        def rows_for(booster: Booster) -> list[FitRows]:
+            return map_concurrently(spark, lambda item: booster._rows_of(examples, item), sets)
+
+        def boost(learner: int) -> list[Model]:
+            with Passes(table, learner) as passes:
+                return team[learner]._boost(passes, binnings, table.fits[learner])
+
+        with BlockTable(examples, binnings, map_concurrently(spark, rows_for, team)) as table:
+            return map_concurrently(spark, boost, range(len(team)))
+
+    def _boost(self, passes: Passes, binnings: Sequence[Binning], fits: Sequence[FitRows]) -> list[Model]:
+        n_classes, layout = len(fits[0].class_totals), binnings[0]
         grower = Grower(layout, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
         # The starting margin of a class is kept as a tree with a single leaf.
         trees = [[[Node(fit.n_training, margin)] for margin in fit.initial_margins.tolist()] for fit in fits]
         histories: list[list[Losses]] = [[] for _ in fits]
-        root_sums = dict(enumerate(blocks.sum_roots_and_losses(range(len(fits)), n_classes)[0]))
+        root_sums = dict(enumerate(passes.sum_roots_and_losses(range(len(fits)), n_classes)[0]))
         while root_sums := {fit: sums for fit, sums in root_sums.items() if self._goes_on(histories[fit])}:
-            grown = grower.grow(root_sums, blocks.sum_gradients)
-            blocks.apply_trees({fit: [list(grower.leaves(root)) for root in roots] for fit, roots in grown.items()})
-            for fit, sums, losses in zip(grown, *blocks.sum_roots_and_losses(list(grown), n_classes)):
+            grown = grower.grow(root_sums, passes.sum_gradients)
+            passes.apply_trees({fit: [list(grower.leaves(root)) for root in roots] for fit, roots in grown.items()})
+            for fit, sums, losses in zip(grown, *passes.sum_roots_and_losses(list(grown), n_classes)):
                 root_sums[fit] = sums
                 histories[fit].append(Losses.from_sums(*losses.tolist()))
                 for class_trees, root in zip(trees[fit], grown[fit]):
-                    class_trees.append(grower.as_tree(root, fits[fit].binning))
+                    class_trees.append(grower.as_tree(root, binnings[fit]))
         n_features = len(layout.digits)
         return [BoostedModel(TreeEnsemble(own, n_features), history) for own, history in zip(trees, histories)]
 
@@ -122,7 +140,7 @@ class Booster:
         has_stalled = self.early_stopping is not None and self.early_stopping.has_stalled(history)
         return len(history) < self.n_iterations and not has_stalled
 
-    def _rows_of(self, examples: DataFrame, item: TrainingSet, binning: Binning) -> FitRows:
+    def _rows_of(self, examples: DataFrame, item: TrainingSet) -> FitRows:
         training, watched, stopping = item.training, item.watched, self.early_stopping
         own_use = F.lit(TRAINING)
         if stopping and training.n_rows > stopping.min_rows:
@@ -134,7 +152,7 @@ class Booster:
         weights[[TRAINING, STOPPING]] = training.weights
         if watched:
             use, weights[WATCHED] = use.when(watched.condition, WATCHED), watched.weights
-        return FitRows(binning, use.otherwise(UNUSED), weights, training.n_rows, np.array(training.class_totals))
+        return FitRows(use.otherwise(UNUSED), weights, training.n_rows, np.array(training.class_totals))
 
 
 def histogram_booster(seed: int = SEED) -> Booster:

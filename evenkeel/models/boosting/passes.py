@@ -6,20 +6,20 @@ blocks, which Catalyst could not optimise but would have to plan every time.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, CPickleSerializer, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.binning import Binning
-from evenkeel.models.boosting.blocks import Block, FitState, Path, apply_trees, sum_gradients, sum_losses
+from evenkeel.models.boosting.blocks import Block, Leaves, Path, States, apply_trees, sum_gradients, sum_losses
 from evenkeel.storage import discard_checkpoint, shared_folder
 
 # Summed gradients and summed losses. Wide sums are complex: the sum as a double, and what that is short by.
@@ -43,9 +43,8 @@ _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 @dataclass(frozen=True, eq=False)
 class FitRows:
-    """How one fit sees the examples: its own bins, each one's ``use``, and ``weights`` by use and class."""
+    """How one fit sees the examples: each one's ``use``, and ``weights`` by use and class."""
 
-    binning: Binning
     use: Column
     weights: np.ndarray
     n_training: int
@@ -66,26 +65,48 @@ class FitRows:
 
 
 class BlockTable:
-    """Binned rows and their current class probabilities in every fit. Use it as a context manager."""
+    """The binned rows, stored once for all iterations of all learners. Use it as a context manager.
 
-    def __init__(self, examples: DataFrame, fits: Sequence[FitRows]):
-        self._spark = examples.sparkSession
-        shared_folder(self._spark)
-        self._blocks = _as_blocks(examples, fits).persist(_STORAGE)
-        self._blocks.checkpoint()
+    There is one binning per training set, and ``fits`` has each learner's view of each of those sets.
+    """
+
+    def __init__(self, examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]):
+        self.spark, self.fits = examples.sparkSession, fits
+        shared_folder(self.spark)
+        self.blocks = _unbatched(_as_blocks(examples, binnings, fits))
+        # States follow the order of the rows, which a second shuffle would not repeat. So blocks are only ever read
+        # from their checkpoint, which a job without tasks of its own is enough to write.
+        self.blocks.checkpoint()
+        self.spark.sparkContext.runJob(self.blocks, list, partitions=[])
+        self.blocks.persist(_STORAGE)
+
+    def __enter__(self) -> "BlockTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.blocks.unpersist()
+        discard_checkpoint(self.spark, self.blocks)
+
+
+class Passes:
+    """One learner's current class probabilities beside the blocks of a table. Use it as a context manager."""
+
+    def __init__(self, table: BlockTable, learner: int):
+        self._spark, self._blocks, fits = table.spark, table.blocks, table.fits[learner]
+        self._advance_to(_first_states(table.blocks, learner, fits))
         self._n_partitions = self._blocks.getNumPartitions()
-        self._checkpointed = self._blocks
+        self._checkpointed = self._states
         self._superseded: RDD | None = None
         self._n_updates = 0
         self._wide = any(fit.class_totals.sum() / fit.resolution > 2**51 for fit in fits)
         self._measure_blocks, self._apply_trees = _PickledOnce(_measure_blocks), _PickledOnce(apply_trees)
 
-    def __enter__(self) -> "BlockTable":
+    def __enter__(self) -> "Passes":
         return self
 
     def __exit__(self, *_) -> None:
         self._release_superseded()
-        self._blocks.unpersist()
+        self._states.unpersist()
         discard_checkpoint(self._spark, self._checkpointed)
 
     def sum_gradients(self, nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
@@ -98,17 +119,21 @@ class BlockTable:
         sums, losses = self._measure(roots, fits)
         return sums.reshape(len(fits), n_classes, *sums.shape[1:]), losses
 
-    def apply_trees(self, leaves: Mapping[int, Sequence[Sequence[tuple[Path, float]]]]) -> None:
+    def apply_trees(self, leaves: Leaves) -> None:
         """``blocks.apply_trees`` on all the rows. The next pass does the work on its way."""
-        self._superseded, apply = self._blocks, self._apply_trees
-        self._blocks = self._blocks.map(lambda block: apply(block, leaves)).persist(_STORAGE)
+        self._superseded, apply = self._states, self._apply_trees
+        self._advance_to(self._pairs.map(lambda pair: apply(*pair, leaves)))
         self._n_updates += 1
         if self._n_updates % CHECKPOINT_INTERVAL == 0:
-            self._blocks.checkpoint()
+            self._states.checkpoint()
+
+    def _advance_to(self, states: RDD) -> None:
+        self._states = _unbatched(states).persist(_STORAGE)
+        self._pairs = self._blocks.zip(self._states)
 
     def _measure(self, nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> Sums:
         measure, wide = self._measure_blocks, self._wide
-        partial_sums = self._blocks.mapPartitions(lambda blocks: measure(blocks, nodes, fits, wide))
+        partial_sums = self._pairs.mapPartitions(lambda pairs: measure(pairs, nodes, fits, wide))
         if self._n_partitions <= MERGE_FAN_IN:
             gradients, losses = reduce(_add, map(_expanded, partial_sums.collect()))
         else:
@@ -124,9 +149,9 @@ class BlockTable:
             return
         self._superseded.unpersist()
         self._superseded = None
-        if self._blocks.isCheckpointed():
+        if self._states.isCheckpointed():
             discard_checkpoint(self._spark, self._checkpointed)
-            self._checkpointed = self._blocks
+            self._checkpointed = self._states
 
 
 class _PickledOnce:
@@ -140,10 +165,10 @@ class _PickledOnce:
 
 
 def _measure_blocks(
-    blocks: Iterator["Block"], nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int], wide: bool
+    pairs: Iterator[tuple["Block", "States"]], nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int], wide: bool
 ) -> list:
     """A partition's sums. They repeat over empty bins, of which small nodes have many, so runs are sent once."""
-    by_block = ((sum_gradients(block, nodes).reshape(3, -1), sum_losses(block, fits)) for block in blocks)
+    by_block = ((sum_gradients(*pair, nodes).reshape(3, -1), sum_losses(*pair, fits)) for pair in pairs)
     if wide:
         by_block = ((gradients + 0j, losses + 0j) for gradients, losses in by_block)
     if (first := next(by_block, None)) is None:
@@ -172,28 +197,46 @@ def _exact_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return total
 
 
-def _as_blocks(examples: DataFrame, fits: Sequence[FitRows]) -> RDD:
-    """Bin the rows, deal them evenly to partitions of bounded size, and cut each into blocks."""
-    n_bytes, digits = fits[0].binning.n_bytes, [tuple(digit) for digit in fits[0].binning.digits]
-    starts = [(fit.weights, fit.resolution, fit.initial_margins) for fit in fits]
-    row_bytes = sum(n_bytes + 1 + margins.nbytes for _, _, margins in starts)
+def _unbatched(records: RDD) -> RDD:
+    """Pickle each record by itself. ``zip`` would otherwise pass both its sides through Python to batch them alike."""
+    return records._reserialize(CPickleSerializer())
 
-    def by_byte(bins: pa.ChunkedArray) -> np.ndarray:
-        packed = bins.combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
-        return np.frombuffer(packed, np.uint8, len(bins) * n_bytes).reshape(-1, n_bytes).T.copy()
 
-    def block_of(rows: pa.Table) -> "Block":
-        states = {
-            fit: FitState(
-                bins=by_byte(rows[f"bins_{fit}"]),
-                uses=rows[f"use_{fit}"].to_numpy(),
+def _first_states(blocks: RDD, learner: int, fits: Sequence[FitRows]) -> RDD:
+    starts = [(fit.weights, fit.resolution, fit.initial_margins) for fit in fits]
+
+    def states_of(block: "Block") -> "States":
+        return {
+            fit: dict(
+                learner=learner,
                 weights=weights,
                 resolution=resolution,
-                log_probabilities=np.repeat(margins[:, None], len(rows), axis=1),
+                log_probabilities=np.repeat(margins[:, None], len(block["labels"]), axis=1),
             )
             for fit, (weights, resolution, margins) in enumerate(starts)
         }
-        return Block(digits=digits, labels=rows["label"].to_numpy(), fits=states)
+
+    return blocks.map(states_of)
+
+
+def _as_blocks(examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]) -> RDD:
+    """Bin the rows, deal them evenly to partitions of bounded size, and cut each into blocks."""
+    n_bytes, digits = binnings[0].n_bytes, [tuple(digit) for digit in binnings[0].digits]
+    learners, sets = range(len(fits)), range(len(binnings))
+    # A pass reads a block together with the states of one learner.
+    row_bytes = len(sets) * (n_bytes + len(learners) + fits[0][0].initial_margins.nbytes)
+
+    def by_byte(bins: pa.ChunkedArray) -> np.ndarray:
+        packed = bins.combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
+        return np.frombuffer(packed, np.uint8, len(bins) * n_bytes).reshape(-1, n_bytes).T.copy()
+
+    def block_of(rows: pa.Table) -> "Block":
+        return Block(
+            digits=digits,
+            labels=rows["label"].to_numpy(),
+            bins=[by_byte(rows[f"bins_{fit}"]) for fit in sets],
+            uses=[[rows[f"use_{learner}_{fit}"].to_numpy() for fit in sets] for learner in learners],
+        )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
@@ -202,12 +245,12 @@ def _as_blocks(examples: DataFrame, fits: Sequence[FitRows]) -> RDD:
             yield pa.record_batch({"block": [pickle.dumps(block_of(rows))]})
 
     binned = examples.select(
-        *[fit.binning.pack(F.col("features")).alias(f"bins_{number}") for number, fit in enumerate(fits)],
+        *[binnings[fit].pack(F.col("features")).alias(f"bins_{fit}") for fit in sets],
         F.col("label").cast("smallint"),
-        *[fit.use.cast("tinyint").alias(f"use_{number}") for number, fit in enumerate(fits)],
+        *[fits[learner][fit].use.cast("tinyint").alias(f"use_{learner}_{fit}") for learner in learners for fit in sets],
     )
     n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_rows * row_bytes / MAX_PARTITION_BYTES / cores)
-    n_partitions = waves * cores if waves > 1 else max(2, min(cores, n_rows * len(fits) // MIN_TASK_ROWS))
+    n_partitions = waves * cores if waves > 1 else max(2, min(cores, n_rows * len(sets) // MIN_TASK_ROWS))
     blocks = binned.repartition(n_partitions).mapInArrow(assemble, "block binary")
     return blocks.rdd.map(lambda row: pickle.loads(row.block))

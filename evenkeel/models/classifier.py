@@ -1,5 +1,6 @@
 """A fitted model together with all that is needed to apply it to raw records."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from evenkeel.execution import map_concurrently, run_concurrently, spread
 from evenkeel.functions.columns import column
 from evenkeel.functions.probabilities import divided_by_priors, first_argmax, normalized
 from evenkeel.models.base import ConstantModel, Learner, Model, TrainingSet, WeightedRows
-from evenkeel.models.boosting.booster import BoostedModel
+from evenkeel.models.boosting.booster import BoostedModel, Booster
 from evenkeel.models.mllib import MLlibModel
 from evenkeel.models.tree_table import TableTree
 from evenkeel.operators.labels import ClassList, count_classes
@@ -104,13 +105,27 @@ def fit_on_sets(
     """
     is_worth_storing = len(learners) * len(sets) > 1 and encoding.encoders
     with scratch_table(examples) if is_worth_storing else nullcontext(examples) as shared:
-        fitted = map_concurrently(shared.sparkSession, lambda learner: learner.fit(shared, sets), learners.values())
+        fitted = _fit_all(learners, shared, sets)
     return [
-        {name: Classifier(encoding, classes, item.training.counts, model) for name, model in zip(learners, models)}
-        for item, models in zip(sets, zip(*fitted))
+        {name: Classifier(encoding, classes, item.training.counts, fitted[name][at]) for name in learners}
+        for at, item in enumerate(sets)
     ]
 
 
+def _fit_all(learners: Mapping[str, Learner], examples: DataFrame, sets: Sequence[TrainingSet]) -> dict[str, list]:
+    """Each learner's models. Boosters that cut the same bins form one team, and any other learner is on its own."""
+    teams = defaultdict(dict)
+    for name, learner in learners.items():
+        teams[learner.max_bins if isinstance(learner, Booster) else name][name] = learner
+
+    def fit(team: Mapping[str, Learner]) -> list[list[Model]]:
+        first, *others = team.values()
+        return Booster.fit_together([first, *others], examples, sets) if others else [first.fit(examples, sets)]
+
+    fitted = map_concurrently(examples.sparkSession, fit, teams.values())
+    return {name: models for team, by_member in zip(teams.values(), fitted) for name, models in zip(team, by_member)}
+
+
 def train_classifiers(
     records: DataFrame,
     roles: ColumnRoles,

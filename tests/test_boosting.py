@@ -1,6 +1,7 @@
 from dataclasses import replace
 from functools import reduce
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from evenkeel.models.binning import Binning
 from evenkeel.models.boosting import passes
 from evenkeel.models.boosting.booster import Booster, EarlyStopping
 from evenkeel.models.boosting.growth import TreeLimits
-from evenkeel.models.classifier import Classifier, train_classifier
+from evenkeel.models.classifier import Classifier, train_classifier, train_classifiers
 from evenkeel.operators.splits import KFold
 from evenkeel.operators.weights import balanced, uniform
 from tests import brute_force
@@ -64,7 +65,7 @@ def test_the_model_is_the_same_for_any_partitioning_and_merge_order(machines, cl
 
 
 def test_training_survives_losing_every_cached_block(spark, machines, classifier, monkeypatch):
-    sum_gradients = passes.BlockTable.sum_gradients
+    sum_gradients = passes.Passes.sum_gradients
 
     def after_losing_the_cache(table, nodes):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
@@ -72,7 +73,7 @@ def test_training_survives_losing_every_cached_block(spark, machines, classifier
         return sum_gradients(table, nodes)
 
     monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 2)
-    monkeypatch.setattr(passes.BlockTable, "sum_gradients", after_losing_the_cache)
+    monkeypatch.setattr(passes.Passes, "sum_gradients", after_losing_the_cache)
     assert train(machines) == classifier
 
 
@@ -99,6 +100,15 @@ def test_training_leaves_no_blocks_behind(spark, machines, monkeypatch):
     assert (set(shared.glob("*/rdd-*")), set(spark.sparkContext._jsc.getPersistentRDDs())) == before
 
 
+def test_boosters_that_share_their_blocks_learn_what_each_would_alone(machines, classifier, monkeypatch):
+    stopping = Booster(TreeLimits(max_depth=2), n_iterations=2, early_stopping=EarlyStopping(min_rows=10))
+    alone = {"stopping": train(machines, stopping), "quick": classifier}
+    as_blocks = Mock(wraps=passes._as_blocks)
+    monkeypatch.setattr(passes, "_as_blocks", as_blocks)
+    assert train_classifiers(machines, PLANT_ROLES, RECIPE, {"stopping": stopping, "quick": QUICK}, balanced) == alone
+    assert as_blocks.call_count == 1
+
+
 def test_covers_count_the_training_rows(classifier):
     for trees in classifier.model.ensemble.trees_by_class:
         for tree in trees[1:]:
