@@ -68,14 +68,18 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
-    """Left-join a narrow lookup table on a column whose values may be very unevenly used.
+def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
+    """Left-join a narrow lookup table on columns whose values may be very unevenly used.
 
-    The lookup is broadcast only after its size is checked. A larger one is joined with a salt
-    drawn from the whole row, so that a popular value is shared among many tasks.
+    The lookup is broadcast only after its size is checked. A larger one goes through ``salted_join``.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), on, "left")
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return salted_join(rows, lookup, *on)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
+    """Left-join with a salt drawn from the whole row, so that a popular key is shared among many tasks."""
     salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(JOIN_SALTS)))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
-    return salted_rows.join(salted_lookup, [on, "_salt"], "left").drop("_salt")
+    return salted_rows.join(salted_lookup, [*on, "_salt"], "left").drop("_salt")

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from evenkeel.execution import collect_bounded, small_table
+from evenkeel.execution import MAX_BROADCAST_ROWS, salted_join, small_table, union_all
+from evenkeel.storage import checkpointed
 
 Group = tuple
 
 QUARTILES = (0.25, 0.5, 0.75)
-MAX_GROUPS = 100_000
+QUARTILE_NAMES = ("q1", "median", "q3")
 FAN_OUT = 2**14
 # Sketched quantiles are off by at most one part in this many of a group's ranks.
 SKETCH_ACCURACY = 10_000
@@ -34,22 +35,22 @@ def values_at_ranks(
     """
     found: dict[Group, dict[int, float]] = defaultdict(dict)
     wanted = [(*group, rank) for group, group_ranks in ranks.items() for rank in set(group_ranks)]
-    present = values.select(*keys, "value").where(F.col("value").isNotNull())
-    bucketed = present.withColumns({"skipped": F.lit(0), "bucket": _coarse_bucket(present, "value")})
+    present = _present(values, keys)
+    bucketed = _first_buckets(present)
     while wanted:
         unsettled = []
         for hit in _buckets_holding(bucketed, keys, wanted):
             group = tuple(hit[: len(keys)])
-            if hit.rank == hit.first_rank or hit.low == hit.high:
-                found[group][hit.rank] = hit.low
-            elif hit.rank == hit.last_rank:
-                found[group][hit.rank] = hit.high
-            else:
+            if hit.value is None:
                 unsettled.append((group, hit))
+            else:
+                found[group][hit.rank] = hit.value
         wanted = [(*group, hit.rank) for group, hit in unsettled]
         if unsettled:
             ranges = {(*group, hit.first_rank, hit.low, hit.high) for group, hit in unsettled}
-            bucketed = _subdivide(present, keys, ranges)
+            value_type = present.schema["value"].dataType
+            bounds = _keyed_table(present, keys, ranges, skipped=LongType(), start=value_type, end=value_type)
+            bucketed = _subdivide(present, keys, bounds, len(ranges))
     return found
 
 
@@ -68,30 +69,50 @@ def interpolate(value_at: Callable[[int], float], n: int, fraction: float) -> fl
     return below + (above - below) * (position % 1)
 
 
-def quartiles(
-    values: DataFrame, keys: Sequence[str], *aggregates: Column, approximate: bool = False
-) -> DataFrame:
-    """Per group: ``n_present``, any further ``aggregates``, then ``q1``, ``median`` and ``q3`` of ``value``.
+def quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_present``, ``q1``, ``median`` and ``q3`` of each group that has a ``value``. Keys must not be null.
 
-    The result is computed at once and has a checked size, so it may be broadcast and reused. With
-    ``approximate`` the quartiles come from a sketch, in a single scan.
+    There may be any number of groups: between passes the search is kept in the shared folder, and is never collected.
     """
-    columns = [F.count("value").alias("n_present"), *aggregates]
-    summary = values.groupBy(*keys).agg(*columns)
-    schema = StructType([*summary.schema, *StructType.fromDDL("q1 double, median double, q3 double")])
-    if approximate:
-        sketch = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY)
-        groups = collect_bounded(values.groupBy(*keys).agg(*columns, sketch), MAX_GROUPS, "groups")
-        rows = [(*row[:-1], *(row[-1] or [None] * len(QUARTILES))) for row in groups]
-    else:
-        groups = {tuple(row[: len(keys)]): row for row in collect_bounded(summary, MAX_GROUPS, "groups")}
-        ranks = {group: ranks_around(row.n_present, QUARTILES) for group, row in groups.items()}
-        found = values_at_ranks(values, keys, ranks)
-        rows = [
-            (*row, *(interpolate(found[group].get, row.n_present, fraction) for fraction in QUARTILES))
-            for group, row in groups.items()
-        ]
-    return small_table(values.sparkSession, rows, schema)
+    present = _present(values, keys)
+    places = [fraction * (F.col("n_present") - 1) for fraction in QUARTILES]
+    ranks = F.array_distinct(F.array(*(side(place) for place in places for side in (F.floor, F.ceil))))
+    asked = (
+        _ranked_buckets(_first_buckets(present), keys)
+        .withColumn("n_present", F.sum("size").over(Window.partitionBy(*keys, "skipped")))
+        .withColumn("rank", F.explode(ranks))
+    )
+    passes = []
+    while True:
+        passes.append(hits := checkpointed(_hits(asked, [*keys, "n_present"])))
+        unsettled = hits.where("value IS NULL")
+        if not (n_unsettled := unsettled.count()):
+            break
+        bounds = unsettled.select(*keys, "first_rank", "low", "high").distinct().toDF(*keys, "skipped", "start", "end")
+        finer = _ranked_buckets(_subdivide(present, keys, bounds, n_unsettled), keys)
+        asked = finer.join(unsettled.select(*keys, "n_present", "rank"), list(keys))
+
+    def at(place: Column) -> Column:
+        below, above = (F.max(F.when(F.col("rank") == side(place), F.col("value"))) for side in (F.floor, F.ceil))
+        return below + (above - below) * (place % 1)
+
+    found = union_all(passes).groupBy(*keys, "n_present")
+    return found.agg(*(at(place).alias(name) for place, name in zip(places, QUARTILE_NAMES)))
+
+
+def sketched_quartiles(values: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``quartiles`` from a sketch, and any further ``aggregates``, in a single scan."""
+    sketch = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY).cast("array<double>")
+    named = (sketch[at].alias(name) for at, name in enumerate(QUARTILE_NAMES))
+    return _present(values, keys).groupBy(*keys).agg(F.count("*").alias("n_present"), *aggregates, *named)
+
+
+def _present(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.select(*keys, "value", F.lit(1).alias("copies")).where(F.col("value").isNotNull())
+
+
+def _first_buckets(present: DataFrame) -> DataFrame:
+    return present.withColumns({"skipped": F.lit(0), "bucket": _coarse_bucket(present, "value")})
 
 
 def _coarse_bucket(table: DataFrame, name: str) -> Column:
@@ -104,38 +125,45 @@ def _coarse_bucket(table: DataFrame, name: str) -> Column:
     return stretched - (stretched - value)
 
 
-def _buckets_holding(bucketed: DataFrame, keys: Sequence[str], wanted: list[tuple]) -> list[Row]:
-    """One row per wanted rank, with the ranks and the values that its bucket spans."""
+def _ranked_buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per bucket, with the ranks and the values that it spans."""
     in_order = Window.partitionBy(*keys, "skipped").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (
+    return (
         bucketed.groupBy(*keys, "skipped", "bucket")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumn("last_rank", F.col("skipped") + F.sum("size").over(in_order) - 1)
         .withColumn("first_rank", F.col("last_rank") - F.col("size") + 1)
     )
+
+
+def _hits(asked: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The buckets that hold the ``rank`` beside them, with the ``value`` there if their extremes tell it."""
+    rank, first_rank, last_rank, low, high = map(F.col, ("rank", "first_rank", "last_rank", "low", "high"))
+    value = F.when((rank == first_rank) | (low == high), low).when(rank == last_rank, high).alias("value")
+    return asked.where(rank.between(first_rank, last_rank)).select(*keep, rank, first_rank, low, high, value)
+
+
+def _buckets_holding(bucketed: DataFrame, keys: Sequence[str], wanted: list[tuple]) -> list[Row]:
+    """One row of ``_hits`` per wanted rank."""
     ranks = _keyed_table(bucketed, keys, wanted, rank=LongType())
-    hits = (
-        buckets.join(F.broadcast(ranks), list(keys))
-        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .select(*keys, "rank", "first_rank", "last_rank", "low", "high")
-        .collect()
-    )
+    hits = _hits(_ranked_buckets(bucketed, keys).join(F.broadcast(ranks), list(keys)), keys).collect()
     if len(hits) != len(wanted):
         raise ValueError("A wanted rank lies outside its group, or the table changed between passes.")
     return hits
 
 
-def _subdivide(values: DataFrame, keys: Sequence[str], ranges: Iterable[tuple]) -> DataFrame:
-    """The values inside the given ranges, in ``FAN_OUT`` equally wide buckets per range."""
-    value_type = values.schema["value"].dataType
-    bounds = _keyed_table(values, keys, ranges, skipped=LongType(), start=value_type, end=value_type)
+def _subdivide(present: DataFrame, keys: Sequence[str], bounds: DataFrame, n_bounds: int) -> DataFrame:
+    """The values inside the at most ``n_bounds`` ranges, in ``FAN_OUT`` equally wide buckets per range."""
     value, start, end = F.col("value"), F.col("start"), F.col("end")
-    return (
-        values.withColumn("coarse", _coarse_bucket(values, "value"))
-        .join(F.broadcast(bounds.withColumn("coarse", _coarse_bucket(bounds, "start"))), [*keys, "coarse"])
-        .where(value.between(start, end))
-        .withColumn("bucket", F.floor((value - start) / (end - start) * FAN_OUT))
-    )
+    present = present.withColumn("coarse", _coarse_bucket(present, "value"))
+    bounds = bounds.withColumn("coarse", _coarse_bucket(bounds, "start"))
+    if n_bounds <= MAX_BROADCAST_ROWS:
+        near = present.join(F.broadcast(bounds), [*keys, "coarse"])
+    else:
+        counted = present.groupBy(*keys, "coarse", "value").agg(F.sum("copies").alias("copies"))
+        near = salted_join(counted, bounds, *keys, "coarse")
+    inside = near.where(value.between(start, end))
+    return inside.withColumn("bucket", F.floor((value - start) / (end - start) * FAN_OUT))
 
 
 def _keyed_table(like: DataFrame, keys: Sequence[str], rows: Iterable[tuple], **types) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A first look at a table: its first rows, its columns and its gaps. Each takes one scan."""
+"""A first look at a table: its first rows, its columns and its gaps. Each takes one scan at most."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.aggregates import percent
 from evenkeel.functions.coding import entry_at
-from evenkeel.functions.columns import column, gap_count, value_or_null
+from evenkeel.functions.columns import column
 from evenkeel.operators.cleaning import nan_to_null
 from evenkeel.operators.long_form import feature_name, numeric_values, text_values
+from evenkeel.operators.totals import column_totals
 from evenkeel.roles import ColumnRoles
 
 
@@ -19,14 +20,14 @@ def head(table: DataFrame, key: str, n: int = 5) -> DataFrame:
     return first.select(F.row_number().over(Window.orderBy(column(key))).alias("row_no"), "*")
 
 
-def column_info(table: DataFrame, declared: ColumnRoles) -> DataFrame:
+def column_info(table: DataFrame, declared: ColumnRoles, totals: DataFrame | None = None) -> DataFrame:
     """Each column's position, type, role and number of present values.
 
     Only the keys, the target and the ordinals are taken from ``declared``; types decide the rest.
     """
     roles = ColumnRoles.infer(table.schema, declared.keys, declared.target, declared.ordinal).by_column()
     position = F.col("position")
-    return _presence(table, table.columns).select(
+    return column_totals(table, table.columns, totals).select(
         "column_name",
         "position",
         entry_at([data_type for _, data_type in table.dtypes], position).alias("data_type"),
@@ -36,11 +37,11 @@ def column_info(table: DataFrame, declared: ColumnRoles) -> DataFrame:
     )
 
 
-def missing_by_column(table: DataFrame, key: str) -> DataFrame:
+def missing_by_column(table: DataFrame, key: str, totals: DataFrame | None = None) -> DataFrame:
     """The number and percentage of missing values in every column but the key."""
     n_missing = F.col("n_rows") - F.col("n_present")
     pct_missing = percent(n_missing, F.col("n_rows"))
-    return _presence(table, [name for name in table.columns if name != key]).select(
+    return column_totals(table, [name for name in table.columns if name != key], totals).select(
         "column_name",
         n_missing.alias("n_missing"),
         pct_missing.alias("pct_missing"),
@@ -48,17 +49,18 @@ def missing_by_column(table: DataFrame, key: str) -> DataFrame:
     )
 
 
-def missing_overall(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def missing_overall(table: DataFrame, columns: Sequence[str], totals: DataFrame | None = None) -> DataFrame:
     """One row that says how much of the given columns is missing.
 
     ``cell_share`` is the share of their cells. ``chart_share`` sets missing cells against rows, as a
     two-slice pie of those counts would, and so looks far more alarming than the data is.
+    Any ``totals`` must have been made with these columns as the features.
     """
-    n_rows, n_missing = F.count("*"), F.coalesce(F.sum("gaps"), F.lit(0))
-    return table.select(gap_count(table, columns).alias("gaps")).agg(
+    n_rows, n_missing = F.max("n_rows"), F.sum(F.col("n_rows") - F.col("n_present"))
+    return column_totals(table, columns, totals, required=columns).agg(
         n_rows.alias("n_rows"),
         n_missing.alias("n_missing"),
-        F.count_if(F.col("gaps") > 0).alias("n_incomplete"),
+        F.max("n_incomplete").alias("n_incomplete"),
         F.try_divide(n_missing, n_rows + n_missing).alias("chart_share"),
         F.try_divide(n_missing, n_rows * len(columns)).alias("cell_share"),
     )
@@ -90,12 +92,3 @@ def distinct_values(table: DataFrame, roles: ColumnRoles) -> DataFrame:
     )
     texts = level_summary(table, roles.text).select(feature_name(roles.text), "n_distinct", "top_level")
     return texts.unionByName(numbers, allowMissingColumns=True)
-
-
-def _presence(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    present = F.array(*[F.count(value_or_null(table, name)) for name in columns])
-    return (
-        table.agg(F.count("*").alias("n_rows"), present.alias("present"))
-        .select("n_rows", F.posexplode("present").alias("position", "n_present"))
-        .withColumn("column_name", feature_name(columns))
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.execution import map_concurrently, run_concurrently, stack
 from evenkeel.operators import correlation, distributions, drift, overview, summaries
 from evenkeel.operators.class_shares import class_distribution
+from evenkeel.operators.totals import shared_totals
 from evenkeel.roles import ColumnRoles
 from evenkeel.storage import write_table
 
@@ -24,18 +25,24 @@ def exploratory_report(
 ) -> DataFrame:
     """Write every profile as a table of its name below ``folder``, and return the overview per feature."""
     spark, both = train.sparkSession, {"train": train, "test": test}
+    totals = dict(zip(both, map_concurrently(spark, lambda table: shared_totals(table, roles), both.values())))
+
+    def from_totals(operator: Callable[..., DataFrame], *args) -> DataFrame:
+        results = map_concurrently(spark, lambda name: operator(both[name], *args, totals=totals[name]), both)
+        return stack(dict(zip(both, results)), "dataset")
+
     profiles = {
         "head_rows": lambda: per_dataset(both, overview.head, roles.key),
-        "column_info": lambda: per_dataset(both, overview.column_info, roles),
+        "column_info": lambda: from_totals(overview.column_info, roles),
         "distinct_values": lambda: per_dataset(both, overview.distinct_values, roles),
-        "describe_numeric": lambda: per_dataset(both, summaries.describe, roles.numeric),
+        "describe_numeric": lambda: from_totals(summaries.describe, roles.numeric),
         "class_distribution": lambda: class_distribution(train, roles.target),
         "box_stats_by_class": lambda: summaries.box_stats(train, roles.numeric, roles.target),
         "correlation_matrix": lambda: correlation.correlation_matrix(train, roles, target_scores),
-        "missing_overall": lambda: per_dataset(both, overview.missing_overall, roles.features),
-        "missing_by_column": lambda: per_dataset(both, overview.missing_by_column, roles.key),
-        "numeric_histogram": lambda: per_dataset(both, distributions.histogram, roles.numeric),
-        "numeric_density": lambda: per_dataset(both, distributions.density, roles.numeric).drop("bandwidth"),
+        "missing_overall": lambda: from_totals(overview.missing_overall, roles.features),
+        "missing_by_column": lambda: from_totals(overview.missing_by_column, roles.key),
+        "numeric_histogram": lambda: from_totals(distributions.histogram, roles.numeric),
+        "numeric_density": lambda: from_totals(distributions.density, roles.numeric).drop("bandwidth"),
         "nominal_proportions": lambda: drift.nominal_proportions(train, test, roles.nominal),
         "ordinal_proportions": lambda: drift.ordinal_proportions(train, test, roles.ordinal),
     }

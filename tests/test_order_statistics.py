@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from evenkeel.execution import small_table
+from evenkeel.operators import order_statistics
 from evenkeel.operators.order_statistics import quartiles, values_at_ranks
 
 
@@ -30,7 +31,9 @@ def test_longs_keep_all_their_bits(spark):
     assert every_rank(spark, values, "bigint") == sorted(values)
 
 
-def test_quartiles_match_numpy_when_one_value_fills_a_third_of_a_group(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_quartiles_match_numpy_when_one_value_fills_a_third_of_a_group(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(order_statistics, "MAX_BROADCAST_ROWS", broadcast_rows)
     values = np.concatenate([np.random.default_rng(1).normal(1e4, 1, 4001), np.full(2000, 1e4 + 0.5)])
     table = small_table(spark, [("a", value) for value in values] + [("b", 3.0)], "key string, value double")
     rows = {row.key: row for row in quartiles(table.repartition(5), ["key"]).collect()}
@@ -38,6 +41,12 @@ def test_quartiles_match_numpy_when_one_value_fills_a_third_of_a_group(spark):
     assert rows["b"][1:] == (1, 3.0, 3.0, 3.0)
 
 
+def test_there_may_be_very_many_groups(spark):
+    table = spark.range(450_000).selectExpr("id div 3 AS key", "double(id) AS value")
+    right = "n_present = 3 AND q1 = 3 * key + 0.5 AND median = 3 * key + 1 AND q3 = 3 * key + 1.5"
+    assert quartiles(table, ["key"]).where(right).count() == 150_000
+
+
 def test_a_rank_beyond_the_group_is_an_error(spark):
     with pytest.raises(ValueError, match="outside its group"):
         values_at_ranks(small_table(spark, [(0, 1.0)], "key int, value double"), ["key"], {(0,): [1]})
