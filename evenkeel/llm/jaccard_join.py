@@ -11,11 +11,13 @@ is at most the size of the sets' symmetric difference, which is at most some ``t
 4. *Crowds.* A neighbourhood too large for one task is dealt into cells that share a few pivots. Whatever that leaves
    unconnected, and has enough shingles in common with other components, is compared with the whole crowd in tiles.
 
-Shingles are compared by 64-bit hashes. Nothing is capped or sampled, and no list of all pairs is ever made.
+Shingles are compared by 64-bit hashes. Nothing is capped or sampled. Grouping needs no list of all similar pairs,
+which is quadratic in a group of near copies, so that list is made only on request.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +43,49 @@ from evenkeel.storage import scratch_table
 RANDOM_PIVOTS = 3
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """Every link of a join, with documents of equal shingle sets standing in for each other.
+
+    ``copies`` has each linked ``doc_id``, its ``original``, which is the least id with the same set, and the
+    ``n_copies`` of that set. ``pairs`` has each similar pair of originals once, as ``doc_id > other_id``.
+    """
+
+    copies: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links``, the number of other documents similar to it, wherever that is not 0."""
+        originals = self.copies.where("doc_id = original").select(F.col("doc_id").alias("other_id"), "n_copies")
+        both_ways = self.pairs.union(self.pairs.select("other_id", "doc_id")).toDF("original", "other_id")
+        near = both_ways.join(originals, "other_id").groupBy("original").agg(F.sum("n_copies").alias("n_near"))
+        n_links = F.col("n_copies") - 1 + F.coalesce("n_near", F.lit(0))
+        return self.copies.join(near, "original", "left").select("doc_id", n_links.alias("n_links"))
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """The outcome of a join.
 
     ``documents`` is the input with one row per id. ``sizes`` has each row's ``doc_id`` and ``n_shingles``. ``links``
     has verified pairs ``doc_id, other_id``, enough of them to connect every component, and ``components`` has
-    ``doc_id, component_id`` for the documents that have a link.
+    ``doc_id, component_id`` for the documents that have a link. ``all_links`` is there if the join was asked for it.
     """
 
     documents: DataFrame
     sizes: DataFrame
     links: DataFrame
     components: DataFrame
+    all_links: SimilarPairs | None = None
 
     def classes(self) -> DataFrame:
-        """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links, of every document."""
+        """``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links, of every document.
+
+        With ``all_links`` there is also its ``n_links``.
+        """
         labelled = self.sizes.join(self.components, "doc_id", "left")
+        if self.all_links:
+            labelled = labelled.join(self.all_links.link_counts(), "doc_id", "left").fillna({"n_links": 0})
         return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
     def representatives(self) -> DataFrame:
@@ -75,7 +103,7 @@ class JaccardJoin:
     cell_documents: int = 256
     cell_shingles: int = 500_000
 
-    def run(self, documents: DataFrame) -> NearDuplicates:
+    def run(self, documents: DataFrame, all_links: bool = False) -> NearDuplicates:
         """Join whole texts of any length, with A to Z in lower case.
 
         A text with too few words has them all as its one shingle. A null text or one without words has none, and is
@@ -101,7 +129,23 @@ class JaccardJoin:
                 if (more := self._links_across_cells(keep(crowded), texts, keep)) is not None:
                     links = links.union(more)
                     components = connected_components(links)
-        return NearDuplicates(documents, sizes, links, components)
+            pairs = self._all_links(members, components, texts, keep) if all_links else None
+        return NearDuplicates(documents, sizes, links, components, pairs)
+
+    def _all_links(self, members: DataFrame, components: DataFrame, texts: DataFrame, keep: Keep) -> SimilarPairs:
+        """Compare, in tiles, the different sets that share both a neighbourhood and a component."""
+        sets = keep(self._sets(texts, components).join(components, "doc_id", "left_semi"))
+        digests = keep(sets.select("doc_id", F.unhex(F.sha2("shingles", 256)).alias("digest")))
+        equal = keep(digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n_copies")))
+        copies = stored(digests.join(equal, "digest").drop("digest"), "copies")
+
+        originals = members.join(copies.where("doc_id = original"), "doc_id", "left_semi").join(components, "doc_id")
+        apart = {"hood": F.xxhash64("hood", "component_id"), "component_id": F.col("doc_id"), "stray": F.lit(True)}
+        originals = keep(originals.withColumns(apart))
+        shape = (self._n_cells(F.lit(True)).alias(name) for name in ("n_rows", "n_columns"))
+        grids = keep(originals.groupBy("hood").agg(*shape, F.count("*").alias("n_sets")).where("n_sets > 1"))
+        pairs = self._verify(_tiles(originals.join(grids, "hood")), sets, spanning=False)
+        return SimilarPairs(copies, stored(pairs.distinct(), "similar-pairs"))
 
     def _sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         """``doc_id``, ``shingles`` and ``n_shingles`` of the ``wanted`` documents and of a few others."""
@@ -148,10 +192,10 @@ class JaccardJoin:
         more = stored(self._verify(_tiles(hopeful.join(grids, "hood")), sets.drop("component_id")), "links")
         return None if more.isEmpty() else more
 
-    def _verify(self, cells: DataFrame, sets: DataFrame) -> DataFrame:
+    def _verify(self, cells: DataFrame, sets: DataFrame, spanning: bool = True) -> DataFrame:
         """Links that connect all similar documents of each ``cell``, given each one's ``component_id`` so far."""
-        filled, order = cells.join(sets, "doc_id"), ["n_shingles", "doc_id"]
-        return map_groups(filled, ["cell"], self.similarity.link_cells, "doc_id long, other_id long", order)
+        filled, link = cells.join(sets, "doc_id"), partial(self.similarity.link_cells, spanning=spanning)
+        return map_groups(filled, ["cell"], link, "doc_id long, other_id long", ["n_shingles", "doc_id"])
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

@@ -86,19 +86,25 @@ class Similarity:
         band = np.repeat(bands, n_filled + sparse).astype(np.uint64)
         return mixed(parities + band) << 1 | band & 1, bounds_of(n_filled + sparse)
 
-    def link_cells(self, cells: pa.RecordBatch) -> pa.RecordBatch:
-        """Verified pairs ``doc_id, other_id`` for whole cells, each sorted by the size of its sets of ``shingles``."""
+    def link_cells(self, cells: pa.RecordBatch, spanning: bool = True) -> pa.RecordBatch:
+        """Verified pairs ``doc_id, other_id`` for whole cells, each sorted by the size of its sets of ``shingles``.
+
+        With ``spanning``, a pair is passed over if earlier ones already connect it.
+        """
         shingles, bounds = from_binaries(cells["shingles"], np.uint64)
         doc_ids, components, pairs = cells["doc_id"].to_numpy(), cells["component_id"].to_numpy(), []
         starts, counts = runs(cells["cell"].to_numpy())
         for start, end in zip(starts[counts > 1].tolist(), (starts + counts)[counts > 1].tolist()):
             held = shingles[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start]
-            pairs += ((start + one, start + other) for one, other in self._span(*held, components[start:end].copy()))
+            found = self._similar(*held, components[start:end].copy(), spanning)
+            pairs += ((start + one, start + other) for one, other in found)
         linked = doc_ids[np.array(pairs, np.int64).reshape(-1, 2)]
         return pa.record_batch({"doc_id": linked.max(axis=1), "other_id": linked.min(axis=1)})
 
-    def _span(self, shingles: np.ndarray, bounds: np.ndarray, components: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The similar pairs among sets of ascending size that each join two components."""
+    def _similar(
+        self, shingles: np.ndarray, bounds: np.ndarray, components: np.ndarray, spanning: bool
+    ) -> Iterator[tuple[int, int]]:
+        """Similar pairs of different components, among sets of ascending size. ``spanning`` merges those as it goes."""
         sizes, percent = np.diff(bounds), self.percent
         sketches = parity_sketches(shingles, sizes, sizes[-1] * SKETCH_BITS_PER_SHINGLE // 64 + 1)
         reach = np.searchsorted(percent * sizes, 100 * sizes, "right")
@@ -113,7 +119,8 @@ class Similarity:
                     theirs = shingles[bounds[other] : bounds[other + 1]]
                     common = np.count_nonzero(theirs.take(np.searchsorted(theirs, own), mode="clip") == own)
                     if 100 * common >= percent * (len(own) + len(theirs) - common):
-                        components[components == components[other]] = components[one]
+                        if spanning:
+                            components[components == components[other]] = components[one]
                         yield one, other
 
 

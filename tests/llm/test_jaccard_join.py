@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -61,6 +62,19 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert_same_rows(rows_of(found.classes()), expected)
 
 
+def test_on_request_every_link_is_listed_and_counted(spark):
+    rows = [*tangled_corpus(), (-1, None), (-2, "")]
+    sets = {doc_id: frozenset(shingles_of(text)) for doc_id, text in rows}
+    links, originals = all_links(sets), {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    n_links, n_copies = Counter(doc_id for link in links for doc_id in link), Counter(sets.values())
+    found = JaccardJoin(cell_documents=8).run(documents(spark, [*rows, rows[0], (None, rows[0][1])]), all_links=True)
+    assert sorted(rows_of(found.all_links.pairs)) == sorted(filter(set(originals.values()).issuperset, links))
+    copies = [(doc_id, originals[sets[doc_id]], n_copies[sets[doc_id]]) for doc_id in n_links]
+    assert_same_rows(rows_of(found.all_links.copies), copies)
+    counts = [(doc_id, n_links[doc_id]) for doc_id in [*sets, None]]
+    assert_same_rows(rows_of(found.classes().select("doc_id", "n_links")), counts)
+
+
 def test_odd_rows(spark):
     exactly_at_threshold = [(30, prose(2, 12)), (31, prose(2, 14)), (32, prose(3, 11)), (33, prose(3, 13))]
     rows = [*odd_rows(), (40, "ONE"), (41, "no id"), (42, "THIS"), (43, "é"), (44, "É"), (45, prose(1, 240_000))]
@@ -76,7 +90,7 @@ def test_odd_rows(spark):
 
 
 def test_no_rows(spark):
-    found = JaccardJoin().run(documents(spark, []))
+    found = JaccardJoin().run(documents(spark, []), all_links=True)
     assert found.classes().isEmpty() and found.representatives().isEmpty()
 
 
