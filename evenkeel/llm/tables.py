@@ -10,6 +10,8 @@ from evenkeel.storage import fresh_folder, scratch_table, write_table
 
 MIN_TASK_BYTES = 1 << 20
 MAX_FILTER_WORDS = 1 << 21
+# What Spark takes for the size of a source that it cannot measure.
+UNKNOWN_BYTES = (1 << 63) - 1
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -19,6 +21,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The known sizes of the sources of ``table``. Unlike ``estimated_bytes``, joins do not multiply them."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return sum(size for size in sizes if size < UNKNOWN_BYTES)
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

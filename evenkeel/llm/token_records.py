@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm import files
 from evenkeel.llm.batches import bounds_of, from_binaries, runs, to_binaries
-from evenkeel.llm.tables import ids_and_texts, shuffle_partitions
+from evenkeel.llm.tables import ids_and_texts, shuffle_partitions, source_bytes
 from evenkeel.llm.tokens import ID, Tokenization
 
 LENGTH_BYTES = 8
@@ -33,6 +33,7 @@ PAYLOAD_HEAD = "<q?B"
 INDEX_ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8"), ("ids_before", "<i8")])
 MASK_DELTA = 0xA282EAD8
 READ_BYTES = 4 << 20
+SOURCE_BYTES_PER_SHARD = 256 << 20
 
 MANIFEST = "shard long, name string, n_records long, n_tokens long"
 RECORDS = "doc_id long, record long, start long, n_tokens long, ids binary"
@@ -43,8 +44,9 @@ class CorruptRecord(ValueError):
 
 
 def write_records(documents: DataFrame, tokenization: Tokenization, folder: str, shards: int | None = None) -> None:
-    """Write one record per row to a folder without a dataset, by default in one shard per shuffle partition.
+    """Write one record per row to a folder without a dataset.
 
+    By default there is a shard for every ``SOURCE_BYTES_PER_SHARD`` of input, and at least one per shuffle partition.
     Texts are shuffled once, by ranges of ids, and each task streams its shard, so memory does not depend on its size.
     A null or empty text is just the end id. Rows with a null id come first, rows with one id follow a hash of their
     texts, and repeated rows are all written. No rows give a dataset without shards. Other columns are ignored.
@@ -61,7 +63,8 @@ def write_records(documents: DataFrame, tokenization: Tokenization, folder: str,
             yield pa.record_batch({"shard": [shard], "name": [name], "n_records": [n_records], "n_tokens": [n_tokens]})
 
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = ids_and_texts(documents).repartitionByRange(shards or shuffle_partitions(documents), *order)
+    shards = shards or max(shuffle_partitions(documents), source_bytes(documents) // SOURCE_BYTES_PER_SHARD)
+    ordered = ids_and_texts(documents).repartitionByRange(shards, *order)
     ordered.sortWithinPartitions(*order).mapInArrow(write_shard, MANIFEST).write.parquet(f"{folder}/manifest")
 
 
