@@ -73,19 +73,20 @@ class BlockTable:
     def __init__(self, examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]):
         self.spark, self.fits = examples.sparkSession, fits
         shared_folder(self.spark)
-        self.blocks = _unbatched(_as_blocks(examples, binnings, fits))
         # States follow the order of the rows, which a second shuffle would not repeat. So blocks are only ever read
         # from their checkpoint, which a job without tasks of its own is enough to write.
-        self.blocks.checkpoint()
-        self.spark.sparkContext.runJob(self.blocks, list, partitions=[])
-        self.blocks.persist(_STORAGE)
+        self._written = _as_blocks(examples, binnings, fits)
+        self._written.checkpoint()
+        self.spark.sparkContext.runJob(self._written, list, partitions=[])
+        # Caching a child of the checkpoint sends tasks to the cached copies rather than to the files.
+        self.blocks = _unbatched(self._written).persist(_STORAGE)
 
     def __enter__(self) -> "BlockTable":
         return self
 
     def __exit__(self, *_) -> None:
         self.blocks.unpersist()
-        discard_checkpoint(self.spark, self.blocks)
+        discard_checkpoint(self.spark, self._written)
 
 
 class Passes:
