@@ -13,7 +13,8 @@ A dataset is a folder of shards in ascending ``doc_id`` order. All numbers are l
 
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from itertools import chain, pairwise
 
 import numpy as np
@@ -31,6 +32,8 @@ LENGTH_BYTES = 8
 CHECKSUM_BYTES = 4
 PAYLOAD_HEAD = "<q?B"
 INDEX_ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8"), ("ids_before", "<i8")])
+# Where a record lies in its shard's file, and its number and first id within the whole dataset.
+PLACE = np.dtype([(name, np.int64) for name in ("shard", "offset", "size", "record", "start")])
 MASK_DELTA = 0xA282EAD8
 READ_BYTES = 4 << 20
 SOURCE_BYTES_PER_SHARD = 256 << 20
@@ -75,19 +78,30 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").withColumns(totals)
 
 
-def read_records(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, seed: int | None = None, mixed_shards: int = 16) -> DataFrame:
     """Every record with its ``doc_id``, its number, the ids before it (``start``), ``n_tokens`` and its ``ids``.
 
-    ``ids`` are little-endian unsigned 32-bit integers. With a ``seed``, the index is used to read each shard in a
-    random order. Every checksum is verified, and damage raises ``CorruptRecord``.
+    ``ids`` are little-endian unsigned 32-bit integers. Every checksum is verified, and damage raises ``CorruptRecord``.
+
+    Without a ``seed`` each partition is one shard, in order. With one, shards are drawn into groups of up to
+    ``mixed_shards``, and each partition has a random share of every shard of one group, in a random order. Tasks
+    find their records through the indexes, so no ids pass through a shuffle. Each record still comes exactly once.
     """
+    if mixed_shards < 1:
+        raise ValueError("A partition must draw on at least one shard.")
     manifest, shard_folder = read_manifest(spark, folder), files.qualified(spark, f"{folder}/shards")
+    n_shards = max(1, manifest.count())
+    n_groups = n_shards if seed is None else -(-n_shards // mixed_shards)
+    draw = F.col("shard") if seed is None else F.xxhash64("shard", F.lit(seed))
+    dealt = manifest.select(F.struct("*").alias("own"), (F.row_number().over(Window.orderBy(draw)) - 1).alias("place"))
+    group = F.array_sort(F.collect_list("own").over(Window.partitionBy(F.col("place") % n_groups)))
+    shares = dealt.select("place", F.floor(F.col("place") / n_groups).alias("share"), group.alias("shards"))
 
-    def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_frames(f"{shard_folder}/{shard['name']}", shard, seed)
+    def read_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            yield from _read_share(shard_folder, row["shards"], row["share"], seed)
 
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(read_shards, RECORDS)
+    return shares.repartitionById(n_shards, "place").mapInArrow(read_shares, RECORDS)
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -124,30 +138,59 @@ def _write_frames(path: str, batches: Iterable[pa.RecordBatch], id_type: np.dtyp
     return n_records, n_tokens
 
 
-def _read_frames(path: str, shard: dict, seed: int | None) -> Iterator[pa.RecordBatch]:
-    with files.open_for_seeking(f"{path}.index") as source:
+def _read_share(folder: str, shards: list[dict], share: int, seed: int | None) -> Iterator[pa.RecordBatch]:
+    """The records of one of ``len(shards)`` equal shares of these shards."""
+    places = np.concatenate([_places(folder, shard, share, len(shards), seed) for shard in shards])
+    if seed is not None:
+        places = places[np.random.default_rng([seed, shards[share]["shard"], 1]).permutation(len(places))]
+    cuts = [*runs(bounds_of(places["size"])[:-1] // READ_BYTES)[0], len(places)]
+    with ExitStack() as stack:
+        sources = {
+            shard["shard"]: stack.enter_context(files.open_for_seeking(f"{folder}/{shard['name']}.records"))
+            for shard in shards
+        }
+        for start, stop in pairwise(cuts):
+            yield _as_records(places[start:stop], _read_frames(sources, places[start:stop]))
+
+
+def _places(folder: str, shard: dict, share: int, n_shares: int, seed: int | None) -> np.ndarray:
+    """A ``PLACE`` for each record in one share of a shard. All tasks deal a shard's records alike."""
+    with files.open_for_seeking(f"{folder}/{shard['name']}.index") as source:
         if source.size() != shard["n_records"] * INDEX_ENTRY.itemsize:
-            raise CorruptRecord(f"{path}.index does not list {shard['n_records']} records.")
+            raise CorruptRecord(f"{shard['name']}.index does not list {shard['n_records']} records.")
         index = np.frombuffer(source.read(), INDEX_ENTRY)
-    order = np.arange(len(index))
+    numbers = np.arange(len(index))
     if seed is not None:
-        np.random.default_rng([seed, shard["shard"]]).shuffle(order)
-    cuts = [*runs(bounds_of(index["size"][order])[:-1] // READ_BYTES)[0], len(order)]
-    with files.open_for_seeking(f"{path}.records") as source:
-        for numbers in (order[start:stop] for start, stop in pairwise(cuts)):
-            doc_ids, sequences = [], []
-            for offset, size, _ in index[numbers].tolist():
-                payload = unframe(source.read_at(size, offset))
-                doc_id, has_id, id_bytes = struct.unpack_from(PAYLOAD_HEAD, payload)
-                doc_ids.append(doc_id if has_id else None)
-                sequences.append(np.frombuffer(payload, f"<u{id_bytes}", offset=struct.calcsize(PAYLOAD_HEAD)))
-            bounds = bounds_of(list(map(len, sequences)))
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, pa.int64()),
-                    "record": shard["records_before"] + numbers,
-                    "start": shard["tokens_before"] + index["ids_before"][numbers],
-                    "n_tokens": np.diff(bounds),
-                    "ids": to_binaries(np.concatenate(sequences, dtype=ID), bounds),
-                }
-            )
+        np.random.default_rng([seed, shard["shard"]]).shuffle(numbers)
+    numbers = numbers[share::n_shares]
+    entries = index[numbers]
+    in_file = np.full(len(numbers), shard["shard"]), entries["offset"], entries["size"]
+    in_dataset = shard["records_before"] + numbers, shard["tokens_before"] + entries["ids_before"]
+    return np.rec.fromarrays([*in_file, *in_dataset], PLACE)
+
+
+def _read_frames(sources: Mapping[int, pa.NativeFile], places: np.ndarray) -> Iterator[bytes]:
+    """The frames at these places. Those that follow one another in a file are fetched with one request."""
+    bounds = bounds_of(places["size"])
+    for first, count in zip(*runs(places["shard"], places["offset"] - bounds[:-1])):
+        ends = (bounds[first : first + count + 1] - bounds[first]).tolist()
+        stretch = sources[places["shard"][first]].read_at(ends[-1], places["offset"][first])
+        yield from (stretch[start:end] for start, end in pairwise(ends))
+
+
+def _as_records(places: np.ndarray, frames: Iterable[bytes]) -> pa.RecordBatch:
+    doc_ids, sequences = [], []
+    for payload in map(unframe, frames):
+        doc_id, has_id, id_bytes = struct.unpack_from(PAYLOAD_HEAD, payload)
+        doc_ids.append(doc_id if has_id else None)
+        sequences.append(np.frombuffer(payload, f"<u{id_bytes}", offset=struct.calcsize(PAYLOAD_HEAD)))
+    bounds = bounds_of(list(map(len, sequences)))
+    return pa.record_batch(
+        {
+            "doc_id": pa.array(doc_ids, pa.int64()),
+            "record": places["record"],
+            "start": places["start"],
+            "n_tokens": np.diff(bounds),
+            "ids": to_binaries(np.concatenate(sequences, dtype=ID), bounds),
+        }
+    )

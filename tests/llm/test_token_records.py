@@ -1,11 +1,16 @@
 import shutil
 from itertools import accumulate
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from evenkeel.llm.token_records import CorruptRecord, frame, read_records, unframe, write_records
+from evenkeel.llm import token_records
+from evenkeel.llm.token_records import CorruptRecord, frame, read_manifest, read_records, unframe, write_records
 from evenkeel.llm.tokens import Tokenization, tokenizer_file
 from tests.llm.support import documents, ids_in, odd_rows, prose
 from tests.support import rows_of
@@ -39,6 +44,33 @@ def test_a_seed_gives_the_same_records_in_a_repeatable_other_order(spark, datase
     assert set(plain) == set(first) == set(second)
 
 
+def test_without_a_seed_the_partitions_follow_the_order_of_the_records(spark, dataset):
+    assert [number for number, in rows_of(read_records(spark, str(dataset)).select("record"))] == list(range(len(ROWS)))
+
+
+@pytest.mark.parametrize("mixed_shards, drawn_on", [(1, [1, 1, 1]), (2, [1, 2, 2]), (16, [3, 3, 3])])
+def test_a_shuffled_partition_draws_on_several_shards(spark, dataset, mixed_shards, drawn_on):
+    firsts = sorted(first for first, in rows_of(read_manifest(spark, str(dataset)).select("records_before")))
+    read = read_records(spark, str(dataset), 5, mixed_shards).select(F.spark_partition_id(), "record")
+    partitions, numbers = np.array(rows_of(read)).T
+    shards = np.searchsorted(firsts, numbers, "right")
+    assert sorted(numbers) == list(range(len(ROWS)))
+    assert sorted(len(set(shards[partitions == partition])) for partition in range(3)) == drawn_on
+
+
+def test_shards_with_fewer_records_than_shares_are_read_whole(spark, tmp_path):
+    write_records(documents(spark, [(number, "a") for number in range(4)]), tokenization(), str(tmp_path), shards=4)
+    assert sorted(rows_of(read_records(spark, str(tmp_path), seed=0).select("doc_id"))) == [(0,), (1,), (2,), (3,)]
+
+
+def test_neighbouring_frames_take_one_request():
+    source = Mock(wraps=pa.BufferReader(b"aabbbcdd"))
+    stretches = [(0, 2), (2, 3), (6, 2), (5, 1)]
+    places = np.array([(7, offset, size, 0, 0) for offset, size in stretches], token_records.PLACE)
+    assert list(token_records._read_frames({7: source}, places)) == [b"aa", b"bbb", b"dd", b"c"]
+    assert source.read_at.call_count == 3
+
+
 def test_files_of_failed_attempts_are_ignored_and_damage_is_noticed(spark, dataset, tmp_path):
     copy = shutil.copytree(dataset, tmp_path / "copy")
     shard = next(copy.glob("shards/*.records"))
