@@ -7,16 +7,17 @@ documents, and scoring is a map. Only the statistics of labelled documents are e
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import from_lists, map_batches, text_function, to_lists
 from evenkeel.llm.tables import ids_and_texts, shared_out, split_by_ids
 from evenkeel.llm.words import Words, span_hashes
+from evenkeel.storage import read_json, write_json
 
 STATISTICS = (
     "words",
@@ -50,6 +51,13 @@ class ClassDensity:
         factor = np.linalg.cholesky(covariance)
         return cls(mean, np.linalg.inv(factor), np.log(prior) - np.log(factor.diagonal()).sum())
 
+    @classmethod
+    def from_state(cls, state: dict) -> "ClassDensity":
+        return cls(np.array(state["mean"]), np.array(state["whitener"]), state["log_height"])
+
+    def state(self) -> dict:
+        return {name: np.asarray(values).tolist() for name, values in asdict(self).items()}
+
     def log_at(self, points: np.ndarray) -> np.ndarray:
         mahalanobis = np.square(np.einsum("ij,kj->ik", points - self.mean, self.whitener)).sum(axis=1)
         return self.log_height - mahalanobis / 2
@@ -72,6 +80,19 @@ class QualityModel:
         return np.exp(-np.logaddexp(0, self.poor.log_at(statistics) - self.good.log_at(statistics)))
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model to a new JSON file, so that later crawls are judged by the same standard without any labels."""
+    write_json(spark, path, {"statistics": STATISTICS, "poor": model.poor.state(), "good": model.good.state()})
+
+
+def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
+    """A saved model, which gives exactly its earlier scores. One that was fitted on other statistics is refused."""
+    state = read_json(spark, path)
+    if tuple(state["statistics"]) != STATISTICS:
+        raise ValueError(f"The model in {path} was fitted on other statistics. Fit it again.")
+    return QualityModel(ClassDensity.from_state(state["poor"]), ClassDensity.from_state(state["good"]))
+
+
 def fit_quality_model(
     documents: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.25
 ) -> QualityModel:

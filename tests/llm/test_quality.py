@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.execution import small_table
+from evenkeel.llm import quality
 from evenkeel.llm.quality import MIN_VARIANCE, fit_quality_model, text_statistics
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import rows_of
@@ -39,6 +40,18 @@ def test_scores_are_the_posterior_of_shrunk_normal_densities_and_hold_for_unseen
     assert np.array_equal(model.chances(points[150:]) > 0.5, labels[150:])
 
 
+def test_a_saved_model_scores_exactly_as_before_and_only_with_its_own_statistics(spark, tmp_path, monkeypatch):
+    texts, labels = zip(*map(example, range(60)))
+    model, path = fit(spark, list(enumerate(texts)), list(enumerate(labels))), f"{tmp_path}/quality.json"
+    quality.save_quality_model(spark, model, path)
+    scores = (each.score(F.col("text")) for each in (model, quality.load_quality_model(spark, path)))
+    before, after = zip(*rows_of(documents(spark, enumerate([*texts, *ODD_TEXTS])).select(*scores).toDF("a", "b")))
+    assert before == after and len(set(before)) > 2
+    monkeypatch.setattr(quality, "STATISTICS", quality.STATISTICS[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        quality.load_quality_model(spark, path)
+
+
 def test_a_text_has_the_same_statistics_in_any_company():
     texts = [*ODD_TEXTS, "a b c", "c a b c a b c", "c c"]
     alone = np.vstack([text_statistics(pa.array([text], pa.string())) for text in texts])
