@@ -3,10 +3,12 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <input folder> <new output folder>
 
 The input folder has ``documents.parquet`` and ``labels.parquet``. Each stage is written to the shared folder and
-read back by the next, so a lost executor never repeats more than the stage at hand.
+read back by the next, so a lost executor never repeats more than the stage at hand. A stage's table is removed as
+soon as the next one is written, so the folder never holds more than two copies of the corpus.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from evenkeel.llm.jaccard_join import JaccardJoin
 from evenkeel.llm.packing import pack_documents
 from evenkeel.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, learn_quality, packing_tokenization, read_table
 from evenkeel.llm.substring_dedup import remove_repeats
-from evenkeel.llm.tables import shared_out, stored
+from evenkeel.llm.tables import shared_out
 from evenkeel.session import build_session
+from evenkeel.storage import fresh_folder, scratch_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +62,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents and return the sequences, of which no documents give none.
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages to the folder's documents, write the sequences to a new folder, and return them as read back.
 
     All stages but the last keep the columns of the documents, whatever further ones those have.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, last = (stage for _, stage in STAGES)
+    with ExitStack() as previous:
+        for stage in cleaning:
+            with ExitStack() as current:
+                docs = current.enter_context(scratch_table(stage(spark, docs, sf_dir)))
+                previous.close()
+                previous.enter_context(current.pop_all())
+        return write_table(last(spark, docs, sf_dir), output)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training sequences of the folder's documents, stored in the shared folder. No documents give none."""
+    return write_sequences(spark, sf_dir, fresh_folder(spark, "sequences"))
 
 
 if __name__ == "__main__":
@@ -75,4 +88,4 @@ if __name__ == "__main__":
     parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.source).write.parquet(arguments.output)
+    write_sequences(build_session(), arguments.source, arguments.output)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,21 @@ def test_odd_rows_pass_through_a_stage(spark, tmp_path, name, n_lost):
     assert len(kept) == len(odd_rows()) - n_lost and set(kept) <= set(rows_of(docs))
 
 
+def test_a_stage_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    shared, n_held = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(shared.glob("scratch-*"))
+
+    def drop_first(spark, docs, folder):
+        n_held.append(len(set(shared.glob("scratch-*")) - before))
+        return docs.where(F.col("doc_id") >= len(n_held))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    write_corpus(spark, tmp_path, [(number, "text") for number in range(6)], [])
+    left = corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/output")
+    assert n_held == [0, 1, 1, 1] and set(shared.glob("scratch-*")) == before
+    assert sorted(rows_of(left.select("doc_id"))) == [(4,), (5,)]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
