@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 
 from evenkeel.execution import small_table
 from evenkeel.llm.batches import from_lists, ranges, runs
-from evenkeel.llm.tables import stored
+from evenkeel.llm.tables import Keep, scratch_tables, stored
 
 BLOCK_ROWS = 16_384
 BUCKET_ROWS = 1024
@@ -43,13 +43,19 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     vectors. Missing trailing components count as 0. Rows that share an id count once, with the greatest vector.
 
     A row takes no part if its id, its vector or a component is null or not finite, or if it is so long that products
-    could overflow. Without queries or vectors the result is empty.
+    could overflow. Without queries or vectors the result is empty. Only the result stays in the shared folder.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     element_types = (side.select("embedding").schema[0].dataType.elementType for side in (queries, vectors))
     number = "long" if all(isinstance(kind, IntegralType) for kind in element_types) else "double"
-    queries, vectors = (stored(_usable(side, number), "vectors") for side in (queries, vectors))
+    with scratch_tables() as keep:
+        queries, vectors = (keep(_usable(side, number)) for side in (queries, vectors))
+        return stored(_search_all(queries, vectors, k, block_rows, number, keep), "top-hits")
+
+
+def _search_all(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int, number: str, keep: Keep) -> DataFrame:
+    """Search the first block for every query, and then the blocks that can beat what it found there."""
     n_query_blocks = queries.count() // block_rows + 1
     queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(n_query_blocks)).cast("int"))
     bands = LengthBands(vectors, block_rows)
@@ -61,7 +67,7 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
         return cells.applyInArrow(lambda some, block: _search_block(some, block, k), hits)
 
     unbounded = queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)})
-    first = stored(search(unbounded, blocks.where("block = 0")), "first-hits")
+    first = keep(search(unbounded, blocks.where("block = 0")))
     floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
     bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
     needed_length = F.when(F.col("floor") > 0, F.col("floor") * (1 - SLACK) / F.col("length")).otherwise(0.0)

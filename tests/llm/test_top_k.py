@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -50,6 +51,13 @@ def test_no_queries_or_no_vectors(spark):
     assert top_inner_products(some, none, 3).isEmpty() and top_inner_products(none, some, 3).isEmpty()
 
 
+def test_no_copy_of_the_vectors_is_left_behind(spark):
+    shared, vectors = Path(spark.conf.get("spark.checkpoint.dir")), table(spark, [(1, [1]), (2, [2])], "long")
+    before = set(shared.glob("*/_SUCCESS"))
+    found = top_inner_products(vectors, vectors, 1)
+    assert len(set(shared.glob("*/_SUCCESS")) - before) == 1 and sorted(rows_of(found)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+
+
 def test_a_high_local_threshold_leaves_few_candidates():
     angles = np.linspace(0, 2 * np.pi, 1000, endpoint=False)
     bucket = Bucket(np.column_stack([np.cos(angles), np.sin(angles)]), np.ones(1000))
