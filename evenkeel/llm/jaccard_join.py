@@ -59,6 +59,8 @@ class SimilarPairs:
         originals = self.copies.where("doc_id = original").select(F.col("doc_id").alias("other_id"), "n_copies")
         both_ways = self.pairs.union(self.pairs.select("other_id", "doc_id")).toDF("original", "other_id")
         near = both_ways.join(originals, "other_id").groupBy("original").agg(F.sum("n_copies").alias("n_near"))
+        # Spark splits a huge group of copies among tasks only if the other side is not an aggregate on the same key.
+        near = stored(near, "near-counts")
         n_links = F.col("n_copies") - 1 + F.coalesce("n_near", F.lit(0))
         return self.copies.join(near, "original", "left").select("doc_id", n_links.alias("n_links"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm import files
 from evenkeel.llm.batches import runs, text_function
-from evenkeel.llm.tables import unused_name
+from evenkeel.llm.tables import stored, unused_name
 from evenkeel.storage import fresh_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -174,7 +174,8 @@ def _join_rules(split: DataFrame, rules: DataFrame, path_lengths: list[int], fou
     tried = split.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     tried = tried.withColumn("start", F.explode(starts)).withColumn("rule", F.concat("domain", "start"))
     fits = tried.join(rules.select("rule", "blocks"), "rule")
-    best = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "blocks", "rule")).alias(found))
+    best = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "blocks", "rule")))
     keys = [unused_name(split, "judged_host"), unused_name(split, "judged_path")]
     same = [F.col("host") == F.col(keys[0]), F.col("path") == F.col(keys[1])]
-    return split.join(best.toDF(*keys, found), same, "left").drop(*keys)
+    # Spark splits a much-repeated URL among tasks only if the other side is not an aggregate on the same keys.
+    return split.join(stored(best.toDF(*keys, found), "url-matches"), same, "left").drop(*keys)
