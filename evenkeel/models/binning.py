@@ -13,7 +13,7 @@ from evenkeel.encoding.recipes import numbered_subsets
 from evenkeel.encoding.steps import SUBSET
 from evenkeel.functions.columns import entries
 from evenkeel.models.arrays import to_matrix
-from evenkeel.operators.order_statistics import values_at_ranks
+from evenkeel.operators.order_statistics import evenly_spaced_values
 
 BYTE_VALUES = 256
 
@@ -56,13 +56,10 @@ class Binning:
 
         The subsets share their passes. Bins that no value can reach are added until all have the same layout.
         """
-        cell = [SUBSET, "position"]
         values = numbered_subsets(examples, subsets).select(SUBSET, entries("features").alias("position", "value"))
-        n_present = {tuple(row[:2]): row[2] for row in values.groupBy(*cell).agg(F.count("value")).collect()}
-        steps, width = max_bins - 1, len({position for _, position in n_present})
-        ranks = {key: {(n - 1) * step // steps for step in range(max_bins)} for key, n in n_present.items() if n}
-        found = values_at_ranks(values, cell, ranks)
-        cuts = [[sorted(set(found[subset, at].values()))[:-1] for at in range(width)] for subset in range(len(subsets))]
+        found = evenly_spaced_values(values, [SUBSET, "position"], max_bins - 1)
+        width = len({position for _, position in found})
+        cuts = [[found.get((subset, at), [])[:-1] for at in range(width)] for subset in range(len(subsets))]
         n_bins = [max(map(len, by_subset)) + 1 for by_subset in zip(*cuts)]
         return [cls([ends + [math.inf] * (n - len(ends)) for ends, n in zip(own, n_bins)]) for own in cuts]
 

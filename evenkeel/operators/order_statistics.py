@@ -33,25 +33,28 @@ def values_at_ranks(
 
     ``values`` has the ``keys`` and a double or long column ``value``, whose nulls are skipped.
     """
-    found: dict[Group, dict[int, float]] = defaultdict(dict)
     wanted = [(*group, rank) for group, group_ranks in ranks.items() for rank in set(group_ranks)]
     present = _present(values, keys)
-    bucketed = _first_buckets(present)
-    while wanted:
-        unsettled = []
-        for hit in _buckets_holding(bucketed, keys, wanted):
-            group = tuple(hit[: len(keys)])
-            if hit.value is None:
-                unsettled.append((group, hit))
-            else:
-                found[group][hit.rank] = hit.value
-        wanted = [(*group, hit.rank) for group, hit in unsettled]
-        if unsettled:
-            ranges = {(*group, hit.first_rank, hit.low, hit.high) for group, hit in unsettled}
-            value_type = present.schema["value"].dataType
-            bounds = _keyed_table(present, keys, ranges, skipped=LongType(), start=value_type, end=value_type)
-            bucketed = _subdivide(present, keys, bounds, len(ranges))
-    return found
+    return _settle(present, keys, _buckets_holding(_first_buckets(present), keys, wanted) if wanted else [])
+
+
+def evenly_spaced_values(values: DataFrame, keys: Sequence[str], steps: int) -> dict[Group, list[float]]:
+    """For each group of n values, the distinct ones at the ranks ``(n - 1) * step // steps`` from first to last.
+
+    The first pass also counts the groups, so the ranks need no pass of their own. A group of only nulls has no values.
+    """
+    copies = F.col("value").isNotNull().cast("int").alias("copies")
+    buckets = _ranked_buckets(_first_buckets(values.select(*keys, "value", copies)), keys)
+    span = F.greatest(F.sum("size").over(Window.partitionBy(*keys, "skipped")) - 1, F.lit(1))
+    first, after = (F.expr(f"({rank} * {steps} + span - 1) div span") for rank in ("first_rank", "(last_rank + 1)"))
+    inside = F.when(first < after, F.sequence(first, F.least(after - 1, F.lit(steps))))
+    # The lowest bucket is always reported, so that a group without any value is known as well.
+    stepped = buckets.withColumn("span", span).where((first < after) | (F.col("first_rank") == 0))
+    stepped = stepped.withColumn("step", F.explode_outer(inside))
+    asked = stepped.withColumn("rank", F.expr(f"span * step div {steps}"))
+    hits = set(asked.select(*keys, *_hit_fields()).collect())
+    found = _settle(_present(values, keys), keys, [hit for hit in hits if hit.rank is not None])
+    return {group: sorted(set(found[group].values())) for group in {tuple(hit[: len(keys)]) for hit in hits}}
 
 
 def ranks_around(n: int, fractions: Iterable[float]) -> set[int]:
@@ -137,10 +140,35 @@ def _ranked_buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _hits(asked: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The buckets that hold the ``rank`` beside them, with the ``value`` there if their extremes tell it."""
+    """The buckets that hold the ``rank`` beside them."""
+    return asked.where(F.col("rank").between(F.col("first_rank"), F.col("last_rank"))).select(*keep, *_hit_fields())
+
+
+def _hit_fields() -> list[Column]:
+    """A ``rank`` and its bucket, with the ``value`` there if the bucket's extremes tell it."""
     rank, first_rank, last_rank, low, high = map(F.col, ("rank", "first_rank", "last_rank", "low", "high"))
     value = F.when((rank == first_rank) | (low == high), low).when(rank == last_rank, high).alias("value")
-    return asked.where(rank.between(first_rank, last_rank)).select(*keep, rank, first_rank, low, high, value)
+    return [rank, first_rank, low, high, value]
+
+
+def _settle(present: DataFrame, keys: Sequence[str], hits: list[Row]) -> dict[Group, dict[int, float]]:
+    """By group and rank, the values of these hits. Each further pass looks inside the buckets that leave one open."""
+    found: dict[Group, dict[int, float]] = defaultdict(dict)
+    while True:
+        unsettled = []
+        for hit in hits:
+            group = tuple(hit[: len(keys)])
+            if hit.value is None:
+                unsettled.append((group, hit))
+            else:
+                found[group][hit.rank] = hit.value
+        if not unsettled:
+            return found
+        ranges = {(*group, hit.first_rank, hit.low, hit.high) for group, hit in unsettled}
+        value_type = present.schema["value"].dataType
+        bounds = _keyed_table(present, keys, ranges, skipped=LongType(), start=value_type, end=value_type)
+        wanted = [(*group, hit.rank) for group, hit in unsettled]
+        hits = _buckets_holding(_subdivide(present, keys, bounds, len(ranges)), keys, wanted)
 
 
 def _buckets_holding(bucketed: DataFrame, keys: Sequence[str], wanted: list[tuple]) -> list[Row]:

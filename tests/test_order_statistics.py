@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from evenkeel.execution import small_table
 from evenkeel.operators import order_statistics
-from evenkeel.operators.order_statistics import quartiles, values_at_ranks
+from evenkeel.operators.order_statistics import evenly_spaced_values, quartiles, values_at_ranks
 
 
 def every_rank(spark, values, data_type):
@@ -41,6 +41,18 @@ def test_quartiles_match_numpy_when_one_value_fills_a_third_of_a_group(spark, mo
     assert rows["b"][1:] == (1, 3.0, 3.0, 3.0)
 
 
+@pytest.mark.parametrize("steps", [1, 7, 254])
+def test_evenly_spaced_values_are_those_of_the_sorted_groups(spark, steps):
+    crowded = np.random.default_rng(2).normal(1e4, 1, 1500).tolist() + [1e4] * 700
+    groups = [[], [3.0], [2.0, 1.0], [5.0] * 9, [-1.7e308, -1.6e308, -1.5e308, 0.0], crowded[:30], crowded]
+    rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
+    found = evenly_spaced_values(small_table(spark, rows, "key int, value double"), ["key"], steps)
+    assert found == {
+        (key,): sorted({values[(len(values) - 1) * step // steps] for step in range(steps + 1) if values})
+        for key, values in enumerate(map(sorted, groups))
+    }
+
+
 def test_there_may_be_very_many_groups(spark):
     table = spark.range(450_000).selectExpr("id div 3 AS key", "double(id) AS value")
     right = "n_present = 3 AND q1 = 3 * key + 0.5 AND median = 3 * key + 1 AND q3 = 3 * key + 1.5"
