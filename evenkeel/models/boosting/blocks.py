@@ -19,8 +19,10 @@ from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.binning import BYTE_VALUES
 
 Path = tuple
-# By fit and class: the path and the value of each leaf of a tree.
-Leaves = Mapping[int, Sequence[Sequence[tuple[Path, float]]]]
+# The numbers of a training set and of a learner.
+Fit = tuple[int, int]
+# By class: the path and the value of each leaf of a tree.
+Leaves = Sequence[Sequence[tuple[Path, float]]]
 
 # What a row is used for in one fit.
 TRAINING, STOPPING, WATCHED, UNUSED = USES = range(4)
@@ -29,60 +31,58 @@ GRADIENT, CURVATURE, COUNT = range(3)
 
 
 class Block(TypedDict):
-    """Some rows' labels, their packed ``bins`` by training set, and their ``uses`` by learner and training set."""
+    """Some rows of one training set: their labels, their packed ``bins``, and their ``uses`` by learner."""
 
+    subset: int
     digits: Sequence[tuple[int, int, int]]
     labels: np.ndarray
-    bins: Sequence[np.ndarray]
-    uses: Sequence[Sequence[np.ndarray]]
+    bins: np.ndarray
+    uses: Sequence[np.ndarray]
 
 
 class FitState(TypedDict):
-    """What one fit of a ``learner`` now predicts for a block's rows. ``weights`` is indexed by use and class."""
+    """What one learner now predicts for a block's rows. ``weights`` is indexed by use and class."""
 
-    learner: int
     weights: np.ndarray
     resolution: float
     log_probabilities: np.ndarray
 
 
-# The running fits of one learner, by the number of their training set.
+# The learners that are still training on a block, by their numbers.
 States = Mapping[int, FitState]
 
 
 def sum_gradients(block: "Block", states: "States", nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
-    """For each (fit, class code, path) and slot: the node's sums over the bins up to that slot's.
+    """For each (learner, class code, path) and slot: the node's sums over the bins up to that slot's.
 
     The result is laid out as (gradient, curvature, count) by node by slot.
     """
-    testers, members, terms, bins = {fit: _tester(block, fit) for fit in states}, [], [], []
-    for (fit, code), tree_nodes in groupby(nodes, itemgetter(0, 1)):
-        state = states[fit]
-        rows_at = _row_finder(block["uses"][state["learner"]][fit] == TRAINING, testers[fit])
-        tree_members = [rows_at(path) for _, _, path in tree_nodes]
-        rows = np.concatenate(tree_members)
-        terms.append(_loss_derivatives(state, block["labels"], code, rows))
-        bins.append(block["bins"][fit].take(rows, axis=1))
-        members += tree_members
-    bins, terms = np.concatenate(bins, axis=1), np.concatenate(terms)
-    first_cells = np.repeat(np.arange(len(nodes)) * BYTE_VALUES, [len(node_rows) for node_rows in members])
-
-    by_slot = []
-    for byte, digits in groupby(block["digits"], itemgetter(0)):
-        cells = first_cells + bins[byte]
-        sums = np.zeros((len(nodes), BYTE_VALUES), dtype=complex)
-        np.add.at(sums.ravel(), cells, terms)
-        counts = np.bincount(cells, minlength=sums.size).reshape(sums.shape)
-        by_slot.append(_running_sums(np.array([sums.real, sums.imag, counts]), list(digits)))
+    passes_test, done = _tester(block), 0
+    sums = np.zeros((len(block["bins"]), len(nodes), BYTE_VALUES), dtype=complex)
+    counts = np.zeros(sums.shape)
+    for (learner, code), tree_nodes in groupby(nodes, itemgetter(0, 1)):
+        rows_at = _row_finder(block["uses"][learner] == TRAINING, passes_test)
+        members = [rows_at(path) for _, _, path in tree_nodes]
+        rows, own = np.concatenate(members), slice(done, done := done + len(members))
+        terms = _loss_derivatives(states[learner], block["labels"], code, rows)
+        first_cells = np.repeat(np.arange(len(members)) * BYTE_VALUES, list(map(len, members)))
+        for values, byte_sums, byte_counts in zip(block["bins"], sums[:, own], counts[:, own]):
+            cells = first_cells + values.take(rows)
+            np.add.at(byte_sums.ravel(), cells, terms)
+            byte_counts[:] = np.bincount(cells, minlength=byte_counts.size).reshape(byte_counts.shape)
+
+    by_slot = [
+        _running_sums(np.array([sums[byte].real, sums[byte].imag, counts[byte]]), list(digits))
+        for byte, digits in groupby(block["digits"], itemgetter(0))
+    ]
     return np.concatenate(by_slot, axis=2)
 
 
-def sum_losses(block: "Block", states: "States", fits: Sequence[int]) -> np.ndarray:
-    """Per fit: the weighted log loss and the weight of the rows of each use."""
+def sum_losses(block: "Block", states: "States", learners: Sequence[int]) -> np.ndarray:
+    """Per learner: the weighted log loss and the weight of the rows of each use."""
     labels, totals = block["labels"], []
-    for fit in fits:
-        state = states[fit]
-        uses = block["uses"][state["learner"]][fit]
+    for learner in learners:
+        state, uses = states[learner], block["uses"][learner]
         weights = state["weights"][uses, labels]
         surprise = -np.maximum(state["log_probabilities"][labels, np.arange(len(labels))], np.log(PROBABILITY_FLOOR))
         # A surprise is below 64, so on a grid that much coarser these sums are exact as well.
@@ -92,20 +92,19 @@ def sum_losses(block: "Block", states: "States", fits: Sequence[int]) -> np.ndar
     return np.array(totals)
 
 
-def apply_trees(block: "Block", states: "States", leaves: "Leaves") -> "States":
-    """The states after the listed fits gain one tree per class, given by its leaves. Other fits are dropped."""
-    fits = {}
-    for fit, trees in leaves.items():
-        state, passes_test = states[fit], _tester(block, fit)
-        margins = state["log_probabilities"].copy()
+def apply_trees(block: "Block", states: "States", leaves: Mapping[int, "Leaves"]) -> "States":
+    """The states after the listed learners gain one tree per class, given by its leaves. Other learners are dropped."""
+    passes_test, advanced = _tester(block), {}
+    for learner, trees in leaves.items():
+        margins = states[learner]["log_probabilities"].copy()
         for class_margins, tree in zip(margins, trees):
-            rows_at = _row_finder(block["uses"][state["learner"]][fit] != UNUSED, passes_test)
+            rows_at = _row_finder(np.ones(len(class_margins), bool), passes_test)
             for path, value in tree:
                 class_margins[rows_at(path)] += value
         margins -= margins.max(axis=0)
         margins -= np.log(np.exp(margins).sum(axis=0))
-        fits[fit] = {**state, "log_probabilities": margins}
-    return fits
+        advanced[learner] = {**states[learner], "log_probabilities": margins}
+    return advanced
 
 
 def _loss_derivatives(state: "FitState", labels: np.ndarray, code: int, rows: np.ndarray) -> np.ndarray:
@@ -121,7 +120,7 @@ def _loss_derivatives(state: "FitState", labels: np.ndarray, code: int, rows: np
     return (np.rint(derivatives) * state["resolution"]).view(complex).ravel()
 
 
-def _tester(block: "Block", fit: int) -> Callable[[tuple], np.ndarray]:
+def _tester(block: "Block") -> Callable[[tuple], np.ndarray]:
     """A function that says which of the block's rows go left at a test."""
     unpacked = {}
 
@@ -129,7 +128,7 @@ def _tester(block: "Block", fit: int) -> Callable[[tuple], np.ndarray]:
         feature, last_bin, gaps_left = test
         byte, stride, radix = block["digits"][feature]
         if feature not in unpacked:
-            shifted = block["bins"][fit][byte] // stride
+            shifted = block["bins"][byte] // stride
             unpacked[feature] = shifted if radix == BYTE_VALUES else shifted - shifted // radix * radix
         bins = unpacked[feature]
         return (bins <= last_bin) | (bins == radix - 1) if gaps_left else bins <= last_bin

@@ -8,11 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import map_concurrently
+from evenkeel.execution import map_concurrently, run_concurrently
 from evenkeel.models.base import Model, TrainingSet
 from evenkeel.models.binning import BYTE_VALUES, Binning
-from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED
-from evenkeel.models.boosting.growth import Grower, TreeLimits
+from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED, Fit
+from evenkeel.models.boosting.growth import Grower, TreeLimits, grow_trees
 from evenkeel.models.boosting.passes import BlockTable, FitRows, Passes
 from evenkeel.models.ensemble import TreeEnsemble
 from evenkeel.models.trees import Node
@@ -101,40 +101,45 @@ class Booster:
     def fit_together(team: Sequence["Booster"], examples: DataFrame, sets: Sequence[TrainingSet]) -> list[list[Model]]:
         """``fit`` for boosters with equal ``max_bins``, for which the rows are binned, shuffled and stored once.
 
-        They run side by side, so that one's pass keeps the executors busy while another chooses its splits.
+        They grow their trees in step, so that every pass over the rows serves all of them.
         """
         if len({booster.max_bins for booster in team}) != 1:
             raise ValueError("Only boosters with equal max_bins can share their bins.")
         spark = examples.sparkSession
-        binnings = Binning.fit_subsets(examples, [item.training.condition for item in sets], team[0].max_bins)
+        binnings, fits = run_concurrently(
+            spark,
+            lambda: Binning.fit_subsets(examples, [item.training.condition for item in sets], team[0].max_bins),
+            lambda: map_concurrently(spark, lambda item: [booster._rows_of(examples, item) for booster in team], sets),
+        )
+        with BlockTable(examples, binnings, fits) as table, Passes(table) as passes:
+            models = Booster._boost(team, passes, binnings, fits)
+        return [[models[subset, learner] for subset in range(len(sets))] for learner in range(len(team))]
 
-        def rows_for(booster: Booster) -> list[FitRows]:
-            return map_concurrently(spark, lambda item: booster._rows_of(examples, item), sets)
-
-        def boost(learner: int) -> list[Model]:
-            with Passes(table, learner) as passes:
-                return team[learner]._boost(passes, binnings, table.fits[learner])
-
-        with BlockTable(examples, binnings, map_concurrently(spark, rows_for, team)) as table:
-            return map_concurrently(spark, boost, range(len(team)))
-
-    def _boost(self, passes: Passes, binnings: Sequence[Binning], fits: Sequence[FitRows]) -> list[Model]:
-        n_classes, layout = len(fits[0].class_totals), binnings[0]
-        grower = Grower(layout, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
+    @staticmethod
+    def _boost(
+        team: Sequence["Booster"], passes: Passes, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]
+    ) -> dict[Fit, Model]:
+        rows = {(subset, learner): own for subset, views in enumerate(fits) for learner, own in enumerate(views)}
+        n_classes, layout = len(fits[0][0].class_totals), binnings[0]
+        growers = [booster._grower(layout, n_classes) for booster in team]
         # The starting margin of a class is kept as a tree with a single leaf.
-        trees = [[[Node(fit.n_training, margin)] for margin in fit.initial_margins.tolist()] for fit in fits]
-        histories: list[list[Losses]] = [[] for _ in fits]
-        root_sums = dict(enumerate(passes.sum_roots_and_losses(range(len(fits)), n_classes)[0]))
-        while root_sums := {fit: sums for fit, sums in root_sums.items() if self._goes_on(histories[fit])}:
-            grown = grower.grow(root_sums, passes.sum_gradients)
-            passes.apply_trees({fit: [list(grower.leaves(root)) for root in roots] for fit, roots in grown.items()})
-            for fit, sums, losses in zip(grown, *passes.sum_roots_and_losses(list(grown), n_classes)):
+        trees = {fit: [[Node(own.n_training, x)] for x in own.initial_margins.tolist()] for fit, own in rows.items()}
+        histories: dict[Fit, list[Losses]] = {fit: [] for fit in rows}
+        root_sums = dict(zip(rows, passes.sum_roots_and_losses(list(rows), n_classes)[0]))
+        while root_sums := {fit: sums for fit, sums in root_sums.items() if team[fit[1]]._goes_on(histories[fit])}:
+            leaves = {}
+            for (subset, learner), roots in grow_trees(growers, root_sums, passes.sum_gradients).items():
+                leaves[subset, learner] = [list(growers[learner].leaves(root)) for root in roots]
+                for class_trees, root in zip(trees[subset, learner], roots):
+                    class_trees.append(growers[learner].as_tree(root, binnings[subset]))
+            passes.apply_trees(leaves)
+            for fit, sums, losses in zip(leaves, *passes.sum_roots_and_losses(list(leaves), n_classes)):
                 root_sums[fit] = sums
                 histories[fit].append(Losses.from_sums(*losses.tolist()))
-                for class_trees, root in zip(trees[fit], grown[fit]):
-                    class_trees.append(grower.as_tree(root, binnings[fit]))
-        n_features = len(layout.digits)
-        return [BoostedModel(TreeEnsemble(own, n_features), history) for own, history in zip(trees, histories)]
+        return {fit: BoostedModel(TreeEnsemble(trees[fit], len(layout.digits)), histories[fit]) for fit in rows}
+
+    def _grower(self, layout: Binning, n_classes: int) -> Grower:
+        return Grower(layout, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
 
     def _goes_on(self, history: Sequence[Losses]) -> bool:
         has_stalled = self.early_stopping is not None and self.early_stopping.has_stalled(history)
@@ -152,7 +157,8 @@ class Booster:
         weights[[TRAINING, STOPPING]] = training.weights
         if watched:
             use, weights[WATCHED] = use.when(watched.condition, WATCHED), watched.weights
-        return FitRows(use.otherwise(UNUSED), weights, training.n_rows, np.array(training.class_totals))
+        n_used = training.n_rows + (watched.n_rows if watched else 0)
+        return FitRows(use.otherwise(UNUSED), weights, training.n_rows, n_used, np.array(training.class_totals))
 
 
 def histogram_booster(seed: int = SEED) -> Booster:

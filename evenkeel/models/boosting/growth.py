@@ -10,20 +10,21 @@ import heapq
 import itertools
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from evenkeel.models.binning import Binning
-from evenkeel.models.boosting.blocks import COUNT, CURVATURE, GRADIENT, Path
+from evenkeel.models.boosting.blocks import COUNT, CURVATURE, GRADIENT, Fit, Path
 from evenkeel.models.trees import Node
 
 # Gains this small are arithmetic noise.
 MIN_GAIN = 1e-10
 # Splits are searched for this many nodes at a time, which keeps the arrays in the processor's cache.
 _SEARCH_BATCH = 32
-# Learners take turns at searching. Interleaved, they would mostly pass the interpreter lock to and fro.
+# Experiments take turns at searching. Interleaved, they would mostly pass the interpreter lock to and fro.
 _search_turn = threading.Lock()
 
 
@@ -59,7 +60,7 @@ class Bud:
 
 
 class Grower:
-    """Grows one tree for each class of each fit. All the fits have bins with the layout of ``binning``."""
+    """Chooses the splits of one learner's trees. All its fits have bins with the layout of ``binning``."""
 
     def __init__(self, binning: Binning, limits: TreeLimits, rate: float, curvature_scale: float):
         self._binning = binning
@@ -69,28 +70,11 @@ class Grower:
         self._penalty = limits.l2_penalty / curvature_scale
         self._min_curvature = limits.min_leaf_curvature / curvature_scale
 
-    def grow(
-        self, root_sums: Mapping[int, np.ndarray], measure: Callable[[Sequence[tuple[int, int, Path]]], np.ndarray]
-    ) -> dict[int, list[Bud]]:
-        """From each fit's sums at the roots to its finished trees. ``measure`` makes one pass over the rows."""
-        roots = {
-            fit: [Bud((), 0, *sums[:, -1].tolist(), sums) for sums in by_class] for fit, by_class in root_sums.items()
-        }
-        growing = [(fit, code) for fit, trees in roots.items() for code in range(len(trees))]
-        measured = [roots[fit][code] for fit, code in growing]
-        while True:
-            with _search_turn:
-                for batch in itertools.batched(filter(self._may_split, measured), _SEARCH_BATCH):
-                    self._find_splits(batch)
-            parents = [(fit, code, bud) for fit, code in growing for bud in self._unexplored(roots[fit][code])]
-            if not parents:
-                return {fit: [self._pruned(root) for root in trees] for fit, trees in roots.items()}
-            sums = measure([(fit, code, _by_size(parent)[0].path) for fit, code, parent in parents])
-            for (_, _, parent), smaller_sums in zip(parents, sums):
-                smaller, larger = _by_size(parent)
-                smaller.sums, larger.sums, parent.sums = smaller_sums, parent.sums - smaller_sums, None
-            growing = sorted({(fit, code) for fit, code, _ in parents})
-            measured = [child for _, _, parent in parents for child in parent.children]
+    def split(self, measured: Iterable[Bud]) -> None:
+        """Give each of these nodes the children of its best split, if it has one."""
+        with _search_turn:
+            for batch in itertools.batched(filter(self._may_split, measured), _SEARCH_BATCH):
+                self._find_splits(batch)
 
     def leaves(self, bud: Bud) -> Iterator[tuple[Path, float]]:
         """The path and the value of every leaf of a finished tree."""
@@ -130,14 +114,15 @@ class Grower:
                 heapq.heappush(queue, (-child.gain, next(arrival), child))
         return chosen
 
-    def _unexplored(self, root: Bud) -> list[Bud]:
+    def unexplored(self, root: Bud) -> list[Bud]:
         """The chosen splits whose children are unmeasured and could still be split themselves."""
         chosen = self._best_first(root)
         if len(chosen) + 1 == self._limits.max_leaves:
             del chosen[-1:]
         return [bud for bud in chosen if bud.sums is not None and any(map(self._may_split, bud.children))]
 
-    def _pruned(self, root: Bud) -> Bud:
+    def pruned(self, root: Bud) -> Bud:
+        """The tree without the splits that best-first growth does not choose."""
         chosen = set(self._best_first(root))
         for bud in {root, *itertools.chain(*(bud.children for bud in chosen))} - chosen:
             bud.children = None
@@ -178,6 +163,33 @@ class Grower:
         return np.where(allowed, separation - extra_penalty, 0.0)
 
 
+def grow_trees(
+    growers: Sequence[Grower],
+    root_sums: Mapping[Fit, np.ndarray],
+    measure: Callable[[Sequence[tuple[Fit, int, Path]]], Sequence[np.ndarray]],
+) -> dict[Fit, list[Bud]]:
+    """From each fit's sums at the roots to its finished trees, with one grower per learner.
+
+    ``measure`` makes one pass over the rows, which serves every tree that is still growing.
+    """
+    roots = {fit: [Bud((), 0, *sums[:, -1].tolist(), sums) for sums in own] for fit, own in root_sums.items()}
+    measured = {(fit, code): [root] for fit, trees in roots.items() for code, root in enumerate(trees)}
+    while True:
+        parents = []
+        for learner, grower in enumerate(growers):
+            trees = [(fit, code) for fit, code in measured if fit[1] == learner]
+            grower.split(bud for tree in trees for bud in measured[tree])
+            parents += [(fit, code, bud) for fit, code in trees for bud in grower.unexplored(roots[fit][code])]
+        if not parents:
+            return {fit: [growers[fit[1]].pruned(root) for root in trees] for fit, trees in roots.items()}
+        sums = measure([(fit, code, _by_size(parent)[0].path) for fit, code, parent in parents])
+        measured = defaultdict(list)
+        for (fit, code, parent), smaller_sums in zip(parents, sums):
+            smaller, larger = _by_size(parent)
+            smaller.sums, larger.sums, parent.sums = smaller_sums, parent.sums - smaller_sums, None
+            measured[fit, code] += parent.children
+
+
 def _leaves_room(part: np.ndarray, whole: np.ndarray, minimum: float) -> np.ndarray:
     return (part >= minimum) & (part <= whole - minimum)
 

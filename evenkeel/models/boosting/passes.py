@@ -2,28 +2,46 @@
 
 This is the library's one use of RDDs. Training makes a thousand passes or more over the same opaque
 blocks, which Catalyst could not optimise but would have to plan every time.
+
+One pass serves all learners and training sets. A partition holds many rows of few sets rather than a few rows of
+each, because a task sends back sums for every node of the sets that it holds, however few their rows.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, CPickleSerializer, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR
 from evenkeel.models.binning import Binning
-from evenkeel.models.boosting.blocks import Block, Leaves, Path, States, apply_trees, sum_gradients, sum_losses
+from evenkeel.models.boosting.blocks import (
+    UNUSED,
+    Block,
+    Fit,
+    Leaves,
+    Path,
+    States,
+    apply_trees,
+    sum_gradients,
+    sum_losses,
+)
 from evenkeel.storage import discard_checkpoint, shared_folder
 
-# Summed gradients and summed losses. Wide sums are complex: the sum as a double, and what that is short by.
-Sums = tuple[np.ndarray, np.ndarray]
+# By training set: summed gradients and summed losses.
+# Wide sums are complex: the sum as a double, and what that is short by.
+Sums = dict[int, tuple[np.ndarray, np.ndarray]]
+# By training set: the nodes to measure, as (learner, class code, path), and the learners whose losses are wanted.
+Request = Mapping[int, tuple[list[tuple[int, int, Path]], list[int]]]
 
 # A task works through its partition one block at a time. Neither grows with the table.
 BLOCK_BYTES = 16 * 2**20
@@ -43,11 +61,15 @@ _STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 @dataclass(frozen=True, eq=False)
 class FitRows:
-    """How one fit sees the examples: each one's ``use``, and ``weights`` by use and class."""
+    """How one fit sees the examples: each one's ``use``, and ``weights`` by use and class.
+
+    All learners of a training set use the same ``n_used`` rows, though perhaps for different things.
+    """
 
     use: Column
     weights: np.ndarray
     n_training: int
+    n_used: int
     class_totals: np.ndarray
 
     @property
@@ -67,7 +89,7 @@ class FitRows:
 class BlockTable:
     """The binned rows, stored once for all iterations of all learners. Use it as a context manager.
 
-    There is one binning per training set, and ``fits`` has each learner's view of each of those sets.
+    There is one binning per training set, and ``fits`` has, by set and learner, how that set's rows are used.
     """
 
     def __init__(self, examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]):
@@ -90,16 +112,16 @@ class BlockTable:
 
 
 class Passes:
-    """One learner's current class probabilities beside the blocks of a table. Use it as a context manager."""
+    """Every fit's current class probabilities beside the blocks of a table. Use it as a context manager."""
 
-    def __init__(self, table: BlockTable, learner: int):
-        self._spark, self._blocks, fits = table.spark, table.blocks, table.fits[learner]
-        self._advance_to(_first_states(table.blocks, learner, fits))
+    def __init__(self, table: BlockTable):
+        self._spark, self._blocks = table.spark, table.blocks
+        self._advance_to(_first_states(table.blocks, table.fits))
         self._n_partitions = self._blocks.getNumPartitions()
         self._checkpointed = self._states
         self._superseded: RDD | None = None
         self._n_updates = 0
-        self._wide = any(fit.class_totals.sum() / fit.resolution > 2**51 for fit in fits)
+        self._wide = any(fit.class_totals.sum() / fit.resolution > 2**51 for own in table.fits for fit in own)
         self._measure_blocks, self._apply_trees = _PickledOnce(_measure_blocks), _PickledOnce(apply_trees)
 
     def __enter__(self) -> "Passes":
@@ -110,20 +132,21 @@ class Passes:
         self._states.unpersist()
         discard_checkpoint(self._spark, self._checkpointed)
 
-    def sum_gradients(self, nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
-        """One job: ``blocks.sum_gradients`` over all the rows."""
+    def sum_gradients(self, nodes: Sequence[tuple[Fit, int, Path]]) -> list[np.ndarray]:
+        """One job: ``blocks.sum_gradients`` over all the rows, for each (fit, class code, path)."""
         return self._measure(nodes, fits=[])[0]
 
-    def sum_roots_and_losses(self, fits: Sequence[int], n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    def sum_roots_and_losses(self, fits: Sequence[Fit], n_classes: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """One job: per fit, the sums at every class's root, and ``blocks.sum_losses``."""
-        roots = [(fit, code, ()) for fit in fits for code in range(n_classes)]
-        sums, losses = self._measure(roots, fits)
-        return sums.reshape(len(fits), n_classes, *sums.shape[1:]), losses
+        sums, losses = self._measure([(fit, code, ()) for fit in fits for code in range(n_classes)], fits)
+        return np.reshape(sums, (len(fits), n_classes, *sums[0].shape)), losses
 
-    def apply_trees(self, leaves: Leaves) -> None:
+    def apply_trees(self, leaves: Mapping[Fit, Leaves]) -> None:
         """``blocks.apply_trees`` on all the rows. The next pass does the work on its way."""
-        self._superseded, apply = self._states, self._apply_trees
-        self._advance_to(self._pairs.map(lambda pair: apply(*pair, leaves)))
+        self._superseded, apply, by_subset = self._states, self._apply_trees, defaultdict(dict)
+        for (subset, learner), trees in leaves.items():
+            by_subset[subset][learner] = trees
+        self._advance_to(self._pairs.map(lambda pair: apply(*pair, by_subset[pair[0]["subset"]])))
         self._n_updates += 1
         if self._n_updates % CHECKPOINT_INTERVAL == 0:
             self._states.checkpoint()
@@ -132,18 +155,26 @@ class Passes:
         self._states = _unbatched(states).persist(_STORAGE)
         self._pairs = self._blocks.zip(self._states)
 
-    def _measure(self, nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int]) -> Sums:
-        measure, wide = self._measure_blocks, self._wide
-        partial_sums = self._pairs.mapPartitions(lambda pairs: measure(pairs, nodes, fits, wide))
+    def _measure(self, nodes: Sequence[tuple[Fit, int, Path]], fits: Sequence[Fit]) -> tuple[list, list]:
+        """The sums of each of the ``nodes`` and the losses of each of the ``fits``."""
+        measure, wide, request = self._measure_blocks, self._wide, {}
+        for (subset, learner), code, path in nodes:
+            request.setdefault(subset, ([], []))[0].append((learner, code, path))
+        for subset, learner in fits:
+            request[subset][1].append(learner)
+        partial_sums = self._pairs.mapPartitions(lambda pairs: measure(pairs, request, wide))
         if self._n_partitions <= MERGE_FAN_IN:
-            gradients, losses = reduce(_add, map(_expanded, partial_sums.collect()))
+            totals = reduce(_add, map(_expanded, partial_sums.collect()))
         else:
             depth = math.ceil(math.log(self._n_partitions, MERGE_FAN_IN))
-            gradients, losses = partial_sums.map(_expanded).treeReduce(_add, depth)
+            totals = partial_sums.map(_expanded).treeReduce(_add, depth)
         self._release_superseded()
-        if wide:
-            gradients, losses = gradients.real + gradients.imag, losses.real + losses.imag
-        return gradients.reshape(len(gradients), len(nodes), -1).swapaxes(0, 1), losses
+        by_node, by_fit = {}, {}
+        for subset, sums in totals.items():
+            gradients, losses = (part.real + part.imag if wide else part for part in sums)
+            by_node[subset] = iter(gradients.reshape(len(gradients), len(request[subset][0]), -1).swapaxes(0, 1))
+            by_fit[subset] = iter(losses)
+        return [next(by_node[subset]) for (subset, _), _, _ in nodes], [next(by_fit[subset]) for subset, _ in fits]
 
     def _release_superseded(self) -> None:
         if self._superseded is None:
@@ -165,28 +196,30 @@ class _PickledOnce:
         return pickle.loads, (self._pickled,)
 
 
-def _measure_blocks(
-    pairs: Iterator[tuple["Block", "States"]], nodes: Sequence[tuple[int, int, Path]], fits: Sequence[int], wide: bool
-) -> list:
-    """A partition's sums. They repeat over empty bins, of which small nodes have many, so runs are sent once."""
-    by_block = ((sum_gradients(*pair, nodes).reshape(3, -1), sum_losses(*pair, fits)) for pair in pairs)
-    if wide:
-        by_block = ((gradients + 0j, losses + 0j) for gradients, losses in by_block)
-    if (first := next(by_block, None)) is None:
-        return []
-    gradients, losses = reduce(_add, by_block, first)
+def _measure_blocks(pairs: Iterator[tuple["Block", "States"]], request: "Request", wide: bool) -> list[dict]:
+    """A partition's ``Sums``, compressed, for those of its training sets that are asked about."""
+    totals = {}
+    for block, states in pairs:
+        if (subset := block["subset"]) in request:
+            nodes, learners = request[subset]
+            sums = sum_gradients(block, states, nodes).reshape(3, -1), sum_losses(block, states, learners)
+            totals = _add(totals, {subset: tuple(part + 0j if wide else part for part in sums)})
+    return [{subset: (*_runs(gradients), losses) for subset, (gradients, losses) in totals.items()}]
+
+
+def _runs(gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums repeat over empty bins, of which small nodes have many, so each run is sent once with its length."""
     starts = np.append(0, (gradients[:, 1:] != gradients[:, :-1]).any(axis=0).nonzero()[0] + 1)
-    run_lengths = np.diff(starts, append=gradients.shape[1]).astype(np.int32)
-    return [(gradients.take(starts, axis=1), run_lengths, losses)]
+    return gradients.take(starts, axis=1), np.diff(starts, append=gradients.shape[1]).astype(np.int32)
 
 
-def _expanded(measured: tuple) -> Sums:
-    runs, run_lengths, losses = measured
-    return runs.repeat(run_lengths, axis=1), losses
+def _expanded(measured: dict) -> "Sums":
+    return {subset: (runs.repeat(lengths, axis=1), losses) for subset, (runs, lengths, losses) in measured.items()}
 
 
-def _add(some: Sums, others: Sums) -> Sums:
-    return _exact_sum(some[0], others[0]), _exact_sum(some[1], others[1])
+def _add(some: "Sums", others: "Sums") -> "Sums":
+    in_both = {subset: tuple(map(_exact_sum, some[subset], others[subset])) for subset in some.keys() & others.keys()}
+    return some | others | in_both
 
 
 def _exact_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -203,18 +236,17 @@ def _unbatched(records: RDD) -> RDD:
     return records._reserialize(CPickleSerializer())
 
 
-def _first_states(blocks: RDD, learner: int, fits: Sequence[FitRows]) -> RDD:
-    starts = [(fit.weights, fit.resolution, fit.initial_margins) for fit in fits]
+def _first_states(blocks: RDD, fits: Sequence[Sequence[FitRows]]) -> RDD:
+    starts = [[(fit.weights, fit.resolution, fit.initial_margins) for fit in own] for own in fits]
 
     def states_of(block: "Block") -> "States":
         return {
-            fit: dict(
-                learner=learner,
+            learner: dict(
                 weights=weights,
                 resolution=resolution,
                 log_probabilities=np.repeat(margins[:, None], len(block["labels"]), axis=1),
             )
-            for fit, (weights, resolution, margins) in enumerate(starts)
+            for learner, (weights, resolution, margins) in enumerate(starts[block["subset"]])
         }
 
     return blocks.map(states_of)
@@ -222,36 +254,48 @@ def _first_states(blocks: RDD, learner: int, fits: Sequence[FitRows]) -> RDD:
 
 def _as_blocks(examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]) -> RDD:
     """Bin the rows, deal them evenly to partitions of bounded size, and cut each into blocks."""
-    n_bytes, digits = binnings[0].n_bytes, [tuple(digit) for digit in binnings[0].digits]
-    learners, sets = range(len(fits)), range(len(binnings))
-    # A pass reads a block together with the states of one learner.
-    row_bytes = len(sets) * (n_bytes + len(learners) + fits[0][0].initial_margins.nbytes)
-
-    def by_byte(bins: pa.ChunkedArray) -> np.ndarray:
-        packed = bins.combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
-        return np.frombuffer(packed, np.uint8, len(bins) * n_bytes).reshape(-1, n_bytes).T.copy()
+    n_bytes, digits, n_learners = binnings[0].n_bytes, [tuple(digit) for digit in binnings[0].digits], len(fits[0])
+    # A pass reads a block together with the states of all learners.
+    row_bytes = n_bytes + n_learners * (1 + fits[0][0].initial_margins.nbytes)
 
     def block_of(rows: pa.Table) -> "Block":
+        packed = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
         return Block(
+            subset=rows["subset"][0].as_py(),
             digits=digits,
             labels=rows["label"].to_numpy(),
-            bins=[by_byte(rows[f"bins_{fit}"]) for fit in sets],
-            uses=[[rows[f"use_{learner}_{fit}"].to_numpy() for fit in sets] for learner in learners],
+            bins=np.frombuffer(packed, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy(),
+            uses=[rows[f"use_{learner}"].to_numpy() for learner in range(n_learners)],
         )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             n_more = max(BLOCK_BYTES // (len(first) * row_bytes) - 1, 0)
             rows = pa.Table.from_batches([first, *islice(batches, n_more)])
-            yield pa.record_batch({"block": [pickle.dumps(block_of(rows))]})
-
-    binned = examples.select(
-        *[binnings[fit].pack(F.col("features")).alias(f"bins_{fit}") for fit in sets],
-        F.col("label").cast("smallint"),
-        *[fits[learner][fit].use.cast("tinyint").alias(f"use_{learner}_{fit}") for learner in learners for fit in sets],
-    )
-    n_rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+            for subset in rows["subset"].unique():
+                block = block_of(rows.filter(pc.equal(rows["subset"], subset)))
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    n_rows, cores = sum(own[0].n_used for own in fits), examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(n_rows * row_bytes / MAX_PARTITION_BYTES / cores)
-    n_partitions = waves * cores if waves > 1 else max(2, min(cores, n_rows * len(sets) // MIN_TASK_ROWS))
-    blocks = binned.repartition(n_partitions).mapInArrow(assemble, "block binary")
+    n_partitions = waves * cores if waves > 1 else max(2, min(cores, n_rows * n_learners // MIN_TASK_ROWS))
+    blocks = _dealt_rows(examples, binnings, fits, n_partitions).mapInArrow(assemble, "block binary")
     return blocks.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _dealt_rows(
+    examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]], n_partitions: int
+) -> DataFrame:
+    """Each row once for every ``subset`` that uses it, with each subset in a stretch of neighbouring partitions."""
+
+    def view(subset: int) -> Column:
+        uses = (fit.use.cast("tinyint").alias(f"use_{learner}") for learner, fit in enumerate(fits[subset]))
+        return F.struct(binnings[subset].pack(F.col("features")).alias("bins"), *uses)
+
+    binned = examples.select(F.col("label").cast("smallint"), F.array(*map(view, range(len(fits)))).alias("views"))
+    # Unlike a hash, dealing in turn spreads repeated rows too, and Spark repeats it exactly after a failure.
+    dealt = binned.repartition(n_partitions).withColumn("share", F.spark_partition_id())
+    rows = dealt.select("label", "share", F.posexplode("views").alias("subset", "view"))
+    rows = rows.select("label", "share", "subset", "view.*").where(F.col("use_0") != UNUSED)
+    place = F.floor((F.col("subset") * n_partitions + F.col("share")) / len(fits)).cast("int")
+    return rows.repartitionById(n_partitions, place) if len(fits) > 1 else rows

@@ -109,6 +109,36 @@ def test_boosters_that_share_their_blocks_learn_what_each_would_alone(machines,
     assert as_blocks.call_count == 1
 
 
+def test_boosters_that_grow_alike_need_no_more_passes_than_one(machines, monkeypatch):
+    sum_gradients, n_nodes = passes.Passes.sum_gradients, []
+
+    def counting(table, nodes):
+        n_nodes.append(len(nodes))
+        return sum_gradients(table, nodes)
+
+    monkeypatch.setattr(passes.Passes, "sum_gradients", counting)
+    train(machines)
+    alone = n_nodes.copy()
+    train_classifiers(machines, PLANT_ROLES, RECIPE, {"one": QUICK, "other": QUICK}, balanced)
+    assert n_nodes[len(alone) :] == [2 * n for n in alone]
+
+
+def test_a_partition_holds_the_training_rows_of_few_folds(machines, monkeypatch):
+    first_states, held = passes._first_states, []
+
+    def recording(blocks, fits):
+        held.extend(blocks.map(lambda block: (block["subset"], len(block["labels"]))).glom().collect())
+        return first_states(blocks, fits)
+
+    monkeypatch.setattr(passes, "_first_states", recording)
+    monkeypatch.setattr(passes, "MAX_PARTITION_BYTES", 8000)
+    monkeypatch.setattr(passes, "MIN_TASK_ROWS", 100)
+    with FoldedRecords.of(machines, PLANT_ROLES, KFold("serial", "state", n_folds=4)) as folded:
+        cross_validate(folded, Experiment(RECIPE, {"quick": replace(QUICK, n_iterations=1)}))
+    assert all(1 <= len(blocks) <= 2 for blocks in held)
+    assert np.bincount(*zip(*(block for blocks in held for block in blocks))).tolist() == [450] * 4
+
+
 def test_covers_count_the_training_rows(classifier):
     for trees in classifier.model.ensemble.trees_by_class:
         for tree in trees[1:]:
