@@ -54,30 +54,50 @@ def discard_checkpoint(spark: SparkSession, blocks: RDD) -> None:
         system.delete(path, True)
 
 
-def write_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(table: DataFrame, path: str, partition_by: str | None = None, **options) -> DataFrame:
     """Write a new Parquet table and return it as read back, which also cuts its lineage."""
-    table.write.parquet(path, partitionBy=partition_by)
+    table.write.options(**options).parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(column, table.columns))
 
 
-class _ScratchTable:
-    """Only the end of a ``with`` block removes the folder; garbage collection, which a table may outlive, does not."""
+class ScratchFolders:
+    """New folders in the shared one, which are removed when the ``with`` block ends.
 
+    Garbage collection, which a table may outlive, removes nothing.
+    """
+
+    def __init__(self):
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def new(self, spark: SparkSession, purpose: str = "scratch") -> str:
+        self._made.append((spark, folder := fresh_folder(spark, purpose)))
+        return folder
+
+    def keep(self, table: DataFrame, partition_by: str | None = None, **options) -> DataFrame:
+        """``table`` as stored in a new folder."""
+        return write_table(table, self.new(table.sparkSession), partition_by, **options)
+
+    def __enter__(self) -> "ScratchFolders":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._made:
+            system, path = _locate(*self._made.pop())
+            system.delete(path, True)
+
+
+class _ScratchTable(ScratchFolders):
     def __init__(self, table: DataFrame, partition_by: str | None):
+        super().__init__()
         self._table, self._partition_by = table, partition_by
-        self._own_folder = fresh_folder(table.sparkSession, "scratch")
 
     def __enter__(self) -> DataFrame:
         try:
-            return write_table(self._table, self._own_folder, self._partition_by)
+            return self.keep(self._table, self._partition_by)
         except BaseException:
             self.__exit__()
             raise
 
-    def __exit__(self, *_) -> None:
-        system, path = _locate(self._table.sparkSession, self._own_folder)
-        system.delete(path, True)
-
 
 def scratch_table(table: DataFrame, partition_by: str | None = None) -> AbstractContextManager[DataFrame]:
     """``table`` as stored in a new folder of its own, which is removed after the ``with`` block."""
