@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -98,14 +98,17 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def map_batches(table: DataFrame, step: Step, returns: str) -> DataFrame:
-    """``mapInArrow`` that keeps its worker small.
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches in bytes, unless they are already. Jobs call this; no operator does.
 
     Spark's 10,000 rows a batch are tens of megabytes of documents, held several times outside the executor's heap.
-    So a session that has no limit in bytes gets one here.
     """
-    if table.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        table.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(table: DataFrame, step: Step, returns: str) -> DataFrame:
+    """``mapInArrow`` that leaves its worker small."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from step(batches)

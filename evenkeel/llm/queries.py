@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.execution import small_table
+from evenkeel.llm.batches import limit_batch_bytes
+from evenkeel.llm.byte_pairs import BytePairs
+from evenkeel.llm.collocations import top_collocations
 from evenkeel.llm.html_text import main_text
 from evenkeel.llm.jaccard_join import JaccardJoin
 from evenkeel.llm.packing import pack_documents, pieces_of
@@ -33,6 +36,8 @@ SEQUENCE_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Every job here starts with this, so it is also where the session's batches are limited."""
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -116,3 +121,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = shared_out(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     texts = pages.select("page_id", "url", main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-pair ids, with a digest of the ids and one of the text that they decode to."""
+    pairs = BytePairs(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    documents = shared_out(ids_and_texts(read_table(spark, folder, "documents")))
+    return documents.select("doc_id", pairs.round_trip(F.col("text")).alias("coded")).select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def leading_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to five words, of those that occur 100 times or more."""
+    return top_collocations(read_table(spark, folder, "documents"))

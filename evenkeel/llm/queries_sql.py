@@ -1,4 +1,4 @@
-"""What four of the corpus queries return, stated plainly in DuckDB's SQL. They suit small tables only."""
+"""What five of the corpus queries return, stated plainly in DuckDB's SQL. They suit small tables only."""
 
 URL_VERDICTS = r"""
 WITH rules(host, path, verdict) AS (
@@ -85,3 +85,39 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
 """
+
+LEADING_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(
+                     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, words[place : place + size - 1] AS words, count(*) AS f
+    FROM (SELECT lang, words, generate_subscripts(words, 1) AS place FROM pieces), range(1, 6) sizes(size)
+    WHERE place + size - 1 <= len(words)
+    GROUP BY ALL
+    HAVING f >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+           (1000 * c.f::HUGEINT * n // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    JOIN totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+WHERE NOT EXISTS (
+    FROM scored longer
+    WHERE longer.lang = scored.lang AND longer.phrase <> scored.phrase AND longer.a >= scored.a
+      AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

@@ -1,19 +1,22 @@
 """Ways to size work and to bring narrow results to wide rows while moving few of those rows."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.storage import fresh_folder, scratch_table, write_table
+from evenkeel.storage import ScratchFolders, fresh_folder, write_table
 
 MIN_TASK_BYTES = 1 << 20
 MAX_FILTER_WORDS = 1 << 21
 # What Spark takes for the size of a source that it cannot measure.
 UNKNOWN_BYTES = (1 << 63) - 1
 
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
+
+_result_owner: ContextVar[ScratchFolders | None] = ContextVar("result_owner", default=None)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -46,16 +49,33 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove, at the end of the block, whatever operators have stored in it. Write all output inside the block."""
+    with ScratchFolders() as folders:
+        outer = _result_owner.set(folders)
+        try:
+            yield
+        finally:
+            _result_owner.reset(outer)
+
+
+def result_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for what outlives the call that made it. It stays, except inside ``temporary_results``."""
+    owner = _result_owner.get()
+    return owner.new(spark, purpose) if owner else fresh_folder(spark, purpose)
+
+
 def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """``table`` as written to a new folder in the shared one, for results that outlive the call that made them."""
-    return write_table(table, fresh_folder(table.sparkSession, purpose))
+    """``table`` as written to a new ``result_folder``."""
+    return write_table(table, result_folder(table.sparkSession, purpose))
 
 
 @contextmanager
 def scratch_tables() -> Iterator[Keep]:
     """A function that stores tables in the shared folder until the ``with`` block ends."""
-    with ExitStack() as stack:
-        yield lambda table: stack.enter_context(scratch_table(table))
+    with ScratchFolders() as folders:
+        yield folders.keep
 
 
 def unused_name(table: DataFrame, name: str) -> str:

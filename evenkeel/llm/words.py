@@ -1,10 +1,13 @@
 """The words of a batch of texts and 64-bit hashes of words and word sequences, without a loop over words."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from evenkeel.llm.batches import from_binaries
 
@@ -12,6 +15,11 @@ _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _LONG_WORD_BYTES = 32
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit numbers, one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -34,6 +34,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def ascii_lowered(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
     """A table of ``(doc_id, text)`` rows, with further columns whose names could get in an operator's way."""
     return with_clashing_columns(small_table(spark, rows, "doc_id long, text string").repartition(partitions))

@@ -1,5 +1,6 @@
 """The ready-made queries on the generated tables."""
 
+import hashlib
 import html
 import re
 import zlib
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from evenkeel.llm import queries, queries_sql
 from evenkeel.llm.tokens import tokenizer_file
+from tests.llm.test_byte_pairs import library_encoding
 from tests.support import assert_matches_sql, balanced_accuracy, rows_of
 
 
@@ -29,7 +31,7 @@ def checksum(ids: list[int]) -> int:
     return zlib.crc32(b"".join(number.to_bytes(4, "little") for number in ids))
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "nearest_embeddings", "repeated_passages", "near_duplicate_classes"])
+@pytest.mark.parametrize("name", [name.lower() for name in vars(queries_sql) if name.isupper()])
 def test_against_sql(spark, medium_tables, name):
     assert_matches_sql(getattr(queries, name)(spark, medium_tables), getattr(queries_sql, name.upper()), medium_tables)
 
@@ -79,3 +81,12 @@ def test_page_texts_are_the_articles(spark, medium_tables):
     for page_id, _, text, n_chars in rows:
         article = re.search("<article>(.*)</article>", pages[page_id], re.DOTALL)[1]
         assert text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) and n_chars == len(text)
+
+
+def test_byte_pair_digests_are_those_of_the_library_ids_and_of_the_texts(spark, medium_tables):
+    library, expected = library_encoding(), []
+    for doc_id, text in column_by_id(medium_tables, "documents", "text").items():
+        ids = library.encode_ordinary(text or "")
+        digested = ",".join(map(str, ids)).encode(), library.decode_bytes(ids)
+        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in digested)))
+    assert sorted(rows_of(queries.byte_pair_digests(spark, medium_tables))) == expected
