@@ -11,7 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel import health
-from evenkeel.encoding.recipes import standard_recipes
+from evenkeel.encoding.recipes import standard_recipes, tree_recipe
+from evenkeel.evaluation.combination import combine_predictions
 from evenkeel.health import CSV_LAYOUTS, HEALTH_SCORES, KEY, RATIOS, REVISION, ROLES, TABLE_SCHEMAS
 from evenkeel.models.classifier import Classifier
 from evenkeel.operators.splits import SEED, VALID_SHARE
@@ -20,7 +21,7 @@ from evenkeel.plans import experiments, explanations, holdout, report, submissio
 from evenkeel.plans.loading import line_counts, load_delivery
 from evenkeel.plans.study import Study, run_study
 from evenkeel.session import build_session
-from evenkeel.storage import Versions
+from evenkeel.storage import Versions, write_table
 from evenkeel.streaming import ingest, monitors, scoring
 from evenkeel.streaming.running import Pace, read_landing
 
@@ -102,6 +103,24 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return submission.score_with_saved(records, args.model, f"{folder}/scored")
 
 
+def train_survey(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Health tables: train and save a model on the survey, with wide nominals coded by frequency."""
+    survey, roles = health.read_table(spark, args.input, "health_survey"), health.SURVEY_ROLES
+    recipe = tree_recipe(roles, by_frequency=args.by_frequency)
+    with Versions(spark, args.output).publish() as folder:
+        classifier, split = holdout.train_on_holdout(
+            survey, roles, recipe, submission.FINAL_MODEL, f"{folder}/model", **_holdout(args)
+        )
+        return write_table(classifier.predict(split).drop(*roles.features), f"{folder}/predictions")
+
+
+def combine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Health tables: combine the handed-in models by their mean, by a vote and by stacking."""
+    handed_in = health.read_table(spark, args.input, "outside_predictions")
+    with Versions(spark, args.output).publish() as folder:
+        return combine_predictions(handed_in, health.read_train(spark, args.input), ROLES, f"{folder}/combined")
+
+
 def stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Landing folder of CSV files: append them to typed tables."""
     ingest.ingest_csv(spark, args.input, CSV_LAYOUTS, args.output, Pace(interval=args.every))
@@ -143,6 +162,7 @@ def build_parser() -> argparse.ArgumentParser:
             "choices": ["baselines", "weighted-baselines", "boosters", "boosters-with-ratios"],
             "default": "boosters",
         },
+        "--by-frequency": {"nargs": "+", "default": [health.MEAL], "help": "the nominals to code by frequency"},
         "--adjust-priors": {"action": "store_true", "help": "correct unweighted models for the class shares"},
         "--drop-incomplete": {"action": "store_true", "help": "first drop rows with a missing value"},
         "--drop-repeated": {"action": "store_true", "help": "then drop repeated rows"},
@@ -162,6 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
         explain: [*split, "--ratios"],
         train: [],
         score: ["--model", "--table"],
+        train_survey: [*split, "--by-frequency"],
+        combine: [],
         stream_csv: ["--every"],
         stream_scores: ["--every", "--model"],
         stream_gaps: ["--every"],

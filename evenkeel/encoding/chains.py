@@ -77,7 +77,8 @@ class CodeOrdinals:
 class CodeByFrequency:
     """Replace text by its rank among the training levels, the most frequent first, or by -1.
 
-    This is for nominals with too many levels for one indicator each. Every level keeps a code of its own.
+    This is for nominals with too many levels for one indicator each. Every level keeps a code of its own. The
+    codes travel with the tasks, so that later links can use them; a recipe's ``by_frequency`` keeps them in a table.
     """
 
     def extend(self, entries: Entries, values: DataFrame) -> list[Chained]:

@@ -9,7 +9,8 @@ from itertools import chain, groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.encoding.encoders import Encoder, GapFlag, encoder_from
+from evenkeel.encoding.encoders import Encoder, GapFlag, Unchanged, encoder_from
+from evenkeel.encoding.frequency_codes import FrequencyCodes, code_column
 from evenkeel.encoding.steps import SUBSET, OneHotEncoder, OrdinalEncoder, Passthrough, RobustScaler, Step
 from evenkeel.execution import map_concurrently, small_table
 from evenkeel.functions.columns import column
@@ -24,15 +25,25 @@ class NotFitted(RuntimeError):
 
 @dataclass(frozen=True)
 class Encoding:
-    """What a recipe has learned. Applying it is a projection: it starts no job and shuffles nothing."""
+    """What a recipe has learned. Applying it is a projection, after one join for each table of ``codes``."""
 
     encoders: tuple[Encoder, ...]
     ratios: tuple[Ratio, ...] = ()
-
-    def transform(self, table: DataFrame) -> DataFrame:
-        """Append ``features``, a list of doubles that is laid out as ``columns`` says."""
-        derived = [ratio.name for ratio in self.ratios if ratio.name not in table.columns]
-        return with_ratios(table, self.ratios).withColumn("features", self._features).drop(*derived)
+    codes: tuple[FrequencyCodes, ...] = ()
+
+    def transform(self, table: DataFrame, keep_derived: bool = False) -> DataFrame:
+        """Append ``features``, a list of doubles that is laid out as ``columns`` says, and on request ratios and codes."""
+        extended = with_ratios(table, self.ratios)
+        for codes in self.codes:
+            extended = codes.append_to(extended)
+        derived = [*(ratio.name for ratio in self.ratios), *(code_column(codes.feature) for codes in self.codes)]
+        unwanted = [name for name in derived if not keep_derived and name not in table.columns]
+        return extended.withColumn("features", self._features).drop(*unwanted)
+
+    def begins(self, other: "Encoding") -> bool:
+        """Whether this encoding's feature lists are the first entries of the other's."""
+        same_inputs = set(self.ratios) <= set(other.ratios) and not self.codes
+        return same_inputs and self.encoders == other.encoders[: len(self.encoders)]
 
     def transform_in_place(self, table: DataFrame) -> DataFrame:
         """Replace each feature by its encoded value, and list the plain gap flags in ``missing_flags``."""
@@ -49,7 +60,9 @@ class Encoding:
     def inputs(self) -> list[str]:
         """The columns that a table needs in order to be encoded."""
         sources = {name for ratio in self.ratios for name in (ratio.numerator, ratio.denominator)}
-        return sorted(sources | {item.feature for item in self.encoders} - {ratio.name for ratio in self.ratios})
+        sources |= {codes.feature for codes in self.codes}
+        derived = {ratio.name for ratio in self.ratios} | {code_column(codes.feature) for codes in self.codes}
+        return sorted(sources | {item.feature for item in self.encoders} - derived)
 
     def names(self) -> list[str]:
         """The name of every entry of the feature list. Levels stand in the names unchanged."""
@@ -68,13 +81,18 @@ class Encoding:
 
     def save(self, spark: SparkSession, path: str) -> None:
         encoders = [encoder.state() for encoder in self.encoders]
-        write_json(spark, path, {"encoders": encoders, "ratios": [asdict(ratio) for ratio in self.ratios]})
+        for number, codes in enumerate(self.codes):
+            codes.save(f"{path}.codes/{number}")
+        ratios, coded = [asdict(ratio) for ratio in self.ratios], [codes.feature for codes in self.codes]
+        write_json(spark, path, {"encoders": encoders, "ratios": ratios, "coded": coded})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoding":
         state = read_json(spark, path)
         encoders = tuple(map(encoder_from, state["encoders"]))
-        return cls(encoders, tuple(Ratio(**fields) for fields in state["ratios"]))
+        coded = enumerate(state.get("coded", []))
+        codes = tuple(FrequencyCodes.load(spark, f"{path}.codes/{number}", feature) for number, feature in coded)
+        return cls(encoders, tuple(Ratio(**fields) for fields in state["ratios"]), codes)
 
     @cached_property
     def _features(self) -> Column:
@@ -88,10 +106,14 @@ class Encoding:
 
 @dataclass(frozen=True)
 class Recipe:
-    """Steps whose outputs are set side by side, after ``ratios`` are derived. Other columns are left out."""
+    """Steps whose outputs are set side by side, after ``ratios`` are derived. Other columns are left out.
+
+    Last comes one code for each nominal in ``by_frequency``, which may have any number of levels.
+    """
 
     steps: Sequence[Step]
     ratios: Sequence[Ratio] = ()
+    by_frequency: Sequence[str] = ()
 
     def fit(self, table: DataFrame) -> Encoding:
         """Learn from all rows of ``table``."""
@@ -101,10 +123,13 @@ class Recipe:
         """Learn one encoding from the rows that meet each condition, in passes shared by all of them."""
         rows = numbered_subsets(with_ratios(table, self.ratios), subsets)
         by_step = map_concurrently(table.sparkSession, lambda step: step.fit(rows, len(subsets)), self.steps)
-        return [
-            Encoding(tuple(chain.from_iterable(fitted[number] for fitted in by_step)), tuple(self.ratios))
-            for number in range(len(subsets))
-        ]
+
+        def encoding(number: int) -> Encoding:
+            codes = tuple(FrequencyCodes.fit(table.where(subsets[number]), name) for name in self.by_frequency)
+            coded = (Unchanged(code_column(name)) for name in self.by_frequency)
+            return Encoding(tuple(chain(*(fitted[number] for fitted in by_step), coded)), tuple(self.ratios), codes)
+
+        return map_concurrently(table.sparkSession, encoding, range(len(subsets)))
 
     def transform(self, table: DataFrame) -> DataFrame:
         raise NotFitted("Fit the recipe on training rows first, and transform with the encoding it returns.")
@@ -121,10 +146,14 @@ def baseline_recipe(roles: ColumnRoles, approximate: bool = False) -> Recipe:
     )
 
 
-def tree_recipe(roles: ColumnRoles, ratios: Sequence[Ratio] = ()) -> Recipe:
-    """Encoded text, then the measurements and any ratios with their gaps, for trees to route themselves."""
+def tree_recipe(roles: ColumnRoles, ratios: Sequence[Ratio] = (), by_frequency: Sequence[str] = ()) -> Recipe:
+    """Encoded text, then the measurements and any ratios with their gaps, for trees to route themselves.
+
+    The nominals in ``by_frequency`` have too many levels for one indicator each, and get a single code instead.
+    """
     numbers = [*roles.numeric, *[ratio.name for ratio in ratios]]
-    return Recipe([OrdinalEncoder(roles.ordinal), OneHotEncoder(roles.nominal), Passthrough(numbers)], ratios)
+    narrow = [name for name in roles.nominal if name not in by_frequency]
+    return Recipe([OrdinalEncoder(roles.ordinal), OneHotEncoder(narrow), Passthrough(numbers)], ratios, by_frequency)
 
 
 def standard_recipes(roles: ColumnRoles) -> dict[str, Recipe]:

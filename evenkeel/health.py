@@ -33,6 +33,10 @@ ORDINAL_LEVELS = {
 NOMINALS = ("diet_type", "smoking_alcohol", "gender")
 ROLES = ColumnRoles((KEY, CAMPUS), TARGET, MEASUREMENTS, ORDINAL_LEVELS, NOMINALS)
 
+# The survey has one more measurement, and a nominal whose levels keep growing with the rows.
+MEAL = "usual_meal"
+SURVEY_ROLES = ColumnRoles((KEY,), TARGET, (*MEASUREMENTS, "wrist_temperature"), ORDINAL_LEVELS, (*NOMINALS, MEAL))
+
 # How healthy each class is, for correlating features with the target. This is not class order.
 HEALTH_SCORES = {"unhealthy": 0, "at-risk": 1, "fit": 2}
 
@@ -56,6 +60,7 @@ CSV_LAYOUTS = {
 TABLE_SCHEMAS = {
     "health_train": f"id bigint, campus_id bigint, {_FEATURES}, health_condition string",
     "health_test": f"id bigint, campus_id bigint, {_FEATURES}",
+    "health_survey": f"id bigint, {_FEATURES}, wrist_temperature double, usual_meal string, health_condition string",
     "health_feed": (
         "id bigint, revision int, campus_id bigint, observed_at timestamp_ntz, "
         f"received_at timestamp_ntz, {_FEATURES}"

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.evaluation.combination import combine_predictions
 from evenkeel.functions.coding import swap_rare_classes
 from evenkeel.health import CAMPUS, KEY, ROLES, RUN, TARGET, read_table, read_train
 from evenkeel.operators import comparison, metrics
 from evenkeel.operators.labels import ClassList, count_classes
 from evenkeel.operators.weights import adjust_for_priors
+from evenkeel.storage import fresh_folder
 
 FOLD_METRICS = {metric.name: metric for metric in (metrics.BALANCED_ACCURACY, metrics.MACRO_F1)}
 
@@ -78,6 +80,12 @@ def prior_adjusted_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return adjust_for_priors(_handed_in(spark, folder, "probabilities").distinct(), counts).drop("probabilities")
 
 
+def ensemble_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each experiment's models combined into one prediction per record: by their mean, by a vote and by stacking."""
+    handed_in = _handed_in(spark, folder, "fold", "predicted", "probabilities")
+    return combine_predictions(handed_in, read_train(spark, folder), ROLES, fresh_folder(spark, "combined"))
+
+
 def _handed_in(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "outside_predictions").select(*RUN, KEY, *columns)
 
