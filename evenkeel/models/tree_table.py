@@ -1,9 +1,11 @@
 """A decision tree whose nodes live in a table, so that it may be larger than any one process.
 
-A tree of checked size is sent to the tasks and applied as a map. Rows find the nodes of a larger one by joins.
+A tree of checked size is sent to the tasks and applied as a map. A larger one is cut into branches of that size, and
+only the crown above them is sent. It routes each row to its branch, and one shuffle brings the two together.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,12 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.execution import lookup_join
+from evenkeel.execution import TooManyRows, small_table
 from evenkeel.models.arrays import to_matrix
 from evenkeel.storage import write_table
 
 NODES = "node long, depth int, shares array<double>, position int, cut double"
 MAX_SENT_NODES = 1_000_000
+MAX_CROWN_NODES = 5_000_000
+# A branch is copied for every so many rows that reach it.
+ROWS_PER_COPY = 4_000_000
+
+_LEAF = "node long, depth int, shares array<double>"
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,10 @@ class TableTree:
 
     def transform_with_leaves(self, examples: DataFrame) -> DataFrame:
         """Append ``probabilities``, ``leaf`` and ``leaf_depth``."""
-        placed = examples.withColumn("_last", self._find_leaf("features")) if self._find_leaf else self._join(examples)
+        if self._find_leaf:
+            placed = examples.withColumn("_last", self._find_leaf("features"))
+        else:
+            placed = self._place_by_branch(examples)
         fields = {"probabilities": "shares", "leaf": "node", "leaf_depth": "depth"}
         return placed.withColumns({name: F.col("_last")[field] for name, field in fields.items()}).drop("_last")
 
@@ -48,35 +58,86 @@ class TableTree:
     @cached_property
     def _find_leaf(self) -> Callable[[str], Column] | None:
         """A function from features to their leaf, if the tree is small enough to be sent to every task."""
-        if self.nodes.count() > MAX_SENT_NODES:
-            return None
-        table = self.nodes.toArrow().sort_by("node")
-        nodes, positions, cuts = (table[name].fill_null(-1).to_numpy() for name in ("node", "position", "cut"))
-        left_places = np.searchsorted(nodes, 2 * nodes)
-        outcomes = table.select(["node", "depth", "shares"]).to_struct_array().combine_chunks()
-
-        @F.arrow_udf("node long, depth int, shares array<double>")
-        def find_leaf(features: pa.Array) -> pa.Array:
-            inputs = to_matrix(features, len(features[0]))
-            places, rows = np.zeros(len(inputs), np.int64), np.arange(len(inputs))
-            while len(rows := rows[positions[places[rows]] >= 0]):
-                at = places[rows]
-                places[rows] = left_places[at] + (inputs[rows, positions[at]] > cuts[at])
-            return outcomes.take(places)
-
-        return find_leaf
-
-    def _join(self, examples: DataFrame) -> DataFrame:
-        placed = examples.withColumns({"leaf": F.lit(1).cast("long"), "_last": F.lit(None)})
-        for depth in range(self.nodes.agg(F.max("depth")).first()[0] + 1):
-            placed = _descend(placed, self.nodes.where(F.col("depth") == depth))
-            placed = placed.withColumn("_last", F.coalesce("_at", "_last")).drop("_at")
-        return placed.drop("leaf")
-
-
-def _descend(placed: DataFrame, level: DataFrame) -> DataFrame:
-    """Move the rows that stand at a split of this level to its child. ``_at`` is the node that they met."""
-    met = level.select(F.col("node").alias("leaf"), F.struct("*").alias("_at"))
-    goes_right = F.coalesce(F.get("features", F.col("_at.position")) > F.col("_at.cut"), F.lit(False))
-    child = F.when(F.col("_at.position").isNotNull(), 2 * F.col("leaf") + goes_right.cast("int"))
-    return lookup_join(placed, met, "leaf").withColumn("leaf", F.coalesce(child, "leaf"))
+        return None if self.nodes.count() > MAX_SENT_NODES else F.arrow_udf(_walker(self.nodes.toArrow()), _LEAF)
+
+    @cached_property
+    def _crown(self) -> pa.Table:
+        """The nodes whose subtrees are too large to send, with the roots of the branches below them as leaves."""
+        steps = self.nodes.selectExpr("node", "explode(sequence(0, depth)) AS up")
+        sizes = steps.groupBy(F.expr("shiftright(node, up)").alias("node")).count()
+        large = sizes.where(F.col("count") > MAX_SENT_NODES)
+        inner = self.nodes.join(large, "node", "left_semi").limit(MAX_CROWN_NODES + 1).toArrow()
+        if len(inner) > MAX_CROWN_NODES:
+            raise TooManyRows(f"Expected at most {MAX_CROWN_NODES:,} nodes above the branches, but there are more.")
+        numbers = inner["node"].to_numpy()
+        roots = np.setdiff1d([2 * numbers, 2 * numbers + 1], numbers)
+        return pa.concat_tables([inner, pa.table({"node": roots})], promote_options="default")
+
+    def _place_by_branch(self, examples: DataFrame) -> DataFrame:
+        """Rows are counted by branch first, so that a branch which very many reach is copied to several tasks."""
+        spark, crown = examples.sparkSession, self._crown
+        branch = F.arrow_udf(_walker(crown), _LEAF)("features")["node"].alias("branch")
+        counts = examples.select(branch).groupBy("branch").count().collect()
+        copies = [(root, math.ceil(n_rows / ROWS_PER_COPY)) for root, n_rows in counts]
+        copies = F.broadcast(small_table(spark, copies, "branch long, n_copies int"))
+
+        rows = examples.select(F.struct("*").alias("row"), branch).join(copies, "branch", "left")
+        rows = rows.select("branch", F.pmod(F.spark_partition_id(), "n_copies").alias("copy"), "row")
+        roots = crown["node"].filter(crown["position"].is_null()).to_numpy()
+        nodes = self.nodes.select(F.struct("*").alias("_last"), _root_above(roots).alias("branch"))
+        nodes = nodes.join(copies, "branch").selectExpr("branch", "explode(sequence(0, n_copies - 1)) AS copy", "_last")
+
+        together = nodes.unionByName(rows, allowMissingColumns=True).repartition("branch", "copy")
+        together = together.sortWithinPartitions("branch", "copy", F.col("_last").isNull())
+        result = together.select("row", F.lit(None).cast(f"struct<{_LEAF}>").alias("_last")).schema
+        return together.mapInArrow(_walk_branches, result).select("row.*", "_last")
+
+
+def _walker(table: pa.Table) -> Callable[[pa.Array], pa.Array]:
+    """A function from features to the leaf that they reach from the topmost of these nodes."""
+    table = table.sort_by("node")
+    nodes, positions, cuts = (table[name].fill_null(-1).to_numpy() for name in ("node", "position", "cut"))
+    left_places = np.searchsorted(nodes, 2 * nodes)
+    outcomes = table.select(["node", "depth", "shares"]).to_struct_array().combine_chunks()
+
+    def find_leaf(features: pa.Array) -> pa.Array:
+        inputs = to_matrix(features, len(features[0]))
+        places, rows = np.zeros(len(inputs), np.int64), np.arange(len(inputs))
+        while len(rows := rows[positions[places[rows]] >= 0]):
+            at = places[rows]
+            places[rows] = left_places[at] + (inputs[rows, positions[at]] > cuts[at])
+        return outcomes.take(places)
+
+    return find_leaf
+
+
+def _root_above(roots: np.ndarray) -> Column:
+    """The one of the sorted ``roots`` that a ``node`` lies below, or 0 for a node of the crown."""
+
+    @F.arrow_udf("long")
+    def root_above(nodes: pa.Array) -> pa.Array:
+        reached, going = nodes.to_numpy().copy(), np.arange(len(nodes))
+        while len(going):
+            is_root = roots.take(np.searchsorted(roots, reached[going]), mode="clip") == reached[going]
+            going = going[~is_root & (reached[going] > 0)]
+            reached[going] >>= 1
+        return pa.array(reached)
+
+    return root_above("node")
+
+
+def _walk_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A branch's nodes arrive before its rows. Only they are held, and any number of rows streams past them."""
+    current, nodes, find_leaf = None, [], None
+    for batch in batches:
+        keys = np.column_stack([batch["branch"], batch["copy"], batch["_last"].is_null()])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            *group, are_rows = keys[start].tolist()
+            if group != current:
+                current, nodes, find_leaf = group, [], None
+            if are_rows:
+                rows, find_leaf = batch["row"][start:end], find_leaf or _walker(pa.Table.from_batches(nodes))
+                yield pa.record_batch({"row": rows, "_last": find_leaf(rows.field("features"))})
+            else:
+                nodes.append(pa.RecordBatch.from_struct_array(batch["_last"][start:end]))

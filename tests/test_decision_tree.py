@@ -32,16 +32,31 @@ def test_leaves_and_probabilities_match_an_exhaustive_search(machines, monkeypat
         assert np.allclose(matrix_of(own.probabilities), shares) and set(own.leaf_depth) == {leaf.bit_length() - 1}
 
 
-def test_a_saved_tree_that_is_too_large_to_send_is_joined(spark, machines, tmp_path, monkeypatch):
+def test_a_saved_tree_that_is_too_large_to_send_is_applied_by_branch(spark, machines, tmp_path, monkeypatch):
     classifier = train(machines, DecisionTree(max_depth=3, min_leaf=25))
     expected = classifier.predict_with_leaves(machines).drop(*PLANT_ROLES.features)
     classifier.save(spark, f"{tmp_path}/tree")
     monkeypatch.setattr(tree_table, "MAX_SENT_NODES", 1)
-    monkeypatch.setattr("evenkeel.execution.MAX_BROADCAST_ROWS", 2)
     joined = Classifier.load(spark, f"{tmp_path}/tree").predict_with_leaves(machines)
     assert_same_rows(rows_of(joined.drop(*PLANT_ROLES.features)), rows_of(expected))
 
 
+def test_two_million_nodes_take_one_shuffle_and_a_crowded_branch_is_copied(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tree_table, "ROWS_PER_COPY", 10_000)
+    # A made-up tree that halves the numbers below 2 ** 20 until each has a leaf of its own.
+    nodes = spark.range(1, 2**21).selectExpr("id AS node", "length(bin(id)) - 1 AS depth", "array(double(id)) AS shares")
+    middle = "(node - pow(2, depth) + 0.5) * pow(2, 20 - depth) - 0.5 AS cut"
+    tree = tree_table.TableTree(nodes.selectExpr("*", "if(depth < 20, 0, NULL) AS position", middle))
+    rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN id * 17 WHEN 1 THEN 5 END AS value")
+    scored = tree.transform_with_leaves(rows.withColumn("features", F.array(F.col("value").cast("double"))))
+    scored.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    found = scored.toPandas()
+    assert sorted(found.id) == list(range(60_000)) and set(found.leaf_depth) == {20}
+    assert np.array_equal(found.leaf, found.value.fillna(0) + 2**20)
+    assert np.array_equal(found.leaf, matrix_of(found.probabilities)[:, 0])
+
+
 def test_without_limits_it_grows_until_its_leaves_are_pure(machines):
     few = machines.where("serial < 60")
     rows = train(few, DecisionTree()).predict(few).toPandas()
