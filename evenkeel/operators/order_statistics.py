@@ -9,6 +9,7 @@ up to four digits take one pass, and even 64-bit hashes take at most five.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,19 @@ FAN_OUT = 2**14
 SKETCH_ACCURACY = 10_000
 
 
+class Summary(NamedTuple):
+    """The present values of a group. ``std`` is the sample standard deviation."""
+
+    n_present: int = 0
+    mean: float | None = None
+    std: float | None = None
+    minimum: float | None = None
+    q1: float | None = None
+    median: float | None = None
+    q3: float | None = None
+    maximum: float | None = None
+
+
 def values_at_ranks(
     values: DataFrame, keys: Sequence[str], ranks: Mapping[Group, Iterable[int]]
 ) -> dict[Group, dict[int, float]]:
@@ -103,6 +117,34 @@ def quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return found.agg(*(at(place).alias(name) for place, name in zip(places, QUARTILE_NAMES)))
 
 
+def summaries(values: DataFrame, keys: Sequence[str]) -> dict[Group, Summary]:
+    """The summary of each of a few groups that have a ``value``.
+
+    The first pass takes every bucket's moments along with its count, so they need no scan of their own.
+    """
+    present, group = _present(values, keys), Window.partitionBy(*keys, "skipped")
+    size, n, fractions = F.col("size"), F.col("n_present"), (0, *QUARTILES, 1)
+    moments = F.avg("value").alias("centre"), F.var_pop("value").alias("variance")
+    squares = size * (F.col("variance") + (F.col("centre") - F.col("mean")) ** 2)
+    ranks = F.array_distinct(F.array(*(side(share * (n - 1)) for share in fractions for side in (F.floor, F.ceil))))
+    asked = (
+        _ranked_buckets(_first_buckets(present), keys, *moments)
+        .withColumn("n_present", F.sum(size).over(group))
+        .withColumn("mean", F.sum(size * F.col("centre")).over(group) / n)
+        .withColumn("std", F.sqrt(F.try_divide(F.sum(squares).over(group), n - 1)))
+        .withColumn("rank", F.explode(ranks))
+    )
+    hits = _hits(asked, [*keys, "n_present", "mean", "std"]).collect()
+    found = _settle(present, keys, hits)
+
+    def summary(hit: Row) -> Summary:
+        low, *inner, high = (interpolate(found[hit[: len(keys)]].get, hit.n_present, share) for share in fractions)
+        mean, std = (hit.mean, hit.std) if low < high else (low, hit.std and 0.0)
+        return Summary(hit.n_present, mean, std, low, *inner, high)
+
+    return {hit[: len(keys)]: summary(hit) for hit in hits if hit.rank == 0}
+
+
 def sketched_quartiles(values: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``quartiles`` from a sketch, and any further ``aggregates``, in a single scan."""
     sketch = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY).cast("array<double>")
@@ -128,12 +170,12 @@ def _coarse_bucket(table: DataFrame, name: str) -> Column:
     return stretched - (stretched - value)
 
 
-def _ranked_buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per bucket, with the ranks and the values that it spans."""
+def _ranked_buckets(bucketed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One row per bucket, with the ranks and the values that it spans, and any ``more`` aggregates."""
     in_order = Window.partitionBy(*keys, "skipped").orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
     return (
         bucketed.groupBy(*keys, "skipped", "bucket")
-        .agg(F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.sum("copies").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *more)
         .withColumn("last_rank", F.col("skipped") + F.sum("size").over(in_order) - 1)
         .withColumn("first_rank", F.col("last_rank") - F.col("size") + 1)
     )
