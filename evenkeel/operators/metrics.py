@@ -10,8 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark import errors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,18 @@ from evenkeel.storage import checkpointed
 
 logger = logging.getLogger(__name__)
 
-# What a caller's metric or model can raise while its plan is built or run.
-EVALUATION_ERRORS = (ValueError, PySparkException, Py4JJavaError)
+# What a caller's metric or model can raise while its plan is built or run. A lost executor, an unreadable file or a
+# cancelled job raises none of these, and so fails the whole job instead of leaving a score out.
+EVALUATION_ERRORS = (
+    ValueError,
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.PySparkTypeError,
+    errors.SparkRuntimeException,
+)
 GRID_SHARES = 64
 
 

@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,13 @@ def test_a_failing_metric_is_logged_and_spares_the_others(spark, caplog):
     assert all(f"Metric '{name}'" in caplog.text for name in ("log_loss", "refusing", "crashing"))
 
 
+def test_a_lost_worker_fails_the_job_instead_of_the_metric(spark):
+    table = small_table(spark, [("a", "a")], "label string, predicted string")
+    dying = metrics.RowMetric("dying", F.arrow_udf(lambda labels: os._exit(1), "double"))
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        metrics.evaluate(table, "label", [], [metrics.ACCURACY, dying])
+
+
 def test_dividing_by_priors_favours_the_rare_classes(spark):
     table = small_table(spark, [([0.5, 0.3, 0.2],)], "probabilities array<double>")
     row = weights.adjust_for_priors(table, {"a": 6, "b": 2, "c": 2}).first()
