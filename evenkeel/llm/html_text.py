@@ -3,12 +3,13 @@
 Articles have many characters per tag and few of them in links; menus and teasers are the other way about. Every
 element gets a link-adjusted density, and the container whose children's densities have the greatest sum is the
 content. The least density on the path from the body to that container is the threshold for further parts of it.
-Elements that say by their tag, role, class or id that they are something else are left out beforehand.
+
+Page furniture, as announced by a tag, role, class or id, enters only through the densities: its text counts as link
+text, and what lies inside it has a lower weight. Real articles are wrapped in the oddest names, so it can still win.
 """
 
 import math
 import re
-from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,22 +17,28 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from evenkeel.llm.batches import python_texts, text_function
-from evenkeel.llm.html_tree import INLINE, Element, parse
+from evenkeel.llm.html_tree import INLINE, VOID, Element, parse
 
 # Blocks that are a part of a text, and so never the container of a whole one.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS.union("blockquote caption dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split())
-# Tags of page furniture, and the words by which roles, classes and ids announce it.
-FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
+# Tags whose content is not shown as text, tags of page furniture, and the words by which names announce furniture.
+UNSEEN = frozenset("audio button canvas object select svg template video".split())
+FURNITURE = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
     comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
     replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# A name with one of these words, as in "has-sidebar", tells of a state or a topic and not of what the element is.
+STATE_WORDS = frozenset("category closed disabled enabled has is no open tag with without".split())
+# What is named as furniture counts for this share of its text beyond a notice's length, and never for more than that.
+NAMED_SHARE = 0.5
+NOTICE_CHARS = 500
 MIN_PART_SHARE = 0.5
-# A list or box of several links with more than this share of its text is a menu, even inside the content.
-MENU_LINK_SHARE = 0.8
+# A box inside the content is sparse below this share of the density of the content's densest child.
+SPARSE_SHARE = 0.2
 # Without any link the base of the logarithm would be 1, so a page counts as having at least this share of link text.
 MIN_LINK_SHARE = 0.1
 
@@ -41,37 +48,48 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Measures:
-    """The counts of an element's subtree, its density, the sum of its children's, and the best container in it."""
+    """The counts of an element's subtree, its density, the sum of its children's, and the best container in it.
+
+    ``stray_links`` are those outside paragraphs and headings. ``weight`` is the least weight of the element and of
+    those around it.
+    """
 
     chars: int
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    stray_links: int = 0
+    holds_main: bool = False
+    is_furniture: bool = False
+    weight: float = 1.0
     density: float = 0.0
     density_sum: float = 0.0
+    densest_child: float = 0.0
     best: Element | None = None
     best_sum: float = 0.0
 
+    def add_child(self, density: float) -> None:
+        self.density_sum += density
+        self.densest_child = max(self.densest_child, density)
+
 
 def main_text(page: Column) -> Column:
     """The article in a whole HTML page of any size and depth, as one line of plain text.
 
     Character references are decoded, and white space within and between blocks becomes one space. Unclosed and
-    stray tags are tolerated. A page that is null, empty or only furniture gives the empty text. Of containers with
-    equal sums the one that opens first wins. Each row is treated alone, and no column name is used.
+    stray tags are tolerated. A page that is null, empty or only menus and footers gives the empty text. Of containers
+    with equal sums the one that opens first wins. Each row is treated alone, and no column name is used.
     """
     extract_all = text_function(lambda pages: pa.array(map(extract, python_texts(pages)), pa.string()), "string")
     return extract_all(page.cast("string"))
 
 
 def extract(page: str) -> str:
-    elements = _without_furniture(parse(page))
+    elements = parse(page)
     measures = measure(elements)
     parts = _content(elements[0], measures)
-    for element, own in measures.items():
-        is_menu = own.link_tags > 1 and own.link_chars > MENU_LINK_SHARE * own.chars
-        if is_menu and element.block is element and element.tag != "p" and element.tag not in HEADINGS:
-            element.children = []
+    for part in parts:
+        _clear_boxes(part, measures)
     return " ".join(filter(None, (part.text() for part in parts)))
 
 
@@ -81,60 +99,97 @@ def composite_density(counts: Measures, page_link_share: float) -> float:
     if chars == link_chars:
         return 0.0
     base = math.log(chars / (chars - link_chars) * link_chars + page_link_share * chars + math.e)
-    return chars / tags * math.log(chars / (link_chars or 1) * tags / (counts.link_tags or 1), base)
+    spread = max(chars, 2) / (link_chars or 1) * tags / (counts.link_tags or 1)
+    return counts.weight * chars / tags * math.log(spread, base)
 
 
 def measure(elements: list[Element]) -> dict[Element, Measures]:
     """The measures of elements in page order, which are summed from the last to the first."""
-    measures = {element: Measures(element.own_chars) for element in elements}
-    for element, own in reversed(measures.items()):
-        if is_link := element.tag == "a":
-            own.link_chars = own.chars
-        if outer := measures.get(element.parent):
-            outer.chars += own.chars
-            outer.link_chars += own.link_chars
-            outer.tags += own.tags + 1
-            outer.link_tags += own.link_tags + is_link
+    measures = _count(elements)
     body = measures[elements[0]]
     link_share = max(body.link_chars / (body.chars or 1), MIN_LINK_SHARE)
     for element, own in reversed(measures.items()):
         own.density = composite_density(own, link_share)
-        if element.tag not in PROSE and element.tag not in INLINE:
+        if _is_box(element):
             # Text that lies directly in a container counts as one more child.
-            own.density_sum += composite_density(Measures(element.own_chars), link_share)
-            if own.chars > own.link_chars and own.density_sum >= own.best_sum:
+            own.add_child(composite_density(Measures(element.own_chars, weight=own.weight), link_share))
+            if own.density_sum and own.density_sum >= own.best_sum:
                 own.best, own.best_sum = element, own.density_sum
         if outer := measures.get(element.parent):
-            outer.density_sum += own.density
+            outer.add_child(own.density)
             if own.best and own.best_sum >= outer.best_sum:
                 outer.best, outer.best_sum = own.best, own.best_sum
     return measures
 
 
+def _count(elements: list[Element]) -> dict[Element, Measures]:
+    measures = {element: Measures(element.own_chars) for element in elements}
+    for element, own in reversed(measures.items()):
+        own.holds_main |= element.tag in ("main", "h1")
+        own.weight = weight(element, own.chars, own.holds_main)
+        own.is_furniture = own.weight < 1
+        own.stray_links += element.tag == "a" and element.block.tag != "p" and element.block.tag not in HEADINGS
+        if is_link := element.tag == "a" or own.is_furniture:
+            own.link_chars = own.chars
+        if outer := measures.get(element.parent):
+            outer.chars += own.chars
+            outer.link_chars += own.link_chars
+            outer.tags += own.tags + 1
+            outer.link_tags += own.link_tags + is_link
+            if not own.is_furniture:
+                outer.stray_links += own.stray_links
+                outer.holds_main |= own.holds_main
+    for element in elements[1:]:
+        measures[element].weight = min(measures[element].weight, measures[element.parent].weight)
+    return measures
+
+
+def weight(element: Element, chars: int, holds_main: bool) -> float:
+    """0 for what is hidden or by its tag no part of a text, little for what looks like furniture, and otherwise 1."""
+    if element.tag in UNSEEN or element.tag in FURNITURE:
+        return 0.0
+    words = set()
+    if element.markup:
+        given = element.attributes()
+        if "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", "")):
+            return 0.0
+        # A heading's id usually repeats its words, which say nothing about its role.
+        names = [given.get("role", ""), given.get("class", ""), "" if element.tag in HEADINGS else given.get("id", "")]
+        for name in " ".join(names).split():
+            if STATE_WORDS.isdisjoint(parts := [word.lower() for word in _NAME_WORD.findall(name)]):
+                words.update(parts)
+    heads_page = (element.tag == "header" or "header" in words and not holds_main) and not element.in_article
+    is_named = (element.tag == "form" or not FURNITURE_WORDS.isdisjoint(words)) and not holds_main
+    if not heads_page and not is_named:
+        return 1.0
+    return min(NAMED_SHARE * max(chars - NOTICE_CHARS, 1), NOTICE_CHARS) / (chars or 1)
+
+
 def _content(body: Element, measures: dict[Element, Measures]) -> list[Element]:
-    """The ``article`` around the best container or, without one, that container and the further parts, in page order.
+    """The best container and the further parts, in page order. A page without any density has none.
 
     A further part branches off the path to it. It is prose or a twin right beside it, or else it reaches the
-    threshold and holds a container with at least ``MIN_PART_SHARE`` of the best sum.
+    threshold and holds a container with at least ``MIN_PART_SHARE`` of the best one's sum.
     """
-    if not (best := measures[body].best):
+    if not measures[body].best_sum:
         return []
-    if best.article:
-        return [best.article]
-    path = [best]
+    path = [best := measures[body].best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold, least_sum = min(measures[element].density for element in path), MIN_PART_SHARE * measures[body].best_sum
+    threshold = min(measures[element].density for element in path)
+    least_sum = MIN_PART_SHARE * measures[best].density_sum
     before, after = [], []
     for inner, outer in pairwise(path):
         beside, parts = measures[inner].chars == measures[best].chars, []
         for child in outer.elements():
-            own = measures.get(child)
+            own = measures[child]
             if child is inner:
                 before, parts = parts + before, []
-            elif own and beside and 2 * own.link_chars < own.chars and _continues(child, inner):
+            elif not own.density:
+                continue
+            elif beside and 2 * own.link_chars < own.chars and _continues(child, inner):
                 parts.append(child)
-            elif own and own.best and own.density >= threshold and own.best_sum >= least_sum:
+            elif own.best and own.density >= threshold and own.best_sum >= least_sum:
                 parts.append(own.best)
         after += parts
     return [*before, best, *after]
@@ -142,40 +197,27 @@ def _content(body: Element, measures: dict[Element, Measures]) -> list[Element]:
 
 def _continues(part: Element, content: Element) -> bool:
     """Whether an element is the headline, more prose in the same container, or of the content's tag and class."""
-    if part.tag in PROSE:
+    if part.tag in PROSE or part.tag == "header":
         return part.tag == "h1" or part.parent.tag != "body"
     kind = content.attributes().get("class")
     return part.tag == content.tag and part.attributes().get("class") == kind and (bool(kind) or part.tag == "section")
 
 
-def _looks_like_furniture(element: Element) -> bool:
-    """Whether an element is a form, a page's header, hidden, or named as furniture."""
-    if element.tag == "form" or element.tag == "header" and not element.article:
-        return True
-    if not element.markup:
-        return False
-    given = element.attributes()
-    if "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", "")):
-        return True
-    # A heading's id usually repeats its words, which say nothing about its role.
-    names = [given.get("role", ""), given.get("class", ""), "" if element.tag in HEADINGS else given.get("id", "")]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-    return not words.isdisjoint(FURNITURE_WORDS) or "header" in words and not element.article
-
-
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """Empty the furniture. What only looks like it stays if it holds the headline or main part and most of the text."""
-    sizes, has_main = defaultdict(int), set()
-    for element in reversed(elements):
-        if element.tag not in FURNITURE:
-            sizes[element] += element.own_chars
-            sizes[element.parent] += sizes[element]
-            if element.tag in ("main", "h1") or element in has_main:
-                has_main.update((element, element.parent))
-    body, dropped = elements[0], set()
-    for element in elements[1:]:
-        wraps_page = element in has_main and element.tag != "header" and 2 * sizes[element] > sizes[body]
-        if element.parent in dropped or element.tag in FURNITURE or not wraps_page and _looks_like_furniture(element):
-            dropped.add(element)
+def _clear_boxes(part: Element, measures: dict[Element, Measures]) -> None:
+    """Empty what is sparse inside a chosen part, if it is furniture or a box of links or of further boxes.
+
+    Those are menus, teasers and reader comments. Lists and tables right among the prose are the text's own.
+    """
+    least_density, waiting = SPARSE_SHARE * measures[part].densest_child, part.elements()
+    while waiting:
+        own, children = measures[element := waiting.pop()], element.elements()
+        is_apart = _is_box(element) or element.tag in ("ol", "ul") and element.parent.tag == "body"
+        is_suspect = is_apart and not own.holds_main and (own.stray_links or sum(map(_is_box, children)) > 1)
+        if own.density <= least_density and (own.is_furniture or is_suspect):
             element.children = []
-    return [element for element in elements if element not in dropped]
+        else:
+            waiting += children
+
+
+def _is_box(element: Element) -> bool:
+    return element.tag not in PROSE and element.tag not in INLINE and element.tag not in VOID

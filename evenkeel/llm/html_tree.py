@@ -34,14 +34,14 @@ _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*+(?<=\d{9})")
 
 
 class Element:
-    """A node of the page. Its ``children`` are elements and texts, and ``article`` is the nearest one around it."""
+    """A node of the page. Its ``children`` are elements and texts, and ``block`` is the nearest one not inline."""
 
-    __slots__ = ("tag", "markup", "parent", "children", "own_chars", "block", "article")
+    __slots__ = ("tag", "markup", "parent", "children", "own_chars", "block", "in_article")
 
     def __init__(self, tag: str, markup: str, parent: "Element | None"):
         self.tag, self.markup, self.parent, self.children, self.own_chars = tag, markup, parent, [], 0
         self.block = parent.block if tag in INLINE else self
-        self.article = self if tag == "article" else parent and parent.article
+        self.in_article = tag == "article" or parent is not None and parent.in_article
 
     def attributes(self) -> dict[str, str]:
         return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(self.markup)}
