@@ -6,7 +6,7 @@ A pool fills hundreds of windows and leaves less than one unused, apart from wha
 
 import heapq
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ def pack_documents(
     ``input_ids`` are little-endian unsigned 32-bit integers, padded to ``capacity`` unless ``n_tokens`` is a power
     of two. A piece is ``length`` ids of a document from ``start`` on, which lie at ``offset`` in the sequence. Every
     id is in exactly one piece. A document is cut at multiples of ``capacity``, and elsewhere only if whole pieces
-    would need over ``max_padding`` more windows than the ids do. Sequence ids are unique but not consecutive.
+    would need over ``max_padding`` more windows than the ids do. All cuts come before the differencing that makes
+    the windows. Sequence ids are unique but not consecutive.
 
     Every row is packed, also repeated ones and those with a null id. A null or empty text is just the end id.
     Pieces of equal length are taken in the order of their rows. No rows give no sequences. Other columns are ignored.
@@ -86,43 +87,35 @@ def difference(lengths: Sequence[int], n_windows: int) -> list[tuple[int, list[i
     return partials[0][3] if partials else []
 
 
-def fill_windows(pieces: list[Piece], capacity: int, max_padding: float) -> Iterator[list[Piece]]:
+def fill_windows(pieces: list[Piece], capacity: int, max_padding: float) -> list[list[Piece]]:
     """Windows of at most ``capacity`` for pieces ``(first id, length)`` that are each shorter than that.
 
-    The window count starts at the least possible and rises whenever a window exceeds the capacity. If even
-    ``max_padding`` more windows do not suffice, the overfull ones are cut to size and the rest is shared anew.
+    The window count starts at the least possible, and rises for as long as any window exceeds the capacity.
     """
-    while pieces:
+    pieces = _cut_for_fit(pieces, capacity, max_padding)
+    lengths = [length for _, length in pieces]
+    for n_windows in count(-(-sum(lengths) // capacity)):
+        windows = difference(lengths, n_windows)
+        if all(load <= capacity for load, _ in windows):
+            return [[pieces[item] for item in items] for _, items in windows]
+
+
+def _cut_for_fit(pieces: list[Piece], capacity: int, max_padding: float) -> list[Piece]:
+    """Cut long pieces in two until there are enough short ones to even out the windows that ``max_padding`` allows.
+
+    A trial shows where: the longest piece of each overfull window gives up what is too much.
+    """
+    pieces, n_ids = list(pieces), sum(length for _, length in pieces)
+    allowed = max(-(-n_ids // capacity), int(n_ids * (1 + max_padding)) // capacity)
+    while True:
         lengths = [length for _, length in pieces]
-        fewest = -(-sum(lengths) // capacity)
-        windows = tightest = difference(lengths, fewest)
-        extra, allowed = 0, max(1, int(fewest * max_padding))
-        while max(windows)[0] > capacity and extra < allowed:
-            extra = min(allowed, extra + 1 + extra // 2)
-            windows = difference(lengths, fewest + extra)
-        if max(windows)[0] <= capacity:
-            yield from ([pieces[item] for item in items] for _, items in windows)
-            return
-        left_over = []
-        for load, items in tightest:
-            window = [pieces[item] for item in sorted(items, key=lengths.__getitem__)]
-            if load >= capacity:
-                full, window = _cut_at(window, capacity)
-                yield full
-            left_over += window
-        pieces = left_over
-
-
-def _cut_at(pieces: list[Piece], room: int) -> tuple[list[Piece], list[Piece]]:
-    inside, beyond = [], []
-    for first, length in pieces:
-        taken = min(length, room)
-        room -= taken
-        if taken:
-            inside.append((first, taken))
-        if taken < length:
-            beyond.append((first + taken, length - taken))
-    return inside, beyond
+        if not (overfull := [(load, items) for load, items in difference(lengths, allowed) if load > capacity]):
+            return pieces
+        for load, items in overfull:
+            first, length = pieces[longest := max(items, key=lengths.__getitem__)]
+            kept = length - min(load - capacity, length // 2)
+            pieces[longest] = first, kept
+            pieces.append((first + kept, length - kept))
 
 
 def _pack_pool(pool: pa.RecordBatch, first_id: int, capacity: int, pad_id: int, max_padding: float) -> pa.RecordBatch:
