@@ -81,11 +81,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
     def in_steps(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        # Larger doubles are whole numbers already, and need not fit a long.
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     embeddings = read_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
-    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, whole_numbers=True)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +105,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's SentencePiece ids, their number, and whether decoding them gives its text back."""
+    """Every document's SentencePiece ids, their number and its best-scoring path, and whether each decodes to it."""
     pieces = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model"))
     documents = shared_out(ids_and_texts(read_table(spark, folder, "documents")))
     encoded = documents.select("doc_id", pieces.encode_and_check(F.col("text")).alias("encoded"))
-    return encoded.selectExpr("doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_tokens", "encoded.restored")
+    counted = encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("ids").cast("long"))
+    return counted.select("doc_id", "ids", "n_tokens", "restored", "best_path_ids", "best_path_restored")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,14 @@ The automaton reads a text once. At each position its output links give every pi
 those relaxes the position's best score. For a unigram model that is all. A BPE model allows only some pieces to
 follow one another, namely those that its merges leave as they are; exactly one path consists of such steps, and
 it is the one that merging gives. So the ids equal those of the ``sentencepiece`` library, which is used here only
-to read the model file and to apply its normalisation rules.
+to read the model file and to apply its normalisation rules. The path with the best total score, which a BPE model
+need not take, can be had as well.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import ahocorasick
@@ -76,9 +78,10 @@ class Segmenter:
             self._automaton.add_word(piece, (piece, score))
         self._automaton.make_automaton()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str, by_score: bool = False) -> list[int]:
+        """With ``by_score`` any piece may follow any other, even under a BPE model."""
         best, last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
-        by_merges, may_follow = self._vocabulary.by_merges, self._may_follow
+        by_merges, may_follow = self._vocabulary.by_merges and not by_score, self._may_follow
         for position, (piece, score) in self._matches(text):
             end = position + 1
             if by_merges and last[end]:
@@ -134,16 +137,27 @@ class Codec:
         self._model = SentencePieceProcessor(model_proto=content)
         self._added_prefix = " " if self._model.normalize("a").startswith(SPACE_MARK) else ""
         vocabulary = Vocabulary.of(self._model)
-        segmenter = Segmenter(vocabulary)
-        self._encoder = WordwiseEncoder(lambda words: map(segmenter.encode, words), vocabulary.seams())
+        segmenter, seams = Segmenter(vocabulary), vocabulary.seams()
+        self._encoders = {
+            by_score: WordwiseEncoder(partial(map, partial(segmenter.encode, by_score=by_score)), seams)
+            for by_score in (False, True)
+        }
         surfaces = {number: piece.encode() for piece, (number, _) in vocabulary.pieces.items()}
         surfaces |= {number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)}
         surfaces[vocabulary.unknown_id] = UNKNOWN_TEXT.encode()
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(self._model) + 1)], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        normal = [self._model.normalize(text).replace(SPACE_MARK, " ") for text in python_texts(texts)]
-        ids, bounds = self._encoder(pa.array(normal, pa.string()))
+        return self._ids(self._normalised(texts), by_score=False)
+
+    def best_path(self, texts: pa.Array) -> pa.ListArray:
+        return self._ids(self._normalised(texts), by_score=True)
+
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._model.normalize(text).replace(SPACE_MARK, " ") for text in python_texts(texts)], "string")
+
+    def _ids(self, normal: pa.Array, by_score: bool) -> pa.ListArray:
+        ids, bounds = self._encoders[by_score](normal)
         unknown = np.flatnonzero(ids == self._model.unk_id())
         continuing = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
         return to_lists(np.delete(ids, continuing).view(np.int32), bounds - np.searchsorted(continuing, bounds))
@@ -156,8 +170,11 @@ class Codec:
         return pa.array([text.removeprefix(self._added_prefix) for text in texts], pa.string())
 
     def encode_and_check(self, texts: pa.Array) -> pa.StructArray:
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, pc.equal(self.decode(ids), texts.fill_null(""))], ["ids", "restored"])
+        normal, fields = self._normalised(texts), {}
+        for prefix, by_score in (("", False), ("best_path_", True)):
+            ids = self._ids(normal, by_score)
+            fields |= {f"{prefix}ids": ids, f"{prefix}restored": pc.equal(self.decode(ids), texts.fill_null(""))}
+        return pa.record_batch(fields).to_struct_array()
 
 
 class SentencePieces:
@@ -170,9 +187,14 @@ class SentencePieces:
         """The ids of a whole text of any length. A null or empty text has none."""
         return self._apply("encode", text.cast("string"), "array<int>")
 
+    def best_path(self, text: Column) -> Column:
+        """The ids of the pieces with the greatest total score. For a unigram model that is ``encode``."""
+        return self._apply("best_path", text.cast("string"), "array<int>")
+
     def encode_and_check(self, text: Column) -> Column:
-        """A struct of the ``ids`` and of whether decoding them has ``restored`` the text, from a single pass."""
-        return self._apply("encode_and_check", text.cast("string"), "ids array<int>, restored boolean")
+        """A struct of the ``ids`` and of whether decoding them has ``restored`` the text; the same for the best path."""
+        fields = "ids array<int>, restored boolean, best_path_ids array<int>, best_path_restored boolean"
+        return self._apply("encode_and_check", text.cast("string"), fields)
 
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids, which is the encoded text as the model normalises it, with spaces for ``▁``.

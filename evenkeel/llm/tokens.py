@@ -5,12 +5,12 @@ import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -48,8 +48,9 @@ def built_once_per_worker[T](spark: SparkSession, path: str, build: Callable[[by
 
 
 class WordwiseEncoder:
-    """Cuts texts into words, has ``encode`` do each new word, and remembers its ids under a 64-bit hash.
+    """Cuts texts into words, has ``encode`` do each new word, and remembers its ids.
 
+    A word is looked up by a 64-bit hash and confirmed by its bytes, so not even a crafted collision changes any id.
     ``seams[a, b]`` tells that ``encode`` treats what ends in byte ``a`` apart from what follows from byte ``b`` on.
     Without any seam, texts are encoded whole. The memory is emptied whenever it outgrows ``MAX_CACHED_BYTES``.
     """
@@ -61,18 +62,12 @@ class WordwiseEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text's."""
-        if 2 * self._keys.nbytes + len(self._ids) * ID.itemsize > MAX_CACHED_BYTES:
+        if self._keys.nbytes + self._entries.nbytes + self._words.nbytes + self._ids.nbytes > MAX_CACHED_BYTES:
             self._forget()
         data, text_bounds = from_binaries(texts)
         cuts = self._cuts(data, text_bounds)
-        codes, keys = pd.factorize(string_hashes(data, cuts[:-1], cuts[1:]), sort=True)
-        new = np.searchsorted(self._keys, keys, "left") == np.searchsorted(self._keys, keys, "right")
-        example = np.empty(len(keys), np.int64)
-        example[codes] = np.arange(len(codes))
-        self._learn(keys[new], to_binaries(data, cuts).take(example[new]))
-        entries = self._entries[np.searchsorted(self._keys, keys)]
-        distinct = to_binaries(np.frombuffer(self._ids, ID), np.frombuffer(self._bounds, np.int32)).take(entries)
-        ids, word_bounds = from_binaries(distinct.take(codes), ID)
+        words = pc.dictionary_encode(to_binaries(data, cuts))
+        ids, word_bounds = from_binaries(self._ids.take(self._entries_of(words.dictionary)).take(words.indices), ID)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -84,19 +79,46 @@ class WordwiseEncoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _learn(self, keys: np.ndarray, words: pa.BinaryArray) -> None:
-        texts = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
-        entries = len(self._bounds) - 1 + np.arange(len(keys))
-        for word_ids in chain.from_iterable(self._encode(list(some)) for some in batched(texts, WORDS_PER_CALL)):
-            self._ids.extend(word_ids)
-            self._bounds.append(len(self._ids))
-        places = np.searchsorted(self._keys, keys)
-        self._keys, self._entries = np.insert(self._keys, places, keys), np.insert(self._entries, places, entries)
+    def _entries_of(self, words: pa.BinaryArray) -> np.ndarray:
+        """The entry of each of some distinct words. Those that are not known yet are encoded and remembered."""
+        data, bounds = from_binaries(words)
+        keys = string_hashes(data, bounds[:-1], bounds[1:])
+        order, entries = np.argsort(keys), np.empty(len(keys), np.int32)
+        entries[order] = self._entries[np.searchsorted(self._keys, keys[order])]
+        new = order[pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]]
+        entries[new] = len(self._keys) + np.arange(len(new))
+        for some in batched(words.take(new).to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+            for word, ids in zip(some, self._encode([word.decode(errors="replace") for word in some])):
+                self._words.append(word)
+                self._ids.append(ids)
+        places = np.searchsorted(self._keys, keys[new])
+        self._keys = np.insert(self._keys, places, keys[new])
+        self._entries = np.insert(self._entries, places, entries[new])
+        return entries
 
     def _forget(self) -> None:
-        """The sorted keys lead to entries, whose ids lie between two bounds in an array that grows in place."""
-        self._keys, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._ids, self._bounds = array("I"), array("i", [0])
+        """The sorted keys lead to entries. The empty word stands under the greatest key, where every search ends."""
+        self._keys, self._entries = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int32)
+        self._words, self._ids = _GrowingLists("B"), _GrowingLists("I")
+
+
+class _GrowingLists:
+    """Lists of numbers that lie between bounds in one array, which grows in place. The first list is empty."""
+
+    def __init__(self, typecode: str):
+        self._values, self._bounds = array(typecode), array("i", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return sum(len(part) * part.itemsize for part in (self._values, self._bounds))
+
+    def append(self, values: Iterable[int]) -> None:
+        self._values.extend(values)
+        self._bounds.append(len(self._values))
+
+    def take(self, entries: np.ndarray) -> pa.BinaryArray:
+        values = np.frombuffer(self._values, self._values.typecode)
+        return to_binaries(values, np.frombuffer(self._bounds, np.int32)).take(entries)
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@
 A query that already has k results with scores from ``floor`` up can only gain from a vector whose cosine with it
 is at least ``floor / (query length * vector length)``. Among vectors of similar length that is nearly one number,
 the local threshold. Above 1 it rules them all out. Otherwise it confines either their lengths or one of their
-coordinates to a range, and products are verified for whichever leaves less work.
+coordinates to a range, or the product over the bucket's main coordinates is bounded by the lengths of the rest.
+Products are verified for whichever leaves least work.
 
 Spark sorts the vectors into blocks of bounded size, longest first. The first block gives every query its floor,
 and a query then visits only those blocks that are long enough to beat it. Queries travel in blocks as well, so
@@ -21,7 +22,7 @@ from pyspark.sql.types import IntegralType
 
 from evenkeel.execution import small_table
 from evenkeel.llm.batches import from_lists, ranges, runs
-from evenkeel.llm.tables import Keep, scratch_tables, stored
+from evenkeel.llm.tables import Keep, scratch_tables, shuffle_partitions, stored
 
 BLOCK_ROWS = 16_384
 BUCKET_ROWS = 1024
@@ -29,21 +30,30 @@ QUERIES_AT_ONCE = 1024
 BAND_RATIO = 1.1
 # Verifying one scattered pair costs as much as this many pairs of a matrix product.
 SCATTER_COST = 24
+# Partial products take this share of the coordinates, and this many queries try whether they pay off in a bucket.
+MAIN_SHARE = 0.25
+TRIAL_QUERIES = 8
 # Bounds are widened by this share, which is far more than any error of floating-point arithmetic.
 SLACK = 1e-9
 SHORTEST = 1e-140
-LONGEST = {"long": 3e9, "double": 1e140}
+LONGEST = 1e300
+# A score that overflows stays at this size or its negative, so it is an error only if it is among the results.
+OVERFLOW = {"long": 2**63 - 1, "double": math.inf}
 
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, whole_numbers: bool = False
+) -> DataFrame:
     """Each query's ``k`` highest inner products with vectors of other ids: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Scores are exact longs if both hold
-    integers, else doubles. Ties go to the smaller ``vec_id``, and a query gets fewer rows only if there are no more
-    vectors. Missing trailing components count as 0. Rows that share an id count once, with the greatest vector.
+    integers, or doubles that are declared ``whole_numbers``; otherwise they are doubles. Ties go to the smaller
+    ``vec_id``, and a query gets fewer rows only if there are no more vectors. Missing trailing components count as 0.
+    Rows that share an id count once, with the greatest vector.
 
-    A row takes no part if its id, its vector or a component is null or not finite, or if it is so long that products
-    could overflow. Without queries or vectors the result is empty. Only the result stays in the shared folder.
+    A row takes no part if its id, its vector or a component is null or not finite. Long vectors do take part: a result
+    whose score overflows is an error, and so is a length beyond 1e300. Without queries or vectors the result is empty.
+    Only the result stays in the shared folder.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -51,31 +61,40 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     number = "long" if all(isinstance(kind, IntegralType) for kind in element_types) else "double"
     with scratch_tables() as keep:
         queries, vectors = (keep(_usable(side, number)) for side in (queries, vectors))
-        return stored(_search_all(queries, vectors, k, block_rows, number, keep), "top-hits")
+        hits = _search_all(queries, vectors, k, block_rows, "long" if whole_numbers else number, keep)
+        return stored(hits, "top-hits")
 
 
 def _search_all(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int, number: str, keep: Keep) -> DataFrame:
     """Search the first block for every query, and then the blocks that can beat what it found there."""
-    n_query_blocks = queries.count() // block_rows + 1
-    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(n_query_blocks)).cast("int"))
+    n_query_blocks, n_vectors = queries.count() // block_rows + 1, vectors.count()
+    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(n_query_blocks)))
+    block_rows = min(block_rows, n_vectors // (vectors.sparkSession.sparkContext.defaultParallelism + 1) + k + 1)
     bands = LengthBands(vectors, block_rows)
     blocks = bands.blocks().withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
 
-    def search(asking: DataFrame, searched: DataFrame) -> DataFrame:
-        cells = asking.groupBy("query_block", "block").cogroup(searched.groupBy("query_block", "block"))
-        hits = f"query_id long, vec_id long, score {number}"
-        return cells.applyInArrow(lambda some, block: _search_block(some, block, k), hits)
+    def search(asking: DataFrame, searched: DataFrame, n_blocks: int) -> DataFrame:
+        # A cell is much work for few bytes, so cells are dealt out in turn and not merged by their size.
+        n_tasks = min(max(n_blocks, 1) * n_query_blocks, shuffle_partitions(asking))
+        cell = (F.col("block") * n_query_blocks + F.col("query_block")).cast("int")
+        left, right = (side.withColumn("cell", cell).repartitionById(n_tasks, "cell") for side in (asking, searched))
+        hits, cells = f"query_id long, vec_id long, score {number}", left.groupBy("cell").cogroup(right.groupBy("cell"))
+        return cells.applyInArrow(lambda some, block: _search_block(some, block, k, number), hits)
 
     unbounded = queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)})
-    first = keep(search(unbounded, blocks.where("block = 0")))
-    floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
+    first = keep(search(unbounded, blocks.where("block = 0"), 1))
+    known = first.where(F.col("score") > -OVERFLOW[number])
+    floors = known.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "floor")
     bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-math.inf)))
     needed_length = F.when(F.col("floor") > 0, F.col("floor") * (1 - SLACK) / F.col("length")).otherwise(0.0)
     visits = bounded.withColumn("last", bands.last_block(needed_length)).where("last > 0")
     visits = visits.withColumn("block", F.explode(F.sequence(F.lit(1), "last")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = first.union(search(visits, blocks.where("block > 0")))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    found = first.union(search(visits, blocks.where("block > 0"), (n_vectors - 1) // block_rows))
+    complaint = F.format_string(f"The product of vectors %d and %d overflows a {number}.", "query_id", "vec_id")
+    score = F.when(F.abs("score") < OVERFLOW[number], F.col("score")).otherwise(F.raise_error(complaint))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class LengthBands:
@@ -115,6 +134,8 @@ class Bucket:
         stepped = (self._vectors / lengths[:, None] + 4 * np.arange(vectors.shape[1])).T
         order = stepped.argsort(axis=1)
         self._rows, self._coordinates = order.ravel(), np.take_along_axis(stepped, order, axis=1).ravel()
+        by_size = np.argsort(-np.abs(self._vectors).sum(axis=0))
+        self._main, self._minor = np.split(by_size, [math.ceil(MAIN_SHARE * len(by_size))])
 
     def candidates(
         self, queries: np.ndarray, lengths: np.ndarray, floors: np.ndarray, wanted: int
@@ -125,15 +146,29 @@ class Bucket:
         first, n_feasible = self._feasible(directions, needed / self._lengths[0])
         by_coordinate = n_feasible * SCATTER_COST < long_enough
         narrow, wide = np.flatnonzero(by_coordinate), np.flatnonzero(~by_coordinate)
+        asked, rows = self._scan(directions[wide], needed[wide], long_enough[wide].max(initial=0), wanted)
+        scattered = self._rows[ranges(first[narrow], n_feasible[narrow])]
+        return np.concatenate([wide[asked], np.repeat(narrow, n_feasible[narrow])]), np.concatenate([rows, scattered])
 
-        products = directions[wide] @ self._vectors[: long_enough[wide].max(initial=0)].T
-        passing = products >= needed[wide, None]
+    def _scan(self, directions: np.ndarray, needed: np.ndarray, n_rows: int, wanted: int) -> tuple[np.ndarray, ...]:
+        """The hopeful pairs among the first rows: by partial products if a trial leaves few, or else by whole ones."""
+        tried = self._upper_bounds(directions[:TRIAL_QUERIES], n_rows) >= needed[:TRIAL_QUERIES, None]
+        if tried.sum() * SCATTER_COST < tried.size:
+            return np.nonzero(self._upper_bounds(directions, n_rows) >= needed[:, None])
+        products = directions @ self._vectors[:n_rows].T
+        passing = products >= needed[:, None]
         if len(crowded := np.flatnonzero(passing.sum(axis=1) > wanted)):
             cut_off = np.partition(products[crowded], -wanted, axis=1)[:, -wanted] - SLACK * self._lengths[0]
             passing[crowded] &= products[crowded] >= cut_off[:, None]
-        asked, rows = np.nonzero(passing)
-        scattered = self._rows[ranges(first[narrow], n_feasible[narrow])]
-        return np.concatenate([wide[asked], np.repeat(narrow, n_feasible[narrow])]), np.concatenate([rows, scattered])
+        return np.nonzero(passing)
+
+    def _upper_bounds(self, directions: np.ndarray, n_rows: int) -> np.ndarray:
+        """The products over the main coordinates, plus the most that the others can add by Cauchy-Schwarz."""
+        left, right = (
+            np.column_stack([side[:, self._main], np.hypot.reduce(side[:, self._minor], axis=1, initial=0.0)])
+            for side in (directions, self._vectors[:n_rows])
+        )
+        return left @ right.T
 
     def _feasible(self, directions: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretch of the sorted list in which a vector can reach the local threshold, on the query's main axis.
@@ -150,16 +185,22 @@ class Bucket:
 
 
 def _usable(table: DataFrame, number: str) -> DataFrame:
-    """``vec_id``, ``vector`` and its ``length``, which is never quite 0. Null and NaN lengths fail the comparison."""
-    vector = F.col("embedding").cast(f"array<{number}>").alias("vector")
-    squares = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    rows = table.select(F.col("vec_id").cast("long"), vector, (F.sqrt(squares) + SHORTEST).alias("length"))
-    rows = rows.where(F.col("vec_id").isNotNull() & (F.col("length") < LONGEST[number]))
+    """``vec_id``, ``vector`` and its ``length``, which is never quite 0. Squares are scaled so as not to overflow."""
+    components = F.col("embedding").cast("array<double>")
+    rows = table.where(F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf)).select(
+        F.col("vec_id").cast("long"),
+        F.col("embedding").cast(f"array<{number}>").alias("vector"),
+        F.greatest(F.array_max(components), -F.array_min(components), F.lit(SHORTEST)).alias("peak"),
+    )
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("peak")) * (x / F.col("peak")))
+    rows = rows.withColumn("length", F.col("peak") * F.sqrt(squares) + SHORTEST).drop("peak")
+    too_long = F.raise_error(F.format_string("The length of vector %d overflows.", "vec_id"))
+    rows = rows.withColumn("length", F.when(F.col("length") < LONGEST, F.col("length")).otherwise(too_long))
     place = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("vector")))
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+def _search_block(queries: pa.Table, vectors: pa.Table, k: int, number: str) -> pa.Table:
     """The best ``k`` of one block for each query, among the scores that reach its floor."""
     vectors = vectors.sort_by([("length", "descending"), ("vec_id", "ascending")])
     asking, matrix = _matrices(queries["vector"], vectors["vector"])
@@ -167,7 +208,8 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     ids, lengths, matrix = vectors["vec_id"].to_numpy()[kept], vectors["length"].to_numpy()[kept], matrix[kept]
     query_ids, query_lengths = queries["vec_id"].to_numpy(), queries["length"].to_numpy()
     floors = queries["floor"].to_numpy().copy()
-    best, start = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, matrix.dtype)), 0
+    multiply = _whole_products if number == "long" else _rounded_products
+    best, start = (np.zeros(0, np.int64), np.zeros(0, np.int64), multiply(asking[:0], matrix[:0])), 0
     while start < len(ids) and len(active := np.flatnonzero(floors <= query_lengths * lengths[start] * (1 + SLACK))):
         similar = np.searchsorted(-lengths, -lengths[start] / BAND_RATIO, "right") - start
         rows = slice(start, start + np.clip(similar, BUCKET_ROWS // 16, BUCKET_ROWS))
@@ -176,7 +218,8 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
             asked, row = bucket.candidates(asking[some], query_lengths[some], floors[some], k + 1)
             other = query_ids[some[asked]] != ids[start + row]
             asked, row = some[asked[other]], start + row[other]
-            found.append((asked, ids[row], _pair_products(asking, asked, matrix, row)))
+            for part in np.array_split(np.arange(len(row)), len(row) * matrix.shape[1] // (1 << 20) + 1):
+                found.append((asked[part], ids[row[part]], multiply(asking[asked[part]], matrix[row[part]])))
         asked, hit_ids, scores = map(np.concatenate, zip(*found))
         order = np.lexsort((hit_ids, -scores, asked))
         firsts, counts = runs(asked[order])
@@ -205,7 +248,17 @@ def _first_copies(matrix: np.ndarray, count: int) -> np.ndarray:
     return np.sort(order[ranges(firsts, np.minimum(sizes, count))])
 
 
-def _pair_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """Inner products in the vectors' own type, summed alike for every pair so that equal vectors tie exactly."""
-    parts = np.array_split(np.arange(len(left_rows)), len(left_rows) * left.shape[1] // (1 << 20) + 1)
-    return np.concatenate([(left[left_rows[part]] * right[right_rows[part]]).cumsum(axis=1)[:, -1] for part in parts])
+def _rounded_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows, summed alike for every pair so that equal vectors tie exactly."""
+    sums = (left * right).cumsum(axis=1)[:, -1]
+    return np.where(np.isnan(sums), math.inf, sums)
+
+
+def _whole_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact inner product of each pair of rows. Those that 64 bits might not hold take Python's integers."""
+    sums, limit = np.zeros(len(left), np.int64), OVERFLOW["long"]
+    safe = np.prod([np.abs(side.astype(float)).sum(axis=1) + 1 for side in (left, right)], axis=0) < limit / 2
+    sums[safe] = (left[safe].astype(np.int64) * right[safe].astype(np.int64)).sum(axis=1)
+    for pair in np.flatnonzero(~safe):
+        sums[pair] = max(-limit, min(sum(int(x) * int(y) for x, y in zip(left[pair], right[pair])), limit))
+    return sums

@@ -11,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from evenkeel.llm import queries, queries_sql
+from evenkeel.llm import html_text, queries, queries_sql
 from evenkeel.llm.tokens import tokenizer_file
 from tests.llm.test_byte_pairs import library_encoding
 from tests.support import assert_matches_sql, balanced_accuracy, rows_of
@@ -61,8 +61,8 @@ def test_written_records_hold_the_library_ids_in_order(spark, small_tables):
 def test_sentence_pieces_equal_the_library_ids_and_decode_to_their_texts(spark, medium_tables):
     model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
     ids = {doc_id: model.encode(text) for doc_id, text in column_by_id(medium_tables, "documents", "text").items()}
-    expected = [(doc_id, tokens, len(tokens), True) for doc_id, tokens in ids.items()]
-    assert sorted(rows_of(queries.sentence_piece_ids(spark, medium_tables))) == expected
+    expected = [(doc_id, tokens, len(tokens), True, True) for doc_id, tokens in ids.items()]
+    assert sorted(rows_of(queries.sentence_piece_ids(spark, medium_tables).drop("best_path_ids"))) == expected
 
 
 def test_quality_scores_are_accurate_on_held_out_documents(spark, medium_tables):
@@ -83,6 +83,12 @@ def test_page_texts_are_the_articles(spark, medium_tables):
         assert text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split()) and n_chars == len(text)
 
 
+def test_page_texts_come_through_the_densities(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(html_text, "composite_density", lambda *_: 1.0)
+    with pytest.raises(AssertionError):
+        test_page_texts_are_the_articles(spark, medium_tables)
+
+
 def test_byte_pair_digests_are_those_of_the_library_ids_and_of_the_texts(spark, medium_tables):
     library, expected = library_encoding(), []
     for doc_id, text in column_by_id(medium_tables, "documents", "text").items():

@@ -3,6 +3,7 @@
 import math
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,12 @@ def test_a_full_memory_is_emptied_without_harm(monkeypatch, by_word):
         assert_encodes_like_the_library("byte_bpe_50k.json", by_word, [prose(seed, 100, 300), *ODD_TEXTS[1:]])
 
 
+def test_words_with_one_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "string_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    for seed in range(3):
+        assert_encodes_like_the_library("byte_bpe_50k.json", True, [prose(seed, 100, 300), *ODD_TEXTS[1:]])
+
+
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_pieces_equal_those_of_the_library(texts):
@@ -81,6 +88,25 @@ def test_a_unigram_vocabulary_gets_the_best_of_all_segmentations(scores, text):
     assert math.isclose(sum([unknown_score, *scores.values()][number] for number in ids), best(text))
 
 
+def test_the_best_path_through_the_real_vocabulary_is_that_of_a_plain_dynamic_programme(spark):
+    pieces, (model, _) = SentencePieces(spark, tokenizer_file(PIECE_MODEL)), library_and_codec()
+    known = Vocabulary.of(model).pieces
+
+    def plain_best_path(text: str) -> list[int]:
+        best = [(0.0, [])]
+        for end in range(1, len(text) + 1):
+            steps = [(best[start], known[text[start:end]]) for start in range(end) if text[start:end] in known]
+            paths = [(total + score, [*ids, number]) for (total, ids), (number, score) in steps]
+            best.append(max(paths, key=lambda path: path[0]))
+        return best[-1][1]
+
+    texts = ["Unbelievably, the internationalization went on.", "Straßenbahnhaltestelle über", prose(3, 30)]
+    ids = pieces.best_path(F.col("text"))
+    found = rows_of(documents(spark, enumerate(texts), 1).select("text", ids, pieces.decode(ids)))
+    assert sorted(found) == sorted((text, plain_best_path(f" {text}"), text) for text in texts)
+    assert any(path != model.encode(text) for text, path, _ in found)
+
+
 def test_odd_rows_come_back_from_their_pieces(spark):
     pieces, (model, _) = SentencePieces(spark, tokenizer_file(PIECE_MODEL)), library_and_codec()
     rows = [*odd_rows(), (50, "=" * 5000), (51, " " * 777 + "x")]

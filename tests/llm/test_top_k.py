@@ -35,7 +35,8 @@ def test_against_brute_force_over_many_blocks(spark, number, width, spread):
 
 def test_odd_rows_in_blocks_smaller_than_k(spark):
     usable = [(1, [1.0, 2.0]), (2, [-1.0, -2.0]), (3, [-3.0]), (4, []), (5, [-0.5, -0.5, 9.0]), (6, [1.0, 2.0])]
-    unusable = [(None, [5.0, 5.0]), (7, None), (8, [1.0, None]), (9, [math.nan]), (10, [math.inf]), (11, [1e200])]
+    usable.append((11, [1e200]))
+    unusable = [(None, [5.0, 5.0]), (7, None), (8, [1.0, None]), (9, [math.nan]), (10, [math.inf])]
     rows = table(spark, [*usable, *unusable, usable[0], (2, [-4.0, 0.0])], "double")
     assert_same_rows(rows_of(top_inner_products(rows, rows, 7, block_rows=2)), brute_force(usable, usable, 7))
 
@@ -46,6 +47,15 @@ def test_integer_scores_stay_exact_beyond_the_precision_of_doubles(spark):
     assert sorted(rows_of(found)) == brute_force(vectors[:1], vectors, 5)
 
 
+def test_long_vectors_take_part_and_only_an_overflowing_result_is_an_error(spark):
+    vectors = [(0, [256, 0]), (1, [128, 0]), (2, [512 * 10**7, 0]), (3, [3, 2**100]), (4, [-(2**90), 0])]
+    rows = table(spark, [(key, list(map(float, vector))) for key, vector in vectors], "double")
+    found = top_inner_products(rows.where("vec_id = 0"), rows, 3, block_rows=2, whole_numbers=True)
+    assert sorted(rows_of(found)) == brute_force(vectors[:1], vectors, 3)
+    with pytest.raises(Exception, match="vectors 0 and 4 overflows"):
+        top_inner_products(rows.where("vec_id = 0"), rows, 4, whole_numbers=True)
+
+
 def test_no_queries_or_no_vectors(spark):
     some, none = table(spark, [(1, [1]), (2, [2])], "long"), table(spark, [], "long")
     assert top_inner_products(some, none, 3).isEmpty() and top_inner_products(none, some, 3).isEmpty()
@@ -63,3 +73,12 @@ def test_a_high_local_threshold_leaves_few_candidates():
     bucket = Bucket(np.column_stack([np.cos(angles), np.sin(angles)]), np.ones(1000))
     _, rows = bucket.candidates(np.array([[2.0, 0.0]]), np.array([2.0]), np.array([2 * np.cos(angles[3])]), wanted=1)
     assert sorted(rows) == [0, 1, 2, 3, 997, 998, 999]
+
+
+def test_partial_products_leave_few_candidates_where_some_coordinates_dominate():
+    points = np.random.default_rng(0).normal(size=(1000, 64)) * np.where(np.arange(64) % 4, 0.1, 1)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    products = points[:50] @ points.T
+    floors = np.sort(products)[:, -5]
+    found = set(zip(*Bucket(points, np.ones(1000)).candidates(points[:50], np.ones(50), floors, wanted=5)))
+    assert set(zip(*np.nonzero(products >= floors[:, None]))) < found and len(found) < 0.02 * products.size
