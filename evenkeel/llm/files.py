@@ -30,3 +30,9 @@ def create(uri: str) -> pa.NativeFile:
 def open_for_seeking(uri: str) -> pa.NativeFile:
     system, path = pyarrow.fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
+
+
+def open_mapped(uri: str) -> pa.NativeFile:
+    """A mounted file as mapped into memory. One in a remote store, which cannot be mapped, is opened for reading."""
+    system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    return pa.memory_map(path) if isinstance(system, pyarrow.fs.LocalFileSystem) else system.open_input_file(path)

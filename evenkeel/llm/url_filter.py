@@ -2,11 +2,11 @@
 
 Spark builds the arrays in shards, and each executor maps one copy into memory for all of its tasks. A batch of
 URLs is probed by binary search, and every hit is confirmed against the stored rule, so colliding digests cannot
-change a verdict. The judged table is never shuffled, so a host with most of the rows costs nothing extra.
+change a verdict. The judged table is never shuffled, so a host with most of the rows costs nothing extra. Only
+if the shards are too large to copy do the possible rules of each URL travel to them, to be probed in the same way.
 """
 
-import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,14 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm import files
-from evenkeel.llm.batches import runs, text_function
+from evenkeel.llm.batches import map_batches, runs, text_function
 from evenkeel.llm.tables import stored, unused_name
-from evenkeel.storage import fresh_folder
+from evenkeel.llm.words import ascii_lower
+from evenkeel.storage import ScratchFolders, fresh_folder
 
 ALLOW, BLOCK = "allow", "block"
 MAX_INDEX_BYTES = 8 << 30
 SHARD_BYTES = 64 << 20
 ENTRY_BYTES = 24
+# The probes of one shard are shared among this many tasks.
+PROBE_SALTS = 16
 
 Digest = Callable[[bytes], int]
 
@@ -45,19 +48,25 @@ def judge_urls(
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. A URL that is null or lacks ``://`` has an
     empty host and path. Every row is kept and judged alone, whatever its length. Rules whose arrays would exceed
-    ``max_index_bytes`` are not copied to the executors but joined, with the same results.
+    ``max_index_bytes`` are not copied to the executors but probed where they lie, with the same results.
     """
     rules = _normal_rules(rules)
     entry_bytes = F.octet_length("host") + F.octet_length("rule") + 2 * ENTRY_BYTES
     n_bytes, path_lengths = rules.agg(F.coalesce(F.sum(entry_bytes), F.lit(0)), F.collect_set("path_length")).first()
     split = pages.withColumns(url_parts(F.col("url").cast("string")))
     found = unused_name(split, "found")
+    spark, n_shards = pages.sparkSession, n_bytes // SHARD_BYTES + 1
     if n_bytes <= max_index_bytes:
-        shards = _publish_index(rules, n_bytes // SHARD_BYTES + 1, digest)
+        # Executors that join later fetch these files too, so they have to stay for as long as the session does.
+        shards = _write_index(rules, fresh_folder(spark, "url-rules"), n_shards, digest)
+        for shard in filter(None, shards):
+            spark.sparkContext.addFile(shard)
         probe = text_function(partial(_longest_rules, shards, digest), "rule string, blocks boolean")
         judged = split.withColumn(found, probe("path", "host"))
     else:
-        judged = _join_rules(split, rules, path_lengths, found)
+        with ScratchFolders() as folders:
+            shards = _write_index(rules, folders.new(spark), n_shards, digest)
+            judged = _probe_in_place(split, shards, digest, path_lengths, found)
     blocks = F.col(found)["blocks"]
     verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
     return judged.withColumns({"rule": F.col(found)["rule"], "verdict": verdict}).drop(found)
@@ -66,7 +75,7 @@ def judge_urls(
 def url_parts(url: Column) -> dict[str, Column]:
     """The ``host`` after the first ``://``, with A to Z in lower case, and the ``path`` up to any ``?`` or ``#``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    return {"host": _ascii_lower(host), "path": path}
+    return {"host": ascii_lower(host), "path": path}
 
 
 class DigestIndex:
@@ -75,8 +84,8 @@ class DigestIndex:
     An entry is a rule, which ``blocks`` or not, or a host with the ``path_lengths`` of its rules, or both.
     """
 
-    def __init__(self, shards: Sequence[str | None], digest: Digest):
-        self._shards = [name and pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0) for name in shards]
+    def __init__(self, shards: Sequence[pa.NativeFile | None], digest: Digest):
+        self._shards = [None if shard is None else pa.ipc.open_file(shard).get_batch(0) for shard in shards]
         self._digest = digest
 
     def look_up(self, keys: pa.Array, field: str, field_type: pa.DataType) -> pa.Array:
@@ -99,16 +108,16 @@ class DigestIndex:
         return pa.concat_arrays(values).take(value_of).take(keys.indices)
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _digests(keys: pa.Array, digest: Digest) -> np.ndarray:
     return np.fromiter(map(digest, keys.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64, len(keys))
 
 
+def _shard_of(key: str, n_shards: int, digest: Digest) -> Column:
+    return text_function(lambda texts: pa.array(_digests(texts, digest) % n_shards, pa.int64()), "long")(key)
+
+
 def _normal_rules(rules: DataFrame) -> DataFrame:
-    host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     path = F.when((path == "") | path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
     return rules.where(host.rlike(r"\A[^/]+\z") & F.col("verdict").isin(ALLOW, BLOCK)).select(
         host.alias("host"),
@@ -118,14 +127,12 @@ def _normal_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _publish_index(rules: DataFrame, n_shards: int, digest: Digest) -> list[str | None]:
-    """Write the shards to the shared folder and have every executor fetch them. Empty shards have no name."""
-    spark = rules.sparkSession
-    folder = files.qualified(spark, fresh_folder(spark, "url-rules"))
+def _write_index(rules: DataFrame, folder: str, n_shards: int, digest: Digest) -> list[str | None]:
+    """Write the shards to a new folder and return their addresses. Empty shards have none."""
+    folder = files.qualified(rules.sparkSession, folder)
     hosts = rules.select(F.col("host").alias("key"), "path_length")
     keys = hosts.unionByName(rules.select(F.col("rule").alias("key"), "blocks"), allowMissingColumns=True)
     fields = F.max("blocks").alias("blocks"), F.collect_set("path_length").alias("path_lengths")
-    shard_of = text_function(lambda texts: pa.array(_digests(texts, digest) % n_shards, pa.int64()), "long")
 
     def write_shard(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
@@ -136,16 +143,15 @@ def _publish_index(rules: DataFrame, n_shards: int, digest: Digest) -> list[str
             writer.write_table(shard)
         return pa.table({"shard": [number], "name": [name]})
 
-    by_shard = keys.groupBy("key").agg(*fields).withColumn("shard", shard_of("key")).groupBy("shard")
+    by_shard = keys.groupBy("key").agg(*fields).withColumn("shard", _shard_of("key", n_shards, digest)).groupBy("shard")
     names = dict(by_shard.applyInArrow(write_shard, "shard long, name string").collect())
-    for name in names.values():
-        spark.sparkContext.addFile(f"{folder}/{name}")
-    return [names.get(number) for number in range(n_shards)]
+    return [f"{folder}/{names[number]}" if number in names else None for number in range(n_shards)]
 
 
 def _longest_rules(shards: Sequence[str | None], digest: Digest, paths: pa.Array, hosts: pa.Array) -> pa.StructArray:
     """Probe each host and its parent domains, then the starts of the path that are as long as one of their rules."""
-    index, paths, domains = DigestIndex(shards, digest), paths.cast(pa.string()), hosts.cast(pa.string())
+    copies = [shard and pa.memory_map(SparkFiles.get(shard.rpartition("/")[2])) for shard in shards]
+    index, paths, domains = DigestIndex(copies, digest), paths.cast(pa.string()), hosts.cast(pa.string())
     rows, fits = np.arange(len(hosts)), []
     while len(rows):
         lengths = index.look_up(domains, "path_lengths", pa.list_(pa.int32()))
@@ -166,14 +172,32 @@ def _longest_rules(shards: Sequence[str | None], digest: Digest, paths: pa.Array
     return ranked.select(["rule", "blocks"]).take(pa.array(choice, mask=choice < 0)).to_struct_array().combine_chunks()
 
 
-def _join_rules(split: DataFrame, rules: DataFrame, path_lengths: list[int], found: str) -> DataFrame:
-    """Join the rules to every text that could be a rule for a distinct host and path, and keep the best."""
+def _fitting_rules(
+    shards: Sequence[str | None], digest: Digest, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Those rows, which come sorted by ``shard``, whose ``rule`` is in that shard, with whether it ``blocks``."""
+    opened = index = None
+    for tried in (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy()))):
+        if shard := shards[tried["shard"][0].as_py()]:
+            if shard != opened:
+                opened, index = shard, DigestIndex([files.open_mapped(shard)], digest)
+            blocks = index.look_up(tried["rule"].cast(pa.string()), "blocks", pa.bool_())
+            yield tried.drop_columns("shard").append_column("blocks", blocks).drop_null()
+
+
+def _probe_in_place(
+    split: DataFrame, shards: Sequence[str | None], digest: Digest, path_lengths: list[int], found: str
+) -> DataFrame:
+    """Send every text that could be a rule for a distinct host and path to its shard, and keep the best hit."""
     labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
     domains = F.transform(labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count))
     starts = F.array_distinct(F.transform(F.lit(path_lengths), lambda length: F.left("path", length)))
     tried = split.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     tried = tried.withColumn("start", F.explode(starts)).withColumn("rule", F.concat("domain", "start"))
-    fits = tried.join(rules.select("rule", "blocks"), "rule")
+    tried = tried.select("host", "path", "rule", _shard_of("rule", len(shards), digest).alias("shard"))
+    tried = tried.repartition("shard", F.pmod(F.hash("host", "path"), F.lit(PROBE_SALTS))).sortWithinPartitions("shard")
+    returns = "host string, path string, rule string, blocks boolean"
+    fits = map_batches(tried, lambda batches: _fitting_rules(shards, digest, batches), returns)
     best = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "blocks", "rule")))
     keys = [unused_name(split, "judged_host"), unused_name(split, "judged_path")]
     same = [F.col("host") == F.col(keys[0]), F.col("path") == F.col(keys[1])]

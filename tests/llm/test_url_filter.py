@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import pytest
@@ -64,10 +65,28 @@ def test_colliding_digests_in_several_shards_change_nothing(spark, monkeypatch):
     assert_judged_right(judge(spark, CASES, RULES, digest=lambda key: zlib.crc32(key) % 3))
 
 
-def test_rules_that_are_too_large_to_copy_are_joined(spark):
+def test_rules_that_are_too_large_to_copy_are_probed_where_they_lie(spark):
     assert_judged_right(judge(spark, CASES, RULES, max_index_bytes=1))
 
 
+@pytest.mark.parametrize("max_index_bytes", [1, 1 << 30])
+def test_random_rules_against_a_plain_loop(spark, monkeypatch, max_index_bytes):
+    monkeypatch.setattr(url_filter, "SHARD_BYTES", 2000)
+    generator = random.Random(0)
+
+    def address(most: int) -> tuple[str, str]:
+        labels, steps = (generator.choices(["a", "b", "ab"], k=generator.randint(least, most)) for least in (1, 0))
+        return ".".join(labels), "".join(f"/{step}" for step in steps)
+
+    rules, cases = [(*address(3), generator.choice(["allow", "block"])) for _ in range(150)], []
+    for host, path in (address(4) for _ in range(500)):
+        fits = [(len(h + p), kind, h + p) for h, p, kind in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        _, verdict, rule = max(fits, default=(0, "review", None))
+        cases.append((f"http://{host}{path}", rule, verdict))
+    judged = judge(spark, cases, rules, max_index_bytes=max_index_bytes, digest=lambda key: zlib.crc32(key) % 101)
+    assert_same_rows(rows_of(judged.select("url", "rule", "verdict")), cases)
+
+
 @pytest.mark.parametrize("rules", [[], [("shop.test", "/nowhere", "block")]])
 def test_without_a_fitting_rule_the_default_holds(spark, rules):
     assert rows_of(judge(spark, CASES, rules).select("rule", "verdict")) == [(None, "review")] * len(CASES)
