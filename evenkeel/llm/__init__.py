@@ -7,4 +7,6 @@ on a few things:
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 - An operator that adds columns replaces input columns of the same names and leaves all others alone.
 - Intermediate tables go to the folder that ``spark.checkpoint.dir`` names, where they outlive executors.
+  Inside ``tables.temporary_results`` they are all removed once the caller has written its output.
+- No operator changes the session. Jobs call ``batches.limit_batch_bytes`` once, to keep Python workers small.
 """

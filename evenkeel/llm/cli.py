@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.llm.batches import limit_batch_bytes
+from evenkeel.llm.byte_pairs import BytePairs
+from evenkeel.llm.collocations import top_collocations
 from evenkeel.llm.html_text import main_text
 from evenkeel.llm.jaccard_join import JaccardJoin
 from evenkeel.llm.packing import pack_documents
 from evenkeel.llm.parity_sketches import Similarity
 from evenkeel.llm.quality import fit_quality_model, load_quality_model, save_quality_model
 from evenkeel.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS
+from evenkeel.llm.spelling import group_spellings, word_occurrences
 from evenkeel.llm.substring_dedup import remove_repeats
-from evenkeel.llm.tables import shared_out
+from evenkeel.llm.tables import shared_out, temporary_results
 from evenkeel.llm.token_records import write_records
 from evenkeel.llm.tokens import Tokenization
 from evenkeel.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -66,6 +70,22 @@ def export_records(documents: DataFrame, given: Namespace) -> None:
     write_records(documents, _tokenization(given), given.output)
 
 
+def encode_byte_pairs(documents: DataFrame, given: Namespace) -> None:
+    """Replace each text by its byte-pair ids."""
+    ids = BytePairs(documents.sparkSession, given.ranks).encode(F.col("text"))
+    shared_out(documents).withColumn("ids", ids).drop("text").write.parquet(given.output)
+
+
+def find_spellings(documents: DataFrame, given: Namespace) -> None:
+    """List the words, each with the much commoner word one edit away that it is probably a misspelling of."""
+    group_spellings(word_occurrences(documents), given.min_length).write.parquet(given.output)
+
+
+def find_collocations(documents: DataFrame, given: Namespace) -> None:
+    """List each language's most tightly bound phrases."""
+    top_collocations(documents, given.top, given.min_count).write.parquet(given.output)
+
+
 OPTIONS = {
     "--rules": dict(required=True, help="Parquet table of host, path and verdict"),
     "--unlisted": dict(choices=(ALLOW, BLOCK), default=ALLOW, help="the verdict where no rule fits"),
@@ -79,6 +99,10 @@ OPTIONS = {
     "--end-id": dict(type=int, required=True, help="the id that ends each document"),
     "--by-word": dict(action="store_true", help="encode each word once, if no token reaches beyond the end of a word"),
     "--capacity": dict(type=int, default=SEQUENCE_TOKENS, help="ids in a sequence"),
+    "--ranks": dict(required=True, help="file with a base64 token and its rank on each line"),
+    "--min-length": dict(type=int, default=5, help="least number of letters in a word"),
+    "--top": dict(type=int, default=2000, help="phrases listed for each language"),
+    "--min-count": dict(type=int, default=100, help="least number of occurrences of a phrase"),
 }
 JOBS = {
     filter_urls: ["--rules", "--unlisted"],
@@ -89,6 +113,9 @@ JOBS = {
     cut_repeats: ["--window"],
     pack: ["--vocabulary", "--end-id", "--by-word", "--capacity"],
     export_records: ["--vocabulary", "--end-id", "--by-word"],
+    encode_byte_pairs: ["--ranks"],
+    find_spellings: ["--min-length"],
+    find_collocations: ["--top", "--min-count"],
 }
 
 
@@ -103,7 +130,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     given = parser.parse_args(arguments)
-    given.job(build_session().read.parquet(given.source), given)
+    limit_batch_bytes(spark := build_session())
+    with temporary_results():
+        given.job(spark.read.parquet(given.source), given)
 
 
 def _tokenization(given: Namespace) -> Tokenization:

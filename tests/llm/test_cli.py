@@ -1,5 +1,7 @@
 """Made-up pages, some of them spam, pass through the jobs one after the other."""
 
+from pathlib import Path
+
 import pytest
 
 from evenkeel.execution import small_table
@@ -41,6 +43,22 @@ def test_from_pages_to_training_files(spark, tmp_path):
     assert len(packed) == 31 and packed == dict(rows_of(records.select("doc_id", "n_tokens")))
 
 
+def test_word_jobs_leave_nothing_in_the_shared_folder(spark, tmp_path):
+    rows = [(1, "en", "hello world. " * 6 + "hallo. " * 3)]
+    write_table(small_table(spark, rows, "doc_id long, lang string, text string"), f"{tmp_path}/documents")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/_SUCCESS"))
+
+    def job(name, *options):
+        main([name, f"{tmp_path}/documents", f"{tmp_path}/{name}", *options])
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    assert dict(rows_of(job("find-spellings").select("word", "root"))) == {"hallo": "hello", "hello": "hello"}
+    assert rows_of(job("find-collocations", "--min-count", "5")) == [("en", 1, "hello world", 6, 6, 6, 15, 2500)]
+    assert job("encode-byte-pairs", "--ranks", tokenizer_file("byte_bpe_50k.tiktoken")).first().ids[:2] == [31373, 995]
+    assert set(shared.glob("*/_SUCCESS")) == before
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["filter-quality", "documents", "output"])

@@ -1,4 +1,5 @@
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from evenkeel.execution import small_table
@@ -12,6 +13,26 @@ def likenesses(spark, pairs) -> list[float]:
     return [value for value, in rows_of(table.select(likeness(*(phrase_fingerprint(table[n]) for n in table.columns))))]
 
 
+def plain_fingerprint(text: str) -> bytes:
+    """From a parse that walks a tree of letters, and a minimum that is kept for each bin by hand."""
+    node = root = {}
+    start, least = 0, {}
+    for end, letter in enumerate(text, 1):
+        if letter in node:
+            node = node[letter]
+            continue
+        digest = xxhash.xxh3_64_intdigest(text[start:end].encode())
+        least[digest >> 16 & 255] = min(digest, least.get(digest >> 16 & 255, digest))
+        node[letter], node, start = {}, root, end
+    kept = (min(least[at] & 0xFFFF, 0xFFFE) if at in least else 0xFFFF for at in range(256))
+    return b"".join(value.to_bytes(2, "little") for value in kept)
+
+
+def test_fingerprints_are_those_of_a_plain_parse(spark):
+    found = rows_of(documents(spark, odd_rows()).select("text", phrase_fingerprint(F.col("text"))))
+    assert len(found) == len(odd_rows()) and all(plain_fingerprint(text or "") == signed for text, signed in found)
+
+
 def test_the_phrases_are_those_of_the_dictionary_parse():
     assert dictionary_phrases("abbababbbaabaa") == {"a", "b", "ba", "bab", "bb", "aa", "baa"}
     assert dictionary_phrases("éééé") == {"é", "éé"} and dictionary_phrases("") == set()

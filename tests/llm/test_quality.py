@@ -1,3 +1,6 @@
+import math
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from evenkeel.execution import small_table
 from evenkeel.llm import quality
 from evenkeel.llm.quality import MIN_VARIANCE, fit_quality_model, text_statistics
-from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose, words_of
 from tests.support import rows_of
 
 
@@ -40,6 +43,28 @@ def test_scores_are_the_posterior_of_shrunk_normal_densities_and_hold_for_unseen
     assert np.array_equal(model.chances(points[150:]) > 0.5, labels[150:])
 
 
+def plain_statistics(text: str) -> list[float]:
+    words = words_of(text)
+    n_words, n_bytes, triples = len(words), len("".join(words).encode()), list(zip(words, words[1:], words[2:]))
+    marks = ["[A-Z]", "[0-9]", r"[#$%&*+<=>@\[\\\]^_`{|}~]", "[!?]", "[.,;:]"]
+    odd_words = [
+        sum(len(word.encode()) <= 3 for word in words),
+        sum(word[0].isascii() and not word[0].isalpha() for word in words),
+        sum(one == other for one, other in zip(words, words[1:])),
+        n_words - len(set(words)),
+        len(triples) - len(set(triples)),
+    ]
+    shares = [len(re.findall(kind, text)) / (n_bytes or 1) for kind in marks] + [n / (n_words or 1) for n in odd_words]
+    sizes = n_words, n_bytes / (n_words or 1), n_words / len(text.split("\n"))
+    return [*map(math.log1p, sizes), *(math.log((share + 0.01) / (1.01 - share)) for share in shares)]
+
+
+def test_the_statistics_are_those_of_a_plain_loop():
+    texts = [*ODD_TEXTS, *(example(number)[0] for number in range(12)), "a a a a", "a a [x] `y` {z} @q 7up"]
+    expected = np.array([plain_statistics(text or "") for text in texts])
+    assert text_statistics(pa.array(texts)) == pytest.approx(expected)
+
+
 def test_a_saved_model_scores_exactly_as_before_and_only_with_its_own_statistics(spark, tmp_path, monkeypatch):
     texts, labels = zip(*map(example, range(60)))
     model, path = fit(spark, list(enumerate(texts)), list(enumerate(labels))), f"{tmp_path}/quality.json"
