@@ -4,7 +4,8 @@
 
 The input folder has ``documents.parquet`` and ``labels.parquet``. Each stage is written to the shared folder and
 read back by the next, so a lost executor never repeats more than the stage at hand. A stage's table is removed as
-soon as the next one is written, so the folder never holds more than two copies of the corpus.
+soon as the next one is written, together with whatever its operator stored, so the folder never holds more than
+two copies of the corpus.
 """
 
 import argparse
@@ -17,13 +18,16 @@ from evenkeel.llm.jaccard_join import JaccardJoin
 from evenkeel.llm.packing import pack_documents
 from evenkeel.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, learn_quality, packing_tokenization, read_table
 from evenkeel.llm.substring_dedup import remove_repeats
-from evenkeel.llm.tables import shared_out
+from evenkeel.llm.tables import shared_out, temporary_results
 from evenkeel.session import build_session
 from evenkeel.storage import fresh_folder, scratch_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without any labels it rejects none."""
+    """Drop the documents that the quality classifier rejects. Without any labels it rejects none.
+
+    Each text is scored alone, whatever its length, and a null one as the empty one is. Repeated rows share their fate.
+    """
     return shared_out(docs).where(learn_quality(docs, sf_dir).score(F.col("text")) >= MIN_QUALITY)
 
 
@@ -71,7 +75,7 @@ def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     *cleaning, last = (stage for _, stage in STAGES)
     with ExitStack() as previous:
         for stage in cleaning:
-            with ExitStack() as current:
+            with ExitStack() as current, temporary_results():
                 docs = current.enter_context(scratch_table(stage(spark, docs, sf_dir)))
                 previous.close()
                 previous.enter_context(current.pop_all())
