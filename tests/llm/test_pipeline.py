@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,20 @@ def test_odd_rows_pass_through_a_stage(spark, tmp_path, name, n_lost):
     assert len(kept) == len(odd_rows()) - n_lost and set(kept) <= set(rows_of(docs))
 
 
+def test_odd_rows_are_packed(spark, tmp_path):
+    packed = corpus_pipeline.pack_sequences(spark, write_corpus(spark, tmp_path, odd_rows(), []), str(tmp_path))
+    firsts = packed.select(F.inline("pieces")).where("start = 0").select("doc_id")
+    assert Counter(doc_id for doc_id, in rows_of(firsts)) == Counter(doc_id for doc_id, _ in odd_rows())
+
+
+def test_a_trained_classifier_treats_null_texts_as_empty_and_repeated_rows_alike(spark, tmp_path):
+    # Made-up prose, with empty texts labelled as poor.
+    rows = [*odd_rows(), *((100 + number, prose(number, 100 + number)) for number in range(30)), (100, prose(0, 100))]
+    docs = write_corpus(spark, tmp_path, rows, [(1, 0), (2, 0), *((100 + number, 1) for number in range(30))])
+    kept = Counter(rows_of(corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).select("doc_id")))
+    assert (kept[0,], kept[1,], kept[100,], kept[129,]) == (0, 0, 2, 1)
+
+
 def test_a_stage_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
     shared, n_held = Path(spark.conf.get("spark.checkpoint.dir")), []
     before = set(shared.glob("scratch-*"))
@@ -56,6 +71,9 @@ def test_a_stage_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatc
     assert sorted(rows_of(left.select("doc_id"))) == [(4,), (5,)]
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_only_those_are_left(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/_SUCCESS"))
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(set(shared.glob("*/_SUCCESS")) - before) == 1
