@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 MAX_CONCURRENT_JOBS = 16
 MAX_BROADCAST_ROWS = 1_000_000
 JOIN_SALTS = 64
+# Starting a task and sending it a model costs as much as working on this much of a stored table.
+MIN_TASK_BYTES = 128 * 2**10
 
 
 class TooManyRows(ValueError):
@@ -62,10 +64,15 @@ def stack(tables: dict, tag: str) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(tag), "*") for name, table in tables.items())
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of ``table``. It only ever decides how work is divided."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. Large scans pass through."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    """Share a small scan among as many cores as it can keep busy with costly per-row work. Large scans pass through."""
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table) // MIN_TASK_BYTES)
+    return table.repartition(n_tasks) if n_tasks > 1 and table.rdd.getNumPartitions() < n_tasks else table
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Multiclass gradient boosting over a distributed table, which MLlib offers for two classes only.
 
-Features are binned once, and the rows are laid out in bounded blocks on the executors
-(``blocks``). For each level of the trees, one Spark job sums gradients per node and bin (``passes``),
-and the splits are chosen from those sums alone (``growth``). The sums' size depends on the trees and
-the bins, never on the number of rows. The method follows Friedman (2001), Chen and Guestrin (2016)
-and Ke et al. (2017).
+Features are binned once, and the rows are laid out in bounded blocks on the executors (``table``). In each Spark job
+(``passes``) the blocks report on the open nodes of all growing trees (``blocks``), mostly by summing gradients per
+bin (``histograms``). The reports on a tree meet in one task, which chooses its splits (``growth``), and only those
+reach the driver. The method follows Friedman (2001), Chen and Guestrin (2016) and Ke et al. (2017).
 """

@@ -1,160 +1,132 @@
-"""What an executor does with one block of rows: sum its gradients, and apply finished trees.
+"""What an executor does with one block of rows: report on the open nodes of trees, and apply finished ones.
 
 A block is written once. What training changes is kept beside it as states, which are replaced and never changed
 in place, so any of them can be recomputed elsewhere.
 
-A node is named by its path. The root's is ``()``, and a child's is ``(parent path, test, is_left)``,
-where a test is ``(feature, last bin that goes left, whether gaps go left)``. Plain tuples and
-dictionaries are used throughout because they are pickled for every one of many short jobs.
+The root of a tree is node 1, and the children of node n are 2n and 2n + 1. Plain tuples and dictionaries are used
+throughout because they are pickled for every one of many short jobs.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Mapping, Sequence
 from typing import TypedDict
 
 import numpy as np
 
 from evenkeel.functions.probabilities import PROBABILITY_FLOOR
-from evenkeel.models.binning import BYTE_VALUES
+from evenkeel.models.boosting.histograms import Slots, Test
 
-Path = tuple
 # The numbers of a training set and of a learner.
 Fit = tuple[int, int]
-# By class: the path and the value of each leaf of a tree.
-Leaves = Sequence[Sequence[tuple[Path, float]]]
+# A finished tree: the tests of its splits and the values of its leaves, by node.
+Leaves = tuple[Mapping[int, Test], Mapping[int, float]]
+# What is asked about a growing tree: the tests so far, the nodes whose sums are wanted, and those whose rows are.
+Question = tuple[Mapping[int, Test], Sequence[int], Sequence[int]]
+# By node: its sums, and its rows as pieces of bins and terms.
+Report = tuple[dict[int, np.ndarray], dict[int, list[tuple[np.ndarray, np.ndarray]]]]
 
 # What a row is used for in one fit.
 TRAINING, STOPPING, WATCHED, UNUSED = USES = range(4)
-# What is summed per node and bin.
-GRADIENT, CURVATURE, COUNT = range(3)
+# A report on a root has the fit's losses among its sums, under a number that is no node's.
+LOSSES, ROOT = 0, 1
 
 
 class Block(TypedDict):
     """Some rows of one training set: their labels, their packed ``bins``, and their ``uses`` by learner."""
 
     subset: int
-    digits: Sequence[tuple[int, int, int]]
     labels: np.ndarray
     bins: np.ndarray
-    uses: Sequence[np.ndarray]
+    uses: np.ndarray
 
 
 class FitState(TypedDict):
-    """What one learner now predicts for a block's rows. ``weights`` is indexed by use and class."""
+    """What one learner predicts for a block's rows in this iteration. ``weights`` is indexed by use and class.
+
+    The ``losses`` and each class's ``root_sums`` are worked out once, for all the iteration's passes.
+    """
 
     weights: np.ndarray
     resolution: float
     log_probabilities: np.ndarray
+    root_sums: Sequence[np.ndarray]
+    losses: np.ndarray
 
 
-# The learners that are still training on a block, by their numbers.
-States = Mapping[int, FitState]
+def begin_iteration(
+    block: "Block", learner: int, slots: "Slots", weights: np.ndarray, resolution: float, log_probabilities: np.ndarray
+) -> "FitState":
+    state = dict(weights=weights, resolution=resolution, log_probabilities=log_probabilities)
+    rows = np.flatnonzero(block["uses"][learner] == TRAINING)
+    bins = _bins(block, slots, rows)
+    root_sums = [slots.sums(bins, _terms(block, state, code, rows)) for code in range(len(log_probabilities))]
+    return state | dict(root_sums=root_sums, losses=_losses(block, state, learner))
 
 
-def sum_gradients(block: "Block", states: "States", nodes: Sequence[tuple[int, int, Path]]) -> np.ndarray:
-    """For each (learner, class code, path) and slot: the node's sums over the bins up to that slot's.
+def apply_trees(block: "Block", state: "FitState", learner: int, slots: "Slots", trees: Sequence["Leaves"]) -> "FitState":
+    """The state after a learner gains one tree per class."""
+    margins = state["log_probabilities"].copy()
+    for class_margins, (tests, values) in zip(margins, trees):
+        masks = {ROOT: np.ones(len(class_margins), bool)}
+        for leaf, value in values.items():
+            class_margins[_mask_of(leaf, masks, tests, block, slots).nonzero()[0]] += value
+    margins -= margins.max(axis=0)
+    margins -= np.log(np.exp(margins).sum(axis=0))
+    return begin_iteration(block, learner, slots, state["weights"], state["resolution"], margins)
 
-    The result is laid out as (gradient, curvature, count) by node by slot.
-    """
-    passes_test, done = _tester(block), 0
-    sums = np.zeros((len(block["bins"]), len(nodes), BYTE_VALUES), dtype=complex)
-    counts = np.zeros(sums.shape)
-    for (learner, code), tree_nodes in groupby(nodes, itemgetter(0, 1)):
-        rows_at = _row_finder(block["uses"][learner] == TRAINING, passes_test)
-        members = [rows_at(path) for _, _, path in tree_nodes]
-        rows, own = np.concatenate(members), slice(done, done := done + len(members))
-        terms = _loss_derivatives(states[learner], block["labels"], code, rows)
-        first_cells = np.repeat(np.arange(len(members)) * BYTE_VALUES, list(map(len, members)))
-        for values, byte_sums, byte_counts in zip(block["bins"], sums[:, own], counts[:, own]):
-            cells = first_cells + values.take(rows)
-            np.add.at(byte_sums.ravel(), cells, terms)
-            byte_counts[:] = np.bincount(cells, minlength=byte_counts.size).reshape(byte_counts.shape)
-
-    by_slot = [
-        _running_sums(np.array([sums[byte].real, sums[byte].imag, counts[byte]]), list(digits))
-        for byte, digits in groupby(block["digits"], itemgetter(0))
-    ]
-    return np.concatenate(by_slot, axis=2)
-
-
-def sum_losses(block: "Block", states: "States", learners: Sequence[int]) -> np.ndarray:
-    """Per learner: the weighted log loss and the weight of the rows of each use."""
-    labels, totals = block["labels"], []
-    for learner in learners:
-        state, uses = states[learner], block["uses"][learner]
-        weights = state["weights"][uses, labels]
-        surprise = -np.maximum(state["log_probabilities"][labels, np.arange(len(labels))], np.log(PROBABILITY_FLOOR))
-        # A surprise is below 64, so on a grid that much coarser these sums are exact as well.
-        step = 64 * state["resolution"]
-        terms = np.rint(np.array([weights * surprise, weights]) / step) * step
-        totals.append([np.bincount(uses, column, len(USES)) for column in terms])
-    return np.array(totals)
-
-
-def apply_trees(block: "Block", states: "States", leaves: Mapping[int, "Leaves"]) -> "States":
-    """The states after the listed learners gain one tree per class, given by its leaves. Other learners are dropped."""
-    passes_test, advanced = _tester(block), {}
-    for learner, trees in leaves.items():
-        margins = states[learner]["log_probabilities"].copy()
-        for class_margins, tree in zip(margins, trees):
-            rows_at = _row_finder(np.ones(len(class_margins), bool), passes_test)
-            for path, value in tree:
-                class_margins[rows_at(path)] += value
-        margins -= margins.max(axis=0)
-        margins -= np.log(np.exp(margins).sum(axis=0))
-        advanced[learner] = {**states[learner], "log_probabilities": margins}
-    return advanced
-
-
-def _loss_derivatives(state: "FitState", labels: np.ndarray, code: int, rows: np.ndarray) -> np.ndarray:
-    """The rows' gradients and curvatures as complex numbers, so that one addition sums both.
 
-    They are snapped to a fine grid on which floating-point addition is exact. The sums, and with them
-    the model, then depend neither on how the rows are partitioned nor on the order of merging.
-    """
-    labels = labels.take(rows)
-    chances = np.exp(state["log_probabilities"][code].take(rows))
-    steps = (state["weights"][TRAINING] / state["resolution"]).take(labels)
-    derivatives = np.stack([steps * (chances - (labels == code)), steps * chances * (1 - chances)], axis=1)
-    return (np.rint(derivatives) * state["resolution"]).view(complex).ravel()
+def report(block: "Block", state: "FitState", learner: int, code: int, slots: "Slots", question: "Question") -> "Report":
+    """Answer a question about one class's tree. A node with most of the rows is summed as the root less the others."""
+    tests, summed, listed = question
+    if summed == [ROOT]:
+        return {ROOT: state["root_sums"][code], LOSSES: state["losses"]}, {}
+    masks = {ROOT: block["uses"][learner] == TRAINING}
 
+    def rows_in(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = mask.nonzero()[0]
+        return _bins(block, slots, rows), _terms(block, state, code, rows)
 
-def _tester(block: "Block") -> Callable[[tuple], np.ndarray]:
-    """A function that says which of the block's rows go left at a test."""
-    unpacked = {}
+    def sums_of(mask: np.ndarray) -> np.ndarray:
+        if np.count_nonzero(mask) > np.count_nonzero(others := masks[ROOT] ^ mask):
+            return state["root_sums"][code] - slots.sums(*rows_in(others))
+        return slots.sums(*rows_in(mask))
 
-    def passes_test(test: tuple) -> np.ndarray:
-        feature, last_bin, gaps_left = test
-        byte, stride, radix = block["digits"][feature]
-        if feature not in unpacked:
-            shifted = block["bins"][byte] // stride
-            unpacked[feature] = shifted if radix == BYTE_VALUES else shifted - shifted // radix * radix
-        bins = unpacked[feature]
-        return (bins <= last_bin) | (bins == radix - 1) if gaps_left else bins <= last_bin
+    sums = {node: sums_of(_mask_of(node, masks, tests, block, slots)) for node in summed}
+    return sums, {node: [rows_in(_mask_of(node, masks, tests, block, slots))] for node in listed}
 
-    return passes_test
 
+def _losses(block: "Block", state: "FitState", learner: int) -> np.ndarray:
+    """The weighted log loss and the weight of the rows of each use."""
+    labels, uses = block["labels"], block["uses"][learner]
+    weights = state["weights"][uses, labels]
+    surprise = -np.maximum(state["log_probabilities"][labels, np.arange(len(labels))], np.log(PROBABILITY_FLOOR))
+    # A surprise is below 64, so on a grid that much coarser these sums are exact as well.
+    step = 64 * state["resolution"]
+    terms = np.rint(np.array([weights * surprise, weights]) / step) * step
+    return np.array([np.bincount(uses, column, len(USES)) for column in terms])
 
-def _row_finder(at_root: np.ndarray, passes_test: Callable[[tuple], np.ndarray]) -> Callable[[Path], np.ndarray]:
-    """A function from a path to the positions of the rows that follow it. Shared ancestors are tested once."""
-    masks = {(): at_root}
-    return lambda path: _mask_of(path, masks, passes_test).nonzero()[0]
 
+def _bins(block: "Block", slots: "Slots", rows: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(block["bins"].take(rows, axis=0)[:, : slots.n_bytes])
 
-def _mask_of(path: Path, masks: dict, passes_test: Callable[[tuple], np.ndarray]) -> np.ndarray:
-    if path not in masks:
-        parent, test, _ = path
-        at_parent = _mask_of(parent, masks, passes_test)
-        masks[parent, test, True] = going_left = at_parent & passes_test(test)
-        masks[parent, test, False] = at_parent ^ going_left
-    return masks[path]
+
+def _terms(block: "Block", state: "FitState", code: int, rows: np.ndarray) -> np.ndarray:
+    """The rows' gradients and curvatures as complex numbers.
+
+    They are snapped to a fine grid on which floating-point addition is exact. The sums, and with them
+    the model, then depend neither on how the rows are partitioned nor on the order of merging.
+    """
+    labels = block["labels"].take(rows)
+    chances = np.exp(state["log_probabilities"][code].take(rows))
+    steps = (state["weights"][TRAINING] / state["resolution"]).take(labels)
+    derivatives = np.empty((len(rows), 2))
+    derivatives[:, 0], derivatives[:, 1] = steps * (chances - (labels == code)), steps * chances * (1 - chances)
+    return (np.rint(derivatives) * state["resolution"]).view(complex).ravel()
 
 
-def _running_sums(by_value: np.ndarray, digits: Sequence[tuple[int, int, int]]) -> np.ndarray:
-    """From sums per value of a byte to running sums over the bins of each feature in that byte."""
-    if len(digits) == 1:
-        return by_value[:, :, : digits[0][2]].cumsum(axis=2)
-    strides, radices, last_bins = np.array([(step, radix, at) for _, step, radix in digits for at in range(radix)]).T
-    is_included = np.arange(BYTE_VALUES)[:, None] // strides % radices <= last_bins
-    return np.tensordot(by_value, is_included.astype(float), axes=1)
+def _mask_of(node: int, masks: dict, tests: Mapping[int, "Test"], block: "Block", slots: "Slots") -> np.ndarray:
+    """Which rows reach a node. ``masks`` has the root's and gains the others, so shared ancestors are tested once."""
+    if node not in masks:
+        at_parent = _mask_of(parent := node // 2, masks, tests, block, slots)
+        masks[2 * parent] = going_left = at_parent & slots.go_left(block["bins"], tests[parent])
+        masks[2 * parent + 1] = at_parent ^ going_left
+    return masks[node]

@@ -1,7 +1,9 @@
 """The boosting learner, its three standard settings, and the model that it produces."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
@@ -11,14 +13,19 @@ from pyspark.sql import functions as F
 from evenkeel.execution import map_concurrently, run_concurrently
 from evenkeel.models.base import Model, TrainingSet
 from evenkeel.models.binning import BYTE_VALUES, Binning
-from evenkeel.models.boosting.blocks import STOPPING, TRAINING, UNUSED, USES, WATCHED, Fit
-from evenkeel.models.boosting.growth import Grower, TreeLimits, grow_trees
-from evenkeel.models.boosting.passes import BlockTable, FitRows, Passes
+from evenkeel.models.boosting.blocks import ROOT, STOPPING, TRAINING, UNUSED, USES, WATCHED, Fit
+from evenkeel.models.boosting.growth import Grower, Tree, TreeLimits, open_nodes
+from evenkeel.models.boosting.histograms import Slots
+from evenkeel.models.boosting.passes import Passes
+from evenkeel.models.boosting.table import BlockTable, FitRows, Subset
 from evenkeel.models.ensemble import TreeEnsemble
 from evenkeel.models.trees import Node
 from evenkeel.operators.splits import SEED, VALID, Holdout
 from evenkeel.storage import read_json, write_json
 
+# Applying trees rewrites the states of all fits, so finished ones wait until they are this share of the fits.
+WAITING_SHARE = 0.1
+
 
 class Losses(NamedTuple):
     """Weighted mean log losses after one iteration; None where a fit has no such rows."""
@@ -75,7 +82,8 @@ class Booster:
 
     Each split learns on which side gaps go. The classes' trees are fitted independently, so together
     they overshoot; ``curvature_scale`` damps that, and None stands for Friedman's K / (K - 1).
-    Nothing is sampled: the ``seed`` only picks the rows that early stopping sets aside.
+    Nothing is sampled: the ``seed`` only picks the rows that early stopping sets aside. With ``n_features``, only
+    so many leading features are split on.
     """
 
     limits: TreeLimits
@@ -85,72 +93,53 @@ class Booster:
     curvature_scale: float | None = None
     early_stopping: EarlyStopping | None = None
     seed: int = SEED
+    n_features: int | None = None
 
     def __post_init__(self):
         if not 2 <= self.max_bins < BYTE_VALUES:
             raise ValueError(f"max_bins must lie between 2 and {BYTE_VALUES - 1}.")
 
     def fit(self, examples: DataFrame, sets: Sequence[TrainingSet]) -> list[Model]:
-        """Train all the sets in step, so that each Spark job serves all of them.
+        """Train all the sets at once, so that each Spark job serves all of them.
 
         Each has its own bins, cut from its training rows alone, so held-out rows never shape its model.
         """
-        return Booster.fit_together([self], examples, sets)[0]
+        return [model for (model,) in boost_together([Team([self], examples, sets)])[0]]
 
-    @staticmethod
-    def fit_together(team: Sequence["Booster"], examples: DataFrame, sets: Sequence[TrainingSet]) -> list[list[Model]]:
-        """``fit`` for boosters with equal ``max_bins``, for which the rows are binned, shuffled and stored once.
+    def goes_on(self, history: Sequence[Losses]) -> bool:
+        has_stalled = self.early_stopping is not None and self.early_stopping.has_stalled(history)
+        return len(history) < self.n_iterations and not has_stalled
 
-        They grow their trees in step, so that every pass over the rows serves all of them.
-        """
-        if len({booster.max_bins for booster in team}) != 1:
+
+@dataclass(frozen=True, eq=False)
+class Team:
+    """Boosters that are each fitted on each of the ``sets``. The rows are binned, shuffled and stored once for all."""
+
+    boosters: Sequence[Booster]
+    examples: DataFrame
+    sets: Sequence[TrainingSet]
+
+    def __post_init__(self):
+        if len({booster.max_bins for booster in self.boosters}) != 1:
             raise ValueError("Only boosters with equal max_bins can share their bins.")
-        spark = examples.sparkSession
+
+    def subsets(self) -> list[Subset]:
+        spark, conditions = self.examples.sparkSession, [item.training.condition for item in self.sets]
+        rules = [(booster.early_stopping, booster.seed) for booster in self.boosters]
+        views = list(product(self.sets, set(rules)))
         binnings, fits = run_concurrently(
             spark,
-            lambda: Binning.fit_subsets(examples, [item.training.condition for item in sets], team[0].max_bins),
-            lambda: map_concurrently(spark, lambda item: [booster._rows_of(examples, item) for booster in team], sets),
+            lambda: Binning.fit_subsets(self.examples, conditions, self.boosters[0].max_bins),
+            lambda: dict(zip(views, map_concurrently(spark, lambda view: self._rows_of(view[0], *view[1]), views))),
         )
-        with BlockTable(examples, binnings, fits) as table, Passes(table) as passes:
-            models = Booster._boost(team, passes, binnings, fits)
-        return [[models[subset, learner] for subset in range(len(sets))] for learner in range(len(team))]
-
-    @staticmethod
-    def _boost(
-        team: Sequence["Booster"], passes: Passes, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]
-    ) -> dict[Fit, Model]:
-        rows = {(subset, learner): own for subset, views in enumerate(fits) for learner, own in enumerate(views)}
-        n_classes, layout = len(fits[0][0].class_totals), binnings[0]
-        growers = [booster._grower(layout, n_classes) for booster in team]
-        # The starting margin of a class is kept as a tree with a single leaf.
-        trees = {fit: [[Node(own.n_training, x)] for x in own.initial_margins.tolist()] for fit, own in rows.items()}
-        histories: dict[Fit, list[Losses]] = {fit: [] for fit in rows}
-        root_sums = dict(zip(rows, passes.sum_roots_and_losses(list(rows), n_classes)[0]))
-        while root_sums := {fit: sums for fit, sums in root_sums.items() if team[fit[1]]._goes_on(histories[fit])}:
-            leaves = {}
-            for (subset, learner), roots in grow_trees(growers, root_sums, passes.sum_gradients).items():
-                leaves[subset, learner] = [list(growers[learner].leaves(root)) for root in roots]
-                for class_trees, root in zip(trees[subset, learner], roots):
-                    class_trees.append(growers[learner].as_tree(root, binnings[subset]))
-            passes.apply_trees(leaves)
-            for fit, sums, losses in zip(leaves, *passes.sum_roots_and_losses(list(leaves), n_classes)):
-                root_sums[fit] = sums
-                histories[fit].append(Losses.from_sums(*losses.tolist()))
-        return {fit: BoostedModel(TreeEnsemble(trees[fit], len(layout.digits)), histories[fit]) for fit in rows}
-
-    def _grower(self, layout: Binning, n_classes: int) -> Grower:
-        return Grower(layout, self.limits, self.rate, self.curvature_scale or n_classes / max(n_classes - 1, 1))
-
-    def _goes_on(self, history: Sequence[Losses]) -> bool:
-        has_stalled = self.early_stopping is not None and self.early_stopping.has_stalled(history)
-        return len(history) < self.n_iterations and not has_stalled
+        by_set = zip(self.sets, binnings)
+        return [Subset(self.examples, binning, [fits[item, rule] for rule in rules]) for item, binning in by_set]
 
-    def _rows_of(self, examples: DataFrame, item: TrainingSet) -> FitRows:
-        training, watched, stopping = item.training, item.watched, self.early_stopping
-        own_use = F.lit(TRAINING)
+    def _rows_of(self, item: TrainingSet, stopping: EarlyStopping | None, seed: int) -> FitRows:
+        training, watched, own_use = item.training, item.watched, F.lit(TRAINING)
         if stopping and training.n_rows > stopping.min_rows:
             holdout = Holdout("key", stratify_by="label", valid_share=stopping.share)
-            side = holdout.sides(examples.where(training.condition), [self.seed])[self.seed]
+            side = holdout.sides(self.examples.where(training.condition), [seed])[seed]
             own_use = F.when(side == VALID, STOPPING).otherwise(TRAINING)
         use = F.when(training.condition, own_use)
         weights = np.zeros((len(USES), len(training.weights)))
@@ -161,6 +150,80 @@ class Booster:
         return FitRows(use.otherwise(UNUSED), weights, training.n_rows, n_used, np.array(training.class_totals))
 
 
+class _Progress:
+    """One fit's trees and losses so far, and the trees of its current iteration."""
+
+    def __init__(self, booster: Booster, binning: Binning, slots: Slots, rows: FitRows):
+        n_classes = len(rows.class_totals)
+        curvature_scale = booster.curvature_scale or n_classes / max(n_classes - 1, 1)
+        self.booster, self._binning = booster, binning
+        self.grower = Grower(slots, booster.limits, booster.rate, curvature_scale)
+        # The starting margin of a class is kept as a tree with a single leaf.
+        self._trees = [[Node(rows.n_training, margin)] for margin in rows.initial_margins.tolist()]
+        self.growing: list[Tree] = [{} for _ in self._trees]
+        self.losses: list[Losses] = []
+
+    @property
+    def history(self) -> list[Losses]:
+        """The first losses are measured before any tree."""
+        return self.losses[1:]
+
+    def finish_iteration(self) -> list[Tree]:
+        finished, self.growing = self.growing, [{} for _ in self._trees]
+        for class_trees, tree in zip(self._trees, finished):
+            class_trees.append(self._in_values(tree, ROOT))
+        return finished
+
+    def model(self) -> BoostedModel:
+        return BoostedModel(TreeEnsemble(self._trees, len(self.grower.slots.digits)), self.history)
+
+    def _in_values(self, tree: Tree, node: int) -> Node:
+        """A finished tree in terms of feature values instead of this fit's bins."""
+        gradient, curvature, n_rows, _, test = tree[node]
+        if test is None:
+            return Node(n_rows, self.grower.leaf_value(gradient, curvature))
+        feature, last_bin, gaps_left = test
+        children = self._in_values(tree, 2 * node), self._in_values(tree, 2 * node + 1)
+        return Node(n_rows, 0.0, feature, self._binning.upper_ends[feature].item(last_bin), None, gaps_left, *children)
+
+
+def boost_together(teams: Sequence[Team]) -> list[list[list[Model]]]:
+    """The models by team, set and booster, from one table of blocks and one series of passes over it.
+
+    Each is exactly the model that its booster would have learned alone.
+    """
+    by_team = map_concurrently(teams[0].examples.sparkSession, Team.subsets, teams)
+    subsets, slots_of = list(chain.from_iterable(by_team)), cache(Slots)
+
+    def start(booster: Booster, binning: Binning, rows: FitRows) -> _Progress:
+        n_features = booster.n_features or len(binning.digits)
+        return _Progress(booster, binning, slots_of(tuple(binning.digits), n_features), rows)
+
+    nested = [
+        [[start(booster, subset.binning, rows) for booster, rows in zip(team.boosters, subset.fits)] for subset in own]
+        for team, own in zip(teams, by_team)
+    ]
+    fits = {(subset, learner): fit for subset, own in enumerate(chain(*nested)) for learner, fit in enumerate(own)}
+    with BlockTable(subsets) as table, Passes(table, {key: fit.grower for key, fit in fits.items()}) as passes:
+        _boost(passes, fits)
+    return [[[fit.model() for fit in own] for own in team] for team in nested]
+
+
+def _boost(passes: Passes, fits: Mapping[Fit, _Progress]) -> None:
+    """Fits share the passes but not their pace: none waits for the deepest tree of another."""
+    while fits:
+        trees = {(key, code): tree for key, fit in fits.items() for code, tree in enumerate(fit.growing)}
+        grown, losses = passes.grow({place: tree for place, tree in trees.items() if open_nodes(tree)})
+        for (key, code), tree in grown.items():
+            fits[key].growing[code] = tree
+        for key, sums in losses.items():
+            fits[key].losses.append(Losses.from_sums(*sums))
+        fits = {key: fit for key, fit in fits.items() if key not in losses or fit.booster.goes_on(fit.history)}
+        waiting = {key: fit for key, fit in fits.items() if not any(map(open_nodes, fit.growing))}
+        if waiting and len(waiting) >= WAITING_SHARE * len(fits):
+            passes.apply_trees({key: fit.finish_iteration() for key, fit in waiting.items()}, fits)
+
+
 def histogram_booster(seed: int = SEED) -> Booster:
     """Best-first trees with plain Newton steps, stopped early on a tenth of the training rows."""
     limits = TreeLimits(max_leaves=31, min_leaf_rows=20)

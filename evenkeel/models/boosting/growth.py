@@ -1,31 +1,33 @@
-"""Choosing splits from summed gradients, for many trees at once.
+"""Choosing the splits of one tree, in the task where the reports on it meet.
 
-Growing best leaf first would take one pass over the rows per leaf. Instead, each pass measures the
-children of every split that best-first growth would make given what is known so far. Deeper splits
-can only displace those, so once all of them are measured the tree is exactly the best-first one, after
-as many passes as it is deep. Only the smaller child is measured; the other is the difference.
+Growing best leaf first would take one pass over the rows per leaf. Instead, each pass measures the children of every
+split that best-first growth would make given what is known so far. Deeper splits can only displace those, so once
+all of them are measured the tree is exactly the best-first one. Splits that gain much less than any of the last
+iteration's did are nearly always displaced, so their children are put off until no others are left.
+
+A node of few rows is not worth further passes. Its rows are sent in place of their sums, and the branch below it is
+grown on the spot, as in PLANET (Panda et al., 2009). Sums are exact, so where that line is drawn changes no tree.
 """
 
 import heapq
-import itertools
 import math
-import threading
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from evenkeel.models.binning import Binning
-from evenkeel.models.boosting.blocks import COUNT, CURVATURE, GRADIENT, Fit, Path
-from evenkeel.models.trees import Node
+from evenkeel.models.boosting.blocks import ROOT, Leaves, Question
+from evenkeel.models.boosting.histograms import COUNT, CURVATURE, GRADIENT, Slots, Test
+
+# By node: its gradient, curvature and rows, and the gain and test of its split. A node that is still to be
+# measured has no gain, and a leaf has no test.
+Tree = dict[int, tuple[float, float, float, float | None, Test | None]]
+GAIN, TEST = 3, 4
 
 # Gains this small are arithmetic noise.
 MIN_GAIN = 1e-10
-# Splits are searched for this many nodes at a time, which keeps the arrays in the processor's cache.
-_SEARCH_BATCH = 32
-# Experiments take turns at searching. Interleaved, they would mostly pass the interpreter lock to and fro.
-_search_turn = threading.Lock()
+# The least gain in a full tree hardly ever falls below this share of that in the tree before.
+BAR_SHARE = 0.7
 
 
 @dataclass(frozen=True)
@@ -45,154 +47,148 @@ class TreeLimits:
             raise ValueError("A leaf needs at least one row, and some curvature or penalty to divide by.")
 
 
-@dataclass(slots=True, eq=False)
-class Bud:
-    """A node of a growing tree. Once its ``sums`` are known, it has the children of its best split."""
-
-    path: Path
-    depth: int
-    gradient: float
-    curvature: float
-    n_rows: float
-    sums: np.ndarray | None = None
-    gain: float = 0.0
-    children: tuple["Bud", "Bud"] | None = None
-
-
 class Grower:
-    """Chooses the splits of one learner's trees. All its fits have bins with the layout of ``binning``."""
+    """Chooses the splits of one fit's trees among its ``slots``."""
 
-    def __init__(self, binning: Binning, limits: TreeLimits, rate: float, curvature_scale: float):
-        self._binning = binning
+    def __init__(self, slots: "Slots", limits: "TreeLimits", rate: float, curvature_scale: float):
+        self.slots = slots
         self._limits = limits
         # Scaling every curvature is the same as dividing whatever is compared with or added to one.
         self._step = rate / curvature_scale
         self._penalty = limits.l2_penalty / curvature_scale
         self._min_curvature = limits.min_leaf_curvature / curvature_scale
 
-    def split(self, measured: Iterable[Bud]) -> None:
-        """Give each of these nodes the children of its best split, if it has one."""
-        with _search_turn:
-            for batch in itertools.batched(filter(self._may_split, measured), _SEARCH_BATCH):
-                self._find_splits(batch)
-
-    def leaves(self, bud: Bud) -> Iterator[tuple[Path, float]]:
-        """The path and the value of every leaf of a finished tree."""
-        if bud.children is None:
-            yield bud.path, self._leaf_value(bud)
-        for child in bud.children or ():
-            yield from self.leaves(child)
-
-    def as_tree(self, bud: Bud, binning: Binning) -> Node:
-        """A finished tree in terms of feature values instead of its fit's bins."""
-        if bud.children is None:
-            return Node(bud.n_rows, self._leaf_value(bud))
-        _, (feature, last_bin, gaps_left), _ = bud.children[0].path
-        threshold = float(binning.upper_ends[feature][last_bin])
-        children = (self.as_tree(child, binning) for child in bud.children)
-        return Node(bud.n_rows, 0.0, feature, threshold, None, gaps_left, *children)
-
-    def _leaf_value(self, bud: Bud) -> float:
-        if bud.curvature < self._min_curvature:
+    def grow(self, tree: "Tree", sums: Mapping[int, np.ndarray], rows: Mapping[int, tuple], bar: float = 0.0) -> "Tree":
+        """What best-first growth makes of a tree, which may be empty, given the sums or the rows of open nodes.
+
+        The children of splits that gain less than ``bar`` are left open.
+        """
+        known, rows = dict(tree or {ROOT: (*sums[ROOT][:, -1].tolist(), None, None)}), dict(rows)
+        sums = sums | {node: self.slots.sums(*own) for node, own in rows.items()}
+        grown, queue, n_leaves, new = {}, [], 1, [ROOT]
+        while True:
+            for node in new:
+                *totals, gain, _ = known[node]
+                if n_leaves == self._limits.max_leaves or not self._may_split(node, *totals):
+                    gain = 0.0
+                elif gain is None and self._measure(node, known, sums, rows, bar):
+                    gain = self._find_split(node, known, sums[node])
+                grown[node] = (*totals, gain and 0.0, None)
+                if gain:
+                    heapq.heappush(queue, (-gain, len(grown), node))
+            if not queue or n_leaves == self._limits.max_leaves:
+                return grown
+            _, _, best = heapq.heappop(queue)
+            grown[best], n_leaves, new = known[best], n_leaves + 1, [2 * best, 2 * best + 1]
+
+    def united(self, one: "Tree", other: "Tree") -> "Tree":
+        """The tree that has what two tasks made of different open nodes."""
+        settled = {node: bud for node, bud in one.items() if bud[GAIN] is not None}
+        return self.grow(one | other | settled, {}, {})
+
+    def bar_after(self, tree: "Tree") -> float:
+        """The gain that splits will probably need in the next iteration, going by a finished tree."""
+        gains = [bud[GAIN] for bud in tree.values() if bud[TEST]]
+        return BAR_SHARE * min(gains, default=0.0) if len(gains) + 1 == self._limits.max_leaves else 0.0
+
+    def leaves(self, tree: "Tree") -> "Leaves":
+        values = {node: self.leaf_value(*bud[:2]) for node, bud in tree.items() if not bud[TEST]}
+        return {node: bud[TEST] for node, bud in tree.items() if bud[TEST]}, values
+
+    def leaf_value(self, gradient: float, curvature: float) -> float:
+        if curvature < self._min_curvature:
             return 0.0
-        return -self._step * bud.gradient / (bud.curvature + self._penalty)
+        return -self._step * gradient / (curvature + self._penalty)
 
-    def _may_split(self, bud: Bud) -> bool:
+    def _may_split(self, node: int, gradient: float, curvature: float, n_rows: float) -> bool:
         return (
-            bud.depth < self._limits.max_depth
-            and bud.n_rows >= 2 * self._limits.min_leaf_rows
-            and bud.curvature >= 2 * self._min_curvature
+            node.bit_length() <= self._limits.max_depth
+            and n_rows >= 2 * self._limits.min_leaf_rows
+            and curvature >= 2 * self._min_curvature
         )
 
-    def _best_first(self, root: Bud) -> list[Bud]:
-        """The nodes that best-first growth splits, in order, as far as their gains are known."""
-        arrival = itertools.count()
-        queue, chosen = [(-root.gain, next(arrival), root)], []
-        while queue[0][2].children is not None and len(chosen) + 1 < self._limits.max_leaves:
-            chosen.append(heapq.heappop(queue)[2])
-            for child in chosen[-1].children:
-                heapq.heappush(queue, (-child.gain, next(arrival), child))
-        return chosen
-
-    def unexplored(self, root: Bud) -> list[Bud]:
-        """The chosen splits whose children are unmeasured and could still be split themselves."""
-        chosen = self._best_first(root)
-        if len(chosen) + 1 == self._limits.max_leaves:
-            del chosen[-1:]
-        return [bud for bud in chosen if bud.sums is not None and any(map(self._may_split, bud.children))]
-
-    def pruned(self, root: Bud) -> Bud:
-        """The tree without the splits that best-first growth does not choose."""
-        chosen = set(self._best_first(root))
-        for bud in {root, *itertools.chain(*(bud.children for bud in chosen))} - chosen:
-            bud.children = None
-        return root
-
-    def _find_splits(self, buds: Sequence[Bud]) -> None:
-        """Try every slot of every node with the gaps on either side, and keep each node's best."""
-        running = np.stack([bud.sums for bud in buds], axis=1)
-        totals = running[:, :, -1:]
-        gaps = np.repeat(totals - running[:, :, self._binning.gap_slots - 1], self._binning.radices, axis=2)
-        candidates = running, running + gaps
-        gains = np.concatenate([self._gains(left, totals) for left in candidates], axis=1)
-        for index, (bud, best) in enumerate(zip(buds, gains.argmax(axis=1).tolist())):
-            if gains[index, best] > MIN_GAIN:
-                gaps_left, slot = divmod(best, len(self._binning.slots))
-                left = candidates[gaps_left][:, index, slot]
-                right = totals[:, index, 0] - left
-                if gaps[COUNT, index, slot] == 0:
-                    # With no gaps to learn from, later ones follow the majority.
-                    gaps_left = left[COUNT] > right[COUNT]
-                test = (*self._binning.slots[slot], bool(gaps_left))
-                bud.gain = gains.item(index, best)
-                bud.children = (
-                    Bud((bud.path, test, True), bud.depth + 1, *left.tolist()),
-                    Bud((bud.path, test, False), bud.depth + 1, *right.tolist()),
-                )
-
-    def _gains(self, left: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """G² / (H + penalty) of both sides less that of the node; 0 where a side would be too small."""
-        allowed = _leaves_room(left[COUNT], totals[COUNT], self._limits.min_leaf_rows)
-        allowed &= _leaves_room(left[CURVATURE], totals[CURVATURE], self._min_curvature)
-        left_weight, both_weights = left[CURVATURE] + self._penalty, totals[CURVATURE] + 2 * self._penalty
+    def _measure(self, node: int, known: "Tree", sums: dict, rows: dict, bar: float) -> bool:
+        """Whether a node's sums are at hand. Below rows that are, only the smaller of two children is summed."""
+        if (parent := node // 2) in rows and known[parent][GAIN] >= bar:
+            bins, terms = rows.pop(parent)
+            go_left = self.slots.go_left(bins, known[parent][TEST])
+            for child, members in enumerate((go_left.nonzero()[0], (~go_left).nonzero()[0]), 2 * parent):
+                rows[child] = bins.take(members, axis=0), terms.take(members)
+            smaller = 2 * parent + (known[2 * parent][COUNT] > known[2 * parent + 1][COUNT])
+            sums[smaller] = self.slots.sums(*rows[smaller])
+            sums[smaller ^ 1] = sums.pop(parent) - sums[smaller]
+        return node in sums
+
+    def _find_split(self, node: int, known: "Tree", sums: np.ndarray) -> float:
+        """Try every slot with the gaps on either side. Note the best split and its children, and return its gain."""
+        # After an empty bin the split is the same as before it.
+        is_new = np.empty(sums.shape[1], bool)
+        is_new[0] = True
+        np.not_equal(sums[COUNT, 1:], sums[COUNT, :-1], out=is_new[1:])
+        tried, gaps = is_new.nonzero()[0], sums[:, -1:] - sums.take(self.slots.last_present, axis=1)
+        features, present = self.slots.features.take(tried), sums.take(tried, axis=1, mode="wrap")
+        lefts = np.concatenate([present, present + gaps.take(features, axis=1, mode="wrap")], axis=1)
+        gains = self._gains(lefts, *(totals := known[node][:3]))
+        if (gain := gains.item(best := gains.argmax())) <= MIN_GAIN:
+            return 0.0
+        left, (gaps_left, place) = lefts[:, best].tolist(), divmod(int(best), len(tried))
+        right, feature = [whole - part for whole, part in zip(totals, left)], features.item(place)
+        if gaps[COUNT, feature] == 0:
+            # With no gaps to learn from, later ones follow the majority.
+            gaps_left = left[COUNT] > right[COUNT]
+        known[node] = (*totals, gain, (feature, tried.item(place) - self.slots.first[feature], bool(gaps_left)))
+        known[2 * node], known[2 * node + 1] = (*left, None, None), (*right, None, None)
+        return gain
+
+    def _gains(self, lefts: np.ndarray, gradient: float, curvature: float, n_rows: float) -> np.ndarray:
+        """Per left side: G² / (H + penalty) of both sides less the node's; no more than 0 if a side is too small."""
+        too_small = _lacks_room(lefts[COUNT], n_rows, self._limits.min_leaf_rows)
+        too_small |= _lacks_room(lefts[CURVATURE], curvature, self._min_curvature)
+        left_weights, both_weights = lefts[CURVATURE] + self._penalty, curvature + 2 * self._penalty
         # The same quantity, arranged to need one division and no difference of large, close numbers.
-        excess = left[GRADIENT] - left_weight * (totals[GRADIENT] / both_weights)
-        extra_penalty = totals[GRADIENT] ** 2 * self._penalty / (both_weights * (both_weights - self._penalty))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            separation = excess * excess * both_weights / (left_weight * (both_weights - left_weight))
-        return np.where(allowed, separation - extra_penalty, 0.0)
+        gains, divisors = lefts[GRADIENT] - left_weights * (gradient / both_weights), both_weights - left_weights
+        divisors *= left_weights
+        divisors[too_small] = math.inf
+        gains *= gains
+        gains *= both_weights
+        gains /= divisors
+        if self._penalty:
+            gains -= gradient * gradient * self._penalty / (both_weights * (both_weights - self._penalty))
+        return gains
+
+
+def open_nodes(tree: Tree) -> list[int]:
+    """The nodes that are still to be measured. A finished tree has none."""
+    return [node for node, bud in tree.items() if bud[GAIN] is None] if tree else [ROOT]
+
+
+def bar_for(tree: Tree, expected: float) -> float:
+    """The ``expected`` bar for as long as it lets some open node through, and then none."""
+    return expected if tree and any(tree[node // 2][GAIN] >= expected for node in open_nodes(tree)) else 0.0
 
 
-def grow_trees(
-    growers: Sequence[Grower],
-    root_sums: Mapping[Fit, np.ndarray],
-    measure: Callable[[Sequence[tuple[Fit, int, Path]]], Sequence[np.ndarray]],
-) -> dict[Fit, list[Bud]]:
-    """From each fit's sums at the roots to its finished trees, with one grower per learner.
+def questions_about(tree: Tree, bar: float, branch_rows: int) -> list[Question]:
+    """What the blocks have to report for a tree to grow on: the rows of small open nodes and the sums of the others.
 
-    ``measure`` makes one pass over the rows, which serves every tree that is still growing.
+    One question asks for at most ``branch_rows`` rows, and for at most half of all.
     """
-    roots = {fit: [Bud((), 0, *sums[:, -1].tolist(), sums) for sums in own] for fit, own in root_sums.items()}
-    measured = {(fit, code): [root] for fit, trees in roots.items() for code, root in enumerate(trees)}
-    while True:
-        parents = []
-        for learner, grower in enumerate(growers):
-            trees = [(fit, code) for fit, code in measured if fit[1] == learner]
-            grower.split(bud for tree in trees for bud in measured[tree])
-            parents += [(fit, code, bud) for fit, code in trees for bud in grower.unexplored(roots[fit][code])]
-        if not parents:
-            return {fit: [growers[fit[1]].pruned(root) for root in trees] for fit, trees in roots.items()}
-        sums = measure([(fit, code, _by_size(parent)[0].path) for fit, code, parent in parents])
-        measured = defaultdict(list)
-        for (fit, code, parent), smaller_sums in zip(parents, sums):
-            smaller, larger = _by_size(parent)
-            smaller.sums, larger.sums, parent.sums = smaller_sums, parent.sums - smaller_sums, None
-            measured[fit, code] += parent.children
-
-
-def _leaves_room(part: np.ndarray, whole: np.ndarray, minimum: float) -> np.ndarray:
-    return (part >= minimum) & (part <= whole - minimum)
-
-
-def _by_size(bud: Bud) -> list[Bud]:
-    return sorted(bud.children, key=lambda child: child.n_rows)
+    if not tree:
+        return [({}, [ROOT], [])]
+    room = limit = min(branch_rows, tree[ROOT][COUNT] / 2)
+    questions = [({}, [], [])]
+    for node in (node for node in open_nodes(tree) if tree[node // 2][GAIN] >= bar):
+        if room < (n_rows := tree[node][COUNT]) <= limit:
+            questions.append(({}, [], []))
+            room = limit
+        tests, summed, listed = questions[-1]
+        tests |= {node >> up: tree[node >> up][TEST] for up in range(1, node.bit_length())}
+        if n_rows > limit:
+            summed.append(node)
+        else:
+            listed.append(node)
+            room -= n_rows
+    return questions
+
+
+def _lacks_room(part: np.ndarray, whole: float, minimum: float) -> np.ndarray:
+    return (part < minimum) | (part > whole - minimum)

@@ -1,128 +1,69 @@
-"""The rows of one or more fits as blocks on the executors, and the Spark jobs that pass over them.
+"""The Spark jobs that grow the trees of any number of fits over a table of blocks.
 
-This is the library's one use of RDDs. Training makes a thousand passes or more over the same opaque
-blocks, which Catalyst could not optimise but would have to plan every time.
+A pass has the blocks report on the open nodes of all trees, shuffles the reports by tree, and grows each tree where
+its reports meet. The driver sends and receives only trees, so more executors shorten all of the work.
 
-One pass serves all learners and training sets. A partition holds many rows of few sets rather than a few rows of
-each, because a task sends back sums for every node of the sets that it holds, however few their rows.
+This is the library's one use of RDDs. Training makes hundreds of passes over the same opaque blocks, which Catalyst
+could not optimise but would have to plan every time.
 """
 
 import math
 import pickle
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import islice
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import RDD, CPickleSerializer, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from evenkeel.functions.probabilities import PROBABILITY_FLOOR
-from evenkeel.models.binning import Binning
+from pyspark import RDD, cloudpickle
+
 from evenkeel.models.boosting.blocks import (
-    UNUSED,
+    LOSSES,
     Block,
     Fit,
+    FitState,
     Leaves,
-    Path,
-    States,
+    Question,
+    Report,
     apply_trees,
-    sum_gradients,
-    sum_losses,
+    begin_iteration,
+    report,
 )
-from evenkeel.storage import discard_checkpoint, shared_folder
-
-# By training set: summed gradients and summed losses.
-# Wide sums are complex: the sum as a double, and what that is short by.
-Sums = dict[int, tuple[np.ndarray, np.ndarray]]
-# By training set: the nodes to measure, as (learner, class code, path), and the learners whose losses are wanted.
-Request = Mapping[int, tuple[list[tuple[int, int, Path]], list[int]]]
-
-# A task works through its partition one block at a time. Neither grows with the table.
-BLOCK_BYTES = 16 * 2**20
-MAX_PARTITION_BYTES = 512 * 2**20
-# A task costs more than it gains unless it has this many rows to work on, counted once per fit.
-MIN_TASK_ROWS = 40_000
+from evenkeel.models.boosting.growth import Grower, Tree, bar_for, questions_about
+from evenkeel.models.boosting.histograms import COUNT
+from evenkeel.models.boosting.table import STORAGE, BlockTable, unbatched
+from evenkeel.storage import discard_checkpoint
+
+# A fit and the code of a class.
+TreeKey = tuple[Fit, int]
+# The learners that are still training on a block, by their numbers.
+States = Mapping[int, FitState]
+# A report under the task that it goes to, the number of its question, and the number of its group of senders.
+Message = tuple[tuple[int, int, int], Report]
+
 # Lineage is cut after this many updates, which bounds the work that a lost executor causes.
 CHECKPOINT_INTERVAL = 10
-# No task, and no final merge, receives the partial sums of more tasks than about this.
+# No task receives reports on one question from more tasks than this.
 MERGE_FAN_IN = 32
-# The grid of gradients divides the weight of an average row into at least half as many steps as this.
-STEPS_PER_ROW = 2**20
-
-# Blocks are pickled already, so the JVM keeps their bytes as they are.
-_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
-
-
-@dataclass(frozen=True, eq=False)
-class FitRows:
-    """How one fit sees the examples: each one's ``use``, and ``weights`` by use and class.
-
-    All learners of a training set use the same ``n_used`` rows, though perhaps for different things.
-    """
-
-    use: Column
-    weights: np.ndarray
-    n_training: int
-    n_used: int
-    class_totals: np.ndarray
-
-    @property
-    def initial_margins(self) -> np.ndarray:
-        return np.log(np.maximum(self.class_totals / self.class_totals.sum(), PROBABILITY_FLOOR))
-
-    @property
-    def resolution(self) -> float:
-        """The finest power of two whose multiples still add exactly up to the total weight.
-
-        Beyond two billion rows a single row's precision matters more. Only a block's own sums are then exact, and
-        they are merged together with what each addition has lost.
-        """
-        return 2.0 ** math.ceil(math.log2(self.class_totals.sum() / max(2**51, self.n_training * STEPS_PER_ROW)))
-
-
-class BlockTable:
-    """The binned rows, stored once for all iterations of all learners. Use it as a context manager.
-
-    There is one binning per training set, and ``fits`` has, by set and learner, how that set's rows are used.
-    """
-
-    def __init__(self, examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]):
-        self.spark, self.fits = examples.sparkSession, fits
-        shared_folder(self.spark)
-        # States follow the order of the rows, which a second shuffle would not repeat. So blocks are only ever read
-        # from their checkpoint, which a job without tasks of its own is enough to write.
-        self._written = _as_blocks(examples, binnings, fits)
-        self._written.checkpoint()
-        self.spark.sparkContext.runJob(self._written, list, partitions=[])
-        # Caching a child of the checkpoint sends tasks to the cached copies rather than to the files.
-        self.blocks = _unbatched(self._written).persist(_STORAGE)
-
-    def __enter__(self) -> "BlockTable":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.blocks.unpersist()
-        discard_checkpoint(self.spark, self._written)
+# The rows that answer one question take at most this many bytes, and are at most half of their fit's.
+BRANCH_BYTES = 4 * 2**20
+# Searching a node takes about as long as growing a branch does for this many of its rows.
+ROWS_PER_SEARCH = 150
 
 
 class Passes:
     """Every fit's current class probabilities beside the blocks of a table. Use it as a context manager."""
 
-    def __init__(self, table: BlockTable):
-        self._spark, self._blocks = table.spark, table.blocks
-        self._advance_to(_first_states(table.blocks, table.fits))
-        self._n_partitions = self._blocks.getNumPartitions()
+    def __init__(self, table: BlockTable, growers: Mapping[Fit, Grower]):
+        self._spark, self._blocks, self._growers = table.spark, table.blocks, growers
+        self._n_senders, self._n_cores = table.blocks.getNumPartitions(), table.spark.sparkContext.defaultParallelism
+        rows = {(subset, learner): table.subsets[subset].fits[learner] for subset, learner in growers}
+        starts = {fit: (own.weights, own.resolution, own.initial_margins) for fit, own in rows.items()}
+        is_wide = any(own.class_totals.sum() / own.resolution > 2**51 for own in rows.values())
+        self._steps = steps = table.spark.sparkContext.broadcast(_ByValue(_TaskSteps(growers, starts, is_wide)))
+        self._advance_to(table.blocks.map(lambda block: steps.value.first_states(block)))
         self._checkpointed = self._states
         self._superseded: RDD | None = None
         self._n_updates = 0
-        self._wide = any(fit.class_totals.sum() / fit.resolution > 2**51 for own in table.fits for fit in own)
-        self._measure_blocks, self._apply_trees = _PickledOnce(_measure_blocks), _PickledOnce(apply_trees)
+        self._bars: dict[TreeKey, float] = {}
 
     def __enter__(self) -> "Passes":
         return self
@@ -130,52 +71,51 @@ class Passes:
     def __exit__(self, *_) -> None:
         self._release_superseded()
         self._states.unpersist()
+        self._steps.destroy()
         discard_checkpoint(self._spark, self._checkpointed)
 
-    def sum_gradients(self, nodes: Sequence[tuple[Fit, int, Path]]) -> list[np.ndarray]:
-        """One job: ``blocks.sum_gradients`` over all the rows, for each (fit, class code, path)."""
-        return self._measure(nodes, fits=[])[0]
-
-    def sum_roots_and_losses(self, fits: Sequence[Fit], n_classes: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """One job: per fit, the sums at every class's root, and ``blocks.sum_losses``."""
-        sums, losses = self._measure([(fit, code, ()) for fit in fits for code in range(n_classes)], fits)
-        return np.reshape(sums, (len(fits), n_classes, *sums[0].shape)), losses
-
-    def apply_trees(self, leaves: Mapping[Fit, Leaves]) -> None:
-        """``blocks.apply_trees`` on all the rows. The next pass does the work on its way."""
-        self._superseded, apply, by_subset = self._states, self._apply_trees, defaultdict(dict)
-        for (subset, learner), trees in leaves.items():
-            by_subset[subset][learner] = trees
-        self._advance_to(self._pairs.map(lambda pair: apply(*pair, by_subset[pair[0]["subset"]])))
+    def grow(self, trees: Mapping[TreeKey, Tree]) -> tuple[dict[TreeKey, Tree], dict[Fit, list]]:
+        """One job: the trees once open nodes are measured, and the summed losses of the fits with empty trees."""
+        asked, growing = [], []
+        for key, tree in trees.items():
+            bar = bar_for(tree, self._bars.get(key, 0.0))
+            for question in questions_about(tree, bar, self._branch_rows(key)):
+                asked.append((key, question))
+                growing.append((key, tree, bar))
+        n_tasks, steps = min(len(asked), self._n_cores), self._steps
+        efforts = [_effort(trees[key], question) for key, question in asked]
+        routes = [*_merging_routes(self._n_senders, len(asked), self._n_cores), (n_tasks, _shared(efforts, n_tasks))]
+
+        reports = self._pairs.mapPartitionsWithIndex(lambda sender, pairs: steps.value.answer(asked, sender, pairs))
+        for n_receivers, first_tasks in routes:
+            sent = reports.mapPartitions(lambda own, first_tasks=first_tasks: steps.value.forward(first_tasks, own))
+            reports = sent.partitionBy(n_receivers, itemgetter(0))
+        outcomes = reports.mapPartitions(lambda own: steps.value.grow(growing, own)).collect()
+        self._release_superseded()
+
+        grown = {}
+        for key, tree, _ in outcomes:
+            grown[key] = self._growers[key[0]].united(grown[key], tree) if key in grown else tree
+        return grown, {fit: losses for (fit, _), _, losses in outcomes if losses}
+
+    def apply_trees(self, finished: Mapping[Fit, Sequence[Tree]], others: Iterable[Fit]) -> None:
+        """Add a tree per class to some fits, and drop all but those and the ``others``. The next pass does the work."""
+        self._superseded, steps, changes = self._states, self._steps, dict.fromkeys(others)
+        for fit, trees in finished.items():
+            changes[fit] = list(map(self._growers[fit].leaves, trees))
+            self._bars |= {(fit, code): self._growers[fit].bar_after(tree) for code, tree in enumerate(trees)}
+        self._advance_to(self._pairs.map(lambda pair: steps.value.next_states(changes, *pair)))
         self._n_updates += 1
         if self._n_updates % CHECKPOINT_INTERVAL == 0:
             self._states.checkpoint()
 
+    def _branch_rows(self, key: TreeKey) -> int:
+        return BRANCH_BYTES // (self._growers[key[0]].slots.n_bytes + np.dtype(complex).itemsize)
+
     def _advance_to(self, states: RDD) -> None:
-        self._states = _unbatched(states).persist(_STORAGE)
+        self._states = unbatched(states).persist(STORAGE)
         self._pairs = self._blocks.zip(self._states)
 
-    def _measure(self, nodes: Sequence[tuple[Fit, int, Path]], fits: Sequence[Fit]) -> tuple[list, list]:
-        """The sums of each of the ``nodes`` and the losses of each of the ``fits``."""
-        measure, wide, request = self._measure_blocks, self._wide, {}
-        for (subset, learner), code, path in nodes:
-            request.setdefault(subset, ([], []))[0].append((learner, code, path))
-        for subset, learner in fits:
-            request[subset][1].append(learner)
-        partial_sums = self._pairs.mapPartitions(lambda pairs: measure(pairs, request, wide))
-        if self._n_partitions <= MERGE_FAN_IN:
-            totals = reduce(_add, map(_expanded, partial_sums.collect()))
-        else:
-            depth = math.ceil(math.log(self._n_partitions, MERGE_FAN_IN))
-            totals = partial_sums.map(_expanded).treeReduce(_add, depth)
-        self._release_superseded()
-        by_node, by_fit = {}, {}
-        for subset, sums in totals.items():
-            gradients, losses = (part.real + part.imag if wide else part for part in sums)
-            by_node[subset] = iter(gradients.reshape(len(gradients), len(request[subset][0]), -1).swapaxes(0, 1))
-            by_fit[subset] = iter(losses)
-        return [next(by_node[subset]) for (subset, _), _, _ in nodes], [next(by_fit[subset]) for subset, _ in fits]
-
     def _release_superseded(self) -> None:
         if self._superseded is None:
             return
@@ -186,40 +126,94 @@ class Passes:
             self._checkpointed = self._states
 
 
-class _PickledOnce:
-    """Stands in for a function that is sent with very many jobs, and unpickles as that function."""
+class _TaskSteps:
+    """What the tasks do. It is broadcast, so that a worker unpickles it once for all passes.
 
-    def __init__(self, function: Callable):
-        self._pickled = cloudpickle.dumps(function)
+    Wide sums are complex: the sum as a double, and what that is short by.
+    """
+
+    def __init__(self, growers: "Mapping[Fit, Grower]", starts: Mapping[Fit, tuple], is_wide: bool):
+        self._growers, self._starts, self._is_wide = growers, starts, is_wide
+
+    def first_states(self, block: "Block") -> "States":
+        states = {}
+        for (subset, learner), (*grid, margins) in self._starts.items():
+            if subset == block["subset"]:
+                even = np.repeat(margins[:, None], len(block["labels"]), axis=1)
+                states[learner] = begin_iteration(block, learner, self._growers[subset, learner].slots, *grid, even)
+        return states
+
+    def next_states(self, changes: Mapping[Fit, Sequence[Leaves] | None], block: "Block", states: "States") -> "States":
+        advanced = {}
+        for learner, state in states.items():
+            if (fit := (block["subset"], learner)) in changes:
+                slots, trees = self._growers[fit].slots, changes[fit]
+                advanced[learner] = apply_trees(block, state, learner, slots, trees) if trees else state
+        return advanced
+
+    def answer(self, asked: Sequence[tuple[TreeKey, Question]], sender: int, pairs: Iterable) -> Iterator[Message]:
+        for block, states in pairs:
+            for number, (((subset, learner), code), question) in enumerate(asked):
+                if subset == block["subset"]:
+                    slots = self._growers[subset, learner].slots
+                    sums, rows = report(block, states[learner], learner, code, slots, question)
+                    sums = {node: own + 0j for node, own in sums.items()} if self._is_wide else sums
+                    yield (0, number, sender), (sums, rows)
+
+    def forward(self, first_tasks: Sequence[int], messages: Iterable[Message]) -> Iterator[Message]:
+        """Merge the reports of each group of senders, and pass them on as those of a larger group."""
+        for (number, group), merged in _merged(messages).items():
+            yield (first_tasks[number] + group // MERGE_FAN_IN, number, group // MERGE_FAN_IN), merged
+
+    def grow(self, growing: Sequence[tuple[TreeKey, Tree, float]], messages: Iterable[Message]) -> Iterator[tuple]:
+        for (number, _), (sums, pieces) in _merged(messages).items():
+            key, tree, bar = growing[number]
+            sums = {node: own.real + own.imag for node, own in sums.items()} if self._is_wide else sums
+            rows = {node: tuple(map(np.concatenate, zip(*own))) for node, own in pieces.items()}
+            yield key, self._growers[key[0]].grow(tree, sums, rows, bar), None if tree else sums[LOSSES].tolist()
+
+
+class _ByValue:
+    """Stands in for an object whose code has to travel with it, and unpickles as that object."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
 
     def __reduce__(self):
         return pickle.loads, (self._pickled,)
 
 
-def _measure_blocks(pairs: Iterator[tuple["Block", "States"]], request: "Request", wide: bool) -> list[dict]:
-    """A partition's ``Sums``, compressed, for those of its training sets that are asked about."""
-    totals = {}
-    for block, states in pairs:
-        if (subset := block["subset"]) in request:
-            nodes, learners = request[subset]
-            sums = sum_gradients(block, states, nodes).reshape(3, -1), sum_losses(block, states, learners)
-            totals = _add(totals, {subset: tuple(part + 0j if wide else part for part in sums)})
-    return [{subset: (*_runs(gradients), losses) for subset, (gradients, losses) in totals.items()}]
+def _effort(tree: Tree, question: Question) -> float:
+    _, summed, listed = question
+    return ROWS_PER_SEARCH * (len(summed) + len(listed)) + sum(tree[node][COUNT] for node in listed)
 
 
-def _runs(gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums repeat over empty bins, of which small nodes have many, so each run is sent once with its length."""
-    starts = np.append(0, (gradients[:, 1:] != gradients[:, :-1]).any(axis=0).nonzero()[0] + 1)
-    return gradients.take(starts, axis=1), np.diff(starts, append=gradients.shape[1]).astype(np.int32)
+def _shared(efforts: Sequence[float], n_tasks: int) -> list[int]:
+    """A task for each piece of work: the largest first, and each to the task that has least so far."""
+    loads, tasks = [0.0] * n_tasks, [0] * len(efforts)
+    for number in sorted(range(len(efforts)), key=efforts.__getitem__, reverse=True):
+        tasks[number] = loads.index(min(loads))
+        loads[tasks[number]] += efforts[number]
+    return tasks
 
 
-def _expanded(measured: dict) -> "Sums":
-    return {subset: (runs.repeat(lengths, axis=1), losses) for subset, (runs, lengths, losses) in measured.items()}
+def _merging_routes(n_senders: int, n_questions: int, n_cores: int) -> Iterator[tuple[int, list[int]]]:
+    """For each stage that only merges: its number of tasks, and where each question's groups start among them."""
+    while n_senders > MERGE_FAN_IN:
+        n_senders = math.ceil(n_senders / MERGE_FAN_IN)
+        yield max(n_senders, min(n_cores, n_senders * n_questions)), list(range(n_questions))
 
 
-def _add(some: "Sums", others: "Sums") -> "Sums":
-    in_both = {subset: tuple(map(_exact_sum, some[subset], others[subset])) for subset in some.keys() & others.keys()}
-    return some | others | in_both
+def _merged(messages: Iterable[Message]) -> dict[tuple[int, int], Report]:
+    """By question and group of senders, the sum of the reports."""
+    merged = {}
+    for (_, number, group), (sums, rows) in messages:
+        all_sums, all_rows = merged.setdefault((number, group), ({}, {}))
+        for node, own in sums.items():
+            all_sums[node] = _exact_sum(all_sums[node], own) if node in all_sums else own
+        for node, pieces in rows.items():
+            all_rows.setdefault(node, []).extend(piece for piece in pieces if len(piece[0]))
+    return merged
 
 
 def _exact_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -229,73 +223,3 @@ def _exact_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         absorbed = total.real - one.real
         total.imag += (one.real - (total.real - absorbed)) + (other.real - absorbed)
     return total
-
-
-def _unbatched(records: RDD) -> RDD:
-    """Pickle each record by itself. ``zip`` would otherwise pass both its sides through Python to batch them alike."""
-    return records._reserialize(CPickleSerializer())
-
-
-def _first_states(blocks: RDD, fits: Sequence[Sequence[FitRows]]) -> RDD:
-    starts = [[(fit.weights, fit.resolution, fit.initial_margins) for fit in own] for own in fits]
-
-    def states_of(block: "Block") -> "States":
-        return {
-            learner: dict(
-                weights=weights,
-                resolution=resolution,
-                log_probabilities=np.repeat(margins[:, None], len(block["labels"]), axis=1),
-            )
-            for learner, (weights, resolution, margins) in enumerate(starts[block["subset"]])
-        }
-
-    return blocks.map(states_of)
-
-
-def _as_blocks(examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]]) -> RDD:
-    """Bin the rows, deal them evenly to partitions of bounded size, and cut each into blocks."""
-    n_bytes, digits, n_learners = binnings[0].n_bytes, [tuple(digit) for digit in binnings[0].digits], len(fits[0])
-    # A pass reads a block together with the states of all learners.
-    row_bytes = n_bytes + n_learners * (1 + fits[0][0].initial_margins.nbytes)
-
-    def block_of(rows: pa.Table) -> "Block":
-        packed = rows["bins"].combine_chunks().cast(pa.binary(n_bytes)).buffers()[1]
-        return Block(
-            subset=rows["subset"][0].as_py(),
-            digits=digits,
-            labels=rows["label"].to_numpy(),
-            bins=np.frombuffer(packed, np.uint8, len(rows) * n_bytes).reshape(-1, n_bytes).T.copy(),
-            uses=[rows[f"use_{learner}"].to_numpy() for learner in range(n_learners)],
-        )
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
-            n_more = max(BLOCK_BYTES // (len(first) * row_bytes) - 1, 0)
-            rows = pa.Table.from_batches([first, *islice(batches, n_more)])
-            for subset in rows["subset"].unique():
-                block = block_of(rows.filter(pc.equal(rows["subset"], subset)))
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-    n_rows, cores = sum(own[0].n_used for own in fits), examples.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_rows * row_bytes / MAX_PARTITION_BYTES / cores)
-    n_partitions = waves * cores if waves > 1 else max(2, min(cores, n_rows * n_learners // MIN_TASK_ROWS))
-    blocks = _dealt_rows(examples, binnings, fits, n_partitions).mapInArrow(assemble, "block binary")
-    return blocks.rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _dealt_rows(
-    examples: DataFrame, binnings: Sequence[Binning], fits: Sequence[Sequence[FitRows]], n_partitions: int
-) -> DataFrame:
-    """Each row once for every ``subset`` that uses it, with each subset in a stretch of neighbouring partitions."""
-
-    def view(subset: int) -> Column:
-        uses = (fit.use.cast("tinyint").alias(f"use_{learner}") for learner, fit in enumerate(fits[subset]))
-        return F.struct(binnings[subset].pack(F.col("features")).alias("bins"), *uses)
-
-    binned = examples.select(F.col("label").cast("smallint"), F.array(*map(view, range(len(fits)))).alias("views"))
-    # Unlike a hash, dealing in turn spreads repeated rows too, and Spark repeats it exactly after a failure.
-    dealt = binned.repartition(n_partitions).withColumn("share", F.spark_partition_id())
-    rows = dealt.select("label", "share", F.posexplode("views").alias("subset", "view"))
-    rows = rows.select("label", "share", "subset", "view.*").where(F.col("use_0") != UNUSED)
-    place = F.floor((F.col("subset") * n_partitions + F.col("share")) / len(fits)).cast("int")
-    return rows.repartitionById(n_partitions, place) if len(fits) > 1 else rows

@@ -1,25 +1,23 @@
 """A fitted model together with all that is needed to apply it to raw records."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import Encoding, Recipe
-from evenkeel.execution import map_concurrently, run_concurrently, spread
-from evenkeel.functions.columns import column
+from evenkeel.execution import run_concurrently, spread
 from evenkeel.functions.probabilities import divided_by_priors, first_argmax, normalized
 from evenkeel.models.base import ConstantModel, Learner, Model, TrainingSet, WeightedRows
-from evenkeel.models.boosting.booster import BoostedModel, Booster
+from evenkeel.models.boosting.booster import BoostedModel
+from evenkeel.models.fitting import Training, fit_models
 from evenkeel.models.mllib import MLlibModel
 from evenkeel.models.tree_table import TableTree
 from evenkeel.operators.labels import ClassList, count_classes
 from evenkeel.operators.weights import WeightRule, priors, uniform
 from evenkeel.roles import ColumnRoles
-from evenkeel.storage import exists, read_json, scratch_table, write_json
+from evenkeel.storage import exists, read_json, write_json
 
 _MODEL_KINDS = {kind.__name__: kind for kind in (ConstantModel, MLlibModel, TableTree, BoostedModel)}
 
@@ -82,66 +80,44 @@ class Classifier:
         return scored.withColumn("predicted", self.classes.decode(first_argmax(F.col("probabilities"))))
 
 
-def as_examples(records: DataFrame, roles: ColumnRoles, encoding: Encoding, classes: ClassList) -> DataFrame:
-    """Labelled records as learners take them, with their ``fold`` if they have one."""
-    return encoding.transform(records).select(
-        column(roles.key).alias("key"),
-        classes.encode(column(roles.require_target(records))).alias("label"),
-        "features",
-        *({"fold"} & set(records.columns)),
-    )
-
-
-def fit_on_sets(
-    examples: DataFrame,
-    encoding: Encoding,
-    classes: ClassList,
-    learners: Mapping[str, Learner],
-    sets: Sequence[TrainingSet],
-) -> list[dict[str, Classifier]]:
-    """Fit every learner on every training set, the learners side by side. One result per set.
-
-    Each fit reads its examples a few times, so for several fits they are encoded once and stored.
-    """
-    is_worth_storing = len(learners) * len(sets) > 1 and encoding.encoders
-    with scratch_table(examples) if is_worth_storing else nullcontext(examples) as shared:
-        fitted = _fit_all(learners, shared, sets)
-    return [
-        {name: Classifier(encoding, classes, item.training.counts, fitted[name][at]) for name in learners}
-        for at, item in enumerate(sets)
-    ]
+def fit_classifiers(trainings: Sequence[Training]) -> dict[Training, list[dict[str, Classifier]]]:
+    """The classifiers by training, set and name. All the boosters among them share their passes."""
 
+    def by_name(training: Training, models: Mapping[str, Sequence[Model]], at: int) -> dict[str, Classifier]:
+        counts = training.sets[at].training.counts
+        return {name: Classifier(training.encoding, training.classes, counts, own[at]) for name, own in models.items()}
 
-def _fit_all(learners: Mapping[str, Learner], examples: DataFrame, sets: Sequence[TrainingSet]) -> dict[str, list]:
-    """Each learner's models. Boosters that cut the same bins form one team, and any other learner is on its own."""
-    teams = defaultdict(dict)
-    for name, learner in learners.items():
-        teams[learner.max_bins if isinstance(learner, Booster) else name][name] = learner
+    fitted = zip(trainings, fit_models(trainings))
+    return {each: [by_name(each, models, at) for at in range(len(each.sets))] for each, models in fitted}
 
-    def fit(team: Mapping[str, Learner]) -> list[list[Model]]:
-        first, *others = team.values()
-        return Booster.fit_together([first, *others], examples, sets) if others else [first.fit(examples, sets)]
 
-    fitted = map_concurrently(examples.sparkSession, fit, teams.values())
-    return {name: models for team, by_member in zip(teams.values(), fitted) for name, models in zip(team, by_member)}
-
-
-def train_classifiers(
+def plan_training(
     records: DataFrame,
     roles: ColumnRoles,
     recipe: Recipe,
     learners: Mapping[str, Learner],
     weight_rule: WeightRule = uniform,
-) -> dict[str, Classifier]:
-    """Learn one encoding, class list and set of weights from ``records``, and fit each learner on them."""
+) -> Training:
+    """Learn one encoding, class list and set of weights from ``records``, on all of which the learners are to be fitted."""
     target = roles.require_target(records)
     encoding, counts = run_concurrently(
         records.sparkSession, lambda: recipe.fit(records), lambda: count_classes(records, target)
     )
     classes = ClassList(tuple(counts))
     everything = TrainingSet(WeightedRows.of(F.lit(True), counts, classes, weight_rule))
-    examples = as_examples(spread(records), roles, encoding, classes)
-    return fit_on_sets(examples, encoding, classes, learners, [everything])[0]
+    return Training(spread(records), roles, encoding, classes, learners, [everything])
+
+
+def train_classifiers(
+    records: DataFrame,
+    roles: ColumnRoles,
+    recipe: Recipe,
+    learners: Mapping[str, Learner],
+    weight_rule: WeightRule = uniform,
+) -> dict[str, Classifier]:
+    """``plan_training``, and fit each learner."""
+    training = plan_training(records, roles, recipe, learners, weight_rule)
+    return fit_classifiers([training])[training][0]
 
 
 def train_classifier(

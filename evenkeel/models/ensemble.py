@@ -3,6 +3,7 @@
 Hundreds of trees are too much for one generated JVM method, so they are evaluated on Arrow batches.
 """
 
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,9 @@ from evenkeel.models.arrays import to_lists, to_matrix
 from evenkeel.models.shapley import shapley_values
 from evenkeel.models.trees import LeafMasks, Node
 
+# Jobs that run side by side would otherwise each build, and broadcast, the masks of the same ensemble.
+_preparing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -32,8 +36,9 @@ class TreeEnsemble:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Append ``margins`` and ``probabilities``."""
-        with_margins = examples.withColumn("margins", self._margins("features"))
-        return with_margins.withColumn("probabilities", softmax(F.col("margins")))
+        with _preparing:
+            margins = self._margins("features")
+        return examples.withColumn("margins", margins).withColumn("probabilities", softmax(F.col("margins")))
 
     def explain(self, examples: DataFrame) -> DataFrame:
         """Append ``attributions``: per class, the Shapley value of every feature for the margin."""

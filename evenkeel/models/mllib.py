@@ -17,7 +17,7 @@ from evenkeel.storage import read_json, write_json
 
 # MLlib takes no gaps. Far below any measurement, this stands in for them, so a tree can split them off.
 GAP_STAND_IN = -1e30
-MIN_TASKS = 4
+MIN_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class MLlibLearner(ABC):
 
     gap_value: float | None = None
     # Every iteration is a job, so a small table is not cut into more tasks than it can keep busy.
-    min_task_rows = 50_000
+    min_task_rows = 40_000
 
     @abstractmethod
     def estimator(self, rows: WeightedRows) -> Estimator:

@@ -41,10 +41,11 @@ class Node(NamedTuple):
         return matches | np.isnan(inputs) if self.missing_left else matches
 
     def splits(self) -> Iterator["Node"]:
-        if not self.is_leaf:
-            yield self
-            yield from self.left.splits()
-            yield from self.right.splits()
+        waiting = [self]
+        while waiting:
+            if (node := waiting.pop()).feature is not None:
+                yield node
+                waiting += node.right, node.left
 
     def expected_value(self) -> float:
         """The cover-weighted mean of the leaves."""
@@ -76,13 +77,12 @@ class LeafMasks:
             self._class_words.append(slice(first_word, len(words)))
         self._all_leaves = np.array([(1 << len(values)) - 1 for values, _ in words], dtype=self._word)
         self._leaf_values = np.zeros((len(words), self._bits + 1))
-        self._masks = {feature: np.tile(self._all_leaves, (len(cuts) + 1, 1)) for feature, cuts in self._cuts.items()}
-        samples = {feature: np.append(cuts, np.nan) for feature, cuts in self._cuts.items()}
+        by_feature = defaultdict(list)
         for index, (values, splits) in enumerate(words):
             self._leaf_values[index, : len(values)] = values
-            for node, left_leaves, right_leaves in splits:
-                ruled_out = np.where(node.goes_left(samples[node.feature]), right_leaves, left_leaves)
-                self._masks[node.feature][:, index] &= ~ruled_out
+            for split in splits:
+                by_feature[split[0].feature].append((index, *split))
+        self._masks = {feature: self._masks_of(cuts, by_feature[feature]) for feature, cuts in self._cuts.items()}
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """Per row of ``inputs`` and class, the sum of the values of the leaves that it reaches."""
@@ -99,6 +99,20 @@ class LeafMasks:
                 margins[run, code] = values[:, words].sum(axis=1)
         return margins
 
+    def _masks_of(self, cuts: np.ndarray, splits: Sequence[tuple[int, Node, int, int]]) -> np.ndarray:
+        """Per cell of one feature, the gaps' last, and per word: the leaves that its splits do not rule out."""
+        indexes, nodes, *sides = zip(*splits)
+        samples, (lefts, rights) = np.append(cuts, np.nan), np.array(sides, self._word)
+        go_left = samples[:, None] <= np.array([node.threshold for node in nodes], float)
+        go_left[-1] = [node.missing_left for node in nodes]
+        for place, node in enumerate(nodes):
+            if node.left_codes is not None:
+                go_left[:, place] = node.goes_left(samples)
+        used, starts = np.unique(indexes, return_index=True)
+        masks = np.tile(self._all_leaves, (len(samples), 1))
+        masks[:, used] &= ~np.bitwise_or.reduceat(np.where(go_left, rights, lefts), starts, axis=1)
+        return masks
+
     def _words_of(self, tree: Node) -> list[tuple[list[float], list[tuple]]]:
         """Per word of a tree: its leaves' values, and each split with the word's leaves on either side.
 
@@ -116,10 +130,8 @@ class LeafMasks:
             return sides[0] | sides[1]
 
         def word_at(start: int) -> tuple[list[float], list[tuple]]:
-            masks = [
-                (node, *[self._word((side >> start) % (1 << self._bits)) for side in sides])
-                for node, *sides in splits
-            ]
+            full = (1 << self._bits) - 1
+            masks = [(node, left >> start & full, right >> start & full) for node, left, right in splits]
             return values[start : start + self._bits], masks
 
         leaves_below(tree)

@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 from functools import reduce
 from pathlib import Path
@@ -5,18 +6,20 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import tree_recipe
 from evenkeel.evaluation.validation import Experiment, FoldedRecords, cross_validate
+from evenkeel.functions.ratios import Ratio
 from evenkeel.models.binning import Binning
-from evenkeel.models.boosting import passes
+from evenkeel.models.boosting import passes, table
 from evenkeel.models.boosting.booster import Booster, EarlyStopping
-from evenkeel.models.boosting.growth import TreeLimits
-from evenkeel.models.classifier import Classifier, train_classifier, train_classifiers
+from evenkeel.models.boosting.growth import TreeLimits, open_nodes
+from evenkeel.models.classifier import Classifier, plan_training, train_classifier, train_classifiers
 from evenkeel.operators.splits import KFold
 from evenkeel.operators.weights import balanced, uniform
+from evenkeel.plans.experiments import Design, validate_together
 from tests import brute_force
 from tests.made_up import PLANT_ROLES
 from tests.support import codes_and_weights, matrix_of
@@ -58,22 +61,22 @@ def test_training_matches_an_exhaustive_search(machines, limits, curvature_scale
 
 
 def test_the_model_is_the_same_for_any_partitioning_and_merge_order(machines, classifier, tiny_batches, monkeypatch):
-    monkeypatch.setattr(passes, "BLOCK_BYTES", 500)
-    monkeypatch.setattr(passes, "MAX_PARTITION_BYTES", 1500)
+    monkeypatch.setattr(table, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(table, "MAX_PARTITION_BYTES", 1500)
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 3)
     assert train(machines.orderBy(F.desc("serial")).repartition(11)) == classifier
 
 
 def test_training_survives_losing_every_cached_block(spark, machines, classifier, monkeypatch):
-    sum_gradients = passes.Passes.sum_gradients
+    grow = passes.Passes.grow
 
-    def after_losing_the_cache(table, nodes):
+    def after_losing_the_cache(series, trees):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return sum_gradients(table, nodes)
+        return grow(series, trees)
 
     monkeypatch.setattr(passes, "CHECKPOINT_INTERVAL", 2)
-    monkeypatch.setattr(passes.Passes, "sum_gradients", after_losing_the_cache)
+    monkeypatch.setattr(passes.Passes, "grow", after_losing_the_cache)
     assert train(machines) == classifier
 
 
@@ -87,8 +90,8 @@ def test_training_survives_tasks_that_fail_halfway(machines, classifier, monkeyp
 
         return attempt
 
-    monkeypatch.setattr(passes, "sum_gradients", failing_at_first(passes.sum_gradients))
-    monkeypatch.setattr(passes, "apply_trees", failing_at_first(passes.apply_trees))
+    for step in ("report", "apply_trees", "_merged"):
+        monkeypatch.setattr(passes, step, failing_at_first(getattr(passes, step)))
     assert train(machines) == classifier
 
 
@@ -103,20 +106,59 @@ def test_training_leaves_no_blocks_behind(spark, machines, monkeypatch):
 def test_boosters_that_share_their_blocks_learn_what_each_would_alone(machines, classifier, monkeypatch):
     stopping = Booster(TreeLimits(max_depth=2), n_iterations=2, early_stopping=EarlyStopping(min_rows=10))
     alone = {"stopping": train(machines, stopping), "quick": classifier}
-    as_blocks = Mock(wraps=passes._as_blocks)
-    monkeypatch.setattr(passes, "_as_blocks", as_blocks)
+    as_blocks = Mock(wraps=table._as_blocks)
+    monkeypatch.setattr(table, "_as_blocks", as_blocks)
     assert train_classifiers(machines, PLANT_ROLES, RECIPE, {"stopping": stopping, "quick": QUICK}, balanced) == alone
     assert as_blocks.call_count == 1
 
 
+def test_experiments_on_nested_features_and_another_fit_share_one_table(machines, classifier, monkeypatch):
+    wider = tree_recipe(PLANT_ROLES, [Ratio("heat_per_noise", "heat", "noise.level")])
+    experiments = [Experiment(recipe, {"quick": QUICK}, balanced) for recipe in (RECIPE, wider)]
+    final = plan_training(machines, PLANT_ROLES, RECIPE, {"final": QUICK}, balanced)
+    with Design.of(machines, PLANT_ROLES, KFold("serial", n_folds=2)) as design:
+        alone = [cross_validate(design.folded, experiment, refit=True) for experiment in experiments]
+        monkeypatch.setattr(table, "_as_blocks", as_blocks := Mock(wraps=table._as_blocks))
+        assert validate_together(design, experiments, [final]) == (alone, [[{"final": classifier}]])
+    assert alone[0].refitted["quick"].model.history != alone[1].refitted["quick"].model.history
+    assert [[len(subset.fits) for subset in call.args[0]] for call in as_blocks.call_args_list] == [[2, 2, 2, 1]]
+
+
+@pytest.mark.parametrize("branch_bytes", [0, 1000])
+def test_the_model_is_the_same_whichever_branches_are_grown_from_their_rows(
+    machines, classifier, monkeypatch, branch_bytes
+):
+    monkeypatch.setattr(passes, "BRANCH_BYTES", branch_bytes)
+    assert train(machines) == classifier
+
+
+def test_only_trees_reach_the_driver_and_no_question_asks_for_most_rows(machines, monkeypatch):
+    collect, questions_about, collected, n_listed = RDD.collect, passes.questions_about, [], []
+
+    def recording_results(results):
+        collected.append(outcomes := collect(results))
+        return outcomes
+
+    def recording_questions(tree, *limits):
+        questions = questions_about(tree, *limits)
+        n_listed.extend(sum(tree[node][2] for node in listed) for _, _, listed in questions)
+        return questions
+
+    monkeypatch.setattr(RDD, "collect", recording_results)
+    monkeypatch.setattr(passes, "questions_about", recording_questions)
+    train(machines)
+    assert collected and b"numpy" not in pickle.dumps(collected) and max(map(len, map(pickle.dumps, collected))) < 3000
+    assert 0 < max(n_listed) <= 300
+
+
 def test_boosters_that_grow_alike_need_no_more_passes_than_one(machines, monkeypatch):
-    sum_gradients, n_nodes = passes.Passes.sum_gradients, []
+    grow, n_nodes = passes.Passes.grow, []
 
-    def counting(table, nodes):
-        n_nodes.append(len(nodes))
-        return sum_gradients(table, nodes)
+    def counting(series, trees):
+        n_nodes.append(sum(len(open_nodes(tree)) for tree in trees.values()))
+        return grow(series, trees)
 
-    monkeypatch.setattr(passes.Passes, "sum_gradients", counting)
+    monkeypatch.setattr(passes.Passes, "grow", counting)
     train(machines)
     alone = n_nodes.copy()
     train_classifiers(machines, PLANT_ROLES, RECIPE, {"one": QUICK, "other": QUICK}, balanced)
@@ -124,15 +166,15 @@ def test_boosters_that_grow_alike_need_no_more_passes_than_one(machines, monkeyp
 
 
 def test_a_partition_holds_the_training_rows_of_few_folds(machines, monkeypatch):
-    first_states, held = passes._first_states, []
+    held = []
 
-    def recording(blocks, fits):
-        held.extend(blocks.map(lambda block: (block["subset"], len(block["labels"]))).glom().collect())
-        return first_states(blocks, fits)
+    def recording(stored):
+        held.extend(stored.blocks.map(lambda block: (block["subset"], len(block["labels"]))).glom().collect())
+        return stored
 
-    monkeypatch.setattr(passes, "_first_states", recording)
-    monkeypatch.setattr(passes, "MAX_PARTITION_BYTES", 8000)
-    monkeypatch.setattr(passes, "MIN_TASK_ROWS", 100)
+    monkeypatch.setattr(table.BlockTable, "__enter__", recording)
+    monkeypatch.setattr(table, "MAX_PARTITION_BYTES", 8000)
+    monkeypatch.setattr(table, "MIN_TASK_ROWS", 100)
     with FoldedRecords.of(machines, PLANT_ROLES, KFold("serial", "state", n_folds=4)) as folded:
         cross_validate(folded, Experiment(RECIPE, {"quick": replace(QUICK, n_iterations=1)}))
     assert all(1 <= len(blocks) <= 2 for blocks in held)
@@ -215,8 +257,8 @@ def test_wide_sums_are_exact_in_any_order():
 
 
 def test_a_grid_too_fine_for_doubles_gives_one_model_for_any_partitioning(machines, tiny_batches, monkeypatch):
-    monkeypatch.setattr(passes, "STEPS_PER_ROW", 2**47)
-    monkeypatch.setattr(passes, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(table, "STEPS_PER_ROW", 2**47)
+    monkeypatch.setattr(table, "BLOCK_BYTES", 200)
     expected = train(machines)
-    monkeypatch.setattr(passes, "MAX_PARTITION_BYTES", 1500)
+    monkeypatch.setattr(table, "MAX_PARTITION_BYTES", 1500)
     assert train(machines.orderBy(F.desc("serial")).repartition(11)) == expected
