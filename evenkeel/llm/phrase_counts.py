@@ -14,13 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.execution import union_all
 from evenkeel.llm.batches import from_binaries, map_batches, pooled, sliced, to_binaries, to_lists
 from evenkeel.llm.quotient_filters import KeyPermutation, count_ngrams
-from evenkeel.llm.tables import Keep, scratch_tables, shared_out, stored
+from evenkeel.llm.tables import shared_out, stored
+from evenkeel.operators.numbering import write_numbered
+from evenkeel.storage import ScratchFolders
 
 # What ends a phrase, and what only parts its words.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -74,12 +76,14 @@ def count_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5
         raise ValueError("Phrases need at least one occurrence, and room for two words.")
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = shared_out(documents.select(language.alias("lang"), F.col("text").cast("string").alias("text")))
-    with scratch_tables() as keep:
+    with ScratchFolders() as folders:
+        keep = folders.keep
         shards = keep(map_batches(texts, _as_shards, _SHARDS), **_LARGE_ROWS)
         entries = shards.select("shard", F.posexplode("dictionary").alias("code", "entry"))
         entries = entries.select("shard", "code", "entry.*")
         words = keep(entries.groupBy("lang", "word").agg(F.sum("count").alias("count")))
-        vocabulary = _numbered(words.where(F.col("count") >= min_count), keep)
+        numbered = write_numbered(words.where(F.col("count") >= min_count), folders.new(words.sparkSession), "id")
+        vocabulary = numbered.withColumn("id", F.col("id") + 1)
         n_ids, n_occurrences = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         id_type = np.min_scalar_type(n_ids)
         streams = keep(_id_streams(shards, entries, vocabulary, id_type), **_LARGE_ROWS)
@@ -128,14 +132,6 @@ def _coded(texts: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray]:
     return np.insert(codes + 1, breaks, 0), pa.StructArray.from_arrays(fields, ["lang", "word", "count"])
 
 
-def _numbered(words: DataFrame, keep: Keep) -> DataFrame:
-    """The rows with an ``id`` from 1 up, without gaps. Only the sizes of their partitions meet in one task."""
-    placed = keep(words.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
-    parts = placed.groupBy("part").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    shifts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("last")).alias("shift"))
-    return keep(placed.join(shifts, "part").selectExpr("lang", "word", "count", "serial + shift AS id"))
-
-
 def _id_streams(shards: DataFrame, entries: DataFrame, vocabulary: DataFrame, id_type: np.dtype) -> DataFrame:
     """Each ``shard`` with the ``ids`` of its words. Rare words end phrases just as marks do, so they are 0 as well."""
 
@@ -146,8 +142,10 @@ def _id_streams(shards: DataFrame, entries: DataFrame, vocabulary: DataFrame, id
             id_of[known.field("code").to_numpy() + 1] = known.field("id").to_numpy()
             yield pa.record_batch({"shard": shard["shard"], "ids": [id_of[codes].tobytes()]})
 
-    known = entries.select("shard", "code", "lang", "word").join(vocabulary, ["lang", "word"])
-    by_shard = known.groupBy("shard").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+    # Frequent words are few beside the entries and evenly spread, so hashing them spares sorting all entries.
+    named = entries.drop("count").join(vocabulary.hint("shuffle_hash"), ["lang", "word"], "left")
+    known = F.collect_list(F.when(F.col("id").isNotNull(), F.struct("code", "id")))
+    by_shard = named.groupBy("shard").agg(known.alias("known"))
     joined = shards.select("shard", "codes").join(by_shard.hint("merge"), "shard")
     return map_batches(joined, translate, "shard long, ids binary")
 
