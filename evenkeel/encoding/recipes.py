@@ -32,7 +32,7 @@ class Encoding:
     codes: tuple[FrequencyCodes, ...] = ()
 
     def transform(self, table: DataFrame, keep_derived: bool = False) -> DataFrame:
-        """Append ``features``, a list of doubles that is laid out as ``columns`` says, and on request ratios and codes."""
+        """Append ``features``, a list of doubles laid out as ``columns`` says, and on request ratios and codes."""
         extended = with_ratios(table, self.ratios)
         for codes in self.codes:
             extended = codes.append_to(extended)

@@ -71,9 +71,9 @@ def combine_predictions(
 def _gathered(predictions: DataFrame, key: str, n_classes: int) -> DataFrame:
     """Each record with the ``opinions`` of its models in the order of their names. Unusable lists are null."""
     usable = F.when(is_usable(F.col("probabilities"), n_classes), F.col("probabilities")).alias("chances")
-    distinct = predictions.select("experiment", column(key).alias("key"), "fold", "model", "predicted", usable).distinct()
+    rows = predictions.select("experiment", column(key).alias("key"), "fold", "model", "predicted", usable)
     opinions = F.sort_array(F.collect_list(F.struct("model", "predicted", "chances")))
-    return distinct.groupBy("experiment", "key").agg(F.min("fold").alias("fold"), opinions.alias("opinions"))
+    return rows.distinct().groupBy("experiment", "key").agg(F.min("fold").alias("fold"), opinions.alias("opinions"))
 
 
 def _side_by_side(models: Sequence[str], n_classes: int) -> Column:
@@ -87,7 +87,7 @@ def _side_by_side(models: Sequence[str], n_classes: int) -> Column:
 def _out_of_fold(
     examples: DataFrame, counts: Mapping[tuple, int], classes: ClassList, learner: Learner, weight_rule: WeightRule
 ) -> DataFrame:
-    """The examples, with ``probabilities`` wherever the other folds have every class. ``counts`` is by fold and label."""
+    """The examples, with ``probabilities`` if the other folds have every class. ``counts`` is by fold and label."""
     sets = {}
     for fold in {fold for fold, _ in counts}:
         outside = dict.fromkeys(classes.names, 0)

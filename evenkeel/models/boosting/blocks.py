@@ -42,7 +42,8 @@ class Block(TypedDict):
 class FitState(TypedDict):
     """What one learner predicts for a block's rows in this iteration. ``weights`` is indexed by use and class.
 
-    The ``losses`` and each class's ``root_sums`` are worked out once, for all the iteration's passes.
+    The ``losses`` and each class's ``root_sums`` are worked out once, for all the iteration's passes. Sums that would
+    outweigh the rows are not kept, and neither are gradients: reading them back takes longer than making them.
     """
 
     weights: np.ndarray
@@ -56,13 +57,16 @@ def begin_iteration(
     block: "Block", learner: int, slots: "Slots", weights: np.ndarray, resolution: float, log_probabilities: np.ndarray
 ) -> "FitState":
     state = dict(weights=weights, resolution=resolution, log_probabilities=log_probabilities)
-    rows = np.flatnonzero(block["uses"][learner] == TRAINING)
-    bins = _bins(block, slots, rows)
-    root_sums = [slots.sums(bins, _terms(block, state, code, rows)) for code in range(len(log_probabilities))]
+    rows, root_sums = np.flatnonzero(block["uses"][learner] == TRAINING), []
+    if len(rows) > 3 * len(slots.features):
+        bins = _bins(block, slots, rows)
+        root_sums = [slots.sums(bins, _terms(block, state, code, rows)) for code in range(len(log_probabilities))]
     return state | dict(root_sums=root_sums, losses=_losses(block, state, learner))
 
 
-def apply_trees(block: "Block", state: "FitState", learner: int, slots: "Slots", trees: Sequence["Leaves"]) -> "FitState":
+def apply_trees(
+    block: "Block", state: "FitState", learner: int, slots: "Slots", trees: Sequence["Leaves"]
+) -> "FitState":
     """The state after a learner gains one tree per class."""
     margins = state["log_probabilities"].copy()
     for class_margins, (tests, values) in zip(margins, trees):
@@ -74,11 +78,11 @@ def apply_trees(block: "Block", state: "FitState", learner: int, slots: "Slots",
     return begin_iteration(block, learner, slots, state["weights"], state["resolution"], margins)
 
 
-def report(block: "Block", state: "FitState", learner: int, code: int, slots: "Slots", question: "Question") -> "Report":
+def report(
+    block: "Block", state: "FitState", learner: int, code: int, slots: "Slots", question: "Question"
+) -> "Report":
     """Answer a question about one class's tree. A node with most of the rows is summed as the root less the others."""
     tests, summed, listed = question
-    if summed == [ROOT]:
-        return {ROOT: state["root_sums"][code], LOSSES: state["losses"]}, {}
     masks = {ROOT: block["uses"][learner] == TRAINING}
 
     def rows_in(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,11 +90,13 @@ def report(block: "Block", state: "FitState", learner: int, code: int, slots: "S
         return _bins(block, slots, rows), _terms(block, state, code, rows)
 
     def sums_of(mask: np.ndarray) -> np.ndarray:
-        if np.count_nonzero(mask) > np.count_nonzero(others := masks[ROOT] ^ mask):
+        if state["root_sums"] and np.count_nonzero(mask) > np.count_nonzero(others := masks[ROOT] ^ mask):
             return state["root_sums"][code] - slots.sums(*rows_in(others))
         return slots.sums(*rows_in(mask))
 
     sums = {node: sums_of(_mask_of(node, masks, tests, block, slots)) for node in summed}
+    if ROOT in sums:
+        sums[LOSSES] = state["losses"]
     return sums, {node: [rows_in(_mask_of(node, masks, tests, block, slots))] for node in listed}
 
 

@@ -28,6 +28,8 @@ GAIN, TEST = 3, 4
 MIN_GAIN = 1e-10
 # The least gain in a full tree hardly ever falls below this share of that in the tree before.
 BAR_SHARE = 0.7
+# However few rows a fit has, one question asks for no more than this share of them.
+BRANCH_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,8 @@ class Grower:
 
     def united(self, one: "Tree", other: "Tree") -> "Tree":
         """The tree that has what two tasks made of different open nodes."""
-        settled = {node: bud for node, bud in one.items() if bud[GAIN] is not None}
-        return self.grow(one | other | settled, {}, {})
+        both = one | other | {node: bud for node, bud in one.items() if bud[GAIN] is not None}
+        return both if self._limits.max_leaves == math.inf else self.grow(both, {}, {})
 
     def bar_after(self, tree: "Tree") -> float:
         """The gain that splits will probably need in the next iteration, going by a finished tree."""
@@ -170,11 +172,11 @@ def bar_for(tree: Tree, expected: float) -> float:
 def questions_about(tree: Tree, bar: float, branch_rows: int) -> list[Question]:
     """What the blocks have to report for a tree to grow on: the rows of small open nodes and the sums of the others.
 
-    One question asks for at most ``branch_rows`` rows, and for at most half of all.
+    One question asks for at most ``branch_rows`` rows.
     """
     if not tree:
         return [({}, [ROOT], [])]
-    room = limit = min(branch_rows, tree[ROOT][COUNT] / 2)
+    room = limit = min(branch_rows, BRANCH_SHARE * tree[ROOT][COUNT])
     questions = [({}, [], [])]
     for node in (node for node in open_nodes(tree) if tree[node // 2][GAIN] >= bar):
         if room < (n_rows := tree[node][COUNT]) <= limit:

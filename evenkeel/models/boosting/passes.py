@@ -9,6 +9,7 @@ could not optimise but would have to plan every time.
 
 import math
 import pickle
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from operator import itemgetter
 
@@ -43,10 +44,12 @@ Message = tuple[tuple[int, int, int], Report]
 CHECKPOINT_INTERVAL = 10
 # No task receives reports on one question from more tasks than this.
 MERGE_FAN_IN = 32
-# The rows that answer one question take at most this many bytes, and are at most half of their fit's.
+# The rows that answer one question take at most this many bytes.
 BRANCH_BYTES = 4 * 2**20
 # Searching a node takes about as long as growing a branch does for this many of its rows.
 ROWS_PER_SEARCH = 150
+# Another task for growing trees is not worth starting for fewer rows than this.
+MIN_TASK_EFFORT = 8000
 
 
 class Passes:
@@ -82,15 +85,17 @@ class Passes:
             for question in questions_about(tree, bar, self._branch_rows(key)):
                 asked.append((key, question))
                 growing.append((key, tree, bar))
-        n_tasks, steps = min(len(asked), self._n_cores), self._steps
-        efforts = [_effort(trees[key], question) for key, question in asked]
-        routes = [*_merging_routes(self._n_senders, len(asked), self._n_cores), (n_tasks, _shared(efforts, n_tasks))]
+        efforts = [_effort(trees[key], question, min(self._n_senders, MERGE_FAN_IN)) for key, question in asked]
+        n_tasks = min(math.ceil(sum(efforts) / MIN_TASK_EFFORT), len(asked), self._n_cores)
+        tasks, steps = _shared(efforts, [key for key, _ in asked], n_tasks), self._steps
+        routes = [*_merging_routes(self._n_senders, len(asked), self._n_cores), (max(tasks) + 1, tasks)]
 
         reports = self._pairs.mapPartitionsWithIndex(lambda sender, pairs: steps.value.answer(asked, sender, pairs))
         for n_receivers, first_tasks in routes:
             sent = reports.mapPartitions(lambda own, first_tasks=first_tasks: steps.value.forward(first_tasks, own))
             reports = sent.partitionBy(n_receivers, itemgetter(0))
         outcomes = reports.mapPartitions(lambda own: steps.value.grow(growing, own)).collect()
+        reports.cleanShuffleDependencies()
         self._release_superseded()
 
         grown = {}
@@ -183,17 +188,21 @@ class _ByValue:
         return pickle.loads, (self._pickled,)
 
 
-def _effort(tree: Tree, question: Question) -> float:
+def _effort(tree: Tree, question: Question, n_reports: int) -> float:
+    """The work of growing a tree from the answers to a question, in rows. Reading a report costs half a search."""
     _, summed, listed = question
-    return ROWS_PER_SEARCH * (len(summed) + len(listed)) + sum(tree[node][COUNT] for node in listed)
+    n_searches = len(summed) * (1 + n_reports / 2) + len(listed)
+    return ROWS_PER_SEARCH * n_searches + sum(tree[node][COUNT] for node in listed)
 
 
-def _shared(efforts: Sequence[float], n_tasks: int) -> list[int]:
-    """A task for each piece of work: the largest first, and each to the task that has least so far."""
-    loads, tasks = [0.0] * n_tasks, [0] * len(efforts)
+def _shared(efforts: Sequence[float], trees: Sequence[TreeKey], n_tasks: int) -> list[int]:
+    """A task for each question: the largest first, each to the least loaded task that has none on the same tree."""
+    loads, tasks, taken = [0.0] * max(n_tasks, *Counter(trees).values()), [0] * len(efforts), set()
     for number in sorted(range(len(efforts)), key=efforts.__getitem__, reverse=True):
-        tasks[number] = loads.index(min(loads))
-        loads[tasks[number]] += efforts[number]
+        free = (task for task in range(len(loads)) if (trees[number], task) not in taken)
+        tasks[number] = task = min(free, key=loads.__getitem__)
+        loads[task] += efforts[number]
+        taken.add((trees[number], task))
     return tasks
 
 

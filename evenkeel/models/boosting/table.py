@@ -78,7 +78,8 @@ class Subset:
 
     @property
     def work(self) -> int:
-        return sum(fit.n_used for fit in self.fits)
+        """In rows, counted once per fit. However few they are, each slot costs a fit about as much as a row."""
+        return sum(fit.n_used + len(self.binning.slots) for fit in self.fits)
 
 
 class BlockTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import Encoding, Recipe
 from evenkeel.execution import run_concurrently, spread
-from evenkeel.functions.probabilities import divided_by_priors, first_argmax, normalized
+from evenkeel.functions.probabilities import divided_by_priors, normalized
 from evenkeel.models.base import ConstantModel, Learner, Model, TrainingSet, WeightedRows
 from evenkeel.models.boosting.booster import BoostedModel
 from evenkeel.models.fitting import Training, fit_models
@@ -77,7 +77,7 @@ class Classifier:
         )
 
     def _with_labels(self, scored: DataFrame) -> DataFrame:
-        return scored.withColumn("predicted", self.classes.decode(first_argmax(F.col("probabilities"))))
+        return scored.withColumn("predicted", self.classes.most_probable)
 
 
 def fit_classifiers(trainings: Sequence[Training]) -> dict[Training, list[dict[str, Classifier]]]:
@@ -98,7 +98,7 @@ def plan_training(
     learners: Mapping[str, Learner],
     weight_rule: WeightRule = uniform,
 ) -> Training:
-    """Learn one encoding, class list and set of weights from ``records``, on all of which the learners are to be fitted."""
+    """Learn one encoding, class list and set of weights from ``records``, all of which the learners will get."""
     target = roles.require_target(records)
     encoding, counts = run_concurrently(
         records.sparkSession, lambda: recipe.fit(records), lambda: count_classes(records, target)

@@ -6,11 +6,11 @@ Hundreds of trees are too much for one generated JVM method, so they are evaluat
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.probabilities import softmax
@@ -38,7 +38,7 @@ class TreeEnsemble:
         """Append ``margins`` and ``probabilities``."""
         with _preparing:
             margins = self._margins("features")
-        return examples.withColumn("margins", margins).withColumn("probabilities", softmax(F.col("margins")))
+        return examples.withColumn("margins", margins).withColumn("probabilities", _probabilities())
 
     def explain(self, examples: DataFrame) -> DataFrame:
         """Append ``attributions``: per class, the Shapley value of every feature for the margin."""
@@ -60,3 +60,9 @@ class TreeEnsemble:
             return to_lists(masks.margins(to_matrix(features, n_features)))
 
         return margins
+
+
+@cache
+def _probabilities() -> Column:
+    """Built once, since that takes hundreds of calls to the JVM and an experiment scores with dozens of ensembles."""
+    return softmax(F.col("margins"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from evenkeel.execution import collect_bounded
 from evenkeel.functions.coding import code_of, entry_at
 from evenkeel.functions.columns import column
+from evenkeel.functions.probabilities import first_argmax
 from evenkeel.storage import read_json, write_json
 
 ClassCounts = Mapping[str, int]
@@ -75,6 +77,11 @@ class ClassList:
         label = entry_at(self.names, code) if self.names else F.lit(None).cast("string")
         return F.coalesce(label, _fail("Unknown class code: ", code))
 
+    @cached_property
+    def most_probable(self) -> Column:
+        """The first class with the greatest entry of ``probabilities``."""
+        return self.decode(first_argmax(F.col("probabilities")))
+
 
 def _fail(message: str, culprit: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(culprit.cast("string"), F.lit("null"))))

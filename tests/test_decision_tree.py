@@ -44,7 +44,7 @@ def test_a_saved_tree_that_is_too_large_to_send_is_applied_by_branch(spark, mach
 def test_two_million_nodes_take_one_shuffle_and_a_crowded_branch_is_copied(spark, monkeypatch, capsys):
     monkeypatch.setattr(tree_table, "ROWS_PER_COPY", 10_000)
     # A made-up tree that halves the numbers below 2 ** 20 until each has a leaf of its own.
-    nodes = spark.range(1, 2**21).selectExpr("id AS node", "length(bin(id)) - 1 AS depth", "array(double(id)) AS shares")
+    nodes = spark.range(1, 2**21).selectExpr("id AS node", "length(bin(id)) - 1 AS depth", "array(id * 1D) AS shares")
     middle = "(node - pow(2, depth) + 0.5) * pow(2, 20 - depth) - 0.5 AS cut"
     tree = tree_table.TableTree(nodes.selectExpr("*", "if(depth < 20, 0, NULL) AS position", middle))
     rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN id * 17 WHEN 1 THEN 5 END AS value")
