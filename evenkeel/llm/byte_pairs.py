@@ -10,10 +10,11 @@ There are too many states to build ahead, so a worker builds those that its text
 """
 
 import base64
+import marshal
 import math
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache, partial
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,9 +29,8 @@ from evenkeel.llm.tokens import built_once_per_worker
 # Contractions, then runs of letters, of digits or of other marks with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What a worker remembers. Forgetting costs time and never changes a result.
-MAX_MOVES = 200_000
-MAX_PAIRS = 200_000
-MAX_PIECES = 300_000
+MAX_MOVES = 690_000
+MAX_PIECES = 340_000
 LONGEST_REMEMBERED_PIECE = 32
 
 REPLACEMENT = "�"
@@ -38,107 +38,139 @@ REPLACEMENT = "�"
 CONTINUATIONS = range(0x80, 0xC0)
 SECOND_BYTES = {0xE0: range(0xA0, 0xC0), 0xED: range(0x80, 0xA0), 0xF0: range(0x90, 0xC0), 0xF4: range(0x80, 0x90)}
 
+# What the transducer reads after the last byte of a piece.
+END = 256
+_LETTERS = [bytes([byte]) for byte in range(256)]
+
 # One way to read the bytes so far: the ids not yet emitted, the last whole token, and the start of the next one.
 Guess = tuple[tuple[int, ...], bytes, bytes]
 
 
-class LazyState(dict):
-    """A state as a table from input to (output, next state). ``move`` works out an entry when it is first needed."""
+class LazyMoves(dict):
+    """A deterministic transducer as a table from ``state + symbol`` to (output, next state), filled in as it is used.
 
-    __slots__ = ("content", "_move")
+    ``move`` works out an entry from a state's content, which is bytes. States are numbered from 0 in steps of
+    ``n_symbols``. A full table starts afresh, so a reader must finish its input before another one begins.
+    """
 
-    def __init__(self, content, move: Callable):
-        self.content, self._move = content, move
+    def __init__(self, start: bytes, move: Callable[[bytes, int], tuple], n_symbols: int):
+        self._move, self._n_symbols = move, n_symbols
+        self._contents, self._states = [start], {start: 0}
 
-    def __missing__(self, symbol: int) -> tuple:
-        entry = self[symbol] = self._move(self.content, symbol)
-        return entry
+    def __missing__(self, key: int) -> tuple:
+        output, reached = self._move(self._contents[key // self._n_symbols], key % self._n_symbols)
+        if is_full := len(self) >= MAX_MOVES:
+            self.clear()
+            self._contents, self._states = self._contents[:1], {self._contents[0]: 0}
+        if (state := self._states.get(reached)) is None:
+            state = self._states[reached] = len(self._contents) * self._n_symbols
+            self._contents.append(reached)
+        return (output, state) if is_full else self.setdefault(key, (output, state))
 
 
 class MergeTransducer:
     """Turns the bytes of a piece of text into ids in one pass, given the rank of each token. A rank is also the id."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+        if any(letter not in ranks for letter in _LETTERS):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = ranks
-        self._beginnings = {token[: end + 1] for token in ranks for end in range(len(token))}
-        self._may_follow = lru_cache(MAX_PAIRS)(self._survive_merging)
-        self._start = LazyState((((), b"", b""),), self._move)
-        self._states: dict[tuple[Guess, ...], LazyState] = {}
-        self._n_moves = 0
+        self._beginnings = {token[:end]: token[:end] for token in ranks for end in range(1, len(token))}
+        self._merges_of = cache(self._merge_alone)
+        self._moves = LazyMoves(_packed([((), b"", b"")]), self._move, END + 1)
 
     def encode(self, piece: Iterable[int]) -> Iterator[int]:
         """Yield each id as soon as it is certain. A piece that is itself a token is that token, whatever the merges."""
-        state = self._start
+        state, moves = 0, self._moves
         for byte in piece:
-            emitted, state = state[byte]
-            yield from emitted
-        (_, last, begun), (delayed, _, _) = state.content[0], state.content[-1]
-        yield from (self._ranks[begun],) if begun and not last and begun in self._ranks else delayed
-
-    def _move(self, guesses: tuple[Guess, ...], byte: int) -> tuple[tuple[int, ...], LazyState]:
-        """Lengthen every guess that still begins a token. Exactly one of them may also end its token here."""
-        letter, going_on, ending = bytes([byte]), [], None
+            emitted, state = moves[state + byte]
+            if emitted:
+                yield from emitted
+        yield from moves[state + END][0]
+
+    def _move(self, content: bytes, byte: int) -> tuple[tuple[int, ...], bytes]:
+        """Lengthen every guess that still begins a longer token. Exactly one guess can also end its token here."""
+        guesses = marshal.loads(content)
+        if byte == END:
+            (_, last, begun), (delayed, _, _) = guesses[0], guesses[-1]
+            return (self._ranks[begun],) if not last and begun and begun in self._ranks else delayed, content
+        letter, going_on, ending = _LETTERS[byte], [], None
         for delayed, last, begun in guesses:
-            if (begun := begun + letter) in self._beginnings:
-                going_on.append((delayed, last, begun))
-                if ending is None and begun in self._ranks and self._may_follow(last, begun):
-                    ending = ((*delayed, self._ranks[begun]), begun, b"")
+            rank = self._ranks.get(begun := begun + letter)
+            if beginning := self._beginnings.get(begun, not last and rank is not None and begun):
+                going_on.append((delayed, last, beginning))
+            if ending is None and rank is not None and self._may_follow(last, begun):
+                ending = (delayed + (rank,), begun, b"")
         going_on.append(ending)
-        agreed = _agreed_ids(going_on)
-        return agreed, self._state(tuple([(delayed[len(agreed) :], last, begun) for delayed, last, begun in going_on]))
-
-    def _state(self, guesses: tuple[Guess, ...]) -> LazyState:
-        self._n_moves += 1
-        if self._n_moves > MAX_MOVES:
-            for state in (self._start, *self._states.values()):
-                state.clear()
-            self._states, self._n_moves = {}, 0
-        if (state := self._states.get(guesses)) is None:
-            state = self._states[guesses] = LazyState(guesses, self._move)
-        return state
-
-    def _survive_merging(self, left: bytes, right: bytes) -> bool:
-        """Whether the merges, lowest rank and then leftmost first, turn the bytes of two tokens into just these two."""
-        both, rank_of = left + right, self._ranks.get
-        cuts = list(range(len(both) + 1))
-        while len(cuts) > 2:
-            ranks = [rank_of(both[start:end], math.inf) for start, end in zip(cuts, cuts[2:])]
-            if (lowest := min(ranks)) == math.inf:
-                break
-            if cuts.pop(ranks.index(lowest) + 1) == len(left):
+        # The ids with which all guesses start are those that the least and the greatest one share.
+        if agreed := going_on[0][0] and min(going_on)[0]:
+            greatest = max(going_on)[0]
+            while agreed != greatest[: len(agreed)]:
+                agreed = agreed[:-1]
+            going_on = [(delayed[len(agreed) :], last, begun) for delayed, last, begun in going_on]
+        return agreed, _packed(going_on)
+
+    def _may_follow(self, left: bytes, right: bytes) -> bool:
+        """Whether the merges, lowest rank and then leftmost first, turn the bytes of two tokens into just these two.
+
+        Each side merges as it would alone, unless the two parts at the seam come first.
+        """
+        right_merges = self._merges_of(right)
+        if not left or not right_merges:
+            return bool(right_merges)
+        lefts, rights, rank_of = iter(self._merges_of(left)), iter(right_merges), self._ranks.get
+        (next_left, _, tail), (next_right, head, _) = next(lefts), next(rights)
+        while True:
+            if (seam := rank_of(tail + head)) is not None and seam < next_left and seam <= next_right:
                 return False
-        return len(cuts) == (3 if left else 2)
+            if next_right < next_left:
+                next_right, head, _ = next(rights)
+            elif next_left < math.inf:
+                next_left, _, tail = next(lefts)
+            else:
+                return True
+
+    def _merge_alone(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
+        """Before each merge of a token's bytes and at the end: the next rank, the first part and the last one.
+
+        The list is empty for a token that merging does not arrive at.
+        """
+        parts, steps = [_LETTERS[byte] for byte in token], []
+        while True:
+            ranks = [self._ranks.get(one + other, math.inf) for one, other in pairwise(parts)]
+            steps.append((lowest := min(ranks, default=math.inf), parts[0], parts[-1]))
+            if lowest == math.inf:
+                return steps if len(parts) == 1 else []
+            at = ranks.index(lowest)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
 class Utf8Machine:
     """Decodes one id at a time. A state is the start of a character whose last bytes are still to come."""
 
     def __init__(self, tokens: Mapping[int, bytes]):
-        self._tokens = tokens
-        self._start = LazyState(b"", self._move)
-        self._states = {b"": self._start}
-        self._n_moves = 0
+        self._tokens, self._n_ids = tokens, max(tokens, default=0) + 1
+        self._moves = LazyMoves(b"", self._move, self._n_ids)
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """Yield the characters that each id completes, and at the end U+FFFD if one is left open, or else nothing."""
-        state = self._start
+        state, moves, n_ids = 0, self._moves, self._n_ids
         for token_id in ids:
-            text, state = state[token_id]
+            text, state = moves[state + token_id] if 0 <= token_id < n_ids else ("", state)
             yield text
-        yield REPLACEMENT if state.content else ""
+        yield REPLACEMENT if state else ""
 
-    def _move(self, held: bytes, token_id: int) -> tuple[str, LazyState]:
-        self._n_moves += 1
-        if self._n_moves % MAX_MOVES == 0:
-            for state in self._states.values():
-                state.clear()
+    def closed_texts(self) -> pa.Array:
+        """By id, the text of each token that leads from the start state back to it, and null for the others."""
+        moves = (self._move(b"", token_id) for token_id in range(self._n_ids))
+        return pa.array([None if held else text for text, held in moves], pa.string())
+
+    def _move(self, held: bytes, token_id: int) -> tuple[str, bytes]:
         text = ""
         for byte in self._tokens.get(token_id, b""):
             completed, held = utf8_step(held, byte)
             text += completed
-        return text, self._states.setdefault(held, LazyState(held, self._move))
+        return text, held
 
 
 def utf8_step(held: bytes, byte: int) -> tuple[str, bytes]:
@@ -168,6 +200,7 @@ class BytePairCodec:
         self._split = regex.compile(pattern)
         self._pieces = _EncodedPieces(MergeTransducer(ranks))
         self._decoder = Utf8Machine({rank: token for token, rank in ranks.items()})
+        self._closed_texts = self._decoder.closed_texts()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encoded = [b"".join(map(self._pieces.__getitem__, self._split.findall(text))) for text in python_texts(texts)]
@@ -175,7 +208,12 @@ class BytePairCodec:
         return to_lists(ids, bounds_of(list(map(len, encoded))) // ids.itemsize)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        return pa.array(map("".join, self._decoded(lists)), pa.string())
+        """Lists that never leave the machine's start state are looked up all at once, and the others step by step."""
+        ids, bounds = _flat_ids(lists)
+        parts = self._closed_texts.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._closed_texts))))
+        texts = pc.binary_join(to_lists(parts, bounds), "")
+        stepped = pa.array(map("".join, self._decoded(lists.filter(texts.is_null()))), pa.string())
+        return pc.replace_with_mask(texts, texts.is_null(), stepped)
 
     def decode_in_steps(self, lists: pa.ListArray) -> pa.ListArray:
         return pa.array(map(list, self._decoded(lists)), pa.list_(pa.string()))
@@ -185,8 +223,7 @@ class BytePairCodec:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def _decoded(self, lists: pa.ListArray) -> Iterator[Iterator[str]]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        ids, bounds = _flat_ids(lists)
         return (self._decoder.decode(ids[start:end].tolist()) for start, end in pairwise(bounds))
 
 
@@ -238,9 +275,10 @@ class _EncodedPieces(dict):
         return ids
 
 
-def _agreed_ids(guesses: list[Guess]) -> tuple[int, ...]:
-    """The ids with which all guesses start, which are those that the least and the greatest one share."""
-    agreed, greatest = min(guesses)[0], max(guesses)[0]
-    while agreed != greatest[: len(agreed)]:
-        agreed = agreed[:-1]
-    return agreed
+def _packed(guesses: list[Guess]) -> bytes:
+    """Guesses as a compact key. This version of the format gives equal bytes for equal values."""
+    return marshal.dumps(guesses, 2)
+
+
+def _flat_ids(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().fill_null(-1).to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())

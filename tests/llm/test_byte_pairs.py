@@ -34,7 +34,7 @@ def plain_merging(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[part] for part in parts]
 
 
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.lists(st.text("abc", max_size=40)))
+@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=40), st.lists(st.text("abc")))
 @settings(deadline=None)
 def test_any_ranks_give_the_ids_of_plain_merging(tokens, pieces):
     ranks = BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
@@ -45,11 +45,12 @@ def test_any_ranks_give_the_ids_of_plain_merging(tokens, pieces):
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_50k.tiktoken"])
 def test_the_ids_are_the_librarys_however_little_is_remembered(name, monkeypatch):
-    for limit in ("MAX_MOVES", "MAX_PAIRS", "MAX_PIECES"):
+    for limit in ("MAX_MOVES", "MAX_PIECES"):
         monkeypatch.setattr(byte_pairs, limit, 50)
     library, generator = library_encoding(name), random.Random(0)
     texts = [library.decode(generator.choices(range(50_000), k=40)) for _ in range(150)]
-    texts += ["".join(f"a{chr(code)}1{chr(code)}  {chr(code)}" for code in range(0x3100)), "=" * 700 + " " * 300 + "'ll"]
+    texts += ["".join(f"a{chr(code)}1{chr(code)}  {chr(code)}" for code in range(0x3100))]
+    texts += ["=" * 700 + " " * 300 + "'ll"]
     codec = BytePairCodec(Path(tokenizer_file(name)).read_bytes())
     expected = [{"ids": library.encode_ordinary(text), "decoded": text} for text in texts]
     assert codec.round_trip(pa.array(texts)).to_pylist() == expected
