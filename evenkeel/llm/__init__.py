@@ -5,6 +5,7 @@ on a few things:
 
 - Documents have an integer ``doc_id`` and a ``text``. A null text counts as an empty one.
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and return.
+  Spellings and phrases have narrower words, as their modules say.
 - An operator that adds columns replaces input columns of the same names and leaves all others alone.
 - Intermediate tables go to the folder that ``spark.checkpoint.dir`` names, where they outlive executors.
   Inside ``tables.temporary_results`` they are all removed once the caller has written its output.

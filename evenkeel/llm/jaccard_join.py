@@ -187,7 +187,8 @@ class JaccardJoin:
 
         by_component = hopeful.groupBy("hood", "component_id").count()
         main = keep(by_component.groupBy("hood").agg(F.max_by("component_id", "count").alias("main")))
-        hopeful = hopeful.join(main, "hood").withColumn("stray", F.col("component_id") != F.col("main"))
+        # Spark splits a huge crowd among tasks only if the join does not feed an aggregate on the same key.
+        hopeful = keep(hopeful.join(main, "hood").withColumn("stray", F.col("component_id") != F.col("main")))
         shape = self._n_cells(F.col("stray")).alias("n_rows"), self._n_cells(F.lit(True)).alias("n_columns")
         if (grids := keep(hopeful.groupBy("hood").agg(*shape).where("n_rows > 0"))).isEmpty():
             return None

@@ -39,7 +39,7 @@ _SHARDS = "shard long, codes binary, dictionary array<struct<lang string, word b
 
 @dataclass(frozen=True)
 class PhraseCounts:
-    """``phrases`` has ``lang``, ``words`` and ``count``, single words included. ``totals`` has each language's ``n``."""
+    """``phrases`` has ``lang``, ``words`` and ``count``, single words included. ``totals`` has ``lang`` and ``n``."""
 
     phrases: DataFrame
     totals: DataFrame
@@ -66,11 +66,13 @@ class _Bitmap:
 
 
 def count_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5) -> PhraseCounts:
-    """All phrases of up to ``max_words`` words that occur ``min_count`` times or more in one ``lang``, overlaps included.
+    """All phrases of up to ``max_words`` words that occur ``min_count`` times or more in one ``lang``.
 
     A to Z are lowered. Words are parted by spaces and tabs, and no phrase runs over ``. , ; : ! ?``, a line's end or a
-    text's. Null and empty texts have no words, and texts may be of any length. A null language is ``und``. Repeated
-    rows all count, other columns are ignored, and no rows give no rows. Only the results stay in the shared folder.
+    text's. Overlapping occurrences all count, and ``n`` counts all words of a language.
+
+    Null and empty texts have no words, and texts may be of any length. A null language is ``und``. Repeated rows all
+    count, other columns are ignored, and no rows give no rows. Only the results stay in the shared folder.
     """
     if min_count < 1 or max_words < 2:
         raise ValueError("Phrases need at least one occurrence, and room for two words.")
@@ -97,8 +99,8 @@ def count_phrases(documents: DataFrame, min_count: int = 100, max_words: int = 5
             if n == max_words or not (n_frequent := counted[-1].count()):
                 break
             shorter = _Bitmap.of(counted[-1], n_frequent, permutation)
-        totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
-        return PhraseCounts(stored(_spelt_out(union_all(counted), vocabulary), "phrases"), stored(totals, "word-totals"))
+        totals = stored(words.groupBy("lang").agg(F.sum("count").alias("n")), "word-totals")
+        return PhraseCounts(stored(_spelt_out(union_all(counted), vocabulary), "phrases"), totals)
 
 
 def _as_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,7 +154,8 @@ class Codec:
         return self._ids(self._normalised(texts), by_score=True)
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._model.normalize(text).replace(SPACE_MARK, " ") for text in python_texts(texts)], "string")
+        normal = [self._model.normalize(text).replace(SPACE_MARK, " ") for text in python_texts(texts)]
+        return pa.array(normal, pa.string())
 
     def _ids(self, normal: pa.Array, by_score: bool) -> pa.ListArray:
         ids, bounds = self._encoders[by_score](normal)
@@ -192,7 +193,7 @@ class SentencePieces:
         return self._apply("best_path", text.cast("string"), "array<int>")
 
     def encode_and_check(self, text: Column) -> Column:
-        """A struct of the ``ids`` and of whether decoding them has ``restored`` the text; the same for the best path."""
+        """A struct of the ``ids`` and of whether decoding them has ``restored`` the text, also for the best path."""
         fields = "ids array<int>, restored boolean, best_path_ids array<int>, best_path_restored boolean"
         return self._apply("encode_and_check", text.cast("string"), fields)
 

@@ -53,7 +53,8 @@ def test_word_jobs_leave_nothing_in_the_shared_folder(spark, tmp_path):
         main([name, f"{tmp_path}/documents", f"{tmp_path}/{name}", *options])
         return spark.read.parquet(f"{tmp_path}/{name}")
 
-    assert dict(rows_of(job("find-spellings").select("word", "root"))) == {"hallo": "hello", "hello": "hello"}
+    roots = dict(rows_of(job("find-spellings").select("word", "root")))
+    assert roots == {"hallo": "hello", "hello": "hello", "world": "world"}
     assert rows_of(job("find-collocations", "--min-count", "5")) == [("en", 1, "hello world", 6, 6, 6, 15, 2500)]
     assert job("encode-byte-pairs", "--ranks", tokenizer_file("byte_bpe_50k.tiktoken")).first().ids[:2] == [31373, 995]
     assert set(shared.glob("*/_SUCCESS")) == before

@@ -1,9 +1,11 @@
 """Joins in which one key may hold most of the rows must be split among tasks when neither side can be broadcast."""
 
+from collections import Counter
+
 import pytest
 
 from evenkeel.execution import small_table
-from evenkeel.llm.jaccard_join import SimilarPairs
+from evenkeel.llm.jaccard_join import SimilarPairs, _first_cells, _neighbourhoods
 from evenkeel.llm.url_filter import judge_urls
 
 TINY_LIMITS = {
@@ -42,3 +44,20 @@ def test_a_huge_group_of_copies_is_split_when_links_are_counted(spark):
     found = dict(counts.collect())
     assert (len(found), found[0], found[1], found[199], found[500]) == (20_000, 1, 2, 19_801, 19_800)
     assert "skew=true" in last_join_of(counts)
+
+
+def test_a_huge_crowd_is_split_when_it_is_dealt_to_cells(spark):
+    members = spark.range(20_000).selectExpr("least(id, 200) AS hood", "id AS doc_id")
+    crowds = small_table(spark, [(200, 80, [200])], "hood long, n_cells long, pivots array<long>")
+    cells = _first_cells(members, crowds)
+    assert max(Counter(row.cell for row in cells.collect()).values()) < 400 and "skew=true" in last_join_of(cells)
+
+
+def test_a_block_that_most_documents_hold_is_split_when_its_tally_is_looked_up(spark):
+    shared = spark.range(20_000).selectExpr("id AS doc_id", "2 * least(id, 200) AS key")
+    tally = "CASE WHEN doc_id < 200 THEN 2 WHEN doc_id = 200 THEN 19800 END AS n_holders"
+    shared = shared.selectExpr("*", tally, "if(doc_id <= 200, doc_id, NULL) AS first_holder")
+    sketches = spark.range(20_000).selectExpr("id AS doc_id", "0 AS band", "0 AS spare", "9 AS n_shingles")
+    members = _neighbourhoods(sketches, shared)
+    assert max(Counter(row.hood for row in members.collect()).values()) == 19_800
+    assert "skew=true" in members._jdf.queryExecution().executedPlan().toString()

@@ -80,7 +80,7 @@ def test_random_rules_against_a_plain_loop(spark, monkeypatch, max_index_bytes):
 
     rules, cases = [(*address(3), generator.choice(["allow", "block"])) for _ in range(150)], []
     for host, path in (address(4) for _ in range(500)):
-        fits = [(len(h + p), kind, h + p) for h, p, kind in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [(len(h + p), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
         _, verdict, rule = max(fits, default=(0, "review", None))
         cases.append((f"http://{host}{path}", rule, verdict))
     judged = judge(spark, cases, rules, max_index_bytes=max_index_bytes, digest=lambda key: zlib.crc32(key) % 101)
