@@ -8,7 +8,8 @@ import pytest
 from evenkeel import cli
 from evenkeel.encoding.recipes import tree_recipe
 from evenkeel.health import REVISION, ROLES, read_table, read_train
-from evenkeel.models.classifier import train_classifier
+from evenkeel.models.base import MajorityClass
+from evenkeel.models.classifier import Classifier, train_classifier
 from evenkeel.models.decision_tree import DecisionTree
 from evenkeel.plans.submission import score_with_saved
 from evenkeel.queries import profiling_sql, scoring_sql
@@ -71,6 +72,19 @@ def test_a_saved_model_scores_a_table_and_a_stream(spark, awkward_tables, tmp_pa
     assert prediction_table(spark, f"{tmp_path}/stream", ROLES, REVISION).read().count() == 25
 
 
+def test_the_survey_model_is_saved_with_the_callers_codes(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli.submission, "FINAL_MODEL", MajorityClass())
+    cli.main(["train-survey", small_tables, str(tmp_path), "--by-frequency", "usual_meal", "diet_type"])
+    encoding = Classifier.load(spark, f"{tmp_path}/v000001/model").encoding
+    assert encoding.names()[-2:] == ["remainder__usual_meal_code", "remainder__diet_type_code"]
+    assert not any(name.startswith("cat__diet_type") for name in encoding.names())
+
+
+def test_the_combine_command_publishes_its_table(spark, empty_tables, tmp_path):
+    cli.main(["combine", empty_tables, str(tmp_path)])
+    assert pd.read_parquet(tmp_path / "v000001/combined").columns[-1] == "stacked"
+
+
 def test_the_monitoring_commands_publish_their_tables(spark, awkward_tables, tmp_path):
     cli.main(["stream-gaps", landed(spark, awkward_tables, "health_feed", tmp_path), f"{tmp_path}/gaps"])
     assert read_published(spark, f"{tmp_path}/gaps").toPandas().n_rows.sum() == 40 * 13
