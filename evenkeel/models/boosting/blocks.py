@@ -68,11 +68,13 @@ def apply_trees(
     block: "Block", state: "FitState", learner: int, slots: "Slots", trees: Sequence["Leaves"]
 ) -> "FitState":
     """The state after a learner gains one tree per class."""
-    margins = state["log_probabilities"].copy()
+    margins, by_byte = state["log_probabilities"].copy(), np.asfortranarray(block["bins"])
     for class_margins, (tests, values) in zip(margins, trees):
         masks = {ROOT: np.ones(len(class_margins), bool)}
-        for leaf, value in values.items():
-            class_margins[_mask_of(leaf, masks, tests, block, slots).nonzero()[0]] += value
+        places = np.zeros(len(class_margins), np.min_scalar_type(len(values)))
+        for place, leaf in enumerate(values):
+            places += _mask_of(leaf, masks, tests, by_byte, slots).view(np.uint8) * places.dtype.type(place)
+        class_margins += np.array(list(values.values())).take(places)
     margins -= margins.max(axis=0)
     margins -= np.log(np.exp(margins).sum(axis=0))
     return begin_iteration(block, learner, slots, state["weights"], state["resolution"], margins)
@@ -94,10 +96,10 @@ def report(
             return state["root_sums"][code] - slots.sums(*rows_in(others))
         return slots.sums(*rows_in(mask))
 
-    sums = {node: sums_of(_mask_of(node, masks, tests, block, slots)) for node in summed}
+    sums = {node: sums_of(_mask_of(node, masks, tests, block["bins"], slots)) for node in summed}
     if ROOT in sums:
         sums[LOSSES] = state["losses"]
-    return sums, {node: [rows_in(_mask_of(node, masks, tests, block, slots))] for node in listed}
+    return sums, {node: [rows_in(_mask_of(node, masks, tests, block["bins"], slots))] for node in listed}
 
 
 def _losses(block: "Block", state: "FitState", learner: int) -> np.ndarray:
@@ -129,10 +131,10 @@ def _terms(block: "Block", state: "FitState", code: int, rows: np.ndarray) -> np
     return (np.rint(derivatives) * state["resolution"]).view(complex).ravel()
 
 
-def _mask_of(node: int, masks: dict, tests: Mapping[int, "Test"], block: "Block", slots: "Slots") -> np.ndarray:
+def _mask_of(node: int, masks: dict, tests: Mapping[int, "Test"], bins: np.ndarray, slots: "Slots") -> np.ndarray:
     """Which rows reach a node. ``masks`` has the root's and gains the others, so shared ancestors are tested once."""
     if node not in masks:
-        at_parent = _mask_of(parent := node // 2, masks, tests, block, slots)
-        masks[2 * parent] = going_left = at_parent & slots.go_left(block["bins"], tests[parent])
+        at_parent = _mask_of(parent := node // 2, masks, tests, bins, slots)
+        masks[2 * parent] = going_left = at_parent & slots.go_left(bins, tests[parent])
         masks[2 * parent + 1] = at_parent ^ going_left
     return masks[node]

@@ -23,9 +23,6 @@ from evenkeel.models.trees import Node
 from evenkeel.operators.splits import SEED, VALID, Holdout
 from evenkeel.storage import read_json, write_json
 
-# Applying trees rewrites the states of all fits, so finished ones wait until they are this share of the fits.
-WAITING_SHARE = 0.1
-
 
 class Losses(NamedTuple):
     """Weighted mean log losses after one iteration; None where a fit has no such rows."""
@@ -219,9 +216,8 @@ def _boost(passes: Passes, fits: Mapping[Fit, _Progress]) -> None:
         for key, sums in losses.items():
             fits[key].losses.append(Losses.from_sums(*sums))
         fits = {key: fit for key, fit in fits.items() if key not in losses or fit.booster.goes_on(fit.history)}
-        waiting = {key: fit for key, fit in fits.items() if not any(map(open_nodes, fit.growing))}
-        if waiting and len(waiting) >= WAITING_SHARE * len(fits):
-            passes.apply_trees({key: fit.finish_iteration() for key, fit in waiting.items()}, fits)
+        if finished := [key for key, fit in fits.items() if not any(map(open_nodes, fit.growing))]:
+            passes.apply_trees({key: fits[key].finish_iteration() for key in finished}, fits)
 
 
 def histogram_booster(seed: int = SEED) -> Booster:

@@ -28,7 +28,7 @@ from evenkeel.storage import discard_checkpoint, shared_folder
 BLOCK_BYTES = 16 * 2**20
 MAX_PARTITION_BYTES = 512 * 2**20
 # A task costs more than it gains unless it has this many rows to work on, counted once per fit.
-MIN_TASK_ROWS = 40_000
+MIN_TASK_ROWS = 25_000
 # The grid of gradients divides the weight of an average row into at least half as many steps as this.
 STEPS_PER_ROW = 2**20
 
