@@ -231,7 +231,8 @@ class BytePairs:
     """Column functions for one rank file. They need no shuffle, treat repeated rows alike, and use no column names.
 
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. Of merges with equal ranks the
-    leftmost comes first. The ids are those of the ``tiktoken`` library, which is not needed here.
+    leftmost comes first. The ids are those of the ``tiktoken`` library, which is not needed here. They can differ only
+    around letters and digits so new that just one of the two pattern engines knows them.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.llm.phrase_counts import PhraseCounts, count_phrases
-from evenkeel.llm.tables import result_folder, shuffle_partitions, temporary_results
+from evenkeel.llm.tables import result_folder, temporary_results
 from evenkeel.storage import write_table
 
+RANKING_SLICES = 256
+
 _PHRASE = ["lang", "words"]
 
 
@@ -22,7 +24,7 @@ def top_collocations(
     with temporary_results():
         scored = score_phrases(count_phrases(documents, min_count, max_words), nested_percent)
         # One language may have most phrases, so the leaders of its slices are found first.
-        salt = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(documents)))
+        salt = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_SLICES))
         leaders = _leaders(_leaders(scored, top, "lang", salt), top, "lang")
         return write_table(leaders.select("lang", "rank", *scored.columns[1:]), folder)
 
