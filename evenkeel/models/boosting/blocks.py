@@ -43,7 +43,7 @@ class FitState(TypedDict):
     """What one learner predicts for a block's rows in this iteration. ``weights`` is indexed by use and class.
 
     The ``losses`` and each class's ``root_sums`` are worked out once, for all the iteration's passes. Sums that would
-    outweigh the rows are not kept, and neither are gradients: reading them back takes longer than making them.
+    outweigh the rows are not kept, and neither are gradients, which would triple what every pass reads.
     """
 
     weights: np.ndarray
