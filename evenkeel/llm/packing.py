@@ -103,17 +103,20 @@ def fill_windows(pieces: list[Piece], capacity: int, max_padding: float) -> list
 def _cut_for_fit(pieces: list[Piece], capacity: int, max_padding: float) -> list[Piece]:
     """Cut long pieces in two until there are enough short ones to even out the windows that ``max_padding`` allows.
 
-    A trial shows where: the longest piece of each overfull window gives up what is too much.
+    A trial shows where: the longest piece of each overfull window gives up what is too much, and half the room of the
+    emptiest window besides. Cutting only the excess can take hundreds of trials.
     """
     pieces, n_ids = list(pieces), sum(length for _, length in pieces)
     allowed = max(-(-n_ids // capacity), int(n_ids * (1 + max_padding)) // capacity)
     while True:
         lengths = [length for _, length in pieces]
-        if not (overfull := [(load, items) for load, items in difference(lengths, allowed) if load > capacity]):
+        windows = difference(lengths, allowed)
+        if not (overfull := [(load, items) for load, items in windows if load > capacity]):
             return pieces
+        margin = (capacity - min(windows)[0]) // 2
         for load, items in overfull:
             first, length = pieces[longest := max(items, key=lengths.__getitem__)]
-            kept = length - min(load - capacity, length // 2)
+            kept = length - min(load - capacity + margin, length // 2)
             pieces[longest] = first, kept
             pieces.append((first + kept, length - kept))
 
