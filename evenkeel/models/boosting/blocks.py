@@ -8,6 +8,8 @@ throughout because they are pickled for every one of many short jobs.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import xor
 from typing import TypedDict
 
 import numpy as np
@@ -83,7 +85,10 @@ def apply_trees(
 def report(
     block: "Block", state: "FitState", learner: int, code: int, slots: "Slots", question: "Question"
 ) -> "Report":
-    """Answer a question about one class's tree. A node with most of the rows is summed as the root less the others."""
+    """Answer a question about one class's tree.
+
+    The sums of the largest node are the root's less all others, unless more rows lie outside the summed nodes.
+    """
     tests, summed, listed = question
     masks = {ROOT: block["uses"][learner] == TRAINING}
 
@@ -91,12 +96,13 @@ def report(
         rows = mask.nonzero()[0]
         return _bins(block, slots, rows), _terms(block, state, code, rows)
 
-    def sums_of(mask: np.ndarray) -> np.ndarray:
-        if state["root_sums"] and np.count_nonzero(mask) > np.count_nonzero(others := masks[ROOT] ^ mask):
-            return state["root_sums"][code] - slots.sums(*rows_in(others))
-        return slots.sums(*rows_in(mask))
-
-    sums = {node: sums_of(_mask_of(node, masks, tests, block["bins"], slots)) for node in summed}
+    sizes = {node: np.count_nonzero(_mask_of(node, masks, tests, block["bins"], slots)) for node in summed}
+    outside, largest = reduce(xor, (masks[node] for node in summed), masks[ROOT]), None
+    if sizes and state["root_sums"] and max(sizes.values()) > np.count_nonzero(outside):
+        largest = max(sizes, key=sizes.get)
+    sums = {node: slots.sums(*rows_in(masks[node])) for node in summed if node != largest}
+    if largest:
+        sums[largest] = state["root_sums"][code] - sum(sums.values(), slots.sums(*rows_in(outside)))
     if ROOT in sums:
         sums[LOSSES] = state["losses"]
     return sums, {node: [rows_in(_mask_of(node, masks, tests, block["bins"], slots))] for node in listed}

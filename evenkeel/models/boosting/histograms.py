@@ -43,9 +43,7 @@ class Slots:
 
     def sums(self, bins: np.ndarray, terms: np.ndarray) -> np.ndarray:
         """The gradient, the curvature and the count, by slot, of the rows in the feature's bins up to that slot's."""
-        by_cell, running = self._cell_sums(bins[: self._run_rows], terms[: self._run_rows]), []
-        for start in range(self._run_rows, len(terms), self._run_rows):
-            by_cell += self._cell_sums(bins[start : start + self._run_rows], terms[start : start + self._run_rows])
+        by_cell, running = self._cell_sums(bins, terms), []
         for cells, later_starts, included in self._stretches:
             values = by_cell[:, cells]
             if included is not None:
@@ -68,9 +66,15 @@ class Slots:
         return (values <= last_bin) | (values == radix - 1) if gaps_left else values <= last_bin
 
     def _cell_sums(self, bins: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        cells = bins.ravel() + self._first_cells[: bins.size]
-        weights = terms.real.repeat(self.n_bytes), terms.imag.repeat(self.n_bytes), None
-        return np.array([np.bincount(cells, own, self._n_cells) for own in weights], float)
+        totals, by_cell = np.zeros(self._n_cells, complex), np.zeros((3, self._n_cells))
+        for start in range(0, len(terms), self._run_rows):
+            run = slice(start, start + self._run_rows)
+            cells = bins[run].ravel() + self._first_cells[: bins[run].size]
+            # An unpickled array has a type object of its own, for which NumPy takes a much slower loop.
+            np.add.at(totals, cells, terms[run].repeat(self.n_bytes).view(complex))
+            by_cell[COUNT] += np.bincount(cells, minlength=self._n_cells)
+        by_cell[GRADIENT], by_cell[CURVATURE] = totals.real, totals.imag
+        return by_cell
 
 
 def _included_values(radices: Sequence[int]) -> np.ndarray:

@@ -7,6 +7,7 @@ This is the library's one use of RDDs. Training makes hundreds of passes over th
 could not optimise but would have to plan every time.
 """
 
+import gc
 import math
 import pickle
 from collections import Counter
@@ -140,6 +141,12 @@ class _TaskSteps:
     def __init__(self, growers: "Mapping[Fit, Grower]", starts: Mapping[Fit, tuple], is_wide: bool):
         self._growers, self._starts, self._is_wide = growers, starts, is_wide
 
+    def __setstate__(self, state: dict) -> None:
+        """A worker collects garbage after every task. Walking all its modules again would take longer than the task."""
+        self.__dict__ = state
+        if not gc.get_freeze_count():
+            gc.freeze()
+
     def first_states(self, block: "Block") -> "States":
         states = {}
         for (subset, learner), (*grid, margins) in self._starts.items():
