@@ -9,7 +9,7 @@ throughout because they are pickled for every one of many short jobs.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import xor
+from operator import or_, xor
 from typing import TypedDict
 
 import numpy as np
@@ -21,8 +21,11 @@ from evenkeel.models.boosting.histograms import Slots, Test
 Fit = tuple[int, int]
 # A finished tree: the tests of its splits and the values of its leaves, by node.
 Leaves = tuple[Mapping[int, Test], Mapping[int, float]]
-# What is asked about a growing tree: the tests so far, the nodes whose sums are wanted, and those whose rows are.
-Question = tuple[Mapping[int, Test], Sequence[int], Sequence[int]]
+# The rows that a lopsided split would cut off: its test, whether they go left, and how many they are at most.
+Tail = tuple[Test, bool, float]
+# What is asked about a growing tree: the tests so far, the nodes whose sums are wanted, those whose rows are, and by
+# summed node the tails whose rows are.
+Question = tuple[Mapping[int, Test], Sequence[int], Sequence[int], Mapping[int, Sequence[Tail]]]
 # By node: its sums, and its rows as pieces of bins and terms.
 Report = tuple[dict[int, np.ndarray], dict[int, list[tuple[np.ndarray, np.ndarray]]]]
 
@@ -89,7 +92,7 @@ def report(
 
     The sums of the largest node are the root's less all others, unless more rows lie outside the summed nodes.
     """
-    tests, summed, listed = question
+    tests, summed, listed, tails = question
     masks = {ROOT: block["uses"][learner] == TRAINING}
 
     def rows_in(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +108,10 @@ def report(
         sums[largest] = state["root_sums"][code] - sum(sums.values(), slots.sums(*rows_in(outside)))
     if ROOT in sums:
         sums[LOSSES] = state["losses"]
-    return sums, {node: [rows_in(_mask_of(node, masks, tests, block["bins"], slots))] for node in listed}
+    wanted = {node: _mask_of(node, masks, tests, block["bins"], slots) for node in listed}
+    for node, own in tails.items():
+        wanted[node] = masks[node] & reduce(or_, (slots.go_left(block["bins"], test) == side for test, side, _ in own))
+    return sums, {node: [rows_in(mask)] for node, mask in wanted.items()}
 
 
 def _losses(block: "Block", state: "FitState", learner: int) -> np.ndarray:

@@ -7,22 +7,27 @@ iteration's did are nearly always displaced, so their children are put off until
 
 A node of few rows is not worth further passes. Its rows are sent in place of their sums, and the branch below it is
 grown on the spot, as in PLANET (Panda et al., 2009). Sums are exact, so where that line is drawn changes no tree.
+
+Late trees often cut a few rows off one large node again and again, which would take a pass each time. Such a node is
+much like its parent, whose sums therefore tell which tails are likely to go next. The rows of those come with the
+node's sums, and growth goes on for as long as the counts prove that all rows of the smaller child are at hand.
 """
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
-from evenkeel.models.boosting.blocks import ROOT, Leaves, Question
+from evenkeel.models.boosting.blocks import ROOT, Leaves, Question, Tail
 from evenkeel.models.boosting.histograms import COUNT, CURVATURE, GRADIENT, Slots, Test
 
 # By node: its gradient, curvature and rows, and the gain and test of its split. A node that is still to be
-# measured has no gain, and a leaf has no test.
-Tree = dict[int, tuple[float, float, float, float | None, Test | None]]
-GAIN, TEST = 3, 4
+# measured has no gain, and may have its likely tails in place of a test. A leaf has no test.
+Tree = dict[int, tuple[float, float, float, float | None, Test | Sequence[Tail] | None]]
+GAIN, TEST, TAILS = 3, 4, 4
 
 # Gains this small are arithmetic noise.
 MIN_GAIN = 1e-10
@@ -30,6 +35,8 @@ MIN_GAIN = 1e-10
 BAR_SHARE = 0.7
 # However few rows a fit has, one question asks for no more than this share of them.
 BRANCH_SHARE = 0.9
+# A tail is likely to be cut off if that gains this share of what the best of the more even splits does.
+TAIL_GAIN_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -63,10 +70,10 @@ class Grower:
     def grow(self, tree: "Tree", sums: Mapping[int, np.ndarray], rows: Mapping[int, tuple], bar: float = 0.0) -> "Tree":
         """What best-first growth makes of a tree, which may be empty, given the sums or the rows of open nodes.
 
-        The children of splits that gain less than ``bar`` are left open.
+        A node with sums may have only some of its rows. The children of splits that gain less than ``bar`` stay open.
         """
         known, rows = dict(tree or {ROOT: (*sums[ROOT][:, -1].tolist(), None, None)}), dict(rows)
-        sums = sums | {node: self.slots.sums(*own) for node, own in rows.items()}
+        sums = sums | {node: self.slots.sums(*own) for node, own in rows.items() if node not in sums}
         grown, queue, n_leaves, new = {}, [], 1, [ROOT]
         while True:
             for node in new:
@@ -75,7 +82,7 @@ class Grower:
                     gain = 0.0
                 elif gain is None and self._measure(node, known, sums, rows, bar):
                     gain = self._find_split(node, known, sums[node])
-                grown[node] = (*totals, gain and 0.0, None)
+                grown[node] = self._left_open(node, known, sums) if gain is None else (*totals, 0.0, None)
                 if gain:
                     heapq.heappush(queue, (-gain, len(grown), node))
             if not queue or n_leaves == self._limits.max_leaves:
@@ -114,15 +121,32 @@ class Grower:
         if (parent := node // 2) in rows and known[parent][GAIN] >= bar:
             bins, terms = rows.pop(parent)
             go_left = self.slots.go_left(bins, known[parent][TEST])
-            for child, members in enumerate((go_left.nonzero()[0], (~go_left).nonzero()[0]), 2 * parent):
-                rows[child] = bins.take(members, axis=0), terms.take(members)
+            members = {2 * parent: go_left.nonzero()[0], 2 * parent + 1: (~go_left).nonzero()[0]}
             smaller = 2 * parent + (known[2 * parent][COUNT] > known[2 * parent + 1][COUNT])
-            sums[smaller] = self.slots.sums(*rows[smaller])
-            sums[smaller ^ 1] = sums.pop(parent) - sums[smaller]
+            if len(members[smaller]) == known[smaller][COUNT]:
+                rows |= {child: (bins.take(own, axis=0), terms.take(own)) for child, own in members.items()}
+                sums[smaller] = self.slots.sums(*rows[smaller])
+                sums[smaller ^ 1] = sums.pop(parent) - sums[smaller]
         return node in sums
 
-    def _find_split(self, node: int, known: "Tree", sums: np.ndarray) -> float:
-        """Try every slot with the gaps on either side. Note the best split and its children, and return its gain."""
+    def _left_open(self, node: int, known: "Tree", sums: Mapping[int, np.ndarray]) -> tuple:
+        """The entry of an open node. One with nearly all rows gets the widest likely tail at each end of a feature."""
+        parent, n_staying = node // 2, BRANCH_SHARE * known[ROOT][COUNT]
+        if known[node][COUNT] <= n_staying or parent not in sums:
+            return known[node]
+        n_rows, (tried, features, _, lefts) = known[parent][COUNT], self._candidates(sums[parent])
+        gains, sizes = self._gains(lefts, *known[parent][:3]), np.minimum(lefts[COUNT], n_rows - lefts[COUNT])
+        is_lopsided, tails = n_rows - sizes > n_staying, {}
+        likely = np.flatnonzero(is_lopsided & (gains > TAIL_GAIN_SHARE * gains[~is_lopsided].max(initial=MIN_GAIN)))
+        for at in likely[sizes[likely].argsort()].tolist():
+            gaps_left, place = divmod(at, len(tried))
+            feature, is_left = features.item(place), 2 * lefts.item(COUNT, at) < n_rows
+            test = feature, tried.item(place) - self.slots.first[feature], bool(gaps_left)
+            tails[feature, gaps_left, is_left] = test, is_left, sizes.item(at)
+        return (*known[node][:TAILS], list(tails.values()))
+
+    def _candidates(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The slots worth trying, their features, each feature's gaps, and the left sides without and with the gaps."""
         # After an empty bin the split is the same as before it.
         is_new = np.empty(sums.shape[1], bool)
         is_new[0] = True
@@ -130,6 +154,11 @@ class Grower:
         tried, gaps = is_new.nonzero()[0], sums[:, -1:] - sums.take(self.slots.last_present, axis=1)
         features, present = self.slots.features.take(tried), sums.take(tried, axis=1, mode="wrap")
         lefts = np.concatenate([present, present + gaps.take(features, axis=1, mode="wrap")], axis=1)
+        return tried, features, gaps, lefts
+
+    def _find_split(self, node: int, known: "Tree", sums: np.ndarray) -> float:
+        """Try every slot with the gaps on either side. Note the best split and its children, and return its gain."""
+        tried, features, gaps, lefts = self._candidates(sums)
         gains = self._gains(lefts, *(totals := known[node][:3]))
         if (gain := gains.item(best := gains.argmax())) <= MIN_GAIN:
             return 0.0
@@ -172,25 +201,35 @@ def bar_for(tree: Tree, expected: float) -> float:
 def questions_about(tree: Tree, bar: float, branch_rows: int) -> list[Question]:
     """What the blocks have to report for a tree to grow on: the rows of small open nodes and the sums of the others.
 
-    One question asks for at most ``branch_rows`` rows.
+    One question asks for at most ``branch_rows`` rows, those of tails included.
     """
     if not tree:
-        return [({}, [ROOT], [])]
+        return [({}, [ROOT], [], {})]
     room = limit = min(branch_rows, BRANCH_SHARE * tree[ROOT][COUNT])
-    questions = [({}, [], [])]
+    questions = [({}, [], [], {})]
     for node in (node for node in open_nodes(tree) if tree[node // 2][GAIN] >= bar):
-        if room < (n_rows := tree[node][COUNT]) <= limit:
-            questions.append(({}, [], []))
+        is_small, likely = tree[node][COUNT] <= limit, _within(tree[node][TAILS] or [], limit)
+        if room < (n_rows := tree[node][COUNT] if is_small else sum(size for *_, size in likely)):
+            questions.append(({}, [], [], {}))
             room = limit
-        tests, summed, listed = questions[-1]
+        tests, summed, listed, tails = questions[-1]
         tests |= {node >> up: tree[node >> up][TEST] for up in range(1, node.bit_length())}
-        if n_rows > limit:
-            summed.append(node)
-        else:
-            listed.append(node)
-            room -= n_rows
+        (listed if is_small else summed).append(node)
+        if likely:
+            tails[node] = likely
+        room -= n_rows
     return questions
 
 
+def rows_asked(tree: Tree, question: Question) -> float:
+    """How many rows answer a question, at most."""
+    _, _, listed, tails = question
+    return sum(tree[node][COUNT] for node in listed) + sum(size for own in tails.values() for *_, size in own)
+
+
+def _within(tails: Sequence[Tail], n_rows: float) -> list[Tail]:
+    return [tail for tail, total in zip(tails, accumulate(size for *_, size in tails)) if total <= n_rows]
+
+
 def _lacks_room(part: np.ndarray, whole: float, minimum: float) -> np.ndarray:
     return (part < minimum) | (part > whole - minimum)

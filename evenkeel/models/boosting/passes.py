@@ -29,8 +29,7 @@ from evenkeel.models.boosting.blocks import (
     begin_iteration,
     report,
 )
-from evenkeel.models.boosting.growth import Grower, Tree, bar_for, questions_about
-from evenkeel.models.boosting.histograms import COUNT
+from evenkeel.models.boosting.growth import Grower, Tree, bar_for, questions_about, rows_asked
 from evenkeel.models.boosting.table import STORAGE, BlockTable, unbatched
 from evenkeel.storage import discard_checkpoint
 
@@ -181,7 +180,7 @@ class _TaskSteps:
         for (number, _), (sums, pieces) in _merged(messages).items():
             key, tree, bar = growing[number]
             sums = {node: own.real + own.imag for node, own in sums.items()} if self._is_wide else sums
-            rows = {node: tuple(map(np.concatenate, zip(*own))) for node, own in pieces.items()}
+            rows = {node: tuple(map(np.concatenate, zip(*own))) for node, own in pieces.items() if own}
             yield key, self._growers[key[0]].grow(tree, sums, rows, bar), None if tree else sums[LOSSES].tolist()
 
 
@@ -197,9 +196,9 @@ class _ByValue:
 
 def _effort(tree: Tree, question: Question, n_reports: int) -> float:
     """The work of growing a tree from the answers to a question, in rows. Reading a report costs half a search."""
-    _, summed, listed = question
+    _, summed, listed, _ = question
     n_searches = len(summed) * (1 + n_reports / 2) + len(listed)
-    return ROWS_PER_SEARCH * n_searches + sum(tree[node][COUNT] for node in listed)
+    return ROWS_PER_SEARCH * n_searches + rows_asked(tree, question)
 
 
 def _shared(efforts: Sequence[float], trees: Sequence[TreeKey], n_tasks: int) -> list[int]:

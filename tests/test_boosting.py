@@ -15,7 +15,7 @@ from evenkeel.functions.ratios import Ratio
 from evenkeel.models.binning import Binning
 from evenkeel.models.boosting import passes, table
 from evenkeel.models.boosting.booster import Booster, EarlyStopping
-from evenkeel.models.boosting.growth import TreeLimits, open_nodes
+from evenkeel.models.boosting.growth import TreeLimits, open_nodes, rows_asked
 from evenkeel.models.classifier import Classifier, plan_training, train_classifier, train_classifiers
 from evenkeel.operators.splits import KFold
 from evenkeel.operators.weights import balanced, uniform
@@ -141,7 +141,7 @@ def test_only_trees_reach_the_driver_and_no_question_asks_for_all_rows(machines,
 
     def recording_questions(tree, *limits):
         questions = questions_about(tree, *limits)
-        n_listed.extend(sum(tree[node][2] for node in listed) for _, _, listed in questions)
+        n_listed.extend(rows_asked(tree, question) for question in questions)
         return questions
 
     monkeypatch.setattr(RDD, "collect", recording_results)
@@ -262,3 +262,15 @@ def test_a_grid_too_fine_for_doubles_gives_one_model_for_any_partitioning(machin
     expected = train(machines)
     monkeypatch.setattr(table, "MAX_PARTITION_BYTES", 1500)
     assert train(machines.orderBy(F.desc("serial")).repartition(11)) == expected
+
+
+def test_a_likely_tail_that_has_already_been_cut_off_changes_nothing(machines, classifier, monkeypatch):
+    questions_about = passes.questions_about
+
+    def asking_for_the_sibling(tree, *limits):
+        for tests, summed, listed, _ in questions_about(tree, *limits):
+            yield tests, summed, listed, {node: [(tests[node // 2], node % 2 == 1, 0)] for node in summed if node > 1}
+
+    monkeypatch.setattr(passes, "BRANCH_BYTES", 0)
+    monkeypatch.setattr(passes, "questions_about", asking_for_the_sibling)
+    assert train(machines) == classifier
