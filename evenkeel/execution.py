@@ -86,7 +86,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
-    """Left-join with a salt drawn from the whole row, so that a popular key is shared among many tasks."""
-    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(JOIN_SALTS)))
+    """Left-join with a salt, so that a popular key is shared among many tasks.
+
+    The salt is drawn from the whole row and its partition. That spreads even copies of one row, and a task that is
+    run again draws the same.
+    """
+    salted_rows = rows.withColumn("_salt", F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(JOIN_SALTS)))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
     return salted_rows.join(salted_lookup, [*on, "_salt"], "left").drop("_salt")
