@@ -3,6 +3,10 @@
 One row per key would cost several times the keys themselves, so a task sends all its keys for one bucket in a
 single row. It sends each distinct key once, with a count. A bucket therefore gets one entry per key and pool of
 documents, even from a key that a third of the corpus holds.
+
+Buckets grow in number with the corpus, while pools keep their size. Beyond some thousand buckets, rows would hold
+ever fewer keys. A pool is then cut into coarse ranges of buckets only, and relays pool each range from many senders
+and cut it further. Each level of relays allows some thousand times as many buckets.
 """
 
 from collections.abc import Iterator
@@ -17,6 +21,10 @@ from evenkeel.llm.tables import estimated_bytes, shuffle_partitions
 POOL_BYTES = 8 << 20
 INPUT_BYTES_PER_BUCKET = 4 << 20
 MAX_BUCKETS = 1 << 30
+# A pool is cut into about this many ranges at most, which leaves a hundred keys or more in each.
+FAN_OUT = 8192
+
+_PACKETS = "bucket long, detour long, keys binary, holders binary, counts binary"
 
 
 def shared_keys(table: DataFrame, key_lists: Step = iter) -> DataFrame:
@@ -30,36 +38,64 @@ def shared_keys(table: DataFrame, key_lists: Step = iter) -> DataFrame:
     the bucket. The first holder's row always has them.
     """
     n_buckets = min(max(4 * shuffle_partitions(table), estimated_bytes(table) // INPUT_BYTES_PER_BUCKET), MAX_BUCKETS)
+    n_ranges = [n_buckets]
+    while n_ranges[0] > FAN_OUT:
+        n_ranges.insert(0, -(-n_ranges[0] // FAN_OUT))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in pooled(key_lists(batches), POOL_BYTES):
-            yield from _packets(pool, n_buckets)
+            hashes, bounds = from_lists(pool["keys"])
+            holders = np.repeat(pool["doc_id"].to_numpy(), np.diff(bounds))
+            yield from _packets(hashes, holders, None, n_ranges[0], n_buckets)
 
-    packets = map_batches(table, pack, "bucket long, detour long, keys binary, holders binary, counts binary")
+    packets = map_batches(table, pack, _PACKETS)
+    for n_finer in n_ranges[1:]:
+        packets = _relayed(packets, n_finer, n_buckets)
     return map_groups(packets, ["bucket", "detour"], _tally, "doc_id long, key long, n_holders long, first_holder long")
 
 
-def _packets(pool: pa.RecordBatch, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each key goes to its bucket with its first holder here. Later holders take a detour of this pool's own."""
-    hashes, bounds = from_lists(pool["keys"])
+def _relayed(packets: DataFrame, n_ranges: int, n_buckets: int) -> DataFrame:
+    """Coarse packets, pooled by range and cut into finer ones. Nothing here needs all of a range at once."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pool in pooled(batches, POOL_BYTES):
+            hashes, holders = (from_binaries(pool[name], np.int64)[0] for name in ("keys", "holders"))
+            yield from _packets(hashes, holders, from_binaries(pool["counts"], np.uint32)[0], n_ranges, n_buckets)
+
+    return map_batches(packets.repartition("bucket", "detour").sortWithinPartitions("bucket"), relay, _PACKETS)
+
+
+def _packets(
+    hashes: np.ndarray, holders: np.ndarray, counts: np.ndarray | None, n_ranges: int, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Each key goes to its range with its first holder here. Later holders take a detour of this pool's own.
+
+    Detours are odd. Even numbers deal a coarse range, whose hashes stay whole, to as many relays as it has buckets.
+    """
+    origin, is_coarse = int(holders[:1].sum()), n_ranges < n_buckets
     order = np.argsort(hashes)
-    hashes, holders = hashes[order], np.repeat(pool["doc_id"].to_numpy(), np.diff(bounds))[order]
-    keys = (hashes >> 32) * n_buckets >> 32 << 32 | hashes & 0xFFFFFFFF
+    hashes, holders = hashes[order], holders[order]
     starts, lengths = runs(hashes)
     first_holders = np.minimum.reduceat(holders, starts)
     later = holders != np.repeat(first_holders, lengths)
-    yield _by_bucket(keys[starts], first_holders, 1 + np.add.reduceat(later, starts), 0)
-    yield _by_bucket(keys[later], holders[later], np.zeros(later.sum()), pool["doc_id"][0].as_py() | 1)
-
-
-def _by_bucket(keys: np.ndarray, holders: np.ndarray, counts: np.ndarray, detour: int) -> pa.RecordBatch:
-    starts = runs(keys >> 32)[0]
-    bounds = np.append(starts, len(keys))
+    totals = 1 + np.add.reduceat(later, starts) if counts is None else np.add.reduceat(counts[order], starts)
+    origin ^= int(np.bitwise_xor.reduce(hashes[starts]))
+    relay = origin % -(-n_buckets // n_ranges)
+    yield _by_range(hashes[starts], first_holders, totals, 2 * relay, n_ranges, is_coarse)
+    yield _by_range(hashes[later], holders[later], np.zeros(later.sum()), origin | 1, n_ranges, is_coarse)
+
+
+def _by_range(
+    hashes: np.ndarray, holders: np.ndarray, counts: np.ndarray, detour: int, n_ranges: int, is_coarse: bool
+) -> pa.RecordBatch:
+    ranges = (hashes >> 32) * n_ranges >> 32
+    starts = runs(ranges)[0]
+    bounds = np.append(starts, len(hashes))
     return pa.record_batch(
         {
-            "bucket": keys[starts] >> 32,
+            "bucket": ranges[starts],
             "detour": np.full(len(starts), detour),
-            "keys": to_binaries(keys.astype(np.uint32), bounds),
+            "keys": to_binaries(hashes if is_coarse else hashes.astype(np.uint32), bounds),
             "holders": to_binaries(holders, bounds),
             "counts": to_binaries(counts.astype(np.uint32), bounds),
         }
