@@ -5,7 +5,8 @@ is at most the size of the sets' symmetric difference, which is at most some ``t
 
 1. *Sketch.* Documents are put in size bands, and a band's sketches are cut into well over ``t`` blocks.
 2. *Pigeonhole join.* At most ``t`` blocks of similar sketches differ, so they share one of their ``t + 1`` rarest.
-   Documents that share such a block meet in a neighbourhood, named after the block's first holder.
+   Documents that share such a block meet in a neighbourhood, named after the block's first holder. Edited copies of a
+   text would meet in nearly as many neighbourhoods as there are copies, so such overlapping ones are united.
 3. *Verify.* Within a neighbourhood, pairs within the Hamming bound have their sets compared, unless other links
    already connect them. So a group of copies costs a few comparisons per document.
 4. *Crowds.* A neighbourhood too large for one task is dealt into cells that share a few pivots. Whatever that leaves
@@ -41,6 +42,8 @@ from evenkeel.llm.tables import (
 from evenkeel.storage import scratch_table
 
 RANDOM_PIVOTS = 3
+# A set is sent to a whole line of tiles, so a tile's side takes the documents of this many cells if their shingles fit.
+CELLS_PER_SIDE = 8
 
 
 @dataclass(frozen=True)
@@ -122,6 +125,7 @@ class JaccardJoin:
                 with scratch_table(shared_keys(blocks)) as shared:
                     members = keep(_neighbourhoods(sketches.drop("keys"), shared))
 
+            members = self._united(members, keep)
             crowds = keep(self._crowds(members))
             links = stored(self._verify(_first_cells(members, crowds), self._sets(texts, members)), "links")
             components = connected_components(links)
@@ -156,10 +160,27 @@ class JaccardJoin:
         sets = split_by_ids(texts, wanted)[0].select("doc_id", as_set("text").alias("shingles"))
         return sets.withColumn("n_shingles", F.expr("length(shingles) div 8"))
 
-    def _n_cells(self, counted: Column) -> Column:
-        """How many cells the members of a group need for which ``counted`` holds."""
+    def _n_cells(self, counted: Column, width: int = 1) -> Column:
+        """How many cells, of ``width`` times the documents, the members of a group need for which ``counted`` holds."""
         shingles = F.sum(F.when(counted, F.col("n_shingles")))
-        return F.ceil(F.greatest(F.count_if(counted) / self.cell_documents, shingles / self.cell_shingles))
+        return F.ceil(F.greatest(F.count_if(counted) / (width * self.cell_documents), shingles / self.cell_shingles))
+
+    def _united(self, members: DataFrame, keep: Keep) -> DataFrame:
+        """Make one neighbourhood of those whose members mostly have the same ``home``, if that moves fewer shingles.
+
+        A neighbourhood is never divided, so any two documents that met before still do.
+        """
+        votes, most = members.groupBy("hood", "home").count(), F.max_by("home", F.struct("count", "home"))
+        apart = keep(members.drop("home").join(keep(votes.groupBy("hood").agg(most.alias("family"))), "hood"))
+        united = apart.withColumn("hood", F.col("family")).distinct()
+
+        def load(hoods: DataFrame, sign: float) -> DataFrame:
+            at_worst = sign * F.sum("n_shingles") * self._n_cells(F.lit(True))
+            return hoods.groupBy("family", "hood").agg(at_worst.alias("load"))
+
+        savings = load(apart, 1.0).union(load(united, -1.0)).groupBy("family").agg(F.sum("load").alias("saved"))
+        judged = apart.join(keep(savings.where("saved > 0")), "family", "left")
+        return keep(judged.selectExpr("if(saved > 0, family, hood) AS hood", "doc_id", "n_shingles").distinct())
 
     def _crowds(self, members: DataFrame) -> DataFrame:
         """The neighbourhoods that need several cells, with pivots: their smallest document and a few random ones."""
@@ -189,7 +210,8 @@ class JaccardJoin:
         main = keep(by_component.groupBy("hood").agg(F.max_by("component_id", "count").alias("main")))
         # Spark splits a huge crowd among tasks only if the join does not feed an aggregate on the same key.
         hopeful = keep(hopeful.join(main, "hood").withColumn("stray", F.col("component_id") != F.col("main")))
-        shape = self._n_cells(F.col("stray")).alias("n_rows"), self._n_cells(F.lit(True)).alias("n_columns")
+        sides = {"n_rows": F.col("stray"), "n_columns": F.lit(True)}
+        shape = (self._n_cells(counted, CELLS_PER_SIDE).alias(name) for name, counted in sides.items())
         if (grids := keep(hopeful.groupBy("hood").agg(*shape).where("n_rows > 0"))).isEmpty():
             return None
         more = stored(self._verify(_tiles(hopeful.join(grids, "hood")), sets.drop("component_id")), "links")
@@ -213,15 +235,21 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(sketches: DataFrame, shared: DataFrame) -> DataFrame:
-    """``hood, doc_id, n_shingles`` for the shared blocks of each sketch, less its ``spare`` most common ones."""
+    """``hood, doc_id, n_shingles`` for the shared blocks of each sketch, less its ``spare`` most common ones.
+
+    A sketch's ``home`` is the neighbourhood that most of its shared blocks belong to, spare ones included.
+    """
     tallies = shared.where("doc_id = first_holder").drop("doc_id")
     unasked = shared.where("n_holders IS NULL").select("doc_id", "key").join(tallies, "key")
     blocks = shared.where("n_holders IS NOT NULL").unionByName(unasked)
     alike = blocks.groupBy("doc_id", F.col("key").bitwiseAND(1).alias("parity"), "n_holders", "first_holder").count()
-    alike = alike.join(sketches, "doc_id").where("parity = band % 2")
+    alike = alike.join(sketches, "doc_id").where("parity = band % 2").repartition("doc_id")
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("n_holders"), "first_holder")
-    rarest = alike.withColumn("so_far", F.sum("count").over(commonest_first)).where("so_far > spare")
-    return rarest.select(F.xxhash64("first_holder", "band").alias("hood"), "doc_id", "n_shingles").distinct()
+    alike = alike.withColumn("hood", F.xxhash64("first_holder", "band"))
+    alike = alike.withColumn("n_blocks", F.sum("count").over(Window.partitionBy("doc_id", "band", "hood")))
+    home = F.max(F.struct("n_blocks", "hood")).over(Window.partitionBy("doc_id", "band"))["hood"]
+    rarest = alike.withColumns({"home": home, "so_far": F.sum("count").over(commonest_first)}).where("so_far > spare")
+    return rarest.select("hood", "doc_id", "n_shingles", "home").distinct()
 
 
 def _first_cells(members: DataFrame, crowds: DataFrame) -> DataFrame:

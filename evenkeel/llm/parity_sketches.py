@@ -12,6 +12,8 @@ from evenkeel.llm.batches import bounds_of, from_binaries, ranges, runs, sliced,
 from evenkeel.llm.words import Words, mixed, span_hashes
 
 SKETCH_BITS_PER_SHINGLE = 8
+# From this many sets on, a cell has so many pairs that it pays to count its shingles first.
+MIN_COUNTED_SETS = 300
 SKETCHES = "doc_id long, n_shingles long, band long, own_band boolean, spare long, keys array<long>"
 
 
@@ -106,15 +108,22 @@ class Similarity:
     ) -> Iterator[tuple[int, int]]:
         """Similar pairs of different components, among sets of ascending size. ``spanning`` merges those as it goes."""
         sizes, percent = np.diff(bounds), self.percent
-        sketches = parity_sketches(shingles, sizes, sizes[-1] * SKETCH_BITS_PER_SHINGLE // 64 + 1)
+        n_words = sizes[-1] * SKETCH_BITS_PER_SHINGLE // 64 + 1
+        if len(sizes) < MIN_COUNTED_SETS:
+            sketches, n_lone = parity_sketches(shingles, sizes, n_words), 0
+        else:
+            sketches, n_lone = counted_sketches(shingles, sizes, n_words)
+        # Two sets may differ by the sum of their slack, over 100 + percent, in shingles that are not lone.
+        slack = (100 - percent) * sizes - (100 + percent) * n_lone
         reach = np.searchsorted(percent * sizes, 100 * sizes, "right")
         for one in range(len(sizes) - 1):
-            others = one + 1 + np.flatnonzero(components[one + 1 : reach[one]] != components[one])
+            later = slice(one + 1, reach[one])
+            others = one + 1 + np.flatnonzero((components[later] != components[one]) & (slack[later] >= -slack[one]))
             if not len(others):
                 continue
-            distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+            distances = np.bitwise_count(sketches.take(others, axis=0) ^ sketches[one]).sum(axis=1, dtype=np.int64)
             own = shingles[bounds[one] : bounds[one + 1]]
-            for other in others[(100 + percent) * distances <= (100 - percent) * (sizes[one] + sizes[others])].tolist():
+            for other in others[(100 + percent) * distances <= slack[one] + slack[others]].tolist():
                 if components[other] != components[one]:
                     theirs = shingles[bounds[other] : bounds[other + 1]]
                     common = np.count_nonzero(theirs.take(np.searchsorted(theirs, own), mode="clip") == own)
@@ -130,3 +139,18 @@ def parity_sketches(shingles: np.ndarray, sizes: np.ndarray, n_words: int) -> np
     words = np.repeat(np.arange(len(sizes)) * n_words, sizes) + ((shingles >> 32).view(np.int64) * n_words >> 32)
     np.bitwise_xor.at(sketches, words, np.uint64(1) << (shingles & 63))
     return sketches.reshape(len(sizes), n_words)
+
+
+def counted_sketches(shingles: np.ndarray, sizes: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Parity sketches of the shingles that several of the sets have, and each set's number of other, lone ones.
+
+    Bits are dealt out in turn, so shingles share one only if ``max_words`` are too few. Otherwise the Hamming distance
+    and the lone shingles add up to exactly the symmetric difference, and no pair just short of similar gets through.
+    """
+    _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+    places, is_shared = np.cumsum(counts > 1) - 1, (counts > 1)[numbers]
+    n_words = min(max_words, np.count_nonzero(counts > 1) // 64 + 1)
+    owners, bits = np.repeat(np.arange(len(sizes)), sizes)[is_shared], (places % (64 * n_words))[numbers[is_shared]]
+    sketches = np.zeros(len(sizes) * n_words, np.uint64)
+    np.bitwise_xor.at(sketches, owners * n_words + (bits >> 6), np.uint64(1) << (bits & 63).astype(np.uint64))
+    return sketches.reshape(len(sizes), n_words), sizes - np.bincount(owners, minlength=len(sizes))

@@ -9,9 +9,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from evenkeel.execution import small_table
+from evenkeel.llm import jaccard_join
+from evenkeel.llm.batches import to_binaries
 from evenkeel.llm.components import connected_components
 from evenkeel.llm.jaccard_join import JaccardJoin
-from evenkeel.llm.parity_sketches import Similarity, parity_sketches
+from evenkeel.llm.parity_sketches import MIN_COUNTED_SETS, Similarity, counted_sketches, parity_sketches
 from tests.llm.support import documents, keeps_clashing_columns, odd_rows, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -125,3 +127,45 @@ def test_components_of_chains_and_stars(spark, links_per_task):
     links += [tuple(generator.sample(range(500, 700), 2)) for _ in range(120)] * 2
     found = connected_components(small_table(spark, links, "doc_id long, other_id long"), links_per_task)
     assert sorted(rows_of(found)) == sorted(least_reachable({node for link in links for node in link}, links).items())
+
+
+def edited_copies(n_copies: int) -> list[tuple[int, str]]:
+    """Made-up copies of one text with a few words replaced, many of which are just short of similar to any other."""
+    generator, texts = random.Random(3), []
+    for _ in range(n_copies):
+        words = prose(0, 150).split()
+        for _ in range(generator.randrange(7)):
+            words[generator.randrange(len(words))] = generator.choice(["the", "of"])
+        texts.append(" ".join(words))
+    return list(enumerate(texts))
+
+
+def test_edited_copies_are_verified_in_a_few_neighbourhoods_each(spark, monkeypatch):
+    rows, first_cells, n_members = edited_copies(400), jaccard_join._first_cells, []
+
+    def recording(members, crowds):
+        n_members.append(members.count())
+        return first_cells(members, crowds)
+
+    monkeypatch.setattr(jaccard_join, "_first_cells", recording)
+    found = JaccardJoin(cell_documents=8).run(documents(spark, rows))
+    sets = {doc_id: shingles_of(text) for doc_id, text in rows}
+    assert dict(rows_of(found.classes().select("doc_id", "component_id"))) == least_reachable(sets, all_links(sets))
+    assert n_members[0] < 3 * len(rows)
+
+
+def test_a_cell_whose_shingles_are_counted_loses_no_pair():
+    rows = sorted(edited_copies(MIN_COUNTED_SETS), key=lambda row: len(shingles_of(row[1])))
+    doc_ids, texts = map(list, zip(*rows))
+    shingles = to_binaries(*Similarity().shingle_sets(pa.array(texts)))
+    cell = pa.record_batch({"cell": [0] * len(rows), "doc_id": doc_ids, "component_id": doc_ids, "shingles": shingles})
+    pairs = Similarity().link_cells(cell, spanning=False).to_pydict()
+    assert set(zip(*pairs.values())) == all_links({doc_id: shingles_of(text) for doc_id, text in rows})
+
+
+@given(st.lists(st.sets(st.integers(0, 200), min_size=1), min_size=2, max_size=30), st.integers(1, 4))
+def test_counted_sketches_give_the_symmetric_difference_if_they_have_room_and_never_more(sets, n_words):
+    shingles = np.array([shingle for own in sets for shingle in own], np.uint64)
+    sketches, n_lone = counted_sketches(shingles, np.array(list(map(len, sets))), n_words)
+    bound, exact = np.bitwise_count(sketches[0] ^ sketches[1]).sum() + n_lone[:2].sum(), len(sets[0] ^ sets[1])
+    assert bound == exact if n_words == 4 else bound <= exact
