@@ -71,3 +71,20 @@ def test_a_nominal_with_too_many_levels_for_indicators_is_learned_from_by_its_co
     classifier = train_classifier(records, roles, recipe, DecisionTree(max_depth=1))
     rows = classifier.classify(classifier.encoding.transform(records)).toPandas()
     assert len(np.unique(matrix_of(rows.features))) == 25_000 and (rows.predicted == rows.busy).mean() > 0.999
+
+
+def test_a_task_sends_each_count_once_however_many_batches_it_reads(spark, machines, monkeypatch):
+    setting, map_in_arrow, n_sent = "spark.sql.execution.arrow.maxRecordsPerBatch", type(machines).mapInArrow, []
+
+    def recording(table, step, schema):
+        if "cell" in (result := map_in_arrow(table, step, schema)).columns:
+            n_sent.extend(row["count"] for row in result.groupBy(F.spark_partition_id(), "cell").count().collect())
+        return result
+
+    monkeypatch.setattr(type(machines), "mapInArrow", recording)
+    spark.conf.set(setting, 20)
+    try:
+        train(machines, DecisionTree(max_depth=1))
+    finally:
+        spark.conf.unset(setting)
+    assert set(n_sent) == {1}
