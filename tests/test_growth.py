@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from evenkeel.models.binning import Binning
-from evenkeel.models.boosting import growth
+from evenkeel.models.boosting import blocks, growth, histograms
 from evenkeel.models.boosting.blocks import USES, Block, begin_iteration, report
 from evenkeel.models.boosting.growth import Grower, Tree, TreeLimits, open_nodes, questions_about, rows_asked
 from evenkeel.models.boosting.histograms import Slots
@@ -73,3 +73,17 @@ def test_the_largest_open_node_is_never_summed_and_no_row_is_summed_twice(monkey
     found, _ = report(block, state, 0, 1, SLOTS, question)
     assert found.keys() == expected.keys() and all((found[node] == expected[node]).all() for node in found)
     assert sum(n_summed) == np.count_nonzero((block["bins"][:, 0] > 149) | (block["bins"][:, 1] > 159))
+
+
+@pytest.mark.parametrize("limits", LIMITS)
+def test_the_tree_is_the_same_for_any_length_of_the_runs(limits, monkeypatch):
+    expected = grow(limits, 0).tree
+    for module in blocks, histograms:
+        monkeypatch.setattr(module, "RUN_ROWS", 701)
+    assert grow(limits, 0).tree == expected
+
+
+def test_sums_taken_byte_by_byte_equal_those_of_short_sweeps():
+    bins, terms = block_and_state(0)[0]["bins"], np.arange(N_ROWS) * (1 + 2j)
+    in_sweeps = sum(SLOTS.sums(bins[rows], terms[rows]) for rows in np.split(np.arange(N_ROWS), 60))
+    assert np.array_equal(SLOTS.sums(bins, terms), in_sweeps)
