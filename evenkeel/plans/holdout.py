@@ -69,7 +69,10 @@ def prepare_matrices(
 
     def write(name: str) -> None:
         by_name[name].save(spark, f"{folder}/{name}/encoding.json")
-        write_table(by_name[name].named_matrix(prepared, kept), f"{folder}/{name}/matrix", "split")
+        matrix = by_name[name].named_matrix(prepared, kept)
+        # A partitioned write would first sort all of a task's wide rows. Side by side, they stream to their files.
+        for part in (TRAIN, VALID):
+            write_table(side(matrix, part), f"{folder}/{name}/matrix/split={part}")
 
     map_concurrently(spark, write, recipes)
     for name, encoding in by_name.items():
