@@ -1,6 +1,7 @@
 """Growing one tree from the reports of a block, on made-up rows whose signal lies in the tails of the features."""
 
 from dataclasses import dataclass
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -87,3 +88,23 @@ def test_sums_taken_byte_by_byte_equal_those_of_short_sweeps():
     bins, terms = block_and_state(0)[0]["bins"], np.arange(N_ROWS) * (1 + 2j)
     in_sweeps = sum(SLOTS.sums(bins[rows], terms[rows]) for rows in np.split(np.arange(N_ROWS), 60))
     assert np.array_equal(SLOTS.sums(bins, terms), in_sweeps)
+
+
+def test_like_neighbours_are_added_up_first_and_give_the_same_sums(monkeypatch):
+    slots, generator = Slots(Binning([range(2)] * 10 + [range(N_BINS)]).digits, 11), np.random.default_rng(0)
+    bins = np.column_stack([generator.integers(0, 243, (60, 2)).repeat(100, axis=0), np.arange(N_ROWS) % N_BINS])
+    bins, terms = bins.astype(np.uint8), np.arange(N_ROWS) * (1 + 2j)
+    in_sweeps = sum(slots.sums(bins[rows], terms[rows]) for rows in np.split(np.arange(N_ROWS), 40))
+    monkeypatch.setattr(np, "bincount", counting := Mock(wraps=np.bincount))
+    assert np.array_equal(slots.sums(bins, terms), in_sweeps)
+    assert sum(len(call.args[0]) for call in counting.call_args_list) <= N_ROWS + 2 * 60
+
+
+def test_the_rows_of_the_root_are_not_counted_again_in_later_iterations(monkeypatch):
+    (block, state), stump = block_and_state(0), ({1: (0, 99, False)}, {2: 0.5, 3: -0.5})
+    monkeypatch.setattr(np, "bincount", counting := Mock(wraps=np.bincount))
+    later = blocks.apply_trees(block, state, 0, SLOTS, [stump, ({}, {1: 0.0})])
+    assert counting.call_count == len(later["losses"])
+    for code, kept in enumerate(later["root_sums"]):
+        anew, _ = report(block, later | {"root_sums": []}, 0, code, SLOTS, ({}, [1], [], {}))
+        assert np.array_equal(kept, anew[1])
