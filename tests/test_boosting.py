@@ -274,3 +274,17 @@ def test_a_likely_tail_that_has_already_been_cut_off_changes_nothing(machines, c
     monkeypatch.setattr(passes, "BRANCH_BYTES", 0)
     monkeypatch.setattr(passes, "questions_about", asking_for_the_sibling)
     assert train(machines) == classifier
+
+
+def test_fits_on_a_large_table_rewrite_their_states_once_per_iteration(machines, classifier, monkeypatch):
+    stumps, apply_trees, n_finished = replace(QUICK, limits=TreeLimits(max_depth=1)), passes.Passes.apply_trees, []
+
+    def counting(series, finished, others):
+        n_finished.append(len(finished))
+        apply_trees(series, finished, others)
+
+    monkeypatch.setattr(passes, "BUSY_CORE_ROWS", 1)
+    monkeypatch.setattr(passes.Passes, "apply_trees", counting)
+    learners = {"stumps": replace(stumps, n_iterations=2), "quick": QUICK}
+    assert train_classifiers(machines, PLANT_ROLES, RECIPE, learners, balanced)["quick"] == classifier
+    assert n_finished == [2, 2, 1, 1]
