@@ -288,3 +288,22 @@ def test_fits_on_a_large_table_rewrite_their_states_once_per_iteration(machines,
     learners = {"stumps": replace(stumps, n_iterations=2), "quick": QUICK}
     assert train_classifiers(machines, PLANT_ROLES, RECIPE, learners, balanced)["quick"] == classifier
     assert n_finished == [2, 2, 1, 1]
+
+
+@pytest.mark.parametrize("loses_cache", [False, True])
+def test_sums_kept_between_passes_change_no_tree_and_are_released(spark, machines, monkeypatch, loses_cache):
+    coarse, grow, n_kept = replace(QUICK, n_iterations=2, max_bins=4), passes.Passes.grow, []
+    expected, before = train(machines, coarse), set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watching(series, trees):
+        if series._answers is not None:
+            n_kept.extend(len(own) for _, kept in series._answers.collect() for own in kept.values())
+            if loses_cache:
+                series._answers.unpersist(True)
+        return grow(series, trees)
+
+    monkeypatch.setattr(passes, "BUSY_CORE_ROWS", 1)
+    monkeypatch.setattr(passes, "BRANCH_BYTES", 0)
+    monkeypatch.setattr(passes.Passes, "grow", watching)
+    assert train(machines, coarse) == expected
+    assert sum(n_kept) > 0 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= before

@@ -108,3 +108,16 @@ def test_the_rows_of_the_root_are_not_counted_again_in_later_iterations(monkeypa
     for code, kept in enumerate(later["root_sums"]):
         anew, _ = report(block, later | {"root_sums": []}, 0, code, SLOTS, ({}, [1], [], {}))
         assert np.array_equal(kept, anew[1])
+
+
+@pytest.mark.parametrize("sibling", [[5], []])
+def test_below_kept_sums_only_the_smaller_child_is_summed(monkeypatch, sibling):
+    (block, state), kept, tests = block_and_state(0), {}, {1: (0, 129, False), 2: (1, 189, False)}
+    report(block, state, 0, 1, SLOTS, (tests, [2, 3], [], {}), kept)
+    question = tests, [4, *sibling], [], {}
+    expected, _ = report(block, state | {"root_sums": []}, 0, 1, SLOTS, question)
+    monkeypatch.setattr(Slots, "sums", sums := Mock(wraps=SLOTS.sums))
+    found, _ = report(block, state, 0, 1, SLOTS, question, kept)
+    assert found.keys() == expected.keys() and all((found[node] == expected[node]).all() for node in found)
+    n_smaller = np.count_nonzero((block["bins"][:, 0] <= 129) & (block["bins"][:, 1] > 189))
+    assert sum(len(call.args[1]) for call in sums.call_args_list) == n_smaller and list(kept) == [4]
