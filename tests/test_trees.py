@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.health import MEASUREMENTS, ROLES, read_table, read_test
+from evenkeel.models import ensemble
 from evenkeel.models.shapley import shapley_values
 from evenkeel.models.stored import StoredModel
 from evenkeel.models.trees import LeafMasks, Node
@@ -79,3 +80,12 @@ def test_a_damaged_node_table_is_reported(spark, awkward_tables, caplog):
     assert model.predict(read_test(spark, awkward_tables)).where("predicted is not null").count() == 26
     with pytest.raises(ValueError, match="not a feature"):
         StoredModel.from_nodes(nodes.replace("bmi", "height"), ROLES)
+
+
+def test_rows_of_several_batches_are_explained_together(spark, monkeypatch):
+    examples = spark.range(0, 25_000, 1, 1).select("id", F.array(F.col("id").cast("double")).alias("features"))
+    monkeypatch.setattr(ensemble, "POOL_ATTRIBUTIONS", 20_000)
+    monkeypatch.setattr(ensemble, "shapley_values", lambda trees, inputs: inputs + inputs.shape[1])
+    explained = ensemble.TreeEnsemble([[]], 1).explain(examples)
+    pools = explained.groupBy(F.col("attributions")[0][0] - F.col("id")).count()
+    assert sorted(map(tuple, pools.collect())) == [(5_000, 5_000), (20_000, 20_000)]
