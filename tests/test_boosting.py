@@ -10,6 +10,7 @@ from pyspark import RDD, TaskContext
 from pyspark.sql import functions as F
 
 from evenkeel.encoding.recipes import tree_recipe
+from evenkeel.evaluation import importance
 from evenkeel.evaluation.validation import Experiment, FoldedRecords, cross_validate
 from evenkeel.functions.ratios import Ratio
 from evenkeel.models.binning import Binning
@@ -307,3 +308,16 @@ def test_sums_kept_between_passes_change_no_tree_and_are_released(spark, machine
     monkeypatch.setattr(passes.Passes, "grow", watching)
     assert train(machines, coarse) == expected
     assert sum(n_kept) > 0 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+def test_importances_of_boosters_take_no_row_per_variant_and_equal_those_that_do(machines, monkeypatch):
+    def one_by_one(pairs, classifiers):
+        return importance._guess_counts(pairs, {fold: own.classify for fold, own in classifiers.items()})
+
+    with FoldedRecords.of(machines, PLANT_ROLES, KFold("serial", "state", n_folds=2)) as folded:
+        validation = cross_validate(folded, Experiment(RECIPE, {"quick": QUICK}, balanced))
+        monkeypatch.setattr(importance, "_variants", variants := Mock(wraps=importance._variants))
+        found = sorted(importance.out_of_fold_importance(validation).collect())
+        assert not variants.called and any(row.importance > 0 for row in found)
+        monkeypatch.setattr(importance, "_boosted_guess_counts", one_by_one)
+        assert found == sorted(importance.out_of_fold_importance(validation).collect())
