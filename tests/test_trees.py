@@ -89,3 +89,12 @@ def test_rows_of_several_batches_are_explained_together(spark, monkeypatch):
     explained = ensemble.TreeEnsemble([[]], 1).explain(examples)
     pools = explained.groupBy(F.col("attributions")[0][0] - F.col("id")).count()
     assert sorted(map(tuple, pools.collect())) == [(5_000, 5_000), (20_000, 20_000)]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8])
+def test_swapping_one_feature_at_a_time_gives_the_leaders_of_the_changed_rows(depth):
+    masks = LeafMasks([[random_tree(random.Random(3 * code + at), depth) for at in range(3)] for code in range(3)])
+    rows = random_rows(300)
+    donors = rows[::-1]
+    variants = [rows, *(np.where(is_swapped, donors, rows) for is_swapped in np.eye(N_FEATURES))]
+    assert np.array_equal(masks.leaders(rows, donors).T, [masks.margins(own).argmax(axis=1) for own in variants])
