@@ -1,13 +1,18 @@
 """A stored model's shuffled variants are scored together, with the guesses that each would get alone."""
 
+from unittest.mock import Mock
+
 import numpy as np
 
 from evenkeel.evaluation import importance
 from evenkeel.execution import small_table
 from evenkeel.health import read_train
 from evenkeel.models.ensemble import TreeEnsemble
+from evenkeel.models.stored import StoredModel
 from evenkeel.models.trees import LeafMasks, Node
+from evenkeel.operators.labels import ClassList
 from evenkeel.queries.explanations import read_stored_model
+from tests.made_up import PLANT_ROLES
 from tests.support import assert_same_rows, rows_of
 
 
@@ -30,3 +35,11 @@ def test_importances_equal_those_from_one_row_per_variant(spark, small_tables, m
 
     monkeypatch.setattr(importance, "_stored_guess_counts", one_by_one)
     assert_same_rows(found, rows_of(importance.stored_model_importance(model, records)))
+
+
+def test_rows_are_not_scored_in_a_pass_of_their_own(spark, machines, monkeypatch):
+    trees = [[Node(2, 0.0, 0, 1.0, None, False, Node(1, sign), Node(1, -sign))] for sign in (1.0, -1.0)]
+    levels, n_features = dict.fromkeys(PLANT_ROLES.text, ["any"]), len(PLANT_ROLES.features)
+    model = StoredModel(PLANT_ROLES, ClassList(("sound", "worn")), levels, TreeEnsemble(trees, n_features))
+    monkeypatch.setattr(TreeEnsemble, "score", Mock(side_effect=AssertionError))
+    assert importance.stored_model_importance(model, machines).count() == n_features * importance.SHUFFLES

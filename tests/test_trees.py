@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -98,3 +99,12 @@ def test_swapping_one_feature_at_a_time_gives_the_leaders_of_the_changed_rows(de
     donors = rows[::-1]
     variants = [rows, *(np.where(is_swapped, donors, rows) for is_swapped in np.eye(N_FEATURES))]
     assert np.array_equal(masks.leaders(rows, donors).T, [masks.margins(own).argmax(axis=1) for own in variants])
+
+
+def test_few_trees_score_many_rows_in_one_run_with_the_results_of_short_runs(monkeypatch):
+    trees, rows = [[random_tree(random.Random(code), 4)] for code in range(3)], random_rows(700)
+    masks = LeafMasks(trees)
+    monkeypatch.setattr(masks, "_sums_at", sums_at := Mock(wraps=masks._sums_at))
+    monkeypatch.setattr("evenkeel.models.trees._RUN_WORDS", 0)
+    assert np.array_equal(masks.margins(rows), LeafMasks(trees).margins(rows)) and sums_at.call_count == 1
+    assert np.array_equal(masks.leaders(rows, rows[::-1]), LeafMasks(trees).leaders(rows, rows[::-1]))
