@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from evenkeel.models.binning import Binning
-from evenkeel.models.boosting import blocks, growth, histograms
+from evenkeel.models.boosting import blocks, growth, histograms, row_sets
 from evenkeel.models.boosting.blocks import USES, Block, begin_iteration, report
 from evenkeel.models.boosting.growth import Grower, Tree, TreeLimits, open_nodes, questions_about, rows_asked
 from evenkeel.models.boosting.histograms import Slots
@@ -121,3 +121,41 @@ def test_below_kept_sums_only_the_smaller_child_is_summed(monkeypatch, sibling):
     assert found.keys() == expected.keys() and all((found[node] == expected[node]).all() for node in found)
     n_smaller = np.count_nonzero((block["bins"][:, 0] <= 129) & (block["bins"][:, 1] > 189))
     assert sum(len(call.args[1]) for call in sums.call_args_list) == n_smaller and list(kept) == [4]
+
+
+@pytest.mark.parametrize("n_rows", [1, 63, 64, 1001])
+@pytest.mark.parametrize("n_sets", [1, 2, 31, 300])
+def test_sets_of_rows_survive_being_packed_as_bits(n_rows, n_sets):
+    places = np.random.default_rng(0).integers(0, n_sets, n_rows)
+    sets = [row_sets.as_bits(places == place) for place in range(n_sets)]
+    assert np.array_equal(row_sets.places_among(sets, n_rows), places)
+    for place, bits in enumerate(sets):
+        assert row_sets.rows_of(bits).tolist() == np.flatnonzero(places == place).tolist()
+        assert row_sets.size_of(bits) == np.count_nonzero(places == place)
+
+
+@pytest.mark.parametrize("n_bins", [[255], [127, 1], [2] * 5, [4, 6, 3]])
+def test_every_packed_value_takes_the_side_that_its_digit_says(n_bins):
+    slots = Slots(Binning(list(map(range, n_bins))).digits, len(n_bins))
+    values = np.arange(np.prod(np.add(n_bins, 1)))
+    for feature, (_, stride, radix) in enumerate(slots.digits):
+        digits, bins = values // stride % radix, values.astype(np.uint8)[:, None]
+        for last_bin, gaps_left in np.ndindex(radix, 2):
+            expected = (digits <= last_bin) | (digits == radix - 1) & bool(gaps_left)
+            assert np.array_equal(slots.go_left(bins, (feature, last_bin, bool(gaps_left))), expected)
+
+
+def test_a_test_that_several_trees_share_is_evaluated_once(monkeypatch):
+    (block, state), stump, sides = block_and_state(0), ({1: (0, 99, False)}, {2: 0.5, 3: -0.5}), {}
+    monkeypatch.setattr(Slots, "go_left", go_left := Mock(wraps=SLOTS.go_left))
+    blocks.apply_trees(block, state, 0, SLOTS, [stump, stump])
+    assert go_left.call_count == 1
+    for code in 0, 1:
+        report(block, state, 0, code, SLOTS, (stump[0], [2, 3], [], {}), sides=sides)
+    assert go_left.call_count == 2
+
+
+def test_large_nodes_share_one_question_whatever_small_ones_lie_between_them():
+    splits = {node: (0.0, 1.0, n_rows, 1.0, (0, node, False)) for node, n_rows in {1: 2000, 2: 1000, 3: 1000}.items()}
+    buds = {node: (0.0, 1.0, n_rows, None, None) for node, n_rows in {4: 920, 5: 80, 6: 80, 7: 920}.items()}
+    assert [question[1:3] for question in questions_about(splits | buds, 0.0, 100)] == [([4, 7], [5]), ([], [6])]
