@@ -26,3 +26,17 @@ def test_equal_values_are_counted_before_spark_ranks_them_and_the_cuts_stay_exac
             assert ends[np.isfinite(ends)].tolist() == expected.tolist()
         assert bins.upper_ends[2].tolist() == [math.inf]
     assert n_ranked[0] < 1000
+
+
+def test_the_examples_are_read_once_however_close_their_values_lie(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    examples = spark.range(1001).mapInArrow(counted, "id long").selectExpr("array(1 + id * 1e-9) AS features")
+    (found,) = Binning.fit_subsets(examples, [F.lit(True)], 5)
+    assert found.upper_ends[0].tolist() == [*(1 + np.arange(0, 1000, 250) * 1e-9), math.inf]
+    assert n_read.value == 1001
