@@ -321,3 +321,12 @@ def test_importances_of_boosters_take_no_row_per_variant_and_equal_those_that_do
         assert not variants.called and any(row.importance > 0 for row in found)
         monkeypatch.setattr(importance, "_boosted_guess_counts", one_by_one)
         assert found == sorted(importance.out_of_fold_importance(validation).collect())
+
+
+def test_a_worker_keeps_its_freed_memory_once_it_has_received_the_steps(monkeypatch):
+    monkeypatch.setattr(passes, "gc", Mock())
+    monkeypatch.setattr(passes, "keep_freed_memory", keep := Mock(wraps=passes.keep_freed_memory))
+    sent = pickle.dumps(passes._TaskSteps({}, {}, False))
+    assert keep.call_count == 0
+    pickle.loads(sent)
+    assert keep.call_count == 1
