@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.encoding.chains import Chain, CodeByFrequency, chained_recipe
 from evenkeel.encoding.recipes import tree_recipe
-from evenkeel.models import decision_tree, tree_table
+from evenkeel.models import bundles, decision_tree, tree_table
 from evenkeel.models.classifier import Classifier, train_classifier
 from evenkeel.models.decision_tree import DecisionTree
 from evenkeel.operators.weights import balanced
@@ -88,3 +88,29 @@ def test_a_task_sends_each_count_once_however_many_batches_it_reads(spark, machi
     finally:
         spark.conf.unset(setting)
     assert set(n_sent) == {1}
+
+
+def test_spark_handles_bundles_of_rows_and_whole_nodes_instead_of_rows_and_cells(machines, monkeypatch):
+    map_in_arrow, sizes = type(machines).mapInArrow, []
+
+    def recording(table, step, schema):
+        if {"cell", "root"} & set((result := map_in_arrow(table, step, schema)).columns):
+            sizes.extend([table.count(), result.count()])
+        return result
+
+    monkeypatch.setattr(type(machines), "mapInArrow", recording)
+    train(machines, DecisionTree(max_depth=1))
+    assert 0 < max(sizes) < machines.count() / 10
+
+
+def test_the_tree_is_the_same_for_any_size_of_bundles_and_pools(spark, machines, monkeypatch):
+    setting, tree = "spark.sql.execution.arrow.maxRecordsPerBatch", DecisionTree(max_depth=3)
+    expected = sorted(train(machines, tree).model.nodes.collect())
+    monkeypatch.setattr(bundles, "BUNDLE_BYTES", 1)
+    monkeypatch.setattr(decision_tree, "POOL_CELLS", 1)
+    monkeypatch.setattr(decision_tree, "BRANCH_CELLS", 1000)
+    spark.conf.set(setting, 7)
+    try:
+        assert sorted(train(machines, tree).model.nodes.collect()) == expected
+    finally:
+        spark.conf.unset(setting)
