@@ -108,3 +108,14 @@ def test_few_trees_score_many_rows_in_one_run_with_the_results_of_short_runs(mon
     monkeypatch.setattr("evenkeel.models.trees._RUN_WORDS", 0)
     assert np.array_equal(masks.margins(rows), LeafMasks(trees).margins(rows)) and sums_at.call_count == 1
     assert np.array_equal(masks.leaders(rows, rows[::-1]), LeafMasks(trees).leaders(rows, rows[::-1]))
+
+
+def test_probabilities_come_from_the_same_step_as_the_margins_and_never_overflow(spark, capsys):
+    stump = Node(2, feature=0, threshold=0.5, left=Node(1, 0.25), right=Node(1, 900.0))
+    rows = spark.range(2).selectExpr("array(double(id)) AS features")
+    (scored := ensemble.TreeEnsemble([[stump], [Node(2, -1.0)]], 1).score(rows)).explain()
+    plan, found = capsys.readouterr().out, scored.toPandas()
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+    assert list(found) == ["features", "margins", "probabilities"]
+    assert matrix_of(found.margins).tolist() == [[0.25, -1.0], [900.0, -1.0]]
+    assert np.allclose(matrix_of(found.probabilities), [1 / (1 + np.exp([-1.25, 1.25])), [1, 0]], rtol=1e-14, atol=0)
