@@ -159,3 +159,13 @@ def test_large_nodes_share_one_question_whatever_small_ones_lie_between_them():
     splits = {node: (0.0, 1.0, n_rows, 1.0, (0, node, False)) for node, n_rows in {1: 2000, 2: 1000, 3: 1000}.items()}
     buds = {node: (0.0, 1.0, n_rows, None, None) for node, n_rows in {4: 920, 5: 80, 6: 80, 7: 920}.items()}
     assert [question[1:3] for question in questions_about(splits | buds, 0.0, 100)] == [([4, 7], [5]), ([], [6])]
+
+
+def test_the_bins_of_neighbouring_rows_are_not_copied_and_the_state_stays_as_it_is():
+    block, state = block_and_state(0)
+    before, all_terms = state["log_probabilities"].copy(), blocks._terms(block, state, 1, np.arange(N_ROWS))
+    for rows, are_neighbours in (np.arange(10, 90), True), (np.arange(10, 90, 2), False), (np.arange(0), False):
+        assert np.array_equal(bins := blocks._bins(block, SLOTS, rows), block["bins"][rows])
+        assert np.shares_memory(bins, block["bins"]) == are_neighbours
+        assert np.array_equal(blocks._terms(block, state, 1, rows), all_terms[rows])
+    assert np.array_equal(state["log_probabilities"], before)
