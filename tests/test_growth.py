@@ -169,3 +169,21 @@ def test_the_bins_of_neighbouring_rows_are_not_copied_and_the_state_stays_as_it_
         assert np.shares_memory(bins, block["bins"]) == are_neighbours
         assert np.array_equal(blocks._terms(block, state, 1, rows), all_terms[rows])
     assert np.array_equal(state["log_probabilities"], before)
+
+
+@pytest.mark.parametrize(("resolution", "n_counted_anew"), [(1.0, 0), (2.0**-28, 1), (2.0**-36, N_FEATURES)])
+def test_summing_rows_counts_them_unless_a_bin_has_too_much_curvature(monkeypatch, resolution, n_counted_anew):
+    bins, terms = block_and_state(0)[0]["bins"], np.arange(N_ROWS) % 3 * (-1 + 2j)
+    bins[:, 2] = 7
+    expected = SLOTS.sums(bins, terms)
+    monkeypatch.setattr(np, "bincount", counting := Mock(wraps=np.bincount))
+    assert np.array_equal(Slots(SLOTS.digits, N_FEATURES, resolution).sums(bins, terms), expected)
+    assert counting.call_count == n_counted_anew
+
+
+def test_the_tests_above_a_kept_node_are_not_evaluated_again(monkeypatch):
+    (block, state), kept, tests = block_and_state(0), {}, {1: (0, 129, False), 2: (1, 189, False)}
+    report(block, state, 0, 1, SLOTS, (tests, [2, 3], [], {}), kept)
+    monkeypatch.setattr(Slots, "go_left", go_left := Mock(wraps=SLOTS.go_left))
+    report(block, state, 0, 1, SLOTS, (tests, [4, 5], [], {}), kept)
+    assert [call.args[1] for call in go_left.call_args_list] == [tests[2]]
